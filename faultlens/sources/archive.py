@@ -1,0 +1,72 @@
+"""Restoring archived lines and messages as files, so that the file-based jobs can run over them again.
+
+Spark writes the data; only renames and time stamps are done file by file.
+"""
+
+from __future__ import annotations
+
+import logging
+import uuid
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from faultlens.functions.clock import floor_to
+from faultlens.sources.files import Folder
+
+log = logging.getLogger(__name__)
+
+
+def restore_trace_files(trace_lines: DataFrame, root: str) -> None:
+    """Write each ``file_path`` below ``root``, gzip-compressed if its name ends in ``.gz``.
+
+    A file too large for one task becomes a folder of that name with several parts, which Spark reads alike.
+    """
+    for codec, compressed in (("gzip", True), ("none", False)):
+        staging = _staging_folder(trace_lines, root)
+        lines = trace_lines.where(F.col("file_path").endswith(".gz") == compressed)
+        ordered = lines.hint("rebalance", "file_path").sortWithinPartitions("file_path", "line_id")
+        ordered.select("file_path", "line_text").write.partitionBy("file_path").text(staging.path, compression=codec)
+        for name in staging.names():
+            file_path = _partition_value(name)
+            if {"", ".", ".."} & set(file_path.split("/")):
+                log.warning("skipped %r, which is not a plain relative path", file_path)
+                continue
+            parts = (staging / name).names()
+            staging.move(f"{name}/{parts[0]}" if len(parts) == 1 else name, f"{root}/{file_path}")
+
+
+def restore_log_files(log_lines: DataFrame, log_folder: str) -> None:
+    """Write the lines into a new log folder, in files whose modification time is their ``file_modified_at``."""
+    # File times are in milliseconds. Rounding up keeps a file later than any start time that it followed.
+    closed_ms = (floor_to(F.unix_micros("file_modified_at") + 999, 1_000) / 1_000).cast("bigint")
+    log_lines.select(closed_ms.alias("closed_ms"), "line_text").write.partitionBy("closed_ms").text(log_folder)
+    folder = Folder(log_lines.sparkSession, log_folder)
+    for name in folder.names():
+        closed = folder / name
+        for file_name in closed.names():
+            closed.set_modified(file_name, int(_partition_value(name)))
+
+
+def deliver(rows: DataFrame, delivery: Column, inbox: str) -> Iterator[int]:
+    """Move ``rows`` into the folder ``inbox`` one value of ``delivery`` at a time, in ascending order.
+
+    Yields each value once its rows have arrived, so that the caller can run a streaming job in between.
+    The rows are written once, without a shuffle.
+    """
+    staging = _staging_folder(rows, inbox)
+    rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging.path)
+    for value in sorted(int(_partition_value(name)) for name in staging.names()):
+        staging.move(f"delivery={value}", f"{inbox}/delivery-{value}")
+        yield value
+
+
+def _staging_folder(rows: DataFrame, parent: str) -> Folder:
+    """A new subfolder that readers of ``parent`` do not see."""
+    return Folder(rows.sparkSession, f"{parent}/_staging-{uuid.uuid4().hex}")
+
+
+def _partition_value(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])

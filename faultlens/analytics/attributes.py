@@ -39,7 +39,7 @@ def attribute_history(machine_attributes: DataFrame) -> DataFrame:
     """
     changes = attribute_changes(machine_attributes)
     attributes = OrderedGroups.measure(changes, ATTRIBUTE, EVENT_ORDER)
-    followed = attributes.annotate(changes, next_us=first_after("time_us"))
+    followed = attributes.annotate(attributes.spread(changes), next_us=first_after("time_us"))
     lasting = followed.where(~F.col("next_us").eqNullSafe(F.col("time_us")))
 
     state = F.struct(is_set().alias("is_set"), F.when(is_set(), F.col("attribute_value")).alias("value"))

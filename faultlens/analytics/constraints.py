@@ -3,8 +3,8 @@
 Tasks are never paired with machines:
 
 * Tasks with the same set of constraints are evaluated once.
-* A constraint is tested against its attribute's distinct values, and only its exceptions are kept: the values
-  for which it gives another answer than for a machine that lacks the attribute.
+* Of a constraint only its exceptions are kept: the machines for which it gives another answer than for one that
+  lacks the attribute.
 * Sets of machines are bitmaps, so combining two constraints handles thousands of machines per row.
 """
 
@@ -29,6 +29,7 @@ CONSTRAINT = ("attribute_name", "comparison_operator", "demand")
 # Machines are hashed into groups that fill about three quarters of one of Spark's 32,768-bit bitmaps.
 _MACHINES_PER_GROUP = 24_000
 _BITMAP = ("machine_group", "bucket")
+_ATTRIBUTE_BITMAP = ("attribute_name", *_BITMAP)
 
 
 def task_demands(task_constraints: DataFrame) -> DataFrame:
@@ -49,7 +50,7 @@ def eligible_machines(task_constraints: DataFrame, machine_attributes: DataFrame
 
     changes = attribute_changes(machine_attributes)
     machine_count = changes.select("machine_id").distinct().count()
-    exceptions = _exceptions(members.select(*CONSTRAINT).distinct(), _machines_by_value(changes, machine_count))
+    exceptions = _exceptions(members.select(*CONSTRAINT).distinct(), materialize(_holdings(changes, machine_count)))
     counts = _count_machines(members, exceptions, machine_count)
 
     failures = task_events.where(is_failure()).groupBy(*TASK).count()
@@ -64,45 +65,53 @@ def _as_integer(text: Column) -> Column:
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint")).otherwise(0)
 
 
-def _is_met_by(value: Column) -> Column:
+def _is_met_by_bare_machine() -> Column:
+    """A machine without the attribute has the empty text, whose number is 0."""
     operator, demand = F.col("comparison_operator"), F.col("demand")
     return (
-        F.when(operator == EQUAL, value == demand)
-        .when(operator == NOT_EQUAL, value != demand)
-        .when(operator == LESS, _as_integer(value) < _as_integer(demand))
-        .otherwise(_as_integer(value) > _as_integer(demand))
+        F.when(operator == EQUAL, demand == "")
+        .when(operator == NOT_EQUAL, demand != "")
+        .otherwise((operator == LESS) & (_as_integer(demand) > 0))
     )
 
 
-def _machines_by_value(changes: DataFrame, machine_count: int) -> DataFrame:
-    """Bitmaps of the ``machines`` that now have each non-empty ``value`` of each attribute."""
+def _holdings(changes: DataFrame, machine_count: int) -> DataFrame:
+    """Each non-empty ``value`` that a machine now has, with the machine's bitmap and its ``bit`` there."""
     current = latest_per_key(changes, ATTRIBUTE, EVENT_ORDER).where(is_set() & (F.col("attribute_value") != ""))
     group = F.pmod(F.xxhash64("machine_id"), F.lit(machine_count // _MACHINES_PER_GROUP + 1))
     place = F.row_number().over(Window.partitionBy("machine_group").orderBy("machine_id"))
     places = changes.select("machine_id", group.alias("machine_group")).distinct().withColumn("place", place)
-    return (
-        current.join(places, "machine_id")
-        .withColumn("bucket", F.bitmap_bucket_number("place"))
-        .groupBy("attribute_name", F.col("attribute_value").alias("value"), *_BITMAP)
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("machines"))
+    return current.join(places, "machine_id").select(
+        "attribute_name",
+        F.col("attribute_value").alias("value"),
+        "machine_group",
+        F.bitmap_bucket_number("place").alias("bucket"),
+        F.bitmap_bit_position("place").alias("bit"),
     )
 
 
-def _exceptions(constraints: DataFrame, values: DataFrame) -> DataFrame:
+def _exceptions(constraints: DataFrame, holdings: DataFrame) -> DataFrame:
     """Per constraint, bitmaps of the ``machines`` that it treats unlike a machine without the attribute."""
-    values = materialize(values)
-    any_of = F.bitmap_or_agg("machines").alias("machines")
-    names_one_value = (F.col("comparison_operator") <= NOT_EQUAL) & (F.col("demand") != "")
-    named = constraints.where(names_one_value).join(
-        values.withColumnRenamed("value", "demand"), ["attribute_name", "demand"]
-    )
-    # For all other constraints only a value's number matters, which makes all hashes one value.
-    numbers = values.withColumn("value", _as_integer(F.col("value")).cast("string"))
-    tested = constraints.where(~names_one_value).join(
-        numbers.groupBy("attribute_name", "value", *_BITMAP).agg(any_of), "attribute_name"
+    operator, demand = F.col("comparison_operator"), F.col("demand")
+    machines = F.bitmap_construct_agg("bit").alias("machines")
+
+    naming = constraints.where((operator <= NOT_EQUAL) & (demand != ""))
+    named = naming.join(holdings.withColumnRenamed("value", "demand"), ["attribute_name", "demand"])
+
+    # All other exceptions are the machines with some number or more: a running union from the greatest number down.
+    least_number = (
+        F.when(operator == GREATER, _as_integer(demand) + 1)
+        .when(operator == LESS, F.nullif(_as_integer(demand), F.lit(0)))
+        .when(demand == "", 0)
     )
-    differing = tested.where(_is_met_by(F.col("value")) != _is_met_by(F.lit("")))
-    return named.unionByName(differing.groupBy(*CONSTRAINT, *_BITMAP).agg(any_of))
+    bounding = require_keys(constraints.withColumn("number", least_number), ["number"])
+    compared = holdings.join(bounding, "attribute_name", "left_semi")
+    numbers = compared.groupBy(*_ATTRIBUTE_BITMAP, _as_integer(F.col("value")).alias("number")).agg(machines)
+    asked = bounding.join(holdings.select(*_ATTRIBUTE_BITMAP).distinct(), "attribute_name")
+    at_least = F.bitmap_or_agg("machines").over(Window.partitionBy(*_ATTRIBUTE_BITMAP).orderBy(F.desc("number")))
+    answers = asked.unionByName(numbers, allowMissingColumns=True).withColumn("machines", at_least)
+    bounded = answers.where(operator.isNotNull()).drop("number")
+    return named.groupBy(*CONSTRAINT, *_BITMAP).agg(machines).unionByName(bounded)
 
 
 def _count_machines(members: DataFrame, exceptions: DataFrame, machine_count: int) -> DataFrame:
@@ -110,7 +119,7 @@ def _count_machines(members: DataFrame, exceptions: DataFrame, machine_count: in
 
     A constraint that a bare machine fails admits only its exceptions; any other bars its exceptions.
     """
-    selective = ~_is_met_by(F.lit(""))
+    selective = ~_is_met_by_bare_machine()
     combined = members.join(exceptions, list(CONSTRAINT)).groupBy("set_id", *_BITMAP)
     combined = combined.agg(
         F.count_if(selective).alias("selective_met"),

@@ -2,19 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.functions.clock import HOUR_US, floor_to
-from faultlens.functions.events import fail_rate, failure_totals, sums
+from faultlens.functions.clock import HOUR_US, SECOND_US, floor_to
+from faultlens.functions.events import fail_rate, failure_totals
 from faultlens.operators.events import placed_events, with_event_time
 from faultlens.operators.metrics import DEFAULT_WINDOWING, Windowing, failure_metrics
 from faultlens.schemas import MACHINE_JOB
-from faultlens.session import materialize
 from faultlens.sinks.metrics_store import MetricsTable
 from faultlens.sinks.table import Table, TableSpec
 
-_WINDOW = ("hour_start_us", "window_start_us", *MACHINE_JOB)
+_WINDOW = ("window_start_us", *MACHINE_JOB)
 _COUNTS = ("total_events", "total_fail_count", "shard_count")
 
 SHARD_METRICS = TableSpec(
@@ -22,6 +21,7 @@ SHARD_METRICS = TableSpec(
     "fail_rate double, shard_count bigint, hour_start_us bigint",
     key=_WINDOW,
     partition_by=("hour_start_us",),
+    self_compacting=True,
 )
 
 
@@ -38,26 +38,31 @@ def backfill_metrics(
 def merge_shards(task_events: DataFrame, target: Table, windowing: Windowing = DEFAULT_WINDOWING) -> list[int]:
     """Merge the shards that a ``SHARD_METRICS`` table has not seen into it, in order, and return their numbers.
 
-    A shard's counts and the record of having applied it are one commit, so a stop never counts it twice.
+    Only the stored windows within a shard's span of time are read. Its counts and the record of having applied
+    it are one commit, so a stop never counts it twice.
     """
-    delivered = sorted(task_events.agg(F.collect_set("shard_no")).first()[0])
-    new = [number for number in delivered if not target.has(f"shard-{number}")]
-    for number in new:
+    spans = task_events.groupBy("shard_no").agg(F.min("time_us"), F.max("time_us")).fillna(0).collect()
+    new = sorted(span for span in spans if not target.has(f"shard-{span.shard_no}"))
+    for number, first_us, last_us in new:
         counts = _shard_counts(task_events.where(F.col("shard_no") == number), windowing)
-        target.append(_added_to_stored(materialize(counts), target), f"shard-{number}")
-    return new
+        stored = target.read(where=_starts_between(first_us - windowing.size_s * SECOND_US, last_us))
+        target.append(_added(counts, stored), f"shard-{number}")
+    return [span.shard_no for span in new]
 
 
 def _shard_counts(shard: DataFrame, windowing: Windowing) -> DataFrame:
-    totals = windowing.group(with_event_time(placed_events(shard), "time_us", "us")).agg(*failure_totals())
-    start = F.unix_micros("window.start")
-    placed = {"window_start_us": start, "hour_start_us": floor_to(start, HOUR_US), "shard_count": F.lit(1)}
-    return totals.withColumns(placed).select(*_WINDOW, *_COUNTS)
-
-
-def _added_to_stored(counts: DataFrame, target: Table) -> DataFrame:
-    """New totals of the windows in ``counts``. Only the hours that they lie in are read."""
-    hours = counts.agg(F.collect_set("hour_start_us")).first()[0]
-    stored = target.read(where=F.col("hour_start_us").isin(hours), matching=counts.select(*_WINDOW))
-    totals = counts.unionByName(stored.drop("fail_rate")).groupBy(*_WINDOW).agg(*sums(*_COUNTS))
-    return totals.withColumn("fail_rate", fail_rate())
+    windowed = with_event_time(placed_events(shard), "time_us", "us").withColumn("window", windowing.window())
+    start = F.unix_micros("window.start").alias("window_start_us")
+    return windowed.groupBy(start, *MACHINE_JOB).agg(*failure_totals(), F.lit(1).alias("shard_count"))
+
+
+def _starts_between(first_us: int, last_us: int) -> Column:
+    in_hours = F.col("hour_start_us").between(first_us - first_us % HOUR_US, last_us)
+    return in_hours & F.col("window_start_us").between(first_us, last_us)
+
+
+def _added(counts: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new totals of the windows in ``counts``."""
+    totals = ((counts[name] + F.coalesce(stored[name], F.lit(0))).alias(name) for name in _COUNTS)
+    merged = counts.join(stored, list(_WINDOW), "left").select(*_WINDOW, *totals)
+    return merged.withColumns({"fail_rate": fail_rate(), "hour_start_us": floor_to("window_start_us", HOUR_US)})

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,13 +35,17 @@ def ingest_shards(spark: SparkSession, root: str, target: str, numbers: range =
     """
     if not Folder(spark, root).exists():
         raise FileNotFoundError(f"no trace at {root}")
-    reports = []
-    for table in TRACE_LAYOUTS:
+
+    def load(table: str) -> DataFrame:
         stored = typed_table(spark, target, table)
         if shards := list_shards(spark, root, table, numbers):
             stored.replace(read_shards(spark, shards, table))
-        reports.append(field_completeness(stored.read(), table))
-    return reduce(DataFrame.unionByName, reports)
+        return field_completeness(stored.read(), table)
+
+    # One table's few compressed shards would leave most of a cluster idle, so the tables load side by side.
+    with ThreadPoolExecutor(len(TRACE_LAYOUTS)) as pool:
+        loads = [pool.submit(inheritable_thread_target(spark)(load), table) for table in TRACE_LAYOUTS]
+    return reduce(DataFrame.unionByName, (done.result() for done in loads))
 
 
 def field_completeness(rows: DataFrame, table: str) -> DataFrame:

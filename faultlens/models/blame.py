@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faultlens.functions.events import fail_rate, failure_totals
 from faultlens.operators.events import require_keys
+from faultlens.operators.lookup import fits_broadcast
 from faultlens.schemas import MACHINE_JOB
 from faultlens.session import materialize
 
@@ -31,8 +32,12 @@ def blame_factors(task_events: DataFrame, sweeps: int = 10) -> DataFrame:
             ((F.sum("total_fail_count") + 1) / (expected + 1)).alias("factor"),
         )
 
+    # Every sweep has the same machines and jobs, so their factors are measured once.
+    is_small = {key: fits_broadcast(pairs.groupBy(key).count()) for key in MACHINE_JOB}
+
     def weighted_by(fitted: DataFrame, key: str) -> DataFrame:
-        return pairs.join(fitted.select(key, "factor"), key)
+        factors = fitted.select(key, "factor")
+        return pairs.join(F.broadcast(factors) if is_small[key] else factors, key)
 
     weighted = pairs.withColumn("factor", F.lit(1.0))
     for _ in range(sweeps):

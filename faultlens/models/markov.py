@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from faultlens.analytics.tasks import transitions
 from faultlens.functions.events import FINISH, KILL, SUBMIT
 
 _STATES = range(SUBMIT, KILL + 1)
-_PASSING = [state for state in _STATES if state not in (FINISH, KILL)]
+_PASSING = range(SUBMIT, FINISH)
 
 
 def finish_probability(task_events: DataFrame, steps: int = 30) -> DataFrame:
@@ -18,27 +21,35 @@ def finish_probability(task_events: DataFrame, steps: int = 30) -> DataFrame:
     A job's observed transitions give its chances. FINISH, KILL and states that the job never leaves are final.
     A job's whole chain is one row of counts, so the steps need no further shuffle.
     """
-    move = F.col("from_type") * len(_STATES) + F.col("to_type")
-    counts = (
-        F.array(*(F.count_if(F.col("move") == source * len(_STATES) + to) for to in _STATES)).alias(f"from_{source}")
-        for source in _PASSING
+    moves = transitions(task_events).withColumn("move", F.col("from_type") * len(_STATES) + F.col("to_type"))
+    counts = F.array(*(F.count_if(F.col("move") == _move(source, to)) for source in _PASSING for to in _STATES))
+    leaving = F.array(*(F.count_if(F.col("from_type") == source) for source in _PASSING))
+    jobs = moves.groupBy("job_id").agg(
+        F.count("*").alias("transitions"), counts.alias("counts"), leaving.alias("leaving")
     )
-    leaving = (F.count_if(F.col("from_type") == source).alias(f"leaving_{source}") for source in _PASSING)
-    moves = transitions(task_events).withColumn("move", move)
-    chains = moves.groupBy("job_id").agg(F.count("*").alias("transitions"), *counts, *leaving)
-
-    def chance(source: int, to: int) -> Column:
-        return F.coalesce(F.try_divide(F.col(f"from_{source}")[to], f"leaving_{source}"), F.lit(float(source == to)))
-
-    def step(now: Column, _: Column) -> Column:
-        stays = {state: F.lit(0.0) if state in _PASSING else now[state] for state in _STATES}
-        return F.array(*(sum((now[source] * chance(source, to) for source in _PASSING), stays[to]) for to in _STATES))
-
+    chains = jobs.withColumn("chances", F.transform("counts", _chance))
     start = F.lit([float(state == SUBMIT) for state in _STATES])
-    ended = chains.withColumn("end", F.aggregate(F.array_repeat(F.lit(0), steps), start, step))
+    ended = chains.withColumn("end", F.aggregate(F.array_repeat(F.lit(0), steps), start, _step))
     return ended.select(
         "job_id",
         "transitions",
         F.col("end")[FINISH].alias("finish_probability"),
         F.col("end")[KILL].alias("kill_probability"),
     )
+
+
+def _move(source: int, to: int) -> int:
+    """The place of a change of state in a job's arrays."""
+    return source * len(_STATES) + to
+
+
+def _chance(count: Column, move: Column) -> Column:
+    source, to = F.floor(move / len(_STATES)), move % len(_STATES)
+    return F.coalesce(F.try_divide(count, F.col("leaving")[source]), (source == to).cast("double"))
+
+
+def _step(now: Column, _: Column) -> Column:
+    """The chance of each state one step later."""
+    chances, held = F.col("chances"), [now[state] for state in _STATES]
+    arriving = [reduce(add, (held[source] * chances[_move(source, to)] for source in _PASSING)) for to in _STATES]
+    return F.array(*(arriving[state] if state in _PASSING else arriving[state] + held[state] for state in _STATES))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from faultlens.schemas import MACHINE_JOB, TRACE_LAYOUTS
 
 def require_keys(rows: DataFrame, keys: Sequence[str] = MACHINE_JOB) -> DataFrame:
     """Drop the rows in which any of ``keys`` is null. Unlike ``dropna``, the test reaches the Parquet scan."""
-    return rows.where(reduce(lambda left, right: left & right, (F.col(key).isNotNull() for key in keys)))
+    return rows.where(reduce(and_, (F.col(key).isNotNull() for key in keys)))
 
 
 def placed_events(task_events: DataFrame) -> DataFrame:

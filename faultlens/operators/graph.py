@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.session import materialize
@@ -11,18 +11,15 @@ from faultlens.session import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge (``a``, ``b``) joins to another node.
 
-    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes the name
-    that hashes lowest among its neighbours and itself. Nodes of one name merge, so the graph shrinks
-    geometrically. Hubs are harmless: a neighbourhood is only ever aggregated, never gathered.
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020). In each pass every node takes the name of a
+    nearby node that hashes low. Nodes of one name merge, so the graph shrinks geometrically. Hubs are harmless:
+    a neighbourhood is only ever aggregated, never gathered.
     """
     a, b = F.col("a"), F.col("b")
     renamings = []
-    edges = materialize(edges.where(a != b).select(a, b))
+    edges = edges.where(a != b).select(a, b)
     while not edges.isEmpty():
-        seed = F.lit(len(renamings))
-        lower = F.when(F.xxhash64(a, seed) <= F.xxhash64(b, seed), a).otherwise(b)
-        offers = edges.select(F.explode(F.array(a, b)).alias("node"), lower.alias("name"))
-        renaming = materialize(offers.groupBy("node").agg(F.min_by("name", F.xxhash64("name", seed)).alias("name")))
+        renaming = materialize(_nearby_names(edges, seed=len(renamings)))
         renamings.append(renaming)
         for end in ("a", "b"):
             edges = edges.join(renaming.toDF(end, "name"), end).drop(end).withColumnRenamed("name", end)
@@ -36,6 +33,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.toDF("node", "component")
 
 
+def _nearby_names(edges: DataFrame, seed: int) -> DataFrame:
+    """Name each node after its lowest neighbour, or after that one's if it is lower still.
+
+    The second step merges a whole star in one pass, where one step would merge only half of it.
+    """
+
+    def rank(node: str) -> Column:
+        return F.xxhash64(node, F.lit(seed))
+
+    both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
+    lowest = both_ways.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("near"))
+    name = F.when(rank("near") <= rank("far"), F.col("near")).otherwise(F.col("far"))
+    return lowest.join(lowest.toDF("near", "far"), "near").select("node", name.alias("name"))
+
+
 def find_roots(links: DataFrame) -> DataFrame:
     """``node``, ``root`` and ``depth`` for every (``node``, ``parent``) link of a forest.
 

@@ -28,7 +28,7 @@ class TaskHistories:
     def steps(self) -> DataFrame:
         """Every event with ``next_us``, ``next_type`` and ``next_machine_id`` of its task's next one."""
         annotated = self.tasks.annotate(
-            self.events,
+            self.tasks.spread(self.events),
             next_us=first_after("time_us"),
             next_type=first_after("event_type"),
             next_machine_id=first_after(F.struct("machine_id")),

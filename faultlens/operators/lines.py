@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Sequence
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -73,4 +74,4 @@ def encode_line(layout: Layout = WIRE_LAYOUT) -> Column:
 def is_encodable(layout: Layout = WIRE_LAYOUT) -> Column:
     """Whether parsing the row's line would give its values back."""
     checks = (fits_in_field(F.col(field.name)) for field in layout if field.type == "string")
-    return reduce(lambda left, right: left & right, checks, F.lit(True))
+    return reduce(and_, checks, F.lit(True))

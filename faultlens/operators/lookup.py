@@ -19,13 +19,11 @@ _SALTS = 16
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows``, a batch or a stream, to ``lookup``, which is computed once and then measured.
 
-    Up to the setting ``spark.faultlens.maxBroadcastBytes`` it is broadcast and ``rows`` are not shuffled.
-    Beyond that both sides are shuffled. Adaptive execution then splits the hot keys of a batch; it is off in a
-    stateful stream, whose keys are salted instead.
+    If it ``fits_broadcast``, ``rows`` are not shuffled. Otherwise both sides are. Adaptive execution then splits
+    the hot keys of a batch; it is off in a stateful stream, whose keys are salted instead.
     """
     lookup = materialize(lookup)
-    limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
-    if _size_in_bytes(lookup) <= limit:
+    if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), list(keys), how)
     if not rows.isStreaming:
         return rows.join(lookup.hint("merge"), list(keys), how)
@@ -34,7 +32,9 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: st
     return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def _size_in_bytes(flat_rows: DataFrame) -> int:
+def fits_broadcast(flat_rows: DataFrame) -> bool:
+    """Measure rows of numbers and text, and compare them with the setting ``spark.faultlens.maxBroadcastBytes``."""
+    limit = int(flat_rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in flat_rows.dtypes if kind == "string")
     row_size = sum(texts, F.lit(_BYTES_PER_FIELD * len(flat_rows.columns)))
-    return flat_rows.agg(F.sum(row_size)).first()[0] or 0
+    return (flat_rows.agg(F.sum(row_size)).first()[0] or 0) <= limit

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.clock import SECOND_US, floor_to, iso_text
@@ -39,8 +39,9 @@ class Windowing:
         """Bound a stream's state by event time. A batch is left as it is."""
         return events.withWatermark("event_ts", f"{self.delay_s} seconds")
 
-    def group(self, events: DataFrame, keys: Sequence[str] = MACHINE_JOB) -> GroupedData:
-        return events.groupBy(F.window("event_ts", f"{self.size_s} seconds", f"{self.slide_s} seconds"), *keys)
+    def window(self) -> Column:
+        """Each of the windows that hold a row's ``event_ts``."""
+        return F.window("event_ts", f"{self.size_s} seconds", f"{self.slide_s} seconds")
 
     def windows_closed(self, event_us: Column, watermark_us: Column) -> Column:
         """How many of an event's windows end at or before a watermark; 0 for a null watermark."""
@@ -60,7 +61,7 @@ def failure_counts(
     Events without a key or a time are dropped first, so they never move the watermark.
     """
     kept = windowing.watermark(require_keys(events, ["event_ts", *keys]))
-    return windowing.group(kept, keys).agg(*counts_by_failure_type())
+    return kept.groupBy(windowing.window(), *keys).agg(*counts_by_failure_type())
 
 
 def with_failure_rate(counts: DataFrame) -> DataFrame:
@@ -92,7 +93,6 @@ def failure_metrics(events: DataFrame, windowing: Windowing = DEFAULT_WINDOWING)
 
 def window_rates(events: DataFrame, keys: Sequence[str], windowing: Windowing, *extra: Column) -> DataFrame:
     """The short form of the metrics: ``window_start`` as a timestamp, both totals, and their ratio."""
-    totals = windowing.group(events, keys).agg(*extra, *failure_totals())
-    return totals.select(F.col("window.start").alias("window_start"), "*", fail_rate().alias("fail_rate")).drop(
-        "window"
-    )
+    totals = events.groupBy(windowing.window(), *keys).agg(*extra, *failure_totals())
+    rates = totals.select(F.col("window.start").alias("window_start"), "*", fail_rate().alias("fail_rate"))
+    return rates.drop("window")

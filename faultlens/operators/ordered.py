@@ -11,6 +11,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -145,27 +147,34 @@ class OrderedGroups:
         slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
         return cls(keys, order, *_choose_cuts(rows.select(*keys, *order), total, slices))
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Mark each row's slice in a helper column, so that several calls of ``annotate`` share one shuffle.
+
+        The key and order columns must not change afterwards.
+        """
+        return self._with_piece(rows) if self.cut_count and self._piece not in rows.columns else rows
+
     def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per keyword. A column of that name is replaced."""
         rows = rows.withColumns({name: look.column for name, look in looks.items()})
         if not self.cut_count:
             return rows.withColumns(_scans(looks, self.keys, self.order))
 
-        sliced = self._with_slice(rows)
-        within = sliced.withColumns(_scans(looks, (*self.keys, "_slice"), self.order))
+        pieces = self.spread(rows)
+        within = pieces.withColumns(_scans(looks, (*self.keys, self._piece), self.order))
 
-        # A slice has at most two groups that go on beyond it, which bounds what is broadcast here.
+        # There are at most two pieces per slice, which bounds what is broadcast here.
         position = F.struct(*self.order)
         summaries = (
-            sliced.where(F.col("_edge").isNotNull())
-            .groupBy(*self.keys, "_edge")
+            pieces.where(F.isnotnull(self._piece))
+            .groupBy(*self.keys, self._piece)
             .agg(*(look.summarize(F.col(name), position).alias(name) for name, look in looks.items()))
         )
-        carried = summaries.withColumns(_scans(looks, self.keys, ("_edge",))).select(
-            "_edge", F.struct(*looks).alias("_carried")
+        carried = summaries.withColumns(_scans(looks, self.keys, (self._piece,))).select(
+            self._piece, F.struct(*looks).alias("_carried")
         )
         merged = {name: look.merge(F.col(name), F.col("_carried")[name]) for name, look in looks.items()}
-        return within.join(F.broadcast(carried), "_edge", "left").withColumns(merged).select(*rows.columns)
+        return within.join(F.broadcast(carried), self._piece, "left").withColumns(merged).select(*rows.columns)
 
     def label_runs(self, rows: DataFrame, name: str, label: str, start: str, end: str, max_gap: int) -> DataFrame:
         """Add as ``name`` the ``label`` of the first row of each row's run.
@@ -173,32 +182,35 @@ class OrderedGroups:
         A row continues a run if its ``start`` is at most ``max_gap`` after the greatest ``end`` before it.
         The order must be unique and ascend with ``start``.
         """
-        reached = self.annotate(rows, _reach=max_before(end))
+        reached = self.annotate(self.spread(rows), _reach=max_before(end))
         opens_run = F.col("_reach").isNull() | (F.col(start) - F.col("_reach") > max_gap)
         own_label = F.when(opens_run, F.col(label))
         labelled = self.annotate(reached, _earlier_label=last_before(own_label))
         return labelled.select(*rows.columns, F.coalesce(own_label, "_earlier_label").alias(name))
 
-    def _with_slice(self, rows: DataFrame) -> DataFrame:
-        """Add ``_slice``, found by binary search among the cuts, and ``_edge``.
+    @property
+    def _piece(self) -> str:
+        return "_".join(("_piece", *self.keys, "by", *self.order))
+
+    def _with_piece(self, rows: DataFrame) -> DataFrame:
+        """Number the pieces into which the cuts divide groups, in order. A group without a cut gets null.
 
-        ``_edge`` numbers the first and the last group of each slice if a cut falls in them, and is null for the rest.
+        A row's slice is found by binary search. Only the first and the last group of a slice can hold a cut.
         """
-        slice_no, position = F.col("_slice"), F.struct(*self.keys, *self.order)
-        rows = rows.withColumn("_slice", F.lit(0))
+        slice_no = F.col("_slice")
+        searched = rows.withColumns({"_position": F.struct(*self.keys, *self.order), "_slice": F.lit(0)})
         for bit in reversed(range(self.cut_count.bit_length())):
             step = 1 << bit
-            passed = F.get(self.cuts, slice_no + (step - 1)) <= position
-            rows = rows.withColumn("_slice", F.when(passed, slice_no + step).otherwise(slice_no))
-        if not self.keys:
-            return rows.withColumn("_edge", slice_no)
+            passed = F.get(self.cuts, slice_no + (step - 1)) <= F.col("_position")
+            searched = searched.withColumn("_slice", slice_no + F.when(passed, step).otherwise(0))
 
         def holds_cut(index: Column) -> Column:
             cut = F.get(self.cuts, index)
-            return cut.isNotNull() & (F.struct(*(cut[key].alias(key) for key in self.keys)) == F.struct(*self.keys))
+            return reduce(and_, (cut[key].eqNullSafe(F.col(key)) for key in self.keys), cut.isNotNull())
 
-        edge = F.when(holds_cut(slice_no - 1), 2 * slice_no).when(holds_cut(slice_no), 2 * slice_no + 1)
-        return rows.withColumn("_edge", edge)
+        piece = F.when(holds_cut(slice_no - 1), 2 * slice_no).when(holds_cut(slice_no), 2 * slice_no + 1)
+        # A filter on a plain projection would get its own copy of the search, which doubles in size with each step.
+        return searched.select(*rows.columns, F.explode(F.array(piece)).alias(self._piece))
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **looks: Look) -> DataFrame:

@@ -56,7 +56,8 @@ def event_delays(events: DataFrame, pacing: Pacing) -> DataFrame:
 def retime(events: DataFrame, origin: datetime, pacing: Pacing) -> DataFrame:
     """Replace ``time_us`` by ``time_ms``: ``origin`` plus the delays of all earlier events."""
     timed, sequence = _file_order(events)
-    elapsed = sequence.annotate(_with_delays(timed, sequence, pacing), elapsed_us=sum_before("delay_us"))
+    delayed = _with_delays(sequence.spread(timed), sequence, pacing)
+    elapsed = sequence.annotate(delayed, elapsed_us=sum_before("delay_us"))
     time_ms = _divide(F.col("elapsed_us") + unix_micros_of(origin), 1_000)
     return elapsed.withColumn("time_us", time_ms).select(*events.columns).withColumnRenamed("time_us", "time_ms")
 

@@ -22,7 +22,7 @@ COMPACTION_CUTOFF = datetime(2024, 3, 10, 3, tzinfo=UTC)
 REPLAY_INDEX = f"{METRICS_INDEX}_replay"
 
 _DELIVERIES = 3
-_SMALL_BATCHES = 8
+_SMALL_BATCHES = 12
 
 
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,8 +64,9 @@ def metrics_compaction(spark: SparkSession, data_dir: str, cutoff: datetime = CO
     """Store the writes as small batches, compact the windows closed by ``cutoff``, and return what stays."""
     store = METRIC_WRITES.at(spark, scratch_folder(spark, "compaction"))
     writes = with_window_date(_writes(spark, data_dir))
-    for number in range(_SMALL_BATCHES):
-        store.append(writes.where(F.pmod(F.hash("write_id"), F.lit(_SMALL_BATCHES)) == number))
+    first_id, last_id = writes.agg(F.min("write_id"), F.max("write_id")).fillna(0).first()
+    progress = (F.col("write_id").cast("double") - first_id) / float(last_id - first_id + 1)
+    store.append_batches(writes, F.floor(progress * _SMALL_BATCHES))
     upkeep.compact_writes(store, cutoff)
     return store.history().select("write_id", "index_name", "window_date", "doc_id", "total_events", "total_fail_count")
 

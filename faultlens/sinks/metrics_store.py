@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from datetime import date
 from functools import reduce
 from typing import Protocol
 
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.functions.clock import from_iso_text, utc_date
-from faultlens.schemas import DOCUMENT_COLUMNS, DOCUMENT_KEY, METRICS_INDEX, TABLE_SCHEMAS
+from faultlens.schemas import DOCUMENT_COLUMNS, DOCUMENT_KEY, DOCUMENT_SCHEMA, METRICS_INDEX, TABLE_SCHEMAS
 from faultlens.sinks.table import COMMIT_NO, TableSpec
 from faultlens.sources.files import Folder
 
@@ -19,13 +20,19 @@ from faultlens.sources.files import Folder
 BULK_DOCUMENTS = 1_000
 BULK_BYTES = 1_048_576
 
+# The documents of one index, as a job upserts them.
+DOCUMENTS = TableSpec(f"{DOCUMENT_SCHEMA}, window_date date", key=DOCUMENT_KEY, partition_by=("window_date",))
+# Numbered writes to any index, which may come in any order.
 METRIC_WRITES = TableSpec(
-    schema=f"{TABLE_SCHEMAS['metric_writes']}, window_date date",
+    f"{TABLE_SCHEMAS['metric_writes']}, window_date date",
     key=DOCUMENT_KEY,
     newest_by="write_id",
     partition_by=("index_name", "window_date"),
 )
 
+_SEARCH_SCHEME = "elasticsearch://"
+_SEARCH_FORMAT = "org.elasticsearch.spark.sql"
+
 
 def with_window_date(documents: DataFrame) -> DataFrame:
     return documents.withColumn("window_date", utc_date(from_iso_text("window_start")))
@@ -35,57 +42,64 @@ class DocumentTarget(Protocol):
     def upsert(self, documents: DataFrame, label: str | None = None) -> bool:
         """Insert or replace by ``doc_id``. False means that the batch was known and has not been read."""
 
+    def documents(self, since: date | None = None) -> DataFrame:
+        """The current documents, or those whose window starts on the UTC date ``since`` or later."""
+
+
+def open_index(spark: SparkSession, address: str, index: str = METRICS_INDEX) -> DocumentTarget:
+    """``index`` at ``elasticsearch://host:port[,host:port]``, or else the table ``index`` below a folder."""
+    if address.startswith(_SEARCH_SCHEME):
+        return SearchIndex(spark, address.removeprefix(_SEARCH_SCHEME), index)
+    return MetricsTable(spark, address, index)
+
 
 class MetricsTable:
     """One index, kept as the table ``<root>/<index>`` and divided by window date."""
 
     def __init__(self, spark: SparkSession, root: str, index: str = METRICS_INDEX):
         self.index = index
-        self.table = METRIC_WRITES.at(spark, f"{root}/{index}")
+        self.table = DOCUMENTS.at(spark, f"{root}/{index}")
 
     def upsert(self, documents: DataFrame, label: str | None = None) -> bool:
-        return self.table.append(self._as_writes(documents), label)
+        return self.table.append(with_window_date(documents.select(*DOCUMENT_COLUMNS)), label)
 
     def replace_dates(self, documents: DataFrame) -> None:
         """Make ``documents`` the whole content of the dates that they cover."""
-        self.table.replace(self._as_writes(documents))
+        self.table.replace(with_window_date(documents.select(*DOCUMENT_COLUMNS)))
 
-    def documents(self) -> DataFrame:
-        return self.table.read().select(*DOCUMENT_COLUMNS)
+    def documents(self, since: date | None = None) -> DataFrame:
+        return self.table.read(None if since is None else F.col("window_date") >= since).select(*DOCUMENT_COLUMNS)
 
-    def _as_writes(self, documents: DataFrame) -> DataFrame:
-        stamped = documents.select(
-            F.lit(self.table.next_commit_no).cast("bigint").alias("write_id"),
-            F.lit(self.index).alias("index_name"),
-            F.current_timestamp().alias("written_at"),
-            *DOCUMENT_COLUMNS,
-        )
-        return with_window_date(stamped)
+    def writes(self) -> DataFrame:
+        """Every stored version of every document, with ``index_name`` and a ``write_id`` that rises."""
+        origin = (F.col(COMMIT_NO).alias("write_id"), F.lit(self.index).alias("index_name"))
+        return self.table.history().select(*origin, *DOCUMENT_COLUMNS)
 
 
 def read_writes(spark: SparkSession, root: str) -> DataFrame:
-    """The stored writes of all tables below ``root``, in the shape that the dashboard functions take."""
-    tables = [METRIC_WRITES.at(spark, f"{root}/{name}") for name in Folder(spark, root).names()]
+    """The ``writes`` of all tables below ``root``, for searches across indices."""
+    tables = [MetricsTable(spark, root, name) for name in Folder(spark, root).names()]
     if not tables:
         raise FileNotFoundError(f"no metrics table below {root}")
-    return reduce(DataFrame.unionByName, (table.history().drop(COMMIT_NO) for table in tables))
+    return reduce(DataFrame.unionByName, (table.writes() for table in tables))
 
 
 @dataclass(frozen=True)
 class SearchIndex:
     """An Elasticsearch index. Needs the ``elasticsearch-spark`` connector on the class path."""
 
+    spark: SparkSession
     nodes: str
     index: str = METRICS_INDEX
-    port: int = 9200
     extra_options: Mapping[str, str] = field(default_factory=dict)
 
     def options(self) -> dict[str, str]:
         return {
             "es.nodes": self.nodes,
-            "es.port": str(self.port),
             "es.resource": self.index,
             "es.mapping.id": "doc_id",
+            # Window bounds are read back as the text that was written.
+            "es.mapping.date.rich": "false",
             "es.batch.size.entries": str(BULK_DOCUMENTS),
             "es.batch.size.bytes": f"{BULK_BYTES}b",
             **self.extra_options,
@@ -93,5 +107,9 @@ class SearchIndex:
 
     def upsert(self, documents: DataFrame, label: str | None = None) -> bool:
         """Indexing by id makes a repeated batch harmless, so ``label`` is not needed."""
-        documents.write.format("org.elasticsearch.spark.sql").options(**self.options()).mode("append").save()
+        documents.write.format(_SEARCH_FORMAT).options(**self.options()).mode("append").save()
         return True
+
+    def documents(self, since: date | None = None) -> DataFrame:
+        documents = self.spark.read.format(_SEARCH_FORMAT).options(**self.options()).load().select(*DOCUMENT_COLUMNS)
+        return documents if since is None else documents.where(F.col("window_start") >= since.isoformat())

@@ -6,34 +6,40 @@ goes to a new subfolder and counts only once an empty marker file names it::
     <path>/commit_no=7/attempt=3f9c/window_date=2024-03-10/part-00000.parquet
     <path>/_commits/7.0.append.3f9c.<label>
 
-Nothing is renamed, rewritten or deleted, which makes this safe on object stores too. A table has one writer at
-a time; one compaction may run beside it.
+Committed files are never changed or deleted, which makes this safe on object stores too. A table has one writer
+at a time; one compaction may run beside it.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultlens.operators.latest import latest_per_key
 from faultlens.sources.files import Folder
 
 COMMIT_NO = "commit_no"
 
+_ATTEMPT = "attempt"
 _APPEND, _REPLACE = "append", "replace"
+_BATCHES_PER_COMPACTION = 32
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's columns and layout.
 
-    With a ``key``, readers see per key the row that is greatest in ``newest_by``. The partition columns must
-    then follow from the key.
+    With a ``key``, readers see per key the row that is greatest in ``newest_by``. By default that is the row of
+    the latest batch, so a batch must hold each key at most once. The partition columns must follow from the key.
+
+    A ``self_compacting`` table merges its small batches now and then. That suits one which its own job reads back.
     """
 
     schema: str
@@ -41,6 +47,7 @@ class TableSpec:
     newest_by: str = COMMIT_NO
     partition_by: tuple[str, ...] = ()
     file_format: str = "parquet"
+    self_compacting: bool = False
 
     def at(self, spark: SparkSession, path: str) -> Table:
         return Table(spark, path, self)
@@ -55,6 +62,11 @@ class _Commit(NamedTuple):
     attempt: str
     label: str
 
+    @classmethod
+    def new(cls, number: int, kind: str, label: str | None = None, revision: int = 0) -> _Commit:
+        attempt = uuid.uuid4().hex
+        return cls(number, revision, kind, attempt, label or attempt)
+
     @classmethod
     def from_marker(cls, name: str) -> _Commit:
         number, revision, *rest = name.split(".", 4)
@@ -66,24 +78,31 @@ class _Commit(NamedTuple):
 
     @property
     def folder(self) -> str:
-        return f"{COMMIT_NO}={self.number}/attempt={self.attempt}"
+        return f"{COMMIT_NO}={self.number}/{_ATTEMPT}={self.attempt}"
 
 
 class Table:
+    """The table of a ``TableSpec`` at one path. It is empty until something is written."""
+
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self._root = Folder(spark, path)
         self._markers = self._root / "_commits"
-
-    @property
-    def next_commit_no(self) -> int:
-        last = next(reversed(self._commits_by_label.values()), None)
-        return last.number + 1 if last else 0
+        self._by_label: dict[str, _Commit] = {}
+        self._next_number = 0
+        self._partitions_of: dict[_Commit, list[str]] = {}
+        self._list_commits()
 
     def has(self, label: str) -> bool:
         """Whether a batch was written under ``label``."""
-        return label in self._commits_by_label
+        self._catch_up()
+        return label in self._by_label
+
+    def is_new(self) -> bool:
+        """Whether nothing has been written yet."""
+        self._catch_up()
+        return not self._by_label
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add a batch, which in a keyed table is an upsert. If ``label`` is taken, do nothing and return False."""
@@ -93,85 +112,145 @@ class Table:
         """Like ``append``, but replace the partitions that occur in ``rows``, or all of a table without any."""
         return self._write_next(rows, _REPLACE, label, **options)
 
+    def append_batches(self, rows: DataFrame, batch_no: Column) -> None:
+        """In one pass over ``rows``, add a batch for each value of ``batch_no``, an integer from 0 on."""
+        self._catch_up()
+        first = _Commit.new(self._next_number, _APPEND)
+        numbered = rows.withColumns({COMMIT_NO: batch_no + first.number, _ATTEMPT: F.lit(first.attempt)})
+        layout = [COMMIT_NO, _ATTEMPT, *self.spec.partition_by]
+        numbered.write.save(self._root.path, self.spec.file_format, mode="append", partitionBy=layout)
+        numbers = (int(name.partition("=")[2]) for name in self._root.names() if name.startswith(f"{COMMIT_NO}="))
+        for number in sorted(number for number in numbers if number >= first.number):
+            commit = first._replace(number=number, label=f"{first.label}-{number}")
+            if (self._root / commit.folder).exists():
+                self._commit(commit)
+
     def compact(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite the table into few files per partition, with its current rows only.
+        """Rewrite the partitions that several batches wrote to into few files, with their current rows only.
 
-        ``keep`` can choose other rows from ``history()``. A partition of which it keeps nothing stays as it is.
+        ``keep`` instead chooses rows from all of ``history()``. A partition of which it keeps nothing stays as it is.
         """
-        if commits := self._list_commits():
-            kept = (keep or self._current)(self._scan(commits)).drop(COMMIT_NO)
-            last, attempt = commits[-1], uuid.uuid4().hex
-            compaction = _Commit(last.number, last.revision + 1, _REPLACE, attempt, attempt)
+        commits = self._list_commits()
+        chosen = [folders for folders in self._live(commits).values() if keep or len(folders) > 1]
+        if chosen:
+            kept = (keep or self._newest)(self._scan(chain(*chosen))).drop(COMMIT_NO)
+            compaction = _Commit.new(commits[-1].number, _REPLACE, revision=commits[-1].revision + 1)
             self._write(kept.hint("rebalance", *self.spec.partition_by), compaction)
 
-    def history(self) -> DataFrame:
-        """All stored rows, older versions of a key included, each with its ``commit_no``."""
-        return self._scan(self._list_commits())
-
     def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, as of this call.
 
         ``where`` and ``matching``, a frame of key columns, narrow the rows before versions are compared. So a
         condition that holds for one version of a key must hold for all newer ones.
         """
-        rows = self.history() if where is None else self.history().where(where)
-        return self._current(rows if matching is None else rows.join(matching, matching.columns, "left_semi"))
+        return self._current(self._live(self._list_commits()).values(), where, matching)
+
+    def history(self) -> DataFrame:
+        """All stored rows, older versions of a key included, each with its ``commit_no``."""
+        return self._scan(self.live_folders())
+
+    def batch(self, label: str) -> DataFrame:
+        """The rows that were written under ``label``."""
+        return self._scan(self._folders(self._by_label[label]).values()).drop(COMMIT_NO)
+
+    def before(self, label: str) -> DataFrame:
+        """The rows that the keys of batch ``label`` had just before it. Only that batch's partitions are read."""
+        own = self._by_label[label]
+        earlier = self._live([commit for commit in self._list_commits() if commit.number < own.number])
+        touched = [earlier[partition] for partition in self._folders(own) if partition in earlier]
+        return self._current(touched, matching=self.batch(label).select(*self.spec.key))
 
     def live_folders(self) -> list[str]:
         """The folders that hold what readers see."""
-        return [folder for folder, live in self._folders(self._list_commits()) if live]
+        return list(chain(*self._live(self._list_commits()).values()))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs. They are left for the storage's retention policy to remove."""
-        return [folder for folder, live in self._folders(self._list_commits()) if not live]
-
-    @cached_property
-    def _commits_by_label(self) -> dict[str, _Commit]:
-        """The writer's view, oldest first. It is listed once, so a batch costs the same however old the table is."""
-        return {commit.label: commit for commit in self._list_commits()}
+        commits = self._list_commits()
+        live = set(chain(*self._live(commits).values()))
+        return [folder for commit in commits for folder in self._folders(commit).values() if folder not in live]
 
     def _list_commits(self) -> list[_Commit]:
-        return sorted(map(_Commit.from_marker, self._markers.names()))
+        commits = sorted(map(_Commit.from_marker, self._markers.names()))
+        for commit in commits:
+            self._remember(commit)
+        return commits
+
+    def _catch_up(self) -> None:
+        """List the commits only if someone else has written, so a batch costs the same however old the table is."""
+        if (self._root / f"{COMMIT_NO}={self._next_number}").exists():
+            self._list_commits()
+
+    def _remember(self, commit: _Commit) -> None:
+        self._by_label[commit.label] = commit
+        self._next_number = max(self._next_number, commit.number + 1)
+
+    def _commit(self, commit: _Commit) -> None:
+        self._markers.touch(commit.marker)
+        self._remember(commit)
 
     def _write_next(self, rows: DataFrame, kind: str, label: str | None, **options: str | int) -> bool:
-        attempt = uuid.uuid4().hex
-        commit = _Commit(self.next_commit_no, 0, kind, attempt, label or attempt)
-        if self.has(commit.label):
+        self._catch_up()
+        if label in self._by_label:
             return False
-        self._write(rows, commit, **options)
-        self._commits_by_label[commit.label] = commit
+        if self.spec.self_compacting and self._next_number % _BATCHES_PER_COMPACTION == 0:
+            self.compact()
+        self._write(rows, _Commit.new(self._next_number, kind, label), **options)
         return True
 
     def _write(self, rows: DataFrame, commit: _Commit, **options: str | int) -> None:
         writer = rows.write.format(self.spec.file_format).options(**options).partitionBy(*self.spec.partition_by)
         writer.save(f"{self._root.path}/{commit.folder}")
-        self._markers.touch(commit.marker)
-
-    def _folders(self, commits: list[_Commit]) -> Iterator[tuple[str, bool]]:
-        """Every data folder, and whether it is still live."""
-        replaced: set[str] = set()
-        for commit in reversed(commits):
-            base = f"{self._root.path}/{commit.folder}"
-            partitions = self._partitions(base) if replaced or commit.kind == _REPLACE else [""]
-            yield from ((base + partition, partition not in replaced) for partition in partitions)
-            if commit.kind == _REPLACE:
-                replaced.update(partitions)
-
-    def _partitions(self, base: str) -> list[str]:
-        found = [""]
-        for _ in self.spec.partition_by:
-            found = [f"{parent}/{name}" for parent in found for name in Folder(self.spark, base + parent).names()]
-        return found
-
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        live = [folder for folder, is_live in self._folders(commits) if is_live]
-        reader = self.spark.read.schema(f"{self.spec.schema}, {COMMIT_NO} bigint, attempt string")
-        if live:
+        self._commit(commit)
+
+    def _folders(self, commit: _Commit) -> dict[str, str]:
+        """A commit's folder for each partition that it wrote."""
+        if commit not in self._partitions_of:
+            found = [""]
+            for _ in self.spec.partition_by:
+                found = [f"{part}/{name}" for part in found for name in (self._root / (commit.folder + part)).names()]
+            self._partitions_of[commit] = found
+        return {part: f"{self._root.path}/{commit.folder}{part}" for part in self._partitions_of[commit]}
+
+    def _live(self, commits: list[_Commit]) -> dict[str, list[str]]:
+        """Each partition's folders since it was last replaced."""
+        live = defaultdict(list)
+        for commit in commits:
+            for partition, folder in self._folders(commit).items():
+                if commit.kind == _REPLACE:
+                    live[partition].clear()
+                live[partition].append(folder)
+        return live
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        paths = list(folders)
+        reader = self.spark.read.schema(f"{self.spec.schema}, {COMMIT_NO} bigint, {_ATTEMPT} string")
+        if paths:
             reader = reader.option("basePath", self._root.path)
-        return reader.load(live, self.spec.file_format).drop("attempt")
-
-    def _current(self, rows: DataFrame) -> DataFrame:
-        if self.spec.key:
-            key = list(dict.fromkeys([*self.spec.partition_by, *self.spec.key]))
-            rows = latest_per_key(rows, key, [self.spec.newest_by])
-        return rows.drop(COMMIT_NO)
+        return reader.load(paths, self.spec.file_format).drop(_ATTEMPT)
+
+    def _current(
+        self, partitions: Iterable[list[str]], where: Column | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """Only partitions that can hold several versions of a key are shuffled."""
+
+        def narrowed(folders: list[str]) -> DataFrame:
+            rows = self._scan(folders) if where is None else self._scan(folders).where(where)
+            if matching is None:
+                return rows
+            return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+
+        settled, contested = [], []
+        for folders in partitions:
+            has_versions = self.spec.key and (len(folders) > 1 or self.spec.newest_by != COMMIT_NO)
+            (contested if has_versions else settled).extend(folders)
+        current = narrowed(settled)
+        if contested:
+            current = current.unionByName(self._newest(narrowed(contested)))
+        return current.drop(COMMIT_NO)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        if not self.spec.key:
+            return rows
+        key = list(dict.fromkeys([*self.spec.partition_by, *self.spec.key]))
+        return latest_per_key(rows, key, [self.spec.newest_by])

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -9,44 +11,50 @@ class Folder:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
         self.path = str(path).rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._location = self._as_path(self.path)
-        self._fs = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
+        self._as_path = self._java_class("org.apache.hadoop.fs.Path")
+        self._fs = self._as_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Folder:
-        return Folder(self.spark, f"{self.path}/{name}")
+        child = copy.copy(self)
+        child.path = f"{self.path}/{name}"
+        return child
 
-    def _child(self, name: str):
-        return self._as_path(f"{self.path}/{name}")
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
 
     def exists(self) -> bool:
-        return self._fs.exists(self._location)
+        return self._fs.exists(self._as_path(self.path))
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._location)
+    def create_if_absent(self) -> None:
+        if not self.exists():
+            self._fs.mkdirs(self._as_path(self.path))
 
     def create_temporary(self) -> None:
         """Create this folder, which must be new, for the life of the application."""
         if self.exists():
             raise FileExistsError(self.path)
-        self.create()
-        self._fs.deleteOnExit(self._location)
+        self._fs.mkdirs(self._as_path(self.path))
+        self._fs.deleteOnExit(self._as_path(self.path))
 
     def names(self) -> list[str]:
         """Sorted names of the entries that Spark would read; none if the folder is absent."""
         if not self.exists():
             return []
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._location))
+        statuses = self._fs.listStatus(self._as_path(self.path))
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # One string crosses from the JVM, where a loop would make several calls per entry.
+        listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\0")
+        entries = (path.rpartition("/")[2] for path in listing.split("\0") if path)
         return sorted(name for name in entries if not name.startswith(("_", ".")))
 
     def size_of(self, name: str) -> int:
-        return self._fs.getFileStatus(self._child(name)).getLen()
+        return self._fs.getFileStatus(self._entry(name)).getLen()
 
     def touch(self, name: str) -> None:
         """Create an empty file, which must be new."""
-        if not self._fs.createNewFile(self._child(name)):
+        if not self._fs.createNewFile(self._entry(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
     def move(self, name: str, destination: str) -> None:
@@ -55,8 +63,14 @@ class Folder:
         if self._fs.exists(target):
             raise FileExistsError(destination)
         self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(self._child(name), target):
+        if not self._fs.rename(self._entry(name), target):
             raise OSError(f"could not move {self.path}/{name} to {destination}")
 
     def set_modified(self, name: str, unix_ms: int) -> None:
-        self._fs.setTimes(self._child(name), unix_ms, -1)
+        self._fs.setTimes(self._entry(name), unix_ms, -1)
+
+    def _entry(self, name: str):
+        return self._as_path(f"{self.path}/{name}")
+
+    def _java_class(self, name: str):
+        return getattr(self._jvm, name)

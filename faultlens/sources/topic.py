@@ -82,14 +82,19 @@ def to_kafka_records(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of messages. A batch is moved into place when it is complete, and never twice."""
+    """Parquet files of messages. A batch is moved into place when it is complete, and never twice.
+
+    Like a broker's topic it comes into being on first use, so consumers may start before the producer.
+    """
 
     path: str
 
     def stream(self, spark: SparkSession) -> DataFrame:
+        Folder(spark, self.path).create_if_absent()
         return stream_folder(spark, self.path, "topic_messages")
 
     def read(self, spark: SparkSession) -> DataFrame:
+        Folder(spark, self.path).create_if_absent()
         return spark.read.schema(TABLE_SCHEMAS["topic_messages"]).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, lines: DataFrame, label: str, batch_no: int = 0) -> bool:

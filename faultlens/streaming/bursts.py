@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.functions.clock import SECOND_US, floor_to
+from faultlens.functions.clock import SECOND_US, floor_to, utc_date
 from faultlens.functions.events import is_failure, sums
 from faultlens.operators.latest import latest_per_key
 from faultlens.operators.lines import live_events
@@ -24,9 +24,16 @@ from faultlens.streaming.runner import EVERY_SECOND, Batch, RunReport, run_batch
 _SPAN = "first_us bigint, last_us bigint, failures bigint"
 
 # A piece is one job's failures on one machine within a period as long as the gap, so it never spans two bursts.
-BURST_PIECES = TableSpec(f"machine_id bigint, job_id bigint, {_SPAN}")
+BURST_PIECES = TableSpec(
+    f"machine_id bigint, job_id bigint, {_SPAN}, first_date date", partition_by=("first_date",), self_compacting=True
+)
 # A burst that got an earlier start, or was joined to another, is written once more as no longer standing.
-BURSTS = TableSpec(f"machine_id bigint, {_SPAN}, job_count bigint, standing boolean", key=("machine_id", "first_us"))
+BURSTS = TableSpec(
+    f"machine_id bigint, {_SPAN}, job_count bigint, standing boolean, first_date date",
+    key=("machine_id", "first_us"),
+    partition_by=("first_date",),
+    self_compacting=True,
+)
 
 
 def run_burst_detection(
@@ -37,11 +44,13 @@ def run_burst_detection(
     gap_us = gap_s * SECOND_US
 
     def update(batch: Batch) -> bool:
-        arrived = materialize(_merge_pieces(batch.rows, gap_us))
-        # The bursts go first. A retry then never finds this batch's pieces stored and its bursts missing.
-        if not bursts.has(batch.label):
-            bursts.append(_changed_bursts(arrived, pieces, bursts, gap_us), batch.label)
-        return pieces.append(arrived, batch.label)
+        is_new = pieces.append(_dated(_merge_pieces(batch.rows, gap_us)), batch.label)
+        arrived = pieces.batch(batch.label)
+        if bursts.is_new():
+            bursts.append(_dated(_bursts_of(arrived, gap_us)), batch.label)
+        elif not bursts.has(batch.label):
+            bursts.append(_dated(_changed_bursts(arrived, pieces, bursts, gap_us)), batch.label)
+        return is_new
 
     time_us = F.unix_micros("event_ts")
     failures = live_events(topic.stream(spark)).where(is_failure())
@@ -58,6 +67,10 @@ def read_bursts(spark: SparkSession, target: str) -> DataFrame:
     return standing.select("machine_id", *bounds, "failures", "job_count")
 
 
+def _dated(spans: DataFrame) -> DataFrame:
+    return spans.withColumn("first_date", utc_date(F.timestamp_micros("first_us")))
+
+
 def _merge_pieces(pieces: DataFrame, gap_us: int) -> DataFrame:
     grouped = pieces.groupBy(*MACHINE_JOB, floor_to("first_us", gap_us).alias("period"))
     spans = grouped.agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), *sums("failures"))
@@ -65,22 +78,22 @@ def _merge_pieces(pieces: DataFrame, gap_us: int) -> DataFrame:
 
 
 def _changed_bursts(arrived: DataFrame, pieces: Table, bursts: Table, gap_us: int) -> DataFrame:
-    """Rebuild each machine's bursts from the first one that the new pieces can reach."""
-    if pieces.next_commit_no == 0:
-        return _bursts_of(arrived, gap_us)
-    reach = arrived.groupBy("machine_id").agg((F.min("first_us") - gap_us).alias("reach_us"))
-    recent = bursts.read(where=F.col("last_us") >= reach.agg(F.min("reach_us")).first()[0]).where("standing")
-    reopened = materialize(
-        recent.join(reach, "machine_id").where(F.col("last_us") >= F.col("reach_us")).drop("reach_us")
-    )
+    """Rebuild each machine's bursts from the first one that the pieces which have just ``arrived`` can reach."""
+    reach = arrived.groupBy("machine_id").agg((F.min("first_us") - gap_us).alias("from_us"))
+    reopened = materialize(_read_from(bursts, "last_us", reach).where("standing"))
 
-    resume = reopened.groupBy("machine_id").agg(F.min("first_us").alias("resume_us"))
-    stored = pieces.read(where=F.col("first_us") >= resume.agg(F.min("resume_us")).first()[0])
-    carried = stored.join(resume, "machine_id").where(F.col("first_us") >= F.col("resume_us")).drop("resume_us")
-    rebuilt = _bursts_of(materialize(_merge_pieces(carried.unionByName(arrived), gap_us)), gap_us)
+    starts = reopened.select("machine_id", "first_us").union(arrived.select("machine_id", "first_us"))
+    resume = starts.groupBy("machine_id").agg(F.min("first_us").alias("from_us"))
+    rebuilt = _bursts_of(materialize(_merge_pieces(_read_from(pieces, "first_us", resume), gap_us)), gap_us)
     return latest_per_key(rebuilt.unionByName(reopened.withColumn("standing", F.lit(False))), BURSTS.key, ["standing"])
 
 
+def _read_from(table: Table, time: str, machines: DataFrame) -> DataFrame:
+    """The rows of ``machines`` whose ``time`` is their machine's ``from_us`` or later. Older files are skipped."""
+    recent = table.read(where=F.col(time) >= machines.agg(F.min("from_us")).first()[0])
+    return recent.join(machines, "machine_id").where(F.col(time) >= F.col("from_us")).drop("from_us", "first_date")
+
+
 def _bursts_of(pieces: DataFrame, gap_us: int) -> DataFrame:
     machines = OrderedGroups.measure(pieces, ["machine_id"], ["first_us", "job_id"])
     labelled = machines.label_runs(pieces, "burst", "first_us", start="first_us", end="last_us", max_gap=gap_us)

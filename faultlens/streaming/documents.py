@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from faultlens.functions.events import fail_rate, sums
 from faultlens.operators.latest import latest_per_key
 from faultlens.schemas import MACHINE_JOB, METRICS_INDEX
-from faultlens.session import materialize
 from faultlens.sinks.metrics_store import METRIC_WRITES, with_window_date
 from faultlens.sinks.table import TableSpec
 from faultlens.streaming.runner import EVERY_SECOND, Batch, RunReport, run_batches
@@ -23,11 +22,13 @@ CONTRIBUTIONS = TableSpec(
     key=tuple(_DOCUMENT),
     newest_by="write_id",
     partition_by=("window_date",),
+    self_compacting=True,
 )
 JOB_SUMMARY = TableSpec(
     "job_id bigint, doc_count bigint, failing_docs bigint, total_events bigint, total_fails bigint, "
     "weighted_fail_rate double",
     key=("job_id",),
+    self_compacting=True,
 )
 
 
@@ -53,14 +54,13 @@ def run_job_summary(
     contributions = CONTRIBUTIONS.at(writes.sparkSession, f"{target}/contributions")
 
     def apply(batch: Batch) -> bool:
-        incoming = materialize(latest_per_key(batch.rows, _DOCUMENT, ["write_id"]))
-        dates = incoming.agg(F.collect_set("window_date")).first()[0]
-        stored = contributions.read(where=F.col("window_date").isin(dates), matching=incoming.select(*_DOCUMENT))
+        is_new = contributions.append(latest_per_key(batch.rows, _DOCUMENT, ["write_id"]), batch.label)
+        incoming = contributions.batch(batch.label)
+        changes = _differences(incoming, contributions.before(batch.label))
         before = summary.read(matching=incoming.select("job_id").distinct()).select("job_id", *_TOTALS)
-        after = before.unionByName(_differences(incoming, stored)).groupBy("job_id").agg(*sums(*_TOTALS))
-        # The summary goes first. A retry then never finds this batch's documents stored and its sums missing.
+        after = before.unionByName(changes).groupBy("job_id").agg(*sums(*_TOTALS))
         summary.append(after.withColumn("weighted_fail_rate", fail_rate("total_fails")), batch.label)
-        return contributions.append(incoming, batch.label)
+        return is_new
 
     own = with_window_date(writes.where(F.col("index_name") == index))
     counts = own.select(*_DOCUMENT, "write_id", "total_events", "total_fail_count")

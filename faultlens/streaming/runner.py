@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -11,6 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from faultlens.session import is_local
+from faultlens.sources.files import Folder
+
 log = logging.getLogger(__name__)
 
 EVERY_SECOND = "1 second"
@@ -18,7 +22,9 @@ EVERY_SECOND = "1 second"
 AVAILABLE_NOW = "available-now"
 
 _REPORT_EVERY_S = 5
-_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
+_MIN_CLUSTER_PARTITIONS = 200
+_STREAMING = "org.apache.spark.sql.execution.streaming"
+_STARTING = threading.Lock()
 
 
 class Batch(NamedTuple):
@@ -87,7 +93,7 @@ def run_upserts(
 def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str) -> RunReport:
     """Block until the query ends or is interrupted, logging its totals every five seconds and at the end."""
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    with _state_partitions_for_cluster(spark):
+    with _unless_set(spark, _default_settings(spark, checkpoint, trigger)):
         query = writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
     report = RunReport()
     try:
@@ -101,17 +107,33 @@ def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger
     return report
 
 
-@contextmanager
-def _state_partitions_for_cluster(spark: SparkSession) -> Iterator[None]:
-    """Unless the session sets a partition count, start with one state partition per core.
+def _default_settings(spark: SparkSession, checkpoint: str, trigger: str) -> dict[str, str]:
+    """What a query starts with, wherever the session has not chosen otherwise."""
+    settings = {
+        # State lives on the executors' disks, so it may be far larger than their memory.
+        "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
+        # Many small batches save only their changes. One large batch is cheaper to save and restore whole.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(trigger != AVAILABLE_NOW),
+    }
+    # Every state partition writes files in every batch, and their number is fixed by the first start.
+    cores = spark.sparkContext.defaultParallelism
+    settings["spark.sql.shuffle.partitions"] = str(cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS))
+    if Folder(spark, checkpoint).is_local():
+        # On a local disk the usual manager starts several processes for each rename, which is atomic anyway.
+        manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
+        settings["spark.sql.streaming.checkpointFileManagerClass"] = manager
+    return settings
 
-    Every state partition writes files in every batch, and adaptive execution cannot merge them.
-    """
-    if spark.conf.get(_STATE_PARTITIONS, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_PARTITIONS)
+
+@contextmanager
+def _unless_set(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Apply for a moment the settings that the session lacks. A query keeps those that it started with."""
+    with _STARTING:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        try:
+            for name in unset:
+                spark.conf.set(name, settings[name])
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

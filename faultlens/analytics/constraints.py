@@ -18,6 +18,7 @@ from faultlens.functions.events import is_failure
 from faultlens.operators.events import require_keys
 from faultlens.operators.latest import latest_per_key
 from faultlens.operators.lifecycle import EVENT_ORDER
+from faultlens.operators.lookup import lookup_join
 from faultlens.schemas import TASK
 from faultlens.session import materialize
 
@@ -55,7 +56,7 @@ def eligible_machines(task_constraints: DataFrame, machine_attributes: DataFrame
 
     failures = task_events.where(is_failure()).groupBy(*TASK).count()
     return (
-        tasks.join(counts, "set_id")
+        lookup_join(tasks, counts, ["set_id"])
         .join(failures, list(TASK), "left")
         .select(*TASK, "eligible_machines", F.coalesce("count", F.lit(0)).alias("failures"))
     )

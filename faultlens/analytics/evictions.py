@@ -9,8 +9,8 @@ from faultlens.functions.clock import SECOND_US, floor_to
 from faultlens.functions.events import EVICT, SCHEDULE
 from faultlens.operators.events import require_keys
 from faultlens.operators.graph import find_roots
-from faultlens.operators.lifecycle import EVENT_ORDER, TaskHistories, life_events
-from faultlens.operators.ordered import first_after, last_before
+from faultlens.operators.lifecycle import EVENT_ORDER, life_events
+from faultlens.operators.ordered import first_after, in_order, last_before
 from faultlens.operators.temporal import timeline_join
 from faultlens.schemas import TASK
 from faultlens.session import materialize
@@ -20,9 +20,11 @@ def _complete(task_events: DataFrame) -> DataFrame:
     return require_keys(life_events(task_events), ["machine_id", "priority"])
 
 
-def _with_preemptor(events: DataFrame, within_us: int) -> DataFrame:
+def _with_preemptor(events: DataFrame, candidates: DataFrame, detail: str, within_us: int) -> DataFrame:
     """Each eviction with ``preemptor``: the first placement of higher priority on its machine within ``within_us``.
 
+    ``candidates`` are the same events, with a column ``detail`` that the preemptor brings along.
+
     Evictions of one machine, time block and priority all choose from the same placements, so each placement is
     offered once per such group and not once per eviction. An as-of join then picks the first.
     """
@@ -30,10 +32,10 @@ def _with_preemptor(events: DataFrame, within_us: int) -> DataFrame:
     block = floor_to("time_us", within_us)
     evicted = events.where(F.col("event_type") == EVICT).withColumn("block", block)
     evictions = evicted.select(*group, *EVENT_ORDER, "job_id")
-    placements = events.where(F.col("event_type") == SCHEDULE).select(
+    placements = candidates.where(F.col("event_type") == SCHEDULE).select(
         "machine_id",
         *EVENT_ORDER,
-        F.struct(*EVENT_ORDER, *TASK, "priority").alias("preemptor"),
+        F.struct(*EVENT_ORDER, "priority", detail).alias("preemptor"),
         F.explode(F.array(block - within_us, block)).alias("block"),
     )
     offers = placements.join(evictions.select(*group).distinct(), ["machine_id", "block"])
@@ -45,7 +47,8 @@ def _with_preemptor(events: DataFrame, within_us: int) -> DataFrame:
 
 def preemptors(task_events: DataFrame, within_us: int = SECOND_US) -> DataFrame:
     """Every eviction, with the higher-priority task that was placed on its machine right after, if there is one."""
-    return _with_preemptor(_complete(task_events), within_us).select(
+    events = _complete(task_events)
+    return _with_preemptor(events, events, "job_id", within_us).select(
         F.col("seq").alias("evict_seq"),
         "machine_id",
         "job_id",
@@ -61,19 +64,14 @@ def cascades(task_events: DataFrame, within_us: int = SECOND_US) -> DataFrame:
     The parent is the eviction that the preemptor had just suffered itself. Its priority must be higher, so
     chains cannot loop.
     """
-    histories = TaskHistories(_complete(task_events))
-    evictions = materialize(_with_preemptor(histories.events, within_us).select("seq", "priority", "preemptor"))
-
-    preempting_tasks = evictions.where(F.isnotnull("preemptor")).select("preemptor.*").select(*TASK).distinct()
-    steps = histories.tasks.annotate(
-        histories.events.join(preempting_tasks, list(TASK), "left_semi"),
-        previous=last_before(F.struct("seq", "event_type", "priority")),
-    )
-    displaced = steps.where(F.col("previous.event_type") == EVICT).select(F.col("seq").alias("placement"), "previous")
-    is_parent = (F.col("placement") == F.col("preemptor.seq")) & (F.col("previous.priority") > F.col("priority"))
-    links = materialize(evictions.join(displaced, is_parent).select("seq", "previous.seq").toDF("node", "parent"))
+    events = _complete(task_events)
+    steps = in_order(events, TASK, EVENT_ORDER, previous=last_before(F.struct("seq", "event_type", "priority")))
+    previous = F.col("preemptor.previous")
+    is_parent = (previous["event_type"] == EVICT) & (previous["priority"] > F.col("priority"))
+    evictions = _with_preemptor(events, steps, "previous", within_us)
+    nodes = materialize(evictions.select("seq", F.when(is_parent, previous["seq"])).toDF("node", "parent"))
 
-    chained = evictions.select(F.col("seq").alias("node")).join(links.join(find_roots(links), "node"), "node", "left")
+    chained = nodes.join(find_roots(require_keys(nodes, ["parent"])), "node", "left")
     return chained.select(
         F.col("node").alias("evict_seq"),
         F.col("parent").alias("parent_seq"),

@@ -9,6 +9,7 @@ from faultlens.functions.clock import MINUTE_US, floor_to
 from faultlens.functions.events import is_failure
 from faultlens.operators.events import placed_events
 from faultlens.operators.graph import connected_components
+from faultlens.operators.lookup import lookup_join
 from faultlens.operators.ordered import OrderedGroups
 from faultlens.schemas import MACHINE_JOB
 from faultlens.session import materialize
@@ -38,5 +39,7 @@ def failure_incidents(task_events: DataFrame, period_us: int = 2 * MINUTE_US, mi
     components = connected_components(linked).withColumnRenamed("node", "a")
     members = linked.join(components, "a", "left").withColumn("component", F.coalesce("component", "a"))
     members = materialize(members.drop("a", "b"))
-    incidents = members.groupBy("component").agg(F.min("seq").alias("incident_id"), F.count("*").alias("incident_cells"))
-    return members.join(incidents, "component").drop("component", "seq")
+    incidents = members.groupBy("component").agg(
+        F.min("seq").alias("incident_id"), F.count("*").alias("incident_cells")
+    )
+    return lookup_join(members, incidents, ["component"]).drop("component", "seq")

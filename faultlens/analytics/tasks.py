@@ -10,7 +10,7 @@ from faultlens.functions.events import EVICT, FAIL, FINISH, KILL, SCHEDULE, SUBM
 from faultlens.functions.percentiles import estimate_percentiles
 from faultlens.operators.events import require_keys
 from faultlens.operators.lifecycle import EVENT_ORDER, TaskHistories
-from faultlens.operators.ordered import in_order, last_before, sum_after, sum_before
+from faultlens.operators.ordered import first_after, in_order, last_before, sum_after, sum_before
 from faultlens.schemas import TASK
 from faultlens.session import materialize
 
@@ -29,8 +29,9 @@ _SAMPLE_BUCKETS = 1_000_000
 
 def attempts(task_events: DataFrame) -> DataFrame:
     """Every run of every task, numbered from 1, with its machine and, if it has ended, its length and outcome."""
-    histories = TaskHistories(task_events)
-    return histories.tasks.annotate(histories.attempts(), earlier=sum_before(F.lit(1))).select(
+    earlier_starts = sum_before((F.col("event_type") == SCHEDULE).cast("int"))
+    runs = TaskHistories(task_events).attempts(earlier=earlier_starts)
+    return runs.select(
         F.col("seq").alias("start_seq"),
         *TASK,
         (F.col("earlier") + 1).alias("attempt_no"),
@@ -90,11 +91,11 @@ def reschedule_delays(task_events: DataFrame) -> DataFrame:
     group = ["event_type", "priority"]
     again = F.col("next_type") == SCHEDULE
     delay = F.when(again, F.col("next_us") - F.col("time_us")).alias("delay_us")
-    failures = TaskHistories(task_events).steps().where(is_failure())
+    failures = TaskHistories(task_events).steps(next_place=first_after(F.struct("machine_id"))).where(is_failure())
     histogram = failures.groupBy(*group, delay).agg(
         F.count("*").alias("failures"),
         F.count_if(again).alias("rescheduled"),
-        F.count_if(again & (F.col("machine_id") == F.col("next_machine_id"))).alias("same_machine"),
+        F.count_if(again & (F.col("machine_id") == F.col("next_place.machine_id"))).alias("same_machine"),
     )
     ranked = in_order(
         materialize(histogram), group, ["delay_us"], faster=sum_before("rescheduled"), slower=sum_after("rescheduled")

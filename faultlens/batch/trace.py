@@ -15,32 +15,34 @@ from faultlens.operators.retime import Pacing, retime
 from faultlens.schemas import TRACE_LAYOUTS, ddl
 from faultlens.session import materialize
 from faultlens.sinks.event_log import append_lines
-from faultlens.sinks.table import Table, TableSpec
 from faultlens.sources.files import Folder
 from faultlens.sources.shards import list_shards, read_shards
+from faultlens.sources.tables import table_path
 
 DEFAULT_SHARDS = range(160, 165)
 
 
-def typed_table(spark: SparkSession, target: str, table: str) -> Table:
-    """Where ``ingest_shards`` keeps a trace table."""
-    spec = TableSpec(f"{ddl(TRACE_LAYOUTS[table])}, shard_no int", partition_by=("shard_no",))
-    return spec.at(spark, f"{target}/{table}")
-
-
 def ingest_shards(spark: SparkSession, root: str, target: str, numbers: range = DEFAULT_SHARDS) -> DataFrame:
-    """Load a range of shards into six typed tables below ``target``, and report their ``field_completeness``.
+    """Load a range of shards into six typed tables, and report the ``field_completeness`` of what is stored.
 
-    Absent shards are skipped. A shard that is loaded again replaces itself.
+    ``target`` becomes a data folder that all trace queries can read. Absent shards are skipped, and so are those
+    that it already holds. A shard is moved into place only when it is complete.
     """
     if not Folder(spark, root).exists():
         raise FileNotFoundError(f"no trace at {root}")
 
     def load(table: str) -> DataFrame:
-        stored = typed_table(spark, target, table)
-        if shards := list_shards(spark, root, table, numbers):
-            stored.replace(read_shards(spark, shards, table))
-        return field_completeness(stored.read(), table)
+        stored = Folder(spark, table_path(target, table))
+        stored.create_if_absent()
+        loaded = set(stored.names())
+        shards = list_shards(spark, root, table, numbers)
+        if new := [shard for shard in shards if f"shard_no={shard.number}" not in loaded]:
+            staging = stored.staging()
+            read_shards(spark, new, table).write.partitionBy("shard_no").parquet(staging.path)
+            for name in staging.names():
+                staging.move(name, (stored / name).path)
+        schema = f"{ddl(TRACE_LAYOUTS[table])}, shard_no int"
+        return field_completeness(spark.read.schema(schema).parquet(stored.path), table)
 
     # One table's few compressed shards would leave most of a cluster idle, so the tables load side by side.
     with ThreadPoolExecutor(len(TRACE_LAYOUTS)) as pool:

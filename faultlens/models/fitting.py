@@ -7,23 +7,37 @@ from collections.abc import Sequence
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultlens.operators.ordered import sum_before
-from faultlens.operators.temporal import timeline_join
+from faultlens.functions.clock import MINUTE_US, floor_to
+from faultlens.operators.events import require_keys
+from faultlens.operators.lookup import lookup_join
 
 _RIDGE = 1e-3
 
 
-def with_track_record(rows: DataFrame, outcomes: DataFrame, key: str, value: str, spread_like: DataFrame) -> DataFrame:
-    """Add ``<key>_count`` and ``<key>_sum``: the number and the summed ``value`` of the key's earlier outcomes.
+def with_track_records(rows: DataFrame, outcomes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """For each key, add ``<key>_count`` and ``<key>_sum``: the number and summed ``value`` of its earlier outcomes.
 
-    Only outcomes strictly before a row's time count. A null key has no record. The inputs are as in ``timeline_join``.
+    An outcome counts from the minute after its ``time_us`` on, and a null key has no record. Outcomes are summed
+    per minute first, so a window sees one row per minute however busy its key is. ``rows`` are read once per key.
     """
-    record = {f"{key}_count": sum_before(F.lit(1)), f"{key}_sum": sum_before(F.col(value).cast("double"))}
-    known = outcomes.where(F.isnotnull(key))
-    return timeline_join(rows, known, [key], others_first=False, spread_like=spread_like, **record)
+    minute = floor_to("time_us", MINUTE_US).alias("minute")
+    known = outcomes.select(*keys, minute, F.col(value).cast("double").alias("value"))
+    entries = known.unionByName(rows.select(*keys, minute, F.lit(True).alias("asked")), allowMissingColumns=True)
+
+    enriched = rows.select("*", minute)
+    for key in keys:
+        earlier = Window.partitionBy(key).orderBy("minute").rowsBetween(Window.unboundedPreceding, -1)
+        totals = {f"{key}_count": F.sum("count").over(earlier), f"{key}_sum": F.sum("sum").over(earlier)}
+        minutes = require_keys(entries, [key]).groupBy(key, "minute")
+        minutes = minutes.agg(
+            F.count("value").alias("count"), F.sum("value").alias("sum"), F.bool_or("asked").alias("asked")
+        )
+        records = minutes.withColumns(totals).where("asked").select(key, "minute", *totals)
+        enriched = lookup_join(enriched, records, [key, "minute"]).fillna(0, list(totals))
+    return enriched.drop("minute")
 
 
 def smoothed_mean(key: str, prior: Column | float, weight: float) -> Column:

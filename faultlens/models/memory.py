@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.models.fitting import smoothed_mean, with_track_record
+from faultlens.models.fitting import smoothed_mean, with_track_records
 from faultlens.operators.events import require_keys
 from faultlens.operators.lifecycle import EVENT_ORDER
 from faultlens.schemas import TASK
@@ -30,11 +30,9 @@ def memory_predictions(task_events: DataFrame, task_usage: DataFrame, cutoff_us:
     outcomes = require_keys(tasks, ["first_reading"]).withColumns({"time_us": known_us, "log_ratio": F.log(ratio)})
     overall = outcomes.where(F.col("time_us") < cutoff_us).agg(F.avg("log_ratio")).first()[0] or 0.0
 
-    scored = tasks.where(F.col("time_us") >= cutoff_us)
-    log_ratio = overall
-    for key in ("user_hash", "job_id"):
-        scored = with_track_record(scored, outcomes, key, "log_ratio", spread_like=tasks)
-        log_ratio = smoothed_mean(key, log_ratio, _PRIOR_TASKS)
+    new_tasks = tasks.where(F.col("time_us") >= cutoff_us)
+    scored = with_track_records(new_tasks, outcomes, ["user_hash", "job_id"], "log_ratio")
+    log_ratio = smoothed_mean("job_id", smoothed_mean("user_hash", overall, _PRIOR_TASKS), _PRIOR_TASKS)
     predicted = F.col("memory_request") * F.exp(log_ratio)
     return scored.select(*TASK, "memory_request", "peak_memory", predicted.alias("predicted_memory"))
 

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.functions.events import FAILURE_TYPES, SCHEDULE, SUBMIT, is_ending, is_failure
-from faultlens.models.fitting import fit_logistic, log_odds, smoothed_mean, with_track_record
+from faultlens.functions.events import FAILURE_TYPES, SUBMIT, is_ending, is_failure
+from faultlens.models.fitting import fit_logistic, log_odds, smoothed_mean, with_track_records
 from faultlens.operators.events import require_keys
 from faultlens.operators.lifecycle import EVENT_ORDER, TaskHistories
-from faultlens.operators.ordered import last_before
+from faultlens.operators.ordered import first_after, in_order, last_before
 from faultlens.schemas import MACHINE_JOB, TASK
 from faultlens.session import materialize
 
@@ -23,9 +25,8 @@ def attempt_risk(task_events: DataFrame, cutoff_us: int) -> DataFrame:
     A logistic regression learns from the runs that end before the cutoff. It sees the placement's settings, how
     the task's last run ended, and how the earlier runs of the job and on the machine ended.
     """
-    histories = TaskHistories(task_events)
-    steps = histories.tasks.annotate(histories.steps(), previous=last_before(F.struct("time_us", "event_type")))
-    runs = steps.where((F.col("event_type") == SCHEDULE) & is_ending("next_type")).select(
+    attempts = TaskHistories(task_events).ended_attempts(previous=last_before(F.struct("time_us", "event_type")))
+    runs = attempts.select(
         *EVENT_ORDER,
         *TASK,
         "machine_id",
@@ -34,13 +35,10 @@ def attempt_risk(task_events: DataFrame, cutoff_us: int) -> DataFrame:
         "cpu_request",
         "memory_request",
         F.when(F.col("previous.time_us") < F.col("time_us"), F.col("previous.event_type")).alias("previous_type"),
-        F.col("next_us").alias("end_us"),
-        is_failure("next_type").alias("failed"),
+        "end_us",
+        is_failure("outcome").alias("failed"),
     )
-    endings = histories.events.where(is_ending()).withColumn("failed", is_failure())
-    for key in MACHINE_JOB:
-        runs = with_track_record(runs, endings, key, "failed", spread_like=histories.events)
-    runs = materialize(runs)
+    runs = _with_earlier_outcomes(runs, MACHINE_JOB)
 
     features = [
         *(log_odds(smoothed_mean(key, _EVEN_ODDS, _PRIOR_OUTCOMES)) for key in MACHINE_JOB),
@@ -58,12 +56,7 @@ def job_risk(job_events: DataFrame, cutoff_us: int) -> DataFrame:
     A logistic regression learns from the jobs that end before the cutoff. It sees how the earlier jobs of the
     user and of the program ended. An unseen program falls back on its user, and an unseen user on even odds.
     """
-    ended = jobs = materialize(_ended_jobs(job_events))
-    outcomes = ended.withColumn("time_us", F.col("end_us"))
-    for key in ("user_hash", "logical_job_name"):
-        jobs = with_track_record(jobs, outcomes, key, "failed", spread_like=ended)
-    jobs = materialize(jobs)
-
+    jobs = _with_earlier_outcomes(_ended_jobs(job_events), ["user_hash", "logical_job_name"])
     user_rate = smoothed_mean("user_hash", _EVEN_ODDS, _PRIOR_OUTCOMES)
     program_rate = smoothed_mean("logical_job_name", user_rate, _PRIOR_OUTCOMES)
     features = [log_odds(user_rate), log_odds(program_rate), F.col("scheduling_class")]
@@ -71,14 +64,18 @@ def job_risk(job_events: DataFrame, cutoff_us: int) -> DataFrame:
     return jobs.where(F.col("time_us") >= cutoff_us).select("job_id", "failed", risk.alias("risk"))
 
 
+def _with_earlier_outcomes(ended: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the track records that the rows which had ended by each row's start give its ``keys``."""
+    ended = materialize(ended)
+    return materialize(with_track_records(ended, ended.withColumn("time_us", F.col("end_us")), keys, "failed"))
+
+
 def _ended_jobs(job_events: DataFrame) -> DataFrame:
     """Each job's first submission, with ``end_us`` and ``failed`` of the first ending after it."""
-    events = require_keys(job_events, ["job_id", "time_us"])
-    position = F.struct(*EVENT_ORDER)
-    details = F.struct(position.alias("position"), "user_hash", "logical_job_name", "scheduling_class")
-    submissions = events.where(F.col("event_type") == SUBMIT).groupBy("job_id").agg(F.min(details).alias("submission"))
-    endings = events.where(is_ending()).join(submissions, "job_id").where(position > F.col("submission.position"))
-    first = endings.groupBy("job_id", "submission").agg(
-        F.min("time_us").alias("end_us"), F.min_by(is_failure(), position).alias("failed")
-    )
-    return first.select("job_id", "submission.*", "submission.position.*", "end_us", "failed").drop("position")
+    submitted = F.col("event_type") == SUBMIT
+    events = require_keys(job_events, ["job_id", "time_us"]).where(submitted | is_ending())
+    ending = F.when(is_ending(), F.struct(F.col("time_us").alias("end_us"), is_failure().alias("failed")))
+    submissions = in_order(events, ["job_id"], EVENT_ORDER, ending=first_after(ending)).where(submitted)
+    first = F.min(F.struct(*EVENT_ORDER, "user_hash", "logical_job_name", "scheduling_class", "ending"))
+    jobs = require_keys(submissions, ["ending"]).groupBy("job_id").agg(first.alias("first"))
+    return jobs.select("job_id", "first.*", "first.ending.*").drop("ending")

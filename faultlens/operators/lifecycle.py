@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from faultlens.functions.events import KILL, SCHEDULE, is_ending
 from faultlens.operators.events import require_keys
-from faultlens.operators.ordered import OrderedGroups, first_after
+from faultlens.operators.ordered import Look, OrderedGroups, first_after
 from faultlens.schemas import TASK
 
 EVENT_ORDER = ("time_us", "seq")
@@ -25,23 +25,18 @@ class TaskHistories:
         self.events = life_events(task_events, first_type)
         self.tasks = OrderedGroups.measure(self.events, TASK, EVENT_ORDER)
 
-    def steps(self) -> DataFrame:
-        """Every event with ``next_us``, ``next_type`` and ``next_machine_id`` of its task's next one."""
-        annotated = self.tasks.annotate(
-            self.tasks.spread(self.events),
-            next_us=first_after("time_us"),
-            next_type=first_after("event_type"),
-            next_machine_id=first_after(F.struct("machine_id")),
-        )
-        return annotated.withColumn("next_machine_id", F.col("next_machine_id.machine_id"))
+    def steps(self, **looks: Look) -> DataFrame:
+        """Every event with ``next_us`` and ``next_type`` of its task's next one, and with any further ``looks``."""
+        following = {"next_us": first_after("time_us"), "next_type": first_after("event_type")}
+        return self.tasks.annotate(self.tasks.spread(self.events), **following, **looks)
 
-    def attempts(self) -> DataFrame:
-        """Every SCHEDULE event with the ``end_us``, ``duration_us`` and ``outcome`` of the run that it starts.
+    def attempts(self, **looks: Look) -> DataFrame:
+        """The SCHEDULE ``steps``, each with the ``end_us``, ``duration_us`` and ``outcome`` of the run that it starts.
 
         All three are null unless the very next event ends the run.
         """
         ended = is_ending("next_type")
-        starts = self.steps().where(F.col("event_type") == SCHEDULE)
+        starts = self.steps(**looks).where(F.col("event_type") == SCHEDULE)
         return starts.withColumns(
             {
                 "end_us": F.when(ended, F.col("next_us")),
@@ -50,5 +45,6 @@ class TaskHistories:
             }
         )
 
-    def ended_attempts(self) -> DataFrame:
-        return self.attempts().where(F.col("outcome").isNotNull())
+    def ended_attempts(self, **looks: Look) -> DataFrame:
+        """The ``attempts`` that have an outcome."""
+        return self.attempts(**looks).where(F.col("outcome").isNotNull())

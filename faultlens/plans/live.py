@@ -12,7 +12,7 @@ from faultlens.functions.clock import EPOCH, HOUR_US, floor_to
 from faultlens.operators.lines import decode_payload
 from faultlens.session import scratch_folder
 from faultlens.sinks.metrics_store import MetricsTable
-from faultlens.sources.archive import deliver, restore_log_files
+from faultlens.sources.restore import deliver, restore_log_files
 from faultlens.sources.tables import read_table, table_path
 from faultlens.sources.topic import FolderTopic, Topic, open_topic
 from faultlens.streaming import bursts, heavy_hitters, landing, metrics, tasks
@@ -86,7 +86,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _workspace(spark, "closed-windows")
     for topic, hour in _hourly_deliveries(spark, data_dir):
         metrics.run_window_archive(spark, topic, target, checkpoint, AVAILABLE_NOW, now=hour)
-    return metrics.CLOSED_WINDOWS.at(spark, target).read().drop("window_date")
+    return metrics.CLOSED_WINDOWS.read(spark, target).drop("window_date")
 
 
 def stream_dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def stream_early_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks that failed within a minute of being placed on the same machine."""
     target, checkpoint = _workspace(spark, "early-failures")
     tasks.run_early_failure_alerts(spark, _whole_topic(data_dir), target, checkpoint, AVAILABLE_NOW)
-    return tasks.EARLY_FAILURES.at(spark, target).read()
+    return tasks.EARLY_FAILURES.read(spark, target)
 
 
 def stream_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +139,7 @@ def wire_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _workspace(spark, "landing")
     quarantine = f"{target}/quarantine"
     landing.run_landing(spark, _whole_topic(data_dir), f"{target}/events", quarantine, checkpoint, AVAILABLE_NOW)
-    return landing.QUARANTINE.at(spark, quarantine).read()
+    return landing.QUARANTINE.read(spark, quarantine)
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:

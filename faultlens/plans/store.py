@@ -13,7 +13,7 @@ from faultlens.batch import upkeep
 from faultlens.schemas import DOCUMENT_COLUMNS, METRICS_INDEX
 from faultlens.session import scratch_folder
 from faultlens.sinks.metrics_store import METRIC_WRITES, MetricsTable, with_window_date
-from faultlens.sources.archive import deliver
+from faultlens.sources.restore import deliver
 from faultlens.sources.tables import read_table, stream_folder
 from faultlens.streaming.documents import JOB_SUMMARY, run_document_sink, run_job_summary
 from faultlens.streaming.runner import AVAILABLE_NOW

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultlens.analytics.tasks import sample_tasks
 from faultlens.batch.backfill import SHARD_METRICS, backfill_metrics, merge_shards
@@ -15,7 +16,8 @@ from faultlens.operators.retime import Pacing, event_delays
 from faultlens.schemas import TASK
 from faultlens.session import scratch_folder
 from faultlens.sinks.metrics_store import MetricsTable
-from faultlens.sources.archive import restore_trace_files
+from faultlens.sources.files import Folder
+from faultlens.sources.restore import restore_trace_files
 from faultlens.sources.shards import scan_trace
 from faultlens.sources.tables import read_table
 
@@ -26,20 +28,20 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "task_events")
 
 
-def _trace_root(spark: SparkSession, data_dir: str) -> str:
-    root = scratch_folder(spark, "trace")
-    restore_trace_files(read_table(spark, data_dir, "trace_lines"), root)
-    return root
-
-
 def trace_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load shards 160 to 164 into six typed tables, and report the nulls of every field."""
-    return ingest_shards(spark, _trace_root(spark, data_dir), scratch_folder(spark, "typed-trace"))
+    root = scratch_folder(spark, "trace")
+    restore_trace_files(read_table(spark, data_dir, "trace_lines"), root)
+    return ingest_shards(spark, root, scratch_folder(spark, "typed-trace"))
 
 
 def trace_scan_task_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """All shards of the usage table, read from their compressed files into typed columns."""
-    return scan_trace(spark, _trace_root(spark, data_dir), "task_usage")
+    root, table = scratch_folder(spark, "trace"), "task_usage"
+    Folder(spark, f"{root}/{table}").create_if_absent()
+    lines = read_table(spark, data_dir, "trace_lines")
+    restore_trace_files(lines.where(F.substring_index("file_path", "/", 1) == table), root)
+    return scan_trace(spark, root, table).drop("seq")
 
 
 def classify_events(spark: SparkSession, data_dir: str) -> DataFrame:

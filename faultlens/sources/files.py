@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +22,10 @@ class Folder:
         child.path = f"{self.path}/{name}"
         return child
 
+    def staging(self) -> Folder:
+        """A new subfolder that Spark leaves out when it reads this one."""
+        return self / f"_staging-{uuid.uuid4().hex}"
+
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 

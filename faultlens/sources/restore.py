@@ -6,7 +6,6 @@ Spark writes the data; only renames and time stamps are done file by file.
 from __future__ import annotations
 
 import logging
-import uuid
 from collections.abc import Iterator
 from urllib.parse import unquote
 
@@ -25,7 +24,7 @@ def restore_trace_files(trace_lines: DataFrame, root: str) -> None:
     A file too large for one task becomes a folder of that name with several parts, which Spark reads alike.
     """
     for codec, compressed in (("gzip", True), ("none", False)):
-        staging = _staging_folder(trace_lines, root)
+        staging = Folder(trace_lines.sparkSession, root).staging()
         lines = trace_lines.where(F.col("file_path").endswith(".gz") == compressed)
         ordered = lines.hint("rebalance", "file_path").sortWithinPartitions("file_path", "line_id")
         ordered.select("file_path", "line_text").write.partitionBy("file_path").text(staging.path, compression=codec)
@@ -56,17 +55,12 @@ def deliver(rows: DataFrame, delivery: Column, inbox: str) -> Iterator[int]:
     Yields each value once its rows have arrived, so that the caller can run a streaming job in between.
     The rows are written once, without a shuffle.
     """
-    staging = _staging_folder(rows, inbox)
+    staging = Folder(rows.sparkSession, inbox).staging()
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging.path)
     for value in sorted(int(_partition_value(name)) for name in staging.names()):
         staging.move(f"delivery={value}", f"{inbox}/delivery-{value}")
         yield value
 
 
-def _staging_folder(rows: DataFrame, parent: str) -> Folder:
-    """A new subfolder that readers of ``parent`` do not see."""
-    return Folder(rows.sparkSession, f"{parent}/_staging-{uuid.uuid4().hex}")
-
-
 def _partition_value(folder_name: str) -> str:
     return unquote(folder_name.partition("=")[2])

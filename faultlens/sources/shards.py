@@ -6,13 +6,17 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.operators.lines import parse_trace_lines
 from faultlens.sources.files import Folder
 
 _SHARD_NAME = r"part-([0-9]{5})-of-[0-9]{5}\.csv\.gz"
+_SHARD_FILE = rf"/{_SHARD_NAME}(?:/part-([0-9]+)[^/]*)?$"
+
+_PARTS_PER_SHARD = 10_000
+_LINES_PER_PART = 1 << 33
 
 
 class Shard(NamedTuple):
@@ -37,15 +41,16 @@ def list_shards(spark: SparkSession, root: str, table: str, numbers: range | Non
 def read_shards(
     spark: SparkSession, shards: Sequence[Shard], table: str, bytes_per_task: int = 64 * 1024 * 1024
 ) -> DataFrame:
-    """``shard_no`` and the typed fields of every line that is not blank. Malformed lines give null fields.
+    """``seq``, ``shard_no`` and the typed fields of every line that is not blank. Malformed lines give null fields.
 
-    Gzip can only be read from its start. A shard of more than ``bytes_per_task`` is therefore just unpacked by
-    one task, and its lines are spread over many for the costly part, which is parsing.
+    ``seq`` rises, with gaps, in the order of the shards and their lines. Gzip can only be read from its start. A
+    shard of more than ``bytes_per_task`` is therefore just unpacked by one task, and its lines are spread over
+    many for the costly part, which is parsing.
     """
     lines = _read_lines(spark, [shard for shard in shards if shard.size <= bytes_per_task])
     if large := [shard for shard in shards if shard.size > bytes_per_task]:
         tasks = sum(shard.size for shard in large) // bytes_per_task + 1
-        lines = lines.unionByName(_read_lines(spark, large).repartition(tasks))
+        lines = lines.unionByName(_read_lines(spark, large).repartition(tasks, "seq"))
     return parse_trace_lines(lines, table)
 
 
@@ -57,5 +62,12 @@ def scan_trace(spark: SparkSession, root: str, table: str, numbers: range | None
 
 
 def _read_lines(spark: SparkSession, shards: Sequence[Shard]) -> DataFrame:
-    number = F.regexp_extract("_metadata.file_path", f"/{_SHARD_NAME}(?:/[^/]*)?$", 1).cast("int")
-    return spark.read.text([shard.path for shard in shards]).select(number.alias("shard_no"), "value")
+    """A shard is one file or a folder of numbered parts. Each is read by one task, from its first line on."""
+
+    def path_number(group: int) -> Column:
+        return F.regexp_extract("_metadata.file_path", _SHARD_FILE, group).try_cast("bigint")
+
+    shard_no, part_no = path_number(1), F.coalesce(path_number(2), F.lit(0))
+    seq = (shard_no * _PARTS_PER_SHARD + part_no) * _LINES_PER_PART + F.monotonically_increasing_id() % _LINES_PER_PART
+    lines = spark.read.text([shard.path for shard in shards])
+    return lines.select(seq.alias("seq"), shard_no.cast("int").alias("shard_no"), "value")

@@ -12,8 +12,10 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with its declared schema, which saves a pass over the file footers."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """Read a table's declared columns. Declaring them saves a pass over the file footers."""
+    rows = spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    # An ingested table is divided by shard, but only the task events declare that column.
+    return rows if name == "task_events" else rows.drop("shard_no")
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:

@@ -14,6 +14,7 @@ from faultlens.functions.clock import SECOND_US, floor_to, utc_date
 from faultlens.functions.events import is_failure, sums
 from faultlens.operators.latest import latest_per_key
 from faultlens.operators.lines import live_events
+from faultlens.operators.lookup import lookup_join
 from faultlens.operators.ordered import OrderedGroups
 from faultlens.schemas import MACHINE_JOB
 from faultlens.session import materialize
@@ -91,7 +92,8 @@ def _changed_bursts(arrived: DataFrame, pieces: Table, bursts: Table, gap_us: in
 def _read_from(table: Table, time: str, machines: DataFrame) -> DataFrame:
     """The rows of ``machines`` whose ``time`` is their machine's ``from_us`` or later. Older files are skipped."""
     recent = table.read(where=F.col(time) >= machines.agg(F.min("from_us")).first()[0])
-    return recent.join(machines, "machine_id").where(F.col(time) >= F.col("from_us")).drop("from_us", "first_date")
+    own = lookup_join(recent, machines, ["machine_id"], "inner")
+    return own.where(F.col(time) >= F.col("from_us")).drop("from_us", "first_date")
 
 
 def _bursts_of(pieces: DataFrame, gap_us: int) -> DataFrame:

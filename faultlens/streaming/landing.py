@@ -11,17 +11,18 @@ from faultlens.operators.lines import decode_payload, parse_messages
 from faultlens.operators.ordered import in_order, sum_before
 from faultlens.schemas import MACHINE_JOB, WIRE_LAYOUT, ddl
 from faultlens.session import materialize
+from faultlens.sinks.archive import ArchiveSpec
 from faultlens.sinks.table import TableSpec
 from faultlens.sources.topic import Topic
-from faultlens.streaming.runner import EVERY_SECOND, Batch, RunReport, run_batches
+from faultlens.streaming.runner import EVERY_SECOND, Batch, RunReport, run_batches, run_queries
 
 _POSITION = "partition_id bigint, msg_offset bigint"
 
-LANDED_EVENTS = TableSpec(
+LANDED_EVENTS = ArchiveSpec(
     f"{_POSITION}, broker_ts timestamp, {ddl(WIRE_LAYOUT)}, event_ts timestamp, event_date date",
     partition_by=("event_date",),
 )
-QUARANTINE = TableSpec(f"{_POSITION}, reason string, line_text string")
+QUARANTINE = ArchiveSpec(f"{_POSITION}, reason string, line_text string")
 ARRIVAL_COUNTS = TableSpec("period_start_us bigint, messages bigint")
 
 
@@ -38,18 +39,21 @@ def rejection_reason() -> Column:
 def run_landing(
     spark: SparkSession, topic: Topic, target: str, quarantine: str, checkpoint: str, trigger: str = EVERY_SECOND
 ) -> RunReport:
-    """Write each message once: to a ``LANDED_EVENTS`` table, or with a reason to a ``QUARANTINE`` table."""
-    accepted_table, rejected_table = LANDED_EVENTS.at(spark, target), QUARANTINE.at(spark, quarantine)
-
-    def land(batch: Batch) -> bool:
-        accepted = parse_messages(batch.rows).where(rejection_reason().isNull())
-        judged = parse_messages(batch.rows, MACHINE_JOB).select(
-            "partition_id", "msg_offset", rejection_reason().alias("reason"), decode_payload().alias("line_text")
-        )
-        accepted_table.append(accepted.drop("payload").withColumn("event_date", utc_date("event_ts")), batch.label)
-        return rejected_table.append(judged.where(F.col("reason").isNotNull()), batch.label)
-
-    return run_batches(topic.stream(spark), land, checkpoint, trigger, cache=True)
+    """Write each message once: to a ``LANDED_EVENTS`` archive, or with a reason to a ``QUARANTINE`` archive.
+
+    Each archive has a query of its own, which parses only the fields that it needs and resumes by itself.
+    """
+    messages = topic.stream(spark)
+    accepted = parse_messages(messages).where(rejection_reason().isNull())
+    events = accepted.drop("payload").withColumn("event_date", utc_date("event_ts"))
+    judged = parse_messages(messages, MACHINE_JOB).select(
+        "partition_id", "msg_offset", rejection_reason().alias("reason"), decode_payload().alias("line_text")
+    )
+    writers = {
+        f"{checkpoint}/events": LANDED_EVENTS.writer(events, target),
+        f"{checkpoint}/quarantine": QUARANTINE.writer(judged.where(F.col("reason").isNotNull()), quarantine),
+    }
+    return run_queries(spark, writers, trigger)[0]
 
 
 def run_arrival_counter(

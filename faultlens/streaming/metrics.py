@@ -14,17 +14,20 @@ from faultlens.operators.lines import live_events
 from faultlens.operators.lookup import lookup_join
 from faultlens.operators.metrics import DEFAULT_WINDOWING, Windowing, failure_metrics, window_rates
 from faultlens.schemas import MACHINE_JOB
+from faultlens.sinks.archive import ArchiveSpec
 from faultlens.sinks.metrics_store import DocumentTarget
 from faultlens.sinks.table import TableSpec
 from faultlens.sources.topic import Topic
 from faultlens.streaming.dedup import drop_repeats, watermark_from_epoch
-from faultlens.streaming.runner import EVERY_SECOND, RunReport, run_batches, run_upserts
+from faultlens.streaming.runner import EVERY_SECOND, RunReport, run_queries, run_upserts
 
 _RATES = "total_events bigint, total_fail_count bigint, fail_rate double"
 _GROUP = "window_start timestamp, machine_id bigint, job_id bigint"
 
 CHANGE_FEED = TableSpec(f"delivery_hour timestamp, {_GROUP}, {_RATES}")
-CLOSED_WINDOWS = TableSpec(f"{_GROUP}, closed_hour timestamp, {_RATES}, window_date date", partition_by=("window_date",))
+CLOSED_WINDOWS = ArchiveSpec(
+    f"{_GROUP}, closed_hour timestamp, {_RATES}, window_date date", partition_by=("window_date",)
+)
 DEDUPLICATED_METRICS = TableSpec(f"{_GROUP}, {_RATES}", key=("window_start", *MACHINE_JOB))
 PLATFORM_METRICS = TableSpec(
     f"window_start timestamp, platform_id string, {_RATES}", key=("window_start", "platform_id")
@@ -75,7 +78,7 @@ def run_window_archive(
     windowing: Windowing = DEFAULT_WINDOWING,
     now: datetime | None = None,
 ) -> RunReport:
-    """Append each window to a ``CLOSED_WINDOWS`` table once, when the watermark makes it final.
+    """Append each window to a ``CLOSED_WINDOWS`` archive once, when the watermark makes it final.
 
     ``closed_hour`` is the hour in which that happened. When old messages are replayed, pass their time as ``now``.
     """
@@ -83,8 +86,7 @@ def run_window_archive(
     closed = window_rates(events, MACHINE_JOB, windowing).withColumns(
         {"closed_hour": floor_timestamp(instant(now), HOUR_US), "window_date": utc_date("window_start")}
     )
-    archive = CLOSED_WINDOWS.at(spark, target)
-    return run_batches(closed, lambda batch: archive.append(batch.rows, batch.label), checkpoint, trigger)
+    return run_queries(spark, {checkpoint: CLOSED_WINDOWS.writer(closed, target)}, trigger)[0]
 
 
 def run_deduplicated_metrics(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -56,31 +56,20 @@ class RunReport:
 
 
 def run_batches(
-    stream: DataFrame,
-    write: Callable[[Batch], bool],
-    checkpoint: str,
-    trigger: str,
-    mode: str = "append",
-    cache: bool = False,
+    stream: DataFrame, write: Callable[[Batch], bool], checkpoint: str, trigger: str, mode: str = "append"
 ) -> RunReport:
-    """Hand each micro-batch to ``write``, which returns False if it knew the batch and left it unread.
-
-    Set ``cache`` if ``write`` reads the batch more than once, so that the source is not asked again.
-    """
+    """Hand each micro-batch to ``write``, which returns False if it knew the batch and left it unread."""
 
     def handle(rows: DataFrame, number: int) -> None:
         query_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         if query_id is None:
             raise RuntimeError("batches cannot be told apart while PYSPARK_PIN_THREAD is false")
-        try:
-            if not write(Batch(rows.persist() if cache else rows, f"{query_id}-{number}", number)):
-                # Spark commits a batch's state only as its rows are read.
-                rows.write.format("noop").mode("append").save()
-        finally:
-            if cache:
-                rows.unpersist()
+        if not write(Batch(rows, f"{query_id}-{number}", number)):
+            # Spark commits a batch's state only as its rows are read.
+            rows.write.format("noop").mode("append").save()
 
-    return _run(stream.sparkSession, stream.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, trigger)
+    writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
+    return run_queries(stream.sparkSession, {checkpoint: writer}, trigger)[0]
 
 
 def run_upserts(
@@ -90,21 +79,31 @@ def run_upserts(
     return run_batches(changes, lambda batch: upsert(batch.rows, batch.label), checkpoint, trigger, mode="update")
 
 
-def _run(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, trigger: str) -> RunReport:
-    """Block until the query ends or is interrupted, logging its totals every five seconds and at the end."""
+def run_queries(spark: SparkSession, writers: Mapping[str, DataStreamWriter], trigger: str) -> list[RunReport]:
+    """Run one query per checkpoint, side by side, until all have ended, one fails or the caller is interrupted.
+
+    Their totals are logged every five seconds and at the end.
+    """
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
-    with _unless_set(spark, _default_settings(spark, checkpoint, trigger)):
-        query = writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
-    report = RunReport()
-    try:
-        while not query.awaitTermination(_REPORT_EVERY_S):
+    runs: list[tuple[StreamingQuery, RunReport]] = []
+
+    def report_all(stage: str) -> None:
+        for query, report in runs:
             report.update(query)
-            log.info("%s: %d rows read so far, %d dropped as late", checkpoint, report.input_rows, report.late_rows)
+            log.info("%s: %d rows read %s, %d dropped as late", query.id, report.input_rows, stage, report.late_rows)
+
+    try:
+        for checkpoint, writer in writers.items():
+            with _unless_set(spark, _default_settings(spark, checkpoint, trigger)):
+                runs.append((writer.option("checkpointLocation", checkpoint).trigger(**timing).start(), RunReport()))
+        # Every query is asked in every pass, so that the failure of any of them is raised.
+        while sum(not query.awaitTermination(_REPORT_EVERY_S / len(runs)) for query, _ in runs):
+            report_all("so far")
     finally:
-        query.stop()
-        report.update(query)
-        log.info("%s: stopped after %d rows, %d dropped as late", checkpoint, report.input_rows, report.late_rows)
-    return report
+        for query, _ in runs:
+            query.stop()
+        report_all("in all")
+    return [report for _, report in runs]
 
 
 def _default_settings(spark: SparkSession, checkpoint: str, trigger: str) -> dict[str, str]:

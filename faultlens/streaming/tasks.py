@@ -9,17 +9,18 @@ from faultlens.functions.clock import floor_to
 from faultlens.functions.events import FAIL, KILL, SCHEDULE, SUBMIT, is_failure
 from faultlens.operators.lines import live_events
 from faultlens.schemas import TASK
+from faultlens.sinks.archive import ArchiveSpec
 from faultlens.sinks.table import TableSpec
 from faultlens.sources.topic import Topic
 from faultlens.streaming.dedup import drop_repeats, watermark_from_epoch
-from faultlens.streaming.runner import EVERY_SECOND, RunReport, run_batches, run_upserts
+from faultlens.streaming.runner import EVERY_SECOND, RunReport, run_queries, run_upserts
 
 TASK_STATUS = TableSpec(
     "job_id bigint, task_index bigint, last_ts timestamp, last_type bigint, machine_id bigint, "
     "failures bigint, last_failure_ts timestamp",
     key=TASK,
 )
-EARLY_FAILURES = TableSpec(
+EARLY_FAILURES = ArchiveSpec(
     "job_id bigint, task_index bigint, machine_id bigint, scheduled_ts timestamp, failed_ts timestamp, ran_ms bigint"
 )
 
@@ -84,7 +85,6 @@ def early_failures(messages: DataFrame, within_s: int = 60, lateness_s: int = 3_
 def run_early_failure_alerts(
     spark: SparkSession, topic: Topic, target: str, checkpoint: str, trigger: str = EVERY_SECOND
 ) -> RunReport:
-    """Append each pair of ``early_failures`` once to an ``EARLY_FAILURES`` table."""
-    alerts = EARLY_FAILURES.at(spark, target)
-    pairs = early_failures(topic.stream(spark))
-    return run_batches(pairs, lambda batch: alerts.append(batch.rows, batch.label), checkpoint, trigger)
+    """Append each pair of ``early_failures`` once to an ``EARLY_FAILURES`` archive."""
+    alerts = EARLY_FAILURES.writer(early_failures(topic.stream(spark)), target)
+    return run_queries(spark, {checkpoint: alerts}, trigger)[0]

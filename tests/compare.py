@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterable
-
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from faultlens.schemas import TABLE_SCHEMAS
 from faultlens.sources.tables import table_path
@@ -20,25 +19,35 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
-    """The same columns, types and rows in any order. Floats may differ by the order of summation."""
+    """The same columns, types and rows in any order. Doubles may differ by the order of summation."""
     assert _signature(actual) == _signature(expected)
     assert actual.num_rows == expected.num_rows
-    for left, right in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
-        assert left == right or all(map(_is_close, left, right)), f"{left} != {right}"
+    left, right = _sorted(actual), _sorted(expected)
+    for name in left.column_names:
+        if (wrong := np.flatnonzero(~_agree(left[name], right[name]))).size:
+            row = [wrong[0]]
+            raise AssertionError(f"{name} differs: {left.take(row).to_pylist()} != {right.take(row).to_pylist()}")
 
 
 def _signature(table: pa.Table) -> list[tuple[str, int]]:
     return [(field.name, field.type.id) for field in table.schema]
 
 
-def _sorted_rows(table: pa.Table) -> Iterable[tuple]:
-    """Rows with the exact columns first, so that rounding cannot change their order. Instants become numbers."""
-    columns = sorted(table.columns, key=lambda column: pa.types.is_float64(column.type))
-    values = [(column.cast(pa.int64()) if pa.types.is_timestamp(column.type) else column) for column in columns]
-    return sorted(zip(*(column.to_pylist() for column in values), strict=True), key=repr)
+def _sorted(table: pa.Table) -> pa.Table:
+    """Sorted by the exact columns first, so that rounding cannot change the order."""
+    plain = pa.table([_plain(column) for column in table.columns], names=table.column_names)
+    fields = sorted(plain.schema, key=lambda field: pa.types.is_float64(field.type))
+    return plain.sort_by([(field.name, "ascending") for field in fields])
+
+
+def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
+    if pa.types.is_timestamp(column.type):
+        return column.cast(pa.int64())
+    return pc.binary_join(column, ",") if pa.types.is_list(column.type) else column
 
 
-def _is_close(left: object, right: object) -> bool:
-    if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12) or (math.isnan(left) and math.isnan(right))
-    return left == right
+def _agree(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:
+    same_nulls = pc.equal(left.is_null(), right.is_null()).to_numpy()
+    if pa.types.is_floating(left.type):
+        return same_nulls & np.isclose(left.to_numpy(), right.to_numpy(), rtol=1e-9, atol=1e-12, equal_nan=True)
+    return same_nulls & pc.equal(left, right).fill_null(True).to_numpy()

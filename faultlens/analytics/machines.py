@@ -6,7 +6,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from faultlens.functions.clock import MINUTE_US, floor_to
-from faultlens.functions.events import EVICT, MACHINE_ADDED, MACHINE_REMOVED, fail_rate, failure_totals, is_failure, sums
+from faultlens.functions.events import (
+    EVICT,
+    MACHINE_ADDED,
+    MACHINE_REMOVED,
+    fail_rate,
+    failure_totals,
+    is_failure,
+    sums,
+)
 from faultlens.operators.events import placed_events, require_keys
 from faultlens.operators.lifecycle import EVENT_ORDER, TaskHistories
 from faultlens.operators.ordered import OrderedGroups, first_after, in_order, last_before, sum_before
@@ -30,7 +38,9 @@ def reliability(machine_events: DataFrame, task_events: DataFrame) -> DataFrame:
     """Each machine's uptime, removals and availability up to the last machine event, beside its task failures."""
     horizon = machine_events.agg(F.max("time_us")).scalar()
     switches = _timed(machine_events).where(F.col("event_type").isin(MACHINE_ADDED, MACHINE_REMOVED))
-    steps = in_order(switches, MACHINE, EVENT_ORDER, next_us=first_after("time_us"), next_type=first_after("event_type"))
+    steps = in_order(
+        switches, MACHINE, EVENT_ORDER, next_us=first_after("time_us"), next_type=first_after("event_type")
+    )
     spans = steps.withColumn("span_us", F.coalesce("next_us", horizon) - F.col("time_us"))
     is_up = F.col("event_type") == MACHINE_ADDED
     machines = spans.groupBy("machine_id").agg(

@@ -40,8 +40,9 @@ def failure_patterns(
 
     for name in _MANY_VALUED:
         # At most 1 / min_share values can each have that share of the failures, which bounds the broadcast.
-        values = cells.groupBy(name).agg(*sums("total_fail_count")).where(frequent).select(name, F.col(name).alias("kept"))
-        cells = cells.join(F.broadcast(values), name, "left").drop(name).withColumnRenamed("kept", name)
+        values = cells.groupBy(name).agg(*sums("total_fail_count")).where(frequent)
+        kept = values.select(name, F.col(name).alias("kept"))
+        cells = cells.join(F.broadcast(kept), name, "left").drop(name).withColumnRenamed("kept", name)
 
     shapes = [list(shape) for length in range(1, max_length + 1) for shape in combinations(DIMENSIONS, length)]
     nulls_fixed = sum(F.isnull(name).cast("int") - F.grouping(name) for name in DIMENSIONS).alias("nulls_fixed")

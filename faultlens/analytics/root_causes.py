@@ -141,7 +141,8 @@ def _attribute_changes(machine_attributes: DataFrame, rules: SpikeRules) -> Data
 
 def _overloads(task_usage: DataFrame, machine_events: DataFrame, rules: SpikeRules) -> DataFrame:
     resources = ("cpu", "memory")
-    capacities = machine_events.groupBy("machine_id").agg(*(F.max(f"{name}_capacity").alias(name) for name in resources))
+    greatest = (F.max(f"{name}_capacity").alias(name) for name in resources)
+    capacities = machine_events.groupBy("machine_id").agg(*greatest)
     loads = machine_load(task_usage, rules.period_us).join(capacities, "machine_id")
     strained = F.array(*(F.when(F.col(f"{name}_load") >= rules.high_load * F.col(name), name) for name in resources))
     overloads = loads.select(*_MACHINE_PERIOD, F.explode(F.array_compact(strained)).alias("resource"))

@@ -40,7 +40,7 @@ def ingest_shards(spark: SparkSession, root: str, target: str, numbers: range =
             staging = stored.staging()
             read_shards(spark, new, table).write.partitionBy("shard_no").parquet(staging.path)
             for name in staging.names():
-                staging.move(name, (stored / name).path)
+                (staging / name).move_to(stored / name)
         schema = f"{ddl(TRACE_LAYOUTS[table])}, shard_no int"
         return field_completeness(spark.read.schema(schema).parquet(stored.path), table)
 

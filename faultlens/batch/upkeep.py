@@ -76,7 +76,7 @@ def compact_writes(store: Table, cutoff: datetime, since: date | None = None) ->
             writes = writes.where(F.col("window_date") >= since)
         # The writes of an open window each form a group of their own.
         open_write = F.when(from_iso_text("window_end") > instant(cutoff), F.col("write_id"))
-        key = [*store.spec.partition_by, *DOCUMENT_KEY, "open_write"]
+        key = [*store.spec.partition_by, *store.spec.key, "open_write"]
         return latest_per_key(writes.withColumn("open_write", open_write), key, ["write_id"]).drop("open_write")
 
     store.compact(keep)

@@ -21,7 +21,8 @@ def anomaly_scores(task_events: DataFrame, min_events: int = 20, ridge: float =
     """
     counts = require_keys(task_events).groupBy("machine_id").agg(*counts_by_failure_type())
     shares = ((F.col(count) / F.col("total_events")).alias(share) for share, count in _SHARES.items())
-    machines = materialize(counts.where(F.col("total_events") >= min_events).select("machine_id", "total_events", *shares))
+    busy = counts.where(F.col("total_events") >= min_events)
+    machines = materialize(busy.select("machine_id", "total_events", *shares))
 
     mean, covariance = machines.agg(
         F.array(*(F.coalesce(F.avg(share), F.lit(0.0)) for share in _SHARES)),

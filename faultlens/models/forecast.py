@@ -16,7 +16,7 @@ _LOOKBACK_PERIODS = (1, 3, 12)
 
 
 def machine_failure_forecast(task_events: DataFrame, cutoff_us: int, period_us: int = 10 * MINUTE_US) -> DataFrame:
-    """For each machine known before ``cutoff_us`` and each period from then on, its ``failures`` and their ``forecast``.
+    """For each machine known before ``cutoff_us`` and each later period, its ``failures`` and their ``forecast``.
 
     A linear model of ln(1 + failures) learns from the periods before the cutoff. It sees the machine's failures
     and activity in earlier periods only. The windows see one row per machine and period.

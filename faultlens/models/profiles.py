@@ -27,7 +27,8 @@ def job_profiles(task_usage: DataFrame, task_events: DataFrame, profiles: int =
     usage = require_keys(task_usage, ["job_id"]).distinct()
     jobs = materialize(require_keys(usage.groupBy("job_id").agg(*log_means), MEASURES))
 
-    job_count, *moments = jobs.agg(F.count("*"), *(F.array(F.avg(name), F.stddev_pop(name)) for name in MEASURES)).first()
+    means_and_spreads = (F.array(F.avg(name), F.stddev_pop(name)) for name in MEASURES)
+    job_count, *moments = jobs.agg(F.count("*"), *means_and_spreads).first()
     if job_count > 1:
         scaled = (
             (F.col(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)

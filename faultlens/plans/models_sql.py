@@ -1,6 +1,6 @@
 """The models whose results can be stated exactly, as DuckDB SQL."""
 
-from faultlens.plans.shared_sql import FAILURES, HAS_KEYS, TRANSITIONS
+from faultlens.plans.shared_sql import ATTEMPTS, FAILURES, HAS_KEYS, PLACED_EVENTS, TRANSITIONS
 
 _FACTOR = f"""count(*) AS total_events, {FAILURES} AS failures,
            ({FAILURES} + 1) / ((SELECT {FAILURES} / count(*) FROM used) * sum(other.factor) + 1) AS factor"""
@@ -50,3 +50,47 @@ SELECT machine_id, total_events, fail_share, evict_share, kill_share,
            + 2 * x * y * (xz * yz - xy * zz) + 2 * x * z * (xy * yz - xz * yy) + 2 * y * z * (xy * xz - yz * xx))
        / (xx * yy * zz + 2 * xy * xz * yz - xx * yz * yz - yy * xz * xz - zz * xy * xy) AS score
 FROM centred, covariance"""
+
+# A learned estimate has no SQL. These statements give the rows that each model must score, with their true values.
+
+HELD_OUT_ATTEMPTS = f"""
+WITH {ATTEMPTS}
+SELECT seq AS start_seq, job_id, task_index, outcome <> 4 AS failed
+FROM runs WHERE outcome IS NOT NULL AND time_us >= 820800000000"""
+
+HELD_OUT_JOBS = """
+WITH submissions AS (
+    SELECT * FROM job_events WHERE event_type = 0 AND time_us IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY time_us, seq) = 1)
+SELECT job_id, e.event_type <> 4 AS failed
+FROM submissions s JOIN job_events e USING (job_id)
+WHERE s.time_us >= 820800000000 AND e.event_type BETWEEN 2 AND 5
+  AND (e.time_us > s.time_us OR e.time_us = s.time_us AND e.seq > s.seq)
+QUALIFY row_number() OVER (PARTITION BY job_id ORDER BY e.time_us, e.seq) = 1"""
+
+HELD_OUT_MACHINE_PERIODS = f"""
+WITH {PLACED_EVENTS}, periods AS (
+    SELECT machine_id, unnest(range(820800000000, (SELECT max(time_us) + 1 FROM placed), 600000000)) AS period_start_us
+    FROM (SELECT DISTINCT machine_id FROM placed WHERE time_us < 820800000000))
+SELECT p.machine_id, period_start_us, {FAILURES} AS failures
+FROM periods p LEFT JOIN placed e ON e.machine_id = p.machine_id AND time_us // 600000000 * 600000000 = period_start_us
+GROUP BY ALL"""
+
+HELD_OUT_TASK_PEAKS = """
+WITH first_events AS (
+    SELECT * FROM task_events WHERE time_us IS NOT NULL AND memory_request > 0
+    QUALIFY row_number() OVER (PARTITION BY job_id, task_index ORDER BY time_us, seq) = 1)
+SELECT job_id, task_index, memory_request, max(maximum_memory_usage) AS peak_memory
+FROM first_events JOIN task_usage USING (job_id, task_index)
+WHERE time_us >= 820800000000 AND maximum_memory_usage IS NOT NULL GROUP BY ALL"""
+
+JOB_FEATURES = f"""
+WITH features AS (
+    SELECT job_id, ln(avg(cpu_rate) + 0.0001) AS cpu_rate,
+           ln(avg(canonical_memory_usage) + 0.0001) AS canonical_memory_usage,
+           ln(avg(disk_io_time) + 0.0001) AS disk_io_time,
+           ln(avg(cycles_per_instruction) + 0.0001) AS cycles_per_instruction
+    FROM (SELECT DISTINCT * FROM task_usage WHERE job_id IS NOT NULL) GROUP BY job_id
+), rates AS (SELECT job_id, {FAILURES} / count(*) AS fail_rate FROM task_events WHERE {HAS_KEYS} GROUP BY job_id)
+SELECT features.*, coalesce(fail_rate, 0) AS fail_rate FROM features LEFT JOIN rates USING (job_id)
+WHERE cpu_rate + canonical_memory_usage + disk_io_time + cycles_per_instruction IS NOT NULL"""

@@ -12,7 +12,7 @@ from faultlens.analytics.search import current_documents
 from faultlens.batch import upkeep
 from faultlens.schemas import DOCUMENT_COLUMNS, METRICS_INDEX
 from faultlens.session import scratch_folder
-from faultlens.sinks.metrics_store import METRIC_WRITES, MetricsTable, with_window_date
+from faultlens.sinks.metrics_store import METRIC_WRITES, MetricsTable, with_write_folders
 from faultlens.sources.restore import deliver
 from faultlens.sources.tables import read_table, stream_folder
 from faultlens.streaming.documents import JOB_SUMMARY, run_document_sink, run_job_summary
@@ -63,7 +63,7 @@ def metrics_replay_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_compaction(spark: SparkSession, data_dir: str, cutoff: datetime = COMPACTION_CUTOFF) -> DataFrame:
     """Store the writes as small batches, compact the windows closed by ``cutoff``, and return what stays."""
     store = METRIC_WRITES.at(spark, scratch_folder(spark, "compaction"))
-    writes = with_window_date(_writes(spark, data_dir))
+    writes = with_write_folders(_writes(spark, data_dir))
     first_id, last_id = writes.agg(F.min("write_id"), F.max("write_id")).fillna(0).first()
     progress = (F.col("write_id").cast("double") - first_id) / float(last_id - first_id + 1)
     store.append_batches(writes, F.floor(progress * _SMALL_BATCHES))

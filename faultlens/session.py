@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python line of every expression takes longer than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Iterative jobs and restarted streams generate the same code again, which Spark's 100 entries would not hold.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

@@ -24,10 +24,10 @@ BULK_BYTES = 1_048_576
 DOCUMENTS = TableSpec(f"{DOCUMENT_SCHEMA}, window_date date", key=DOCUMENT_KEY, partition_by=("window_date",))
 # Numbered writes to any index, which may come in any order.
 METRIC_WRITES = TableSpec(
-    f"{TABLE_SCHEMAS['metric_writes']}, window_date date",
-    key=DOCUMENT_KEY,
+    f"{TABLE_SCHEMAS['metric_writes']}, index_folder string, window_date date",
+    key=("index_name", *DOCUMENT_KEY),
     newest_by="write_id",
-    partition_by=("index_name", "window_date"),
+    partition_by=("index_folder", "window_date"),
 )
 
 _SEARCH_SCHEME = "elasticsearch://"
@@ -38,6 +38,11 @@ def with_window_date(documents: DataFrame) -> DataFrame:
     return documents.withColumn("window_date", utc_date(from_iso_text("window_start")))
 
 
+def with_write_folders(writes: DataFrame) -> DataFrame:
+    """Add the partition columns of ``METRIC_WRITES``. The rows keep their index name: no folder name can be empty."""
+    return with_window_date(writes.withColumn("index_folder", F.col("index_name")))
+
+
 class DocumentTarget(Protocol):
     def upsert(self, documents: DataFrame, label: str | None = None) -> bool:
         """Insert or replace by ``doc_id``. False means that the batch was known and has not been read."""

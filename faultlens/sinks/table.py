@@ -12,6 +12,7 @@ at a time; one compaction may run beside it.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
@@ -80,6 +81,11 @@ class _Commit(NamedTuple):
     def folder(self) -> str:
         return f"{COMMIT_NO}={self.number}/{_ATTEMPT}={self.attempt}"
 
+    @property
+    def earlier_folders(self) -> str:
+        """The file beside the markers in which a compaction notes the folders that were live before it."""
+        return f"_before-{self.attempt}.json"
+
 
 class Table:
     """The table of a ``TableSpec`` at one path. It is empty until something is written."""
@@ -131,11 +137,13 @@ class Table:
         ``keep`` instead chooses rows from all of ``history()``. A partition of which it keeps nothing stays as it is.
         """
         commits = self._list_commits()
-        chosen = [folders for folders in self._live(commits).values() if keep or len(folders) > 1]
-        if chosen:
+        live = self._live(commits)
+        if chosen := [folders for folders in live.values() if keep or len(folders) > 1]:
             kept = (keep or self._newest)(self._scan(chain(*chosen))).drop(COMMIT_NO)
             compaction = _Commit.new(commits[-1].number, _REPLACE, revision=commits[-1].revision + 1)
-            self._write(kept.hint("rebalance", *self.spec.partition_by), compaction)
+            self._save(kept.hint("rebalance", *self.spec.partition_by), compaction)
+            self._markers.write_text(compaction.earlier_folders, json.dumps(live))
+            self._commit(compaction)
 
     def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, as of this call.
@@ -147,7 +155,7 @@ class Table:
 
     def history(self) -> DataFrame:
         """All stored rows, older versions of a key included, each with its ``commit_no``."""
-        return self._scan(self.live_folders())
+        return self._scan(chain(*self._live(self._list_commits()).values()))
 
     def batch(self, label: str) -> DataFrame:
         """The rows that were written under ``label``."""
@@ -162,13 +170,14 @@ class Table:
 
     def live_folders(self) -> list[str]:
         """The folders that hold what readers see."""
-        return list(chain(*self._live(self._list_commits()).values()))
+        return self._paths(chain(*self._live(self._list_commits()).values()))
 
     def superseded_folders(self) -> list[str]:
         """The folders that no new reader needs. They are left for the storage's retention policy to remove."""
         commits = self._list_commits()
         live = set(chain(*self._live(commits).values()))
-        return [folder for commit in commits for folder in self._folders(commit).values() if folder not in live]
+        written = (folder for commit in commits for folder in self._folders(commit).values())
+        return self._paths(folder for folder in written if folder not in live)
 
     def _list_commits(self) -> list[_Commit]:
         commits = sorted(map(_Commit.from_marker, self._markers.names()))
@@ -195,13 +204,14 @@ class Table:
             return False
         if self.spec.self_compacting and self._next_number % _BATCHES_PER_COMPACTION == 0:
             self.compact()
-        self._write(rows, _Commit.new(self._next_number, kind, label), **options)
+        commit = _Commit.new(self._next_number, kind, label)
+        self._save(rows, commit, **options)
+        self._commit(commit)
         return True
 
-    def _write(self, rows: DataFrame, commit: _Commit, **options: str | int) -> None:
+    def _save(self, rows: DataFrame, commit: _Commit, **options: str | int) -> None:
         writer = rows.write.format(self.spec.file_format).options(**options).partitionBy(*self.spec.partition_by)
         writer.save(f"{self._root.path}/{commit.folder}")
-        self._commit(commit)
 
     def _folders(self, commit: _Commit) -> dict[str, str]:
         """A commit's folder for each partition that it wrote."""
@@ -210,11 +220,14 @@ class Table:
             for _ in self.spec.partition_by:
                 found = [f"{part}/{name}" for part in found for name in (self._root / (commit.folder + part)).names()]
             self._partitions_of[commit] = found
-        return {part: f"{self._root.path}/{commit.folder}{part}" for part in self._partitions_of[commit]}
+        return {part: commit.folder + part for part in self._partitions_of[commit]}
 
     def _live(self, commits: list[_Commit]) -> dict[str, list[str]]:
-        """Each partition's folders since it was last replaced."""
+        """Each partition's folders since it was last replaced. A compaction saves listing the commits before it."""
         live = defaultdict(list)
+        if last_compaction := max((commit for commit in commits if commit.revision), default=None):
+            live.update(json.loads(self._markers.read_text(last_compaction.earlier_folders)))
+            commits = commits[commits.index(last_compaction) :]
         for commit in commits:
             for partition, folder in self._folders(commit).items():
                 if commit.kind == _REPLACE:
@@ -222,8 +235,11 @@ class Table:
                 live[partition].append(folder)
         return live
 
+    def _paths(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self._root.path}/{folder}" for folder in folders]
+
     def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = list(folders)
+        paths = self._paths(folders)
         reader = self.spark.read.schema(f"{self.spec.schema}, {COMMIT_NO} bigint, {_ATTEMPT} string")
         if paths:
             reader = reader.option("basePath", self._root.path)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faultlens.functions.clock import instant
 from faultlens.functions.fields import strip_white_space
+from faultlens.sources.files import Folder
 
 
 def stream_log(
@@ -17,8 +18,9 @@ def stream_log(
     """Stream ``line_text``, each log line without white space at its ends.
 
     With ``after``, only files modified strictly later are read. A file is read once, so writers must put it in
-    the folder when it is finished, and half a line is never seen.
+    the folder when it is finished, and half a line is never seen. The stream may start before the first writer.
     """
+    Folder(spark, log_folder).create_if_absent()
     reader = spark.readStream
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)

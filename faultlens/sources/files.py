@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import uuid
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -62,14 +63,23 @@ class Folder:
         if not self._fs.createNewFile(self._entry(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
-    def move(self, name: str, destination: str) -> None:
-        """Move one entry to a path that must be free."""
-        target = self._as_path(destination)
-        if self._fs.exists(target):
-            raise FileExistsError(destination)
+    def write_text(self, name: str, text: str) -> None:
+        """Create a small file, which must be new."""
+        with closing(self._fs.create(self._entry(name), False)) as stream:
+            stream.write(text.encode())
+
+    def read_text(self, name: str) -> str:
+        with closing(self._fs.open(self._entry(name))) as stream:
+            return stream.readAllBytes().decode()
+
+    def move_to(self, destination: Folder) -> None:
+        """Move this folder or file to a path that must be free."""
+        if destination.exists():
+            raise FileExistsError(destination.path)
+        target = self._as_path(destination.path)
         self._fs.mkdirs(target.getParent())
-        if not self._fs.rename(self._entry(name), target):
-            raise OSError(f"could not move {self.path}/{name} to {destination}")
+        if not self._fs.rename(self._as_path(self.path), target):
+            raise OSError(f"could not move {self.path} to {destination.path}")
 
     def set_modified(self, name: str, unix_ms: int) -> None:
         self._fs.setTimes(self._entry(name), unix_ms, -1)

@@ -23,8 +23,9 @@ def restore_trace_files(trace_lines: DataFrame, root: str) -> None:
 
     A file too large for one task becomes a folder of that name with several parts, which Spark reads alike.
     """
+    trace = Folder(trace_lines.sparkSession, root)
     for codec, compressed in (("gzip", True), ("none", False)):
-        staging = Folder(trace_lines.sparkSession, root).staging()
+        staging = trace.staging()
         lines = trace_lines.where(F.col("file_path").endswith(".gz") == compressed)
         ordered = lines.hint("rebalance", "file_path").sortWithinPartitions("file_path", "line_id")
         ordered.select("file_path", "line_text").write.partitionBy("file_path").text(staging.path, compression=codec)
@@ -33,8 +34,9 @@ def restore_trace_files(trace_lines: DataFrame, root: str) -> None:
             if {"", ".", ".."} & set(file_path.split("/")):
                 log.warning("skipped %r, which is not a plain relative path", file_path)
                 continue
-            parts = (staging / name).names()
-            staging.move(f"{name}/{parts[0]}" if len(parts) == 1 else name, f"{root}/{file_path}")
+            written = staging / name
+            parts = written.names()
+            (written / parts[0] if len(parts) == 1 else written).move_to(trace / file_path)
 
 
 def restore_log_files(log_lines: DataFrame, log_folder: str) -> None:
@@ -55,10 +57,11 @@ def deliver(rows: DataFrame, delivery: Column, inbox: str) -> Iterator[int]:
     Yields each value once its rows have arrived, so that the caller can run a streaming job in between.
     The rows are written once, without a shuffle.
     """
-    staging = Folder(rows.sparkSession, inbox).staging()
+    arrived = Folder(rows.sparkSession, inbox)
+    staging = arrived.staging()
     rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(staging.path)
     for value in sorted(int(_partition_value(name)) for name in staging.names()):
-        staging.move(f"delivery={value}", f"{inbox}/delivery-{value}")
+        (staging / f"delivery={value}").move_to(arrived / f"delivery-{value}")
         yield value
 
 

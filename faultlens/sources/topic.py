@@ -5,7 +5,6 @@ Both give messages as ``partition_id``, ``msg_offset``, ``broker_ts`` and ``payl
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -109,7 +108,7 @@ class FolderTopic:
             F.current_timestamp().alias("broker_ts"),
             F.col("value").alias("payload"),
         )
-        pending = f"_pending-{uuid.uuid4().hex}"
-        messages.write.parquet(f"{topic.path}/{pending}")
-        topic.move(pending, batch.path)
+        staging = topic.staging()
+        messages.write.parquet(staging.path)
+        staging.move_to(batch)
         return True

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from faultlens.functions.events import fail_rate, sums
 from faultlens.operators.latest import latest_per_key
 from faultlens.schemas import MACHINE_JOB, METRICS_INDEX
-from faultlens.sinks.metrics_store import METRIC_WRITES, with_window_date
+from faultlens.sinks.metrics_store import METRIC_WRITES, with_window_date, with_write_folders
 from faultlens.sinks.table import TableSpec
 from faultlens.streaming.runner import EVERY_SECOND, Batch, RunReport, run_batches
 
@@ -37,8 +37,8 @@ def run_document_sink(writes: DataFrame, target: str, checkpoint: str, trigger:
     store = METRIC_WRITES.at(writes.sparkSession, target)
 
     def apply(batch: Batch) -> bool:
-        newest = latest_per_key(batch.rows, ["index_name", *METRIC_WRITES.key], ["write_id"])
-        return store.append(with_window_date(newest), batch.label)
+        newest = latest_per_key(batch.rows, METRIC_WRITES.key, ["write_id"])
+        return store.append(with_write_folders(newest), batch.label)
 
     return run_batches(writes, apply, checkpoint, trigger)
 

@@ -113,6 +113,8 @@ def _default_settings(spark: SparkSession, checkpoint: str, trigger: str) -> dic
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
         # Many small batches save only their changes. One large batch is cheaper to save and restore whole.
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(trigger != AVAILABLE_NOW),
+        # With a class loader of its own, every restart would compile the query's generated code anew.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     # Every state partition writes files in every batch, and their number is fixed by the first start.
     cores = spark.sparkContext.defaultParallelism

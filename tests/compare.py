@@ -43,7 +43,7 @@ def _sorted(table: pa.Table) -> pa.Table:
 def _plain(column: pa.ChunkedArray) -> pa.ChunkedArray:
     if pa.types.is_timestamp(column.type):
         return column.cast(pa.int64())
-    return pc.binary_join(column, ",") if pa.types.is_list(column.type) else column
+    return pc.binary_join(column.cast(pa.list_(pa.string())), ",") if pa.types.is_list(column.type) else column
 
 
 def _agree(left: pa.ChunkedArray, right: pa.ChunkedArray) -> np.ndarray:

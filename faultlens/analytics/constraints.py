@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from faultlens.analytics.attributes import ATTRIBUTE, attribute_changes, is_set
 from faultlens.functions.events import is_failure
+from faultlens.functions.fingerprint import fingerprint
 from faultlens.operators.events import require_keys
 from faultlens.operators.latest import latest_per_key
 from faultlens.operators.lifecycle import EVENT_ORDER
@@ -44,7 +45,7 @@ def eligible_machines(task_constraints: DataFrame, machine_attributes: DataFrame
     """Per constrained task, the machines whose latest attributes meet all its constraints, and its failures."""
     demands = task_demands(task_constraints)
     # A 128-bit fingerprint stands for a task's set, which therefore never has to fit into one row.
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), *CONSTRAINT)).alias(f"half{seed}") for seed in (1, 2))
+    halves = (F.bit_xor(half).alias(name) for name, half in fingerprint(*CONSTRAINT).items())
     tasks = materialize(demands.groupBy(*TASK).agg(F.struct(*halves).alias("set_id")))
     examples = tasks.groupBy("set_id").agg(F.min(F.struct(*TASK)).alias("task")).select("set_id", "task.*")
     members = materialize(examples.join(demands, list(TASK)).drop(*TASK))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from faultlens.functions.clock import HOUR_US, MINUTE_US, SECOND_US, floor_timestamp, floor_to
 from faultlens.functions.events import fail_rate, failure_totals, sums
 from faultlens.functions.fields import strip_white_space
+from faultlens.functions.fingerprint import fingerprint
 from faultlens.functions.percentiles import estimate_percentiles
 from faultlens.operators.lines import live_events
 from faultlens.operators.lookup import lookup_join
@@ -22,16 +23,17 @@ from faultlens.session import materialize
 def reconcile(log_lines: DataFrame, messages: DataFrame) -> DataFrame:
     """Per minute of event time, the log lines that never reached the topic and the messages sent too often.
 
-    Texts match only if identical. Both sides are counted in one aggregation, so copies are never paired.
+    Whole texts are compared by fingerprint. Both sides are counted in one aggregation, so copies are never paired.
     """
     logged, delivered = F.col("logged"), F.col("delivered")
     sent = log_lines.select(strip_white_space("line_text").cast("binary").alias("payload"), F.lit(True).alias("in_log"))
     both = sent.unionByName(messages.select("payload", F.lit(False).alias("in_log")))
-    texts = both.groupBy("payload").agg(
+    text = fingerprint("payload")
+    timed = live_events(both, required=[], optional=[]).withColumns(text)
+    texts = timed.groupBy(floor_timestamp("event_ts", MINUTE_US).alias("minute_start"), *text).agg(
         F.count_if("in_log").alias("logged"), F.count_if(~F.col("in_log")).alias("delivered")
     )
-    timed = live_events(texts, required=[], optional=[])
-    return timed.groupBy(floor_timestamp("event_ts", MINUTE_US).alias("minute_start")).agg(
+    return texts.groupBy("minute_start").agg(
         *sums("logged", "delivered"),
         F.sum(F.greatest(logged - delivered, F.lit(0))).alias("missing"),
         F.sum(F.greatest(delivered - logged, F.lit(0))).alias("surplus"),

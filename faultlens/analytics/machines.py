@@ -17,7 +17,7 @@ from faultlens.functions.events import (
 )
 from faultlens.operators.events import placed_events, require_keys
 from faultlens.operators.lifecycle import EVENT_ORDER, TaskHistories
-from faultlens.operators.ordered import OrderedGroups, first_after, in_order, last_before, sum_before
+from faultlens.operators.ordered import first_after, in_order, last_before, sum_before
 from faultlens.operators.temporal import timeline_join
 from faultlens.schemas import MACHINE_JOB
 from faultlens.session import materialize
@@ -128,8 +128,8 @@ def failure_spikes(
 
 def peak_commitment(task_events: DataFrame, machine_events: DataFrame) -> DataFrame:
     """The most tasks and requested processors that each machine held at once, beside its evictions."""
-    histories = TaskHistories(task_events)
-    runs = histories.ended_attempts().where(F.isnotnull("machine_id") & (F.col("duration_us") > 0))
+    placed = TaskHistories(task_events).ended_attempts().where(F.isnotnull("machine_id") & (F.col("duration_us") > 0))
+    runs = materialize(placed.select("machine_id", *EVENT_ORDER, "end_us", "cpu_request", "outcome"))
     cpu = F.coalesce(F.col("cpu_request").cast("double"), F.lit(0.0))
     changes = runs.select(
         "machine_id",
@@ -141,11 +141,8 @@ def peak_commitment(task_events: DataFrame, machine_events: DataFrame) -> DataFr
         ).alias("time_us", "tasks", "cpu", "evictions"),
     )
     # Within an instant, ends come before starts, so no running total exceeds what the machine really held.
-    starts_and_ends = require_keys(histories.events, MACHINE).withColumn(
-        "tasks", F.when(F.col("event_type") < EVICT, 1).otherwise(-1)
-    )
-    machines = OrderedGroups.measure(starts_and_ends, MACHINE, ["time_us", "tasks", "seq"])
-    held = machines.annotate(changes, tasks_before=sum_before("tasks"), cpu_before=sum_before("cpu"))
+    order = ["time_us", "tasks", "seq"]
+    held = in_order(changes, MACHINE, order, tasks_before=sum_before("tasks"), cpu_before=sum_before("cpu"))
     peaks = held.groupBy("machine_id").agg(
         F.max(F.col("tasks_before") + F.col("tasks")).alias("peak_tasks"),
         F.max(F.col("cpu_before") + F.col("cpu")).alias("peak_cpu"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from faultlens.functions.clock import MINUTE_US, SECOND_US, floor_to
 from faultlens.functions.events import SCHEDULE, fail_rate, failure_totals, is_ending, sums
+from faultlens.functions.fingerprint import fingerprint
 from faultlens.operators.events import placed_events, require_keys
 from faultlens.operators.lifecycle import life_events
 from faultlens.operators.ordered import first_after, last_before
@@ -15,6 +16,14 @@ from faultlens.schemas import TASK
 
 LOAD_PERIOD_US = 5 * MINUTE_US
 
+_LOAD = ("start_time_us", "end_time_us", "cpu_rate", "canonical_memory_usage")
+
+
+def distinct_measurements(task_usage: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of each distinct row. All other columns are compared by fingerprint and not shuffled."""
+    rest = fingerprint(*(name for name in task_usage.columns if name not in columns))
+    return task_usage.withColumns(rest).select(*columns, *rest).distinct().select(*columns)
+
 
 def _of_positive_length(task_usage: DataFrame) -> DataFrame:
     return task_usage.where(F.col("end_time_us") > F.col("start_time_us"))
@@ -33,9 +42,9 @@ def wasted_resources(task_events: DataFrame, task_usage: DataFrame) -> DataFrame
     """
     events = life_events(task_events)
     usage = _of_positive_length(require_keys(task_usage, TASK))
-    timed = {"time_us": F.col("start_time_us"), "seq": F.xxhash64(*usage.columns)}
+    timed = {"time_us": F.col("start_time_us"), "seq": F.xxhash64(*_LOAD)}
     placed = timeline_join(
-        usage.distinct().withColumns(timed),
+        distinct_measurements(usage, *TASK, *_LOAD).withColumns(timed),
         events,
         TASK,
         spread_like=events.unionByName(usage.withColumns(timed), allowMissingColumns=True),
@@ -65,7 +74,7 @@ def memory_pressure(task_events: DataFrame, task_usage: DataFrame, lookback_us:
 
 def machine_load(task_usage: DataFrame, period_us: int = LOAD_PERIOD_US) -> DataFrame:
     """Each machine's mean ``cpu_load`` and ``memory_load`` per period. Equal measurements count once."""
-    usage = _of_positive_length(require_keys(task_usage, ["machine_id"])).distinct()
+    usage = distinct_measurements(_of_positive_length(require_keys(task_usage, ["machine_id"])), "machine_id", *_LOAD)
     return usage.groupBy("machine_id", floor_to("start_time_us", period_us).alias("period_start_us")).agg(
         _time_weighted_sum("cpu_rate", period_us).alias("cpu_load"),
         _time_weighted_sum("canonical_memory_usage", period_us).alias("memory_load"),

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import add
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,43 +12,42 @@ from faultlens.functions.events import FINISH, KILL, SUBMIT
 
 _STATES = range(SUBMIT, KILL + 1)
 _PASSING = range(SUBMIT, FINISH)
+_MOVES = [(source, to) for source in _PASSING for to in _STATES]
 
 
 def finish_probability(task_events: DataFrame, steps: int = 30) -> DataFrame:
     """Per job, the chances that a submitted task has finished or has been killed after ``steps`` changes of state.
 
     A job's observed transitions give its chances. FINISH, KILL and states that the job never leaves are final.
-    A job's whole chain is one row of counts, so the steps need no further shuffle.
+    A job's chain is one row with a column ``step_<from>_<to>`` per chance, and is raised to the power ``steps``
+    by repeated squaring, without a further shuffle.
     """
-    moves = transitions(task_events).withColumn("move", F.col("from_type") * len(_STATES) + F.col("to_type"))
-    counts = F.array(*(F.count_if(F.col("move") == _move(source, to)) for source in _PASSING for to in _STATES))
-    leaving = F.array(*(F.count_if(F.col("from_type") == source) for source in _PASSING))
-    jobs = moves.groupBy("job_id").agg(
-        F.count("*").alias("transitions"), counts.alias("counts"), leaving.alias("leaving")
-    )
-    chains = jobs.withColumn("chances", F.transform("counts", _chance))
-    start = F.lit([float(state == SUBMIT) for state in _STATES])
-    ended = chains.withColumn("end", F.aggregate(F.array_repeat(F.lit(0), steps), start, _step))
-    return ended.select(
+    counts = (F.expr(f"count_if(from_type = {source} AND to_type = {to}) AS n_{source}_{to}") for source, to in _MOVES)
+    jobs = transitions(task_events).groupBy("job_id").agg(F.count("*").alias("transitions"), *counts)
+    chains = jobs.select(
         "job_id",
         "transitions",
-        F.col("end")[FINISH].alias("finish_probability"),
-        F.col("end")[KILL].alias("kill_probability"),
+        *(_chance(source, to).alias(f"step_{source}_{to}") for source, to in _MOVES),
+        *(F.lit(float(state == SUBMIT)).alias(f"at_{state}") for state in _STATES),
     )
+    for bit in range(steps.bit_length()):
+        if steps >> bit & 1:
+            chains = chains.withColumns(_after_step(["at"]))
+        chains = chains.withColumns(_after_step(f"step_{source}" for source in _PASSING))
+    ends = (F.col(f"at_{FINISH}").alias("finish_probability"), F.col(f"at_{KILL}").alias("kill_probability"))
+    return chains.select("job_id", "transitions", *ends)
 
 
-def _move(source: int, to: int) -> int:
-    """The place of a change of state in a job's arrays."""
-    return source * len(_STATES) + to
+def _chance(source: int, to: int) -> Column:
+    leaving = " + ".join(f"n_{source}_{state}" for state in _STATES)
+    return F.expr(f"coalesce(try_divide(n_{source}_{to}, {leaving}), {int(source == to)}D)")
 
 
-def _chance(count: Column, move: Column) -> Column:
-    source, to = F.floor(move / len(_STATES)), move % len(_STATES)
-    return F.coalesce(F.try_divide(count, F.col("leaving")[source]), (source == to).cast("double"))
+def _after_step(vectors: Iterable[str]) -> dict[str, Column]:
+    """Each vector of columns ``<vector>_<state>`` multiplied by the step matrix."""
 
+    def arriving(vector: str, to: int) -> Column:
+        moved = [f"{vector}_{source} * step_{source}_{to}" for source in _PASSING]
+        return F.expr(" + ".join(moved if to in _PASSING else [*moved, f"{vector}_{to}"]))
 
-def _step(now: Column, _: Column) -> Column:
-    """The chance of each state one step later."""
-    chances, held = F.col("chances"), [now[state] for state in _STATES]
-    arriving = [reduce(add, (held[source] * chances[_move(source, to)] for source in _PASSING)) for to in _STATES]
-    return F.array(*(arriving[state] if state in _PASSING else arriving[state] + held[state] for state in _STATES))
+    return {f"{vector}_{to}": arriving(vector, to) for vector in vectors for to in _STATES}

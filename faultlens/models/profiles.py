@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.analytics.jobs import job_totals
+from faultlens.analytics.usage import distinct_measurements
 from faultlens.functions.events import fail_rate
 from faultlens.operators.events import require_keys
 from faultlens.session import materialize
@@ -24,7 +25,7 @@ def job_profiles(task_usage: DataFrame, task_events: DataFrame, profiles: int =
     The features are the standardized logarithms of the job's mean measures. Equal measurements count once.
     """
     log_means = (F.log(F.avg(name) + _LOG_OFFSET).alias(name) for name in MEASURES)
-    usage = require_keys(task_usage, ["job_id"]).distinct()
+    usage = distinct_measurements(require_keys(task_usage, ["job_id"]), "job_id", *MEASURES)
     jobs = materialize(require_keys(usage.groupBy("job_id").agg(*log_means), MEASURES))
 
     means_and_spreads = (F.array(F.avg(name), F.stddev_pop(name)) for name in MEASURES)

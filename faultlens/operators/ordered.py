@@ -2,27 +2,28 @@
 
 A window sends each group to one task, so a task in a crash loop or a trace in one global order would stall
 the job. ``OrderedGroups`` first measures the groups on a sample. If none is hot, a plain window is used.
-Otherwise the rows are cut into slices of about equal size along (keys, order), the window runs within each
-slice, and one summary row per slice carries values across the cuts. The result is the same either way; the
-sample only decides how the work is spread.
+Otherwise the large groups are cut, along their order, into slices of about equal size. The window then runs
+within each slice, and one summary row per slice carries values across the cuts. The result is the same either
+way; the sample only decides how the work is spread.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from faultlens.session import materialize
+
 HOT_GROUP_SETTING = "spark.faultlens.hotGroupRows"
 
 _DEFAULT_HOT_GROUP_ROWS = 100_000
 _SAMPLES_PER_HOT_GROUP = 100
 _SAMPLES_PER_SLICE = 32
 _SLICES_PER_PARTITION = 4
+# This bounds the sample that is gathered, and the cuts and summaries that are broadcast.
 _MAX_SLICES = 32_768
 
 
@@ -118,13 +119,14 @@ def max_after(value: Column | str) -> Look:
 class OrderedGroups:
     """Groups by ``keys``, each in ascending ``order``. Without keys, all rows form one sequence.
 
-    ``cuts`` is a constant, sorted array of ``cut_count`` (keys, order) positions at which slices begin.
+    If any group is hot, ``cuts`` has a row per large group with the sorted positions at which its slices begin.
+    They make about ``slices`` slices at most.
     """
 
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    cuts: Column | None = None
-    cut_count: int = 0
+    cuts: DataFrame | None = None
+    slices: int = 0
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> OrderedGroups:
@@ -134,47 +136,49 @@ class OrderedGroups:
         A group is hot if it exceeds both the setting ``spark.faultlens.hotGroupRows`` and half of an even
         shuffle partition. ``order`` should be close to unique, as equal positions cannot be cut apart.
         """
-        keys, order = tuple(keys), tuple(order)
+        groups = cls(tuple(keys), tuple(order))
         settings = rows.sparkSession.conf
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        if keys:
-            hot_rows = int(settings.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
-            total, largest = _estimate_sizes(rows, keys, min(1.0, _SAMPLES_PER_HOT_GROUP / max(hot_rows, 1)))
-            if hot_rows and largest <= max(hot_rows, total / partitions / 2):
-                return cls(keys, order)
+        hot_rows = int(settings.get(HOT_GROUP_SETTING, str(_DEFAULT_HOT_GROUP_ROWS)))
+        positions = rows.select(groups._group_hash().alias("_group"), F.struct(*order).alias("position"))
+        if keys and hot_rows:
+            total, largest = _estimate_sizes(positions, min(1.0, _SAMPLES_PER_HOT_GROUP / hot_rows))
+            if largest <= max(hot_rows, total / partitions / 2):
+                return groups
         else:
             total = rows.count()
         slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
-        return cls(keys, order, *_choose_cuts(rows.select(*keys, *order), total, slices))
+        return replace(groups, cuts=materialize(_choose_cuts(positions, total, slices)), slices=slices)
 
     def spread(self, rows: DataFrame) -> DataFrame:
         """Mark each row's slice in a helper column, so that several calls of ``annotate`` share one shuffle.
 
         The key and order columns must not change afterwards.
         """
-        return self._with_piece(rows) if self.cut_count and self._piece not in rows.columns else rows
+        return rows if self.cuts is None or self._slice in rows.columns else self._with_slice(rows)
 
     def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per keyword. A column of that name is replaced."""
         rows = rows.withColumns({name: look.column for name, look in looks.items()})
-        if not self.cut_count:
+        if self.cuts is None:
             return rows.withColumns(_scans(looks, self.keys, self.order))
 
-        pieces = self.spread(rows)
-        within = pieces.withColumns(_scans(looks, (*self.keys, self._piece), self.order))
+        sliced, slice_key = self.spread(rows), (*self.keys, self._slice)
+        within = sliced.withColumns(_scans(looks, slice_key, self.order))
 
-        # There are at most two pieces per slice, which bounds what is broadcast here.
         position = F.struct(*self.order)
         summaries = (
-            pieces.where(F.isnotnull(self._piece))
-            .groupBy(*self.keys, self._piece)
+            sliced.where(F.isnotnull(self._slice))
+            .groupBy(*slice_key)
             .agg(*(look.summarize(F.col(name), position).alias(name) for name, look in looks.items()))
         )
-        carried = summaries.withColumns(_scans(looks, self.keys, (self._piece,))).select(
-            self._piece, F.struct(*looks).alias("_carried")
+        carried = summaries.withColumns(_scans(looks, self.keys, [self._slice])).select(
+            F.struct(*slice_key).alias("_slice_key"), F.struct(*looks).alias("_carried")
         )
+        # Inside a struct, null keys match each other.
+        joined = within.join(F.broadcast(carried), F.struct(*slice_key) == F.col("_slice_key"), "left")
         merged = {name: look.merge(F.col(name), F.col("_carried")[name]) for name, look in looks.items()}
-        return within.join(F.broadcast(carried), self._piece, "left").withColumns(merged).select(*rows.columns)
+        return joined.withColumns(merged).select(*rows.columns)
 
     def label_runs(self, rows: DataFrame, name: str, label: str, start: str, end: str, max_gap: int) -> DataFrame:
         """Add as ``name`` the ``label`` of the first row of each row's run.
@@ -189,28 +193,26 @@ class OrderedGroups:
         return labelled.select(*rows.columns, F.coalesce(own_label, "_earlier_label").alias(name))
 
     @property
-    def _piece(self) -> str:
-        return "_".join(("_piece", *self.keys, "by", *self.order))
+    def _slice(self) -> str:
+        return "_".join(("_slice", *self.keys, "by", *self.order))
 
-    def _with_piece(self, rows: DataFrame) -> DataFrame:
-        """Number the pieces into which the cuts divide groups, in order. A group without a cut gets null.
+    def _group_hash(self) -> Column:
+        """What a row finds its cuts by. Groups that share a hash merely share their cuts.
 
-        A row's slice is found by binary search. Only the first and the last group of a slice can hold a cut.
+        Without keys it is always 0, but not a literal, which Spark would not hash-join on.
         """
-        slice_no = F.col("_slice")
-        searched = rows.withColumns({"_position": F.struct(*self.keys, *self.order), "_slice": F.lit(0)})
-        for bit in reversed(range(self.cut_count.bit_length())):
-            step = 1 << bit
-            passed = F.get(self.cuts, slice_no + (step - 1)) <= F.col("_position")
-            searched = searched.withColumn("_slice", slice_no + F.when(passed, step).otherwise(0))
-
-        def holds_cut(index: Column) -> Column:
-            cut = F.get(self.cuts, index)
-            return reduce(and_, (cut[key].eqNullSafe(F.col(key)) for key in self.keys), cut.isNotNull())
-
-        piece = F.when(holds_cut(slice_no - 1), 2 * slice_no).when(holds_cut(slice_no), 2 * slice_no + 1)
+        return F.xxhash64(*self.keys) if self.keys else F.xxhash64(*self.order) % 1
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Count by binary search the cuts at or before each row. The rows of a group without cuts get null."""
+        searched = rows.join(F.broadcast(self.cuts), self._group_hash() == F.col("_group"), "left")
+        searched = searched.withColumns({"_position": F.struct(*self.order), "_passed": F.lit(0)})
+        for step in (1 << bit for bit in reversed(range(self.slices.bit_length()))):
+            further = f"IF(get(_cuts, _passed + {step - 1}) <= _position, {step}, 0)"
+            searched = searched.withColumn("_passed", F.expr(f"_passed + {further}"))
+        slice_no = F.when(F.isnotnull("_cuts"), F.col("_passed"))
         # A filter on a plain projection would get its own copy of the search, which doubles in size with each step.
-        return searched.select(*rows.columns, F.explode(F.array(piece)).alias(self._piece))
+        return searched.select(*rows.columns, F.explode(F.array(slice_no)).alias(self._slice))
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **looks: Look) -> DataFrame:
@@ -224,18 +226,17 @@ def _scans(looks: dict[str, Look], keys: Sequence[str], order: Sequence[str]) ->
     return {name: look.scan(name, windows[look.descending]) for name, look in looks.items()}
 
 
-def _estimate_sizes(rows: DataFrame, keys: Sequence[str], fraction: float) -> tuple[float, float]:
+def _estimate_sizes(positions: DataFrame, fraction: float) -> tuple[float, float]:
     """Estimated rows in all and in the largest group."""
-    sizes = rows.select(*keys).sample(fraction, seed=1).groupBy(*keys).count()
+    sizes = positions.select("_group").sample(fraction, seed=1).groupBy("_group").count()
     total, largest = sizes.agg(F.sum("count"), F.max("count")).first()
     return (total or 0) / fraction, (largest or 0) / fraction
 
 
-def _choose_cuts(positions: DataFrame, total: float, slices: int) -> tuple[Column, int]:
-    """Fewer than ``slices`` evenly spaced positions, from a sample whose size does not depend on ``total``."""
-    fraction = min(1.0, slices * _SAMPLES_PER_SLICE / max(total, 1))
-    sample = positions.sample(fraction, seed=1).agg(F.sort_array(F.collect_list(F.struct("*"))).alias("sample"))
-    stride = F.floor(F.size("sample") / slices) + 1
-    cuts = sample.select(F.filter("sample", lambda _, index: (index + 1) % stride == 0).alias("cuts"))
-    as_json, count = cuts.select(F.to_json("cuts"), F.size("cuts")).first()
-    return F.sort_array(F.from_json(F.lit(as_json), cuts.schema["cuts"].dataType)), count
+def _choose_cuts(positions: DataFrame, total: float, slices: int) -> DataFrame:
+    """Evenly spaced positions of each large group, from a sample whose size does not depend on ``total``."""
+    sample_size = min(total, slices * _SAMPLES_PER_SLICE)
+    stride = max(int(sample_size / slices), 1)
+    sample = positions.sample(sample_size / max(total, 1), seed=1)
+    cuts = F.filter(F.sort_array(F.collect_list("position")), lambda _, index: (index + 1) % stride == 0)
+    return sample.groupBy("_group").agg(cuts.alias("_cuts")).where(F.size("_cuts") > 0)

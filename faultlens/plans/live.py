@@ -12,6 +12,7 @@ from faultlens.functions.clock import EPOCH, HOUR_US, floor_to
 from faultlens.operators.lines import decode_payload
 from faultlens.session import scratch_folder
 from faultlens.sinks.metrics_store import MetricsTable
+from faultlens.sources.files import Folder
 from faultlens.sources.restore import deliver, restore_log_files
 from faultlens.sources.tables import read_table, table_path
 from faultlens.sources.topic import FolderTopic, Topic, open_topic
@@ -31,8 +32,12 @@ def _workspace(spark: SparkSession, job: str) -> tuple[str, str]:
     return f"{folder}/target", f"{folder}/checkpoint"
 
 
-def _whole_topic(data_dir: str) -> Topic:
-    return FolderTopic(table_path(data_dir, "topic_messages"))
+def _whole_topic(spark: SparkSession, data_dir: str) -> Topic:
+    """The archived messages as a topic, read where they lie."""
+    archive = Folder(spark, table_path(data_dir, "topic_messages"))
+    if not archive.exists():
+        raise FileNotFoundError(archive.path)
+    return FolderTopic(archive.path)
 
 
 def _hourly_deliveries(spark: SparkSession, data_dir: str) -> Iterator[tuple[Topic, datetime]]:
@@ -61,7 +66,7 @@ def stream_failure_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job over the whole topic: failure counts and rates per machine, job and sliding window."""
     target, checkpoint = _workspace(spark, "metrics")
     table = MetricsTable(spark, target)
-    metrics.run_metrics_job(spark, _whole_topic(data_dir), table, checkpoint, AVAILABLE_NOW)
+    metrics.run_metrics_job(spark, _whole_topic(spark, data_dir), table, checkpoint, AVAILABLE_NOW)
     return table.documents()
 
 
@@ -92,7 +97,7 @@ def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure metrics with resent messages counted once."""
     target, checkpoint = _workspace(spark, "deduplicated-metrics")
-    metrics.run_deduplicated_metrics(spark, _whole_topic(data_dir), target, checkpoint, AVAILABLE_NOW)
+    metrics.run_deduplicated_metrics(spark, _whole_topic(spark, data_dir), target, checkpoint, AVAILABLE_NOW)
     return metrics.DEDUPLICATED_METRICS.at(spark, target).read()
 
 
@@ -100,21 +105,21 @@ def stream_platform_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live failure rates per window and hardware platform."""
     target, checkpoint = _workspace(spark, "platform-metrics")
     inventory = read_table(spark, data_dir, "machine_events")
-    metrics.run_platform_metrics(spark, _whole_topic(data_dir), inventory, target, checkpoint, AVAILABLE_NOW)
+    metrics.run_platform_metrics(spark, _whole_topic(spark, data_dir), inventory, target, checkpoint, AVAILABLE_NOW)
     return metrics.PLATFORM_METRICS.at(spark, target).read()
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's failures in bursts that more than two quiet minutes separate."""
     target, checkpoint = _workspace(spark, "bursts")
-    bursts.run_burst_detection(spark, _whole_topic(data_dir), target, checkpoint, AVAILABLE_NOW)
+    bursts.run_burst_detection(spark, _whole_topic(spark, data_dir), target, checkpoint, AVAILABLE_NOW)
     return bursts.read_bursts(spark, target)
 
 
 def stream_early_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tasks that failed within a minute of being placed on the same machine."""
     target, checkpoint = _workspace(spark, "early-failures")
-    tasks.run_early_failure_alerts(spark, _whole_topic(data_dir), target, checkpoint, AVAILABLE_NOW)
+    tasks.run_early_failure_alerts(spark, _whole_topic(spark, data_dir), target, checkpoint, AVAILABLE_NOW)
     return tasks.EARLY_FAILURES.read(spark, target)
 
 
@@ -138,14 +143,14 @@ def wire_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the topic as typed events, and return the messages that were set aside, each with its reason."""
     target, checkpoint = _workspace(spark, "landing")
     quarantine = f"{target}/quarantine"
-    landing.run_landing(spark, _whole_topic(data_dir), f"{target}/events", quarantine, checkpoint, AVAILABLE_NOW)
+    landing.run_landing(spark, _whole_topic(spark, data_dir), f"{target}/events", quarantine, checkpoint, AVAILABLE_NOW)
     return landing.QUARANTINE.read(spark, quarantine)
 
 
 def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that arrived in every five seconds, and the running total."""
     target, checkpoint = _workspace(spark, "arrivals")
-    landing.run_arrival_counter(spark, _whole_topic(data_dir), target, checkpoint, AVAILABLE_NOW)
+    landing.run_arrival_counter(spark, _whole_topic(spark, data_dir), target, checkpoint, AVAILABLE_NOW)
     return landing.running_arrivals(landing.ARRIVAL_COUNTS.at(spark, target).read())
 
 

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from faultlens.sources.files import Folder
+
 
 @dataclass(frozen=True)
 class ArchiveSpec:
@@ -22,5 +24,5 @@ class ArchiveSpec:
         return stream.writeStream.format("parquet").partitionBy(*self.partition_by).option("path", path)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The rows of all finished batches. The declared schema also serves an archive without rows."""
-        return spark.read.schema(self.schema).parquet(path)
+        """The rows of all finished batches; none if the job has not run yet."""
+        return spark.read.schema(self.schema).load([path] if Folder(spark, path).exists() else [], "parquet")

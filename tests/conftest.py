@@ -14,6 +14,13 @@ from faultlens.session import build_session
 from faultlens.sources.topic import FolderTopic
 from tests.odd_tables import write_odd_tables
 
+# Thousands of tiny tasks otherwise spend much of their time on touching fresh memory.
+SMALL_JOB_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.memory": "6g",
+    "spark.driver.extraJavaOptions": "-Xms2g -XX:+UseParallelGC -XX:+UseTransparentHugePages",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
@@ -23,8 +30,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "2",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        **SMALL_JOB_SETTINGS,
     }
     with build_session("faultlens-tests", "local[*]", settings) as session:
         session.sparkContext.setLogLevel("ERROR")

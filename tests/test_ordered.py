@@ -72,7 +72,7 @@ def test_a_group_with_a_third_of_the_rows_is_spread_over_many_tasks(spark, time)
 
 def test_even_groups_get_a_plain_window(spark):
     rows = spark.range(50_000).selectExpr("id AS seq", "id % 100 AS key")
-    assert OrderedGroups.measure(rows, ["key"], ["seq"]).cut_count == 0
+    assert OrderedGroups.measure(rows, ["key"], ["seq"]).cuts is None
 
 
 @pytest.mark.parametrize("others_first", [True, False])

@@ -58,6 +58,7 @@ def test_a_line_is_split_once_however_many_filters_follow(plan_of):
 
 
 def test_a_trace_in_one_global_order_is_not_sorted_by_one_task(plan_of):
-    events, slice_summaries = plan_of(trace.event_gaps_and_delays).split("BroadcastExchange")
-    assert "SinglePartition" not in events
-    assert "Aggregate" in slice_summaries.partition("SinglePartition")[2]
+    plan = plan_of(trace.event_gaps_and_delays)
+    (sent_to_one_task,) = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
+    assert "Aggregate(key=[_slice" in sent_to_one_task
+    assert "NestedLoop" not in plan

@@ -12,7 +12,7 @@ from faultlens.functions.events import fail_rate, failure_totals, sums
 from faultlens.functions.fields import strip_white_space
 from faultlens.functions.fingerprint import fingerprint
 from faultlens.functions.percentiles import estimate_percentiles
-from faultlens.operators.lines import live_events
+from faultlens.operators.lines import arrival_lag_ms, live_events
 from faultlens.operators.lookup import lookup_join
 from faultlens.operators.metrics import DEFAULT_WINDOWING, Windowing
 from faultlens.operators.ordered import in_order, max_before
@@ -68,6 +68,21 @@ def late_events(messages: DataFrame, batch_us: int = HOUR_US, windowing: Windowi
     return judged.where(F.col("windows_missed") > 0)
 
 
+def fast_clocks(messages: DataFrame, windowing: Windowing = DEFAULT_WINDOWING) -> DataFrame:
+    """The machines with events that are timed after their own arrival.
+
+    Those ``beyond_delay`` are ahead by more than the watermark allows, and so make punctual events late.
+    """
+    ahead = -arrival_lag_ms()
+    machines = live_events(messages, optional=[]).groupBy("machine_id")
+    return machines.agg(
+        F.count("*").alias("total_events"),
+        F.count_if(ahead > 0).alias("events_ahead"),
+        F.count_if(ahead > windowing.delay_s * 1_000).alias("beyond_delay"),
+        F.max(ahead).alias("max_ahead_ms"),
+    ).where(F.col("events_ahead") > 0)
+
+
 def watermark_tradeoff(
     messages: DataFrame,
     delays_s: Sequence[int] = (0, 10, 30, 60, 120, 300, 600),
@@ -144,7 +159,7 @@ def window_size_comparison(
 
 def ingest_lag(messages: DataFrame) -> DataFrame:
     """Per topic partition and hour of arrival, the greatest and the estimated typical time from event to arrival."""
-    lag = F.unix_millis("broker_ts") - F.col("time_ms")
+    lag = arrival_lag_ms()
     return (
         live_events(messages, required=[], optional=[])
         .groupBy("partition_id", floor_timestamp("broker_ts", HOUR_US).alias("hour_start"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultlens.functions.clock import MINUTE_US, floor_to
+from faultlens.functions.clock import MINUTE_US, SECOND_US, floor_to
 from faultlens.functions.events import (
     EVICT,
     MACHINE_ADDED,
@@ -17,7 +17,7 @@ from faultlens.functions.events import (
 )
 from faultlens.operators.events import placed_events, require_keys
 from faultlens.operators.lifecycle import EVENT_ORDER, TaskHistories
-from faultlens.operators.ordered import first_after, in_order, last_before, sum_before
+from faultlens.operators.ordered import OrderedGroups, first_after, in_order, last_before, sum_before
 from faultlens.operators.temporal import timeline_join
 from faultlens.schemas import MACHINE_JOB
 from faultlens.session import materialize
@@ -105,6 +105,26 @@ def removal_impact(machine_events: DataFrame, task_events: DataFrame, within_us:
     )
 
 
+def correlated_outages(
+    machine_events: DataFrame, task_events: DataFrame, max_gap_us: int = 5 * SECOND_US, min_machines: int = 3
+) -> DataFrame:
+    """Machines that went down together, as those of a rack do, with the summed ``removal_impact``.
+
+    An outage is a run of removals at most ``max_gap_us`` apart. Choose that well below the fleet's usual time
+    between removals, or unrelated ones will be joined.
+    """
+    removals = materialize(removal_impact(machine_events, task_events))
+    sequence = OrderedGroups.measure(removals, [], ["removed_us", "machine_id"])
+    labelled = sequence.label_runs(removals, "start_us", "removed_us", "removed_us", "removed_us", max_gap_us)
+    outages = labelled.groupBy("start_us").agg(
+        F.max("removed_us").alias("last_removed_us"),
+        F.count_distinct("machine_id").alias("machine_count"),
+        F.max("downtime_us").alias("max_downtime_us"),
+        *sums("failures", "evictions"),
+    )
+    return outages.where(F.col("machine_count") >= min_machines)
+
+
 def failure_spikes(
     task_events: DataFrame,
     period_us: int = 10 * MINUTE_US,

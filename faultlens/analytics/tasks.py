@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultlens.functions.clock import MINUTE_US
+from faultlens.functions.clock import MINUTE_US, SECOND_US
 from faultlens.functions.events import EVICT, FAIL, FINISH, KILL, SCHEDULE, SUBMIT, is_failure, sums
 from faultlens.functions.percentiles import estimate_percentiles
 from faultlens.operators.events import require_keys
@@ -109,6 +109,45 @@ def reschedule_delays(task_events: DataFrame) -> DataFrame:
     return ranked.groupBy(*group).agg(*sums("failures", "rescheduled", "same_machine"), percentile(50), percentile(95))
 
 
+def queue_waits(task_events: DataFrame) -> DataFrame:
+    """Per priority, how long submitted tasks wait for a machine, and how many fail before they get one.
+
+    Such failures mostly name no machine, so the windowed metrics do not see them.
+    """
+    placed = F.col("next_type") == SCHEDULE
+    wait = F.when(placed, F.col("next_us") - F.col("time_us"))
+    submissions = TaskHistories(task_events, first_type=SUBMIT).steps().where(F.col("event_type") == SUBMIT)
+    return submissions.groupBy("priority").agg(
+        F.count("*").alias("submissions"),
+        F.count_if(placed).alias("placed"),
+        F.count_if(is_failure("next_type")).alias("failed_waiting"),
+        F.avg(wait).alias("mean_wait_us"),
+        F.max(wait).alias("max_wait_us"),
+    )
+
+
+def retry_tradeoff(task_events: DataFrame) -> DataFrame:
+    """How runs end by the number of their task's ``earlier_failures``, and the effect of giving up at that number.
+
+    Giving up would lose the finishes, and save the failed running time, of this row and all later ones.
+    """
+    finished = F.col("outcome") == FINISH
+    runs = TaskHistories(task_events).ended_attempts(earlier_failures=sum_before(is_failure().cast("int")))
+    counts = runs.groupBy("earlier_failures").agg(
+        F.count("*").alias("attempts"),
+        F.count_if(finished).alias("finishes"),
+        F.sum(F.when(finished, 0.0).otherwise(F.col("duration_us") / SECOND_US)).alias("failed_seconds"),
+    )
+    later = {"later_finishes": sum_after("finishes"), "later_seconds": sum_after("failed_seconds")}
+    return in_order(materialize(counts), [], ["earlier_failures"], **later).select(
+        "earlier_failures",
+        "attempts",
+        (F.col("finishes") / F.col("attempts")).alias("finish_rate"),
+        (F.col("finishes") + F.col("later_finishes")).alias("finishes_lost"),
+        (F.col("failed_seconds") + F.col("later_seconds")).alias("seconds_saved"),
+    )
+
+
 def survival_curve(task_events: DataFrame) -> DataFrame:
     """Per scheduling class, the Kaplan-Meier chance that a run lasts a number of minutes without failing.
 

@@ -5,6 +5,9 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
+import signal
+import threading
+import time
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
 
@@ -72,7 +75,7 @@ _OPTIONS: dict[str, dict] = {
     "rejects": {"help": "folder for the rows that are set aside"},
     "origin": {"type": _moment, "default": None, "help": "new time of the first event; by default, now"},
     "rate": {"type": float, "default": 1.0, "help": "replay speed; below 1 is slower"},
-    "broker": {"help": "kafka://host:port, or a folder that stands in for it"},
+    "broker": {"help": "kafka://host:port, or a folder that stands in for it; ?option=value may follow"},
     "topic": {"default": DEFAULT_TOPIC, "help": "name of the topic"},
     "after": {"type": _moment, "default": None, "help": "send files closed after this; by default, the first start"},
     "store": {"help": "folder of metrics tables; for metrics, search and panel also elasticsearch://host:port"},
@@ -84,6 +87,7 @@ _OPTIONS: dict[str, dict] = {
     "window": {"type": int, "default": DEFAULT_WINDOWING.size_s, "help": "length of a window in seconds"},
     "slide": {"type": int, "default": DEFAULT_WINDOWING.slide_s, "help": "seconds between the starts of windows"},
     "watermark": {"type": int, "default": DEFAULT_WINDOWING.delay_s, "help": "seconds that an event may be late"},
+    "ahead": {"type": int, "default": None, "help": "leave out events timed more than these seconds after arrival"},
     "now": {"type": _moment, "default": None, "help": "time to look back from; by default, now"},
     "minutes": {"type": int, "default": 60, "help": "how far to look back"},
     "size": {"type": int, "default": PAGE_SIZE, "help": "number of hits"},
@@ -116,10 +120,11 @@ def publish(spark, log, broker, topic, checkpoint, trigger, after):
     return publish_log(spark, log, open_topic(broker, topic), checkpoint, trigger, start_time)
 
 
-def metrics(spark, broker, topic, store, index, checkpoint, trigger, window, slide, watermark):
+def metrics(spark, broker, topic, store, index, checkpoint, trigger, window, slide, watermark, ahead):
     """Run the main job: upsert failure metrics per machine, job and sliding window."""
     source, target = open_topic(broker, topic), open_index(spark, store, index)
-    return live_metrics.run_metrics_job(spark, source, target, checkpoint, trigger, Windowing(window, slide, watermark))
+    windowing = Windowing(window, slide, watermark)
+    return live_metrics.run_metrics_job(spark, source, target, checkpoint, trigger, windowing, ahead)
 
 
 def catch_up(spark, log, broker, topic, store, checkpoint):
@@ -224,9 +229,25 @@ def run(spark: SparkSession, arguments: argparse.Namespace) -> None:
             print(report)
 
 
+def _stop_streams_on_signal(spark: SparkSession) -> None:
+    """Let Ctrl-C and SIGTERM end a streaming job in good order, so that it still reports its totals."""
+
+    def keep_stopping() -> None:
+        while True:
+            for stream in spark.streams.active:
+                stream.stop()
+            time.sleep(1)
+
+    # A handler runs in the middle of the main thread's call into Spark, so it must not make one itself.
+    for number in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(number, lambda *_: threading.Thread(target=keep_stopping, daemon=True).start())
+
+
 def main() -> None:
     arguments = parse_arguments()
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("faultlens").setLevel(logging.INFO)
     with build_session() as spark:
+        if "trigger" in arguments:
+            _stop_streams_on_signal(spark)
         run(spark, arguments)

@@ -42,6 +42,9 @@ def blame_factors(task_events: DataFrame, sweeps: int = 10) -> DataFrame:
     weighted = pairs.withColumn("factor", F.lit(1.0))
     for _ in range(sweeps):
         jobs = refit(weighted, "job_id")
+        if not is_small["job_id"]:
+            # Spark splits a hot key only in a join whose sides both come straight from a shuffle.
+            jobs = materialize(jobs)
         machines = materialize(refit(weighted_by(jobs, "job_id"), "machine_id"))
         weighted = weighted_by(machines, "machine_id")
 

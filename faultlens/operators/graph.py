@@ -43,7 +43,7 @@ def _nearby_names(edges: DataFrame, seed: int) -> DataFrame:
         return F.xxhash64(node, F.lit(seed))
 
     both_ways = edges.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("node", "neighbour"))
-    lowest = both_ways.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("near"))
+    lowest = materialize(both_ways.groupBy("node").agg(F.min_by("neighbour", rank("neighbour")).alias("near")))
     name = F.when(rank("near") <= rank("far"), F.col("near")).otherwise(F.col("far"))
     return lowest.join(lowest.toDF("near", "far"), "near").select("node", name.alias("name"))
 

@@ -66,6 +66,11 @@ def live_events(
     return require_keys(parse_messages(messages, [*required, *optional]), ["event_ts", *required])
 
 
+def arrival_lag_ms() -> Column:
+    """The time from a parsed message's event to its arrival; negative if the sender's clock is ahead."""
+    return F.unix_millis("broker_ts") - F.col("time_ms")
+
+
 def encode_line(layout: Layout = WIRE_LAYOUT) -> Column:
     """The row as one line with a field for every position of ``layout``."""
     return F.concat_ws(",", *(write_field(F.col(field.name), field.type) for field in layout))

@@ -23,6 +23,11 @@ def late_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.late_events(_messages(spark, data_dir))
 
 
+def fast_clock_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The machines whose events are timed after their arrival, and so push the watermark ahead."""
+    return feed.fast_clocks(_messages(spark, data_dir))
+
+
 def watermark_delay_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events and failures that each candidate watermark delay would lose, at one batch per second."""
     return feed.watermark_tradeoff(_messages(spark, data_dir))

@@ -61,3 +61,9 @@ WITH {STRIPPED_LOG}, sides AS (
 SELECT epoch_ms(time_ms // 60000 * 60000) AS minute_start, sum(l)::BIGINT AS logged, sum(t)::BIGINT AS delivered,
        sum(greatest(l - t, 0))::BIGINT AS missing, sum(greatest(t - l, 0))::BIGINT AS surplus
 FROM texts GROUP BY 1"""
+
+FAST_CLOCK_MACHINES = f"""
+WITH {KEPT_MESSAGES}, leads AS (SELECT machine_id, time_ms - epoch_ms(broker_ts) AS ahead_ms FROM kept)
+SELECT machine_id, count(*) AS total_events, count(*) FILTER (ahead_ms > 0) AS events_ahead,
+       count(*) FILTER (ahead_ms > 30000) AS beyond_delay, max(ahead_ms) AS max_ahead_ms
+FROM leads GROUP BY machine_id HAVING max(ahead_ms) > 0"""

@@ -24,6 +24,11 @@ def machine_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return machines.removal_impact(*read_tables(spark, data_dir, "machine_events", "task_events"))
 
 
+def correlated_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of machines that went down within seconds of each other, and the failures that followed."""
+    return machines.correlated_outages(*read_tables(spark, data_dir, "machine_events", "task_events"))
+
+
 def machine_failure_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-minute periods in which a machine's failures jump far above its previous hour."""
     return machines.failure_spikes(read_table(spark, data_dir, "task_events"))

@@ -115,3 +115,11 @@ SELECT *, (SELECT count(*) FROM matches m WHERE m.job_id = t.job_id AND m.task_i
            AS eligible_machines,
        (SELECT {FAILURES} FROM task_events e WHERE e.job_id = t.job_id AND e.task_index = t.task_index) AS failures
 FROM tasks t"""
+
+CORRELATED_OUTAGES = f"""
+WITH gaps AS (
+    SELECT *, removed_us - lag(removed_us) OVER (ORDER BY removed_us) AS gap_us FROM ({MACHINE_REMOVAL_IMPACT})
+), numbered AS (SELECT *, count(*) FILTER (gap_us > 5000000) OVER (ORDER BY removed_us) AS outage FROM gaps)
+SELECT min(removed_us) AS start_us, max(removed_us) AS last_removed_us, count(DISTINCT machine_id) AS machine_count,
+       max(downtime_us) AS max_downtime_us, sum(failures)::BIGINT AS failures, sum(evictions)::BIGINT AS evictions
+FROM numbered GROUP BY outage HAVING count(DISTINCT machine_id) >= 3"""

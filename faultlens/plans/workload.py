@@ -29,6 +29,16 @@ def reschedule_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return tasks.reschedule_delays(read_table(spark, data_dir, "task_events"))
 
 
+def task_queue_waits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per priority, how long tasks wait for a machine, and how many fail while waiting."""
+    return tasks.queue_waits(read_table(spark, data_dir, "task_events"))
+
+
+def retry_limit_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The finishes that each possible limit on retries would lose, and the running time that it would save."""
+    return tasks.retry_tradeoff(read_table(spark, data_dir, "task_events"))
+
+
 def attempt_survival_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scheduling class, the chance that a task runs a number of minutes without failing."""
     return tasks.survival_curve(read_table(spark, data_dir, "task_events"))

@@ -121,3 +121,22 @@ WITH endings AS (
     FROM endings)
 SELECT band, event_type, count(*) AS event_count, count(*) / sum(count(*)) OVER (PARTITION BY band) AS share
 FROM banded GROUP BY band, event_type"""
+
+TASK_QUEUE_WAITS = """
+WITH steps AS (
+    SELECT *, lead(time_us) OVER life - time_us AS wait_us, lead(event_type) OVER life AS next_type FROM task_events
+    WHERE event_type BETWEEN 0 AND 5 AND time_us IS NOT NULL AND job_id IS NOT NULL AND task_index IS NOT NULL
+    WINDOW life AS (PARTITION BY job_id, task_index ORDER BY time_us, seq))
+SELECT priority, count(*) AS submissions, count(*) FILTER (next_type = 1) AS placed,
+       count(*) FILTER (next_type IN (2, 3, 5)) AS failed_waiting,
+       avg(wait_us) FILTER (next_type = 1) AS mean_wait_us, max(wait_us) FILTER (next_type = 1) AS max_wait_us
+FROM steps WHERE event_type = 0 GROUP BY priority"""
+
+RETRY_LIMIT_TRADEOFF = f"""
+WITH {ATTEMPTS}, counted AS (
+    SELECT *, {FAILURES} OVER (PARTITION BY job_id, task_index ORDER BY time_us, seq) AS earlier_failures FROM steps)
+SELECT earlier_failures, count(*) AS attempts, count(*) FILTER (next_type = 4) / count(*) AS finish_rate,
+       (sum(count(*) FILTER (next_type = 4)) OVER from_here)::BIGINT AS finishes_lost,
+       sum(sum(if(next_type = 4, 0, next_us - time_us))) OVER from_here / 1e6 AS seconds_saved
+FROM counted WHERE event_type = 1 AND next_type > 1 GROUP BY earlier_failures
+WINDOW from_here AS (ORDER BY earlier_failures DESC)"""

@@ -32,8 +32,8 @@ def build_session(
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether the whole application runs in one process."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+    """Whether the whole application runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -46,7 +46,7 @@ def shared_folder(spark: SparkSession) -> str:
     if folder is None:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="faultlens-")
+        folder = _temporary_subfolder(spark, tempfile.gettempdir(), "faultlens")
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -54,12 +54,16 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder inside the shared one. It is removed when the application ends."""
-    folder = Folder(spark, shared_folder(spark)) / f"{purpose}-{uuid.uuid4().hex}"
-    folder.create_temporary()
-    return folder.path
+    return _temporary_subfolder(spark, shared_folder(spark), purpose)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def _temporary_subfolder(spark: SparkSession, parent: str, purpose: str) -> str:
+    folder = Folder(spark, parent) / f"{purpose}-{uuid.uuid4().hex}"
+    folder.create_temporary()
+    return folder.path

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from datetime import date
 from functools import reduce
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,9 +53,10 @@ class DocumentTarget(Protocol):
 
 
 def open_index(spark: SparkSession, address: str, index: str = METRICS_INDEX) -> DocumentTarget:
-    """``index`` at ``elasticsearch://host:port[,host:port]``, or else the table ``index`` below a folder."""
+    """``index`` at ``elasticsearch://host:port[,host:port][?option=value]``, or else its table below a folder."""
     if address.startswith(_SEARCH_SCHEME):
-        return SearchIndex(spark, address.removeprefix(_SEARCH_SCHEME), index)
+        nodes, _, query = address.removeprefix(_SEARCH_SCHEME).partition("?")
+        return SearchIndex(spark, nodes, index, dict(parse_qsl(query)))
     return MetricsTable(spark, address, index)
 
 

@@ -22,6 +22,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_folder(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def stream_folder(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below ``folder`` as rows of table ``name``."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(folder, recursiveFileLookup=True)

@@ -8,6 +8,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,10 +35,15 @@ class Topic(Protocol):
 
 
 def open_topic(address: str, name: str = DEFAULT_TOPIC) -> Topic:
-    """Topic ``name`` at ``kafka://host:port[,host:port]``, or else the subfolder ``name`` of a folder."""
-    if address.startswith(_KAFKA_SCHEME):
-        return KafkaTopic(address.removeprefix(_KAFKA_SCHEME), name)
-    return FolderTopic(f"{address}/{name}")
+    """Topic ``name`` at ``kafka://host:port[,host:port]``, or else the subfolder ``name`` of a folder.
+
+    Options for Spark's connector may follow as in a URL. ``?maxOffsetsPerTrigger=1000000`` for Kafka, or
+    ``?maxBytesPerTrigger=10g`` for a folder, works through a backlog in batches of bounded size.
+    """
+    place, _, query = address.partition("?")
+    if place.startswith(_KAFKA_SCHEME):
+        return KafkaTopic(place.removeprefix(_KAFKA_SCHEME), name, dict(parse_qsl(query)))
+    return FolderTopic(f"{place}/{name}", dict(parse_qsl(query)))
 
 
 @dataclass(frozen=True)
@@ -87,10 +93,11 @@ class FolderTopic:
     """
 
     path: str
+    stream_options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession) -> DataFrame:
         Folder(spark, self.path).create_if_absent()
-        return stream_folder(spark, self.path, "topic_messages")
+        return stream_folder(spark, self.path, "topic_messages", **self.stream_options)
 
     def read(self, spark: SparkSession) -> DataFrame:
         Folder(spark, self.path).create_if_absent()

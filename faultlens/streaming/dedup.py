@@ -1,31 +1,34 @@
-"""Dropping repeated messages from a stream, with bounded state."""
+"""Dropping repeated events from a stream, with bounded state."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_SALTS = 64
 
+def drop_repeats(events: DataFrame, delay_s: int) -> DataFrame:
+    """Each distinct row once, across batches and restarts, under a watermark of ``delay_s`` on ``event_ts``.
 
-def watermark_from_epoch(events: DataFrame, delay_s: int) -> DataFrame:
-    """Set a watermark on ``event_ts`` under which no event of the first batch is late.
-
-    Spark's watermark starts at 1970-01-01, and an event at the watermark is late. Event times are whole
-    milliseconds, so adding a microsecond admits time 0 and moves no event into another window.
+    A row is remembered until the watermark passes it. From then on any copy is dropped as late.
     """
-    nudged = F.col("event_ts") + F.expr("INTERVAL 1 MICROSECOND")
-    return events.withColumn("event_ts", nudged).withWatermark("event_ts", f"{delay_s} seconds")
+    # Spark's watermark starts at 1970-01-01, and an event at the watermark is late. Event times are whole
+    # milliseconds, so adding a microsecond admits time 0 and moves no event into another window.
+    nudged = _thin(events).withColumn("event_ts", F.timestamp_micros(F.unix_micros("event_ts") + 1))
+    return nudged.withWatermark("event_ts", f"{delay_s} seconds").dropDuplicates()
 
 
-def drop_repeats(events: DataFrame, identity: Sequence[str], carried: Sequence[str] = ()) -> DataFrame:
-    """One row per ``event_ts`` and ``identity`` of watermarked messages, across batches, with ``carried`` columns.
+def _thin(rows: DataFrame) -> DataFrame:
+    """Drop the copies that lie within one Arrow batch.
 
     Streaming deduplication does not combine rows before its shuffle, so a message that is resent without end
-    would flood one task. A first, salted pass thins any flood to a few copies.
+    would flood one task.
     """
-    key = ["event_ts", *identity]
-    salt = F.pmod(F.hash("partition_id", "msg_offset"), F.lit(_SALTS)).alias("_salt")
-    return events.select(*key, *carried, salt).dropDuplicates([*key, "_salt"]).drop("_salt").dropDuplicates(key)
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

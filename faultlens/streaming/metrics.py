@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.functions.clock import HOUR_US, floor_timestamp, instant, utc_date
+from faultlens.functions.fingerprint import fingerprint
 from faultlens.operators.events import require_keys
 from faultlens.operators.latest import latest_per_key
-from faultlens.operators.lines import live_events
+from faultlens.operators.lines import arrival_lag_ms, live_events
 from faultlens.operators.lookup import lookup_join
 from faultlens.operators.metrics import DEFAULT_WINDOWING, Windowing, failure_metrics, window_rates
 from faultlens.schemas import MACHINE_JOB
@@ -18,7 +19,7 @@ from faultlens.sinks.archive import ArchiveSpec
 from faultlens.sinks.metrics_store import DocumentTarget
 from faultlens.sinks.table import TableSpec
 from faultlens.sources.topic import Topic
-from faultlens.streaming.dedup import drop_repeats, watermark_from_epoch
+from faultlens.streaming.dedup import drop_repeats
 from faultlens.streaming.runner import EVERY_SECOND, RunReport, run_queries, run_upserts
 
 _RATES = "total_events bigint, total_fail_count bigint, fail_rate double"
@@ -41,14 +42,20 @@ def run_metrics_job(
     checkpoint: str,
     trigger: str = EVERY_SECOND,
     windowing: Windowing = DEFAULT_WINDOWING,
+    max_ahead_s: int | None = None,
 ) -> RunReport:
     """Upsert failure counts and rates per machine, job and sliding window into ``target``.
 
     A late event still updates its open windows. It is dropped from the closed ones, whose state has been
     released; the report says how often. The same checkpoint resumes the job, and a new one replays the topic.
+
+    One wrong clock can close every current window. ``max_ahead_s`` prevents that by leaving out the events that
+    are timed more than so many seconds after their arrival.
     """
-    documents = failure_metrics(live_events(topic.stream(spark)), windowing)
-    return run_upserts(documents, target.upsert, checkpoint, trigger)
+    events = live_events(topic.stream(spark))
+    if max_ahead_s is not None:
+        events = events.where(arrival_lag_ms() >= -max_ahead_s * 1_000)
+    return run_upserts(failure_metrics(events, windowing), target.upsert, checkpoint, trigger)
 
 
 def run_change_feed(
@@ -99,10 +106,12 @@ def run_deduplicated_metrics(
 ) -> RunReport:
     """Upsert metrics into a ``DEDUPLICATED_METRICS`` table, counting messages with the same bytes once.
 
-    A payload is remembered until the watermark passes its event time. From then on any copy is dropped as late.
+    The state holds a fingerprint of each payload. Unlike in the main job, an event behind the watermark is dropped
+    from its open windows too, because it could be a copy of one that has been forgotten.
     """
-    events = watermark_from_epoch(live_events(topic.stream(spark)), windowing.delay_s)
-    distinct = drop_repeats(events, ["payload"], carried=[*MACHINE_JOB, "event_type"])
+    payload = fingerprint("payload")
+    events = live_events(topic.stream(spark)).withColumns(payload)
+    distinct = drop_repeats(events.select("event_ts", *MACHINE_JOB, "event_type", *payload), windowing.delay_s)
     changes = window_rates(distinct, MACHINE_JOB, windowing)
     return run_upserts(changes, DEDUPLICATED_METRICS.at(spark, target).append, checkpoint, trigger)
 

@@ -45,6 +45,7 @@ def publish_log(
     trigger: str = EVERY_SECOND,
     start_time: datetime | None = None,
     attempts: int = 3,
+    max_files_per_batch: int | None = None,
 ) -> DeliveryReport:
     """Send every line of the log files closed after ``start_time``, or of all files, as one keyless message.
 
@@ -72,7 +73,7 @@ def publish_log(
                 return is_new
 
     try:
-        run_batches(stream_log(spark, log_folder, start_time), send, checkpoint, trigger)
+        run_batches(stream_log(spark, log_folder, start_time, max_files_per_batch), send, checkpoint, trigger)
     finally:
         log.info("sent %d messages; %d deliveries failed", report.sent, report.failed)
     return report

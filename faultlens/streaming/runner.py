@@ -108,18 +108,21 @@ def run_queries(spark: SparkSession, writers: Mapping[str, DataStreamWriter], tr
 
 def _default_settings(spark: SparkSession, checkpoint: str, trigger: str) -> dict[str, str]:
     """What a query starts with, wherever the session has not chosen otherwise."""
+    saved = Folder(spark, checkpoint)
+    is_repeated_short_run = trigger == AVAILABLE_NOW and (saved / "state").exists()
     settings = {
         # State lives on the executors' disks, so it may be far larger than their memory.
         "spark.sql.streaming.stateStore.providerClass": f"{_STREAMING}.state.RocksDBStateStoreProvider",
-        # Many small batches save only their changes. One large batch is cheaper to save and restore whole.
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(trigger != AVAILABLE_NOW),
+        # A batch saves only its changes. But short runs end before Spark folds those into a snapshot, and each
+        # would have to replay the changes of all the others.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": str(not is_repeated_short_run),
         # With a class loader of its own, every restart would compile the query's generated code anew.
         "spark.sql.artifact.isolation.enabled": "false",
     }
     # Every state partition writes files in every batch, and their number is fixed by the first start.
     cores = spark.sparkContext.defaultParallelism
     settings["spark.sql.shuffle.partitions"] = str(cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS))
-    if Folder(spark, checkpoint).is_local():
+    if saved.is_local():
         # On a local disk the usual manager starts several processes for each rename, which is atomic anyway.
         manager = f"{_STREAMING}.checkpointing.FileSystemBasedCheckpointFileManager"
         settings["spark.sql.streaming.checkpointFileManagerClass"] = manager

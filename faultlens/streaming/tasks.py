@@ -12,7 +12,7 @@ from faultlens.schemas import TASK
 from faultlens.sinks.archive import ArchiveSpec
 from faultlens.sinks.table import TableSpec
 from faultlens.sources.topic import Topic
-from faultlens.streaming.dedup import drop_repeats, watermark_from_epoch
+from faultlens.streaming.dedup import drop_repeats
 from faultlens.streaming.runner import EVERY_SECOND, RunReport, run_queries, run_upserts
 
 TASK_STATUS = TableSpec(
@@ -62,12 +62,13 @@ def early_failures(messages: DataFrame, within_s: int = 60, lateness_s: int = 3_
     Either event may arrive first; each waits ``lateness_s`` for the other. The join key includes a time bucket,
     so a task in a crash loop is spread over many keys, and only events close in time are compared.
     """
-    events = watermark_from_epoch(live_events(messages, required=_PLACEMENT), lateness_s)
+    events = live_events(messages, required=_PLACEMENT)
     bucket_ms = within_s * 1_000
     bucket = floor_to("time_ms", bucket_ms)
 
     def distinct_events(event_type: int) -> DataFrame:
-        return drop_repeats(events.where(F.col("event_type") == event_type), [*_PLACEMENT, "time_ms"])
+        of_type = events.where(F.col("event_type") == event_type)
+        return drop_repeats(of_type.select(*_PLACEMENT, "time_ms", "event_ts"), lateness_s)
 
     placed = distinct_events(SCHEDULE).withColumn("bucket", bucket).alias("placed")
     failed = distinct_events(FAIL).withColumn("bucket", F.explode(F.array(bucket - bucket_ms, bucket))).alias("failed")

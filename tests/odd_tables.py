@@ -18,6 +18,7 @@ from tests.rows import document_write, write_tables
 _TRACE_START_US = 820_800_000_000 - 20 * MINUTE_US
 _TRACE_NUDGES_US = (0, 0, 0, 1, -1, SECOND_US, SECOND_US + 1, 2 * SECOND_US)
 _LIVE_START = datetime(2024, 3, 11, 1, 56, tzinfo=UTC)
+_LIVE_LAGS_MS = (-30_001, -30_000, 0, 0, 0, 1, 30_000, 60_000, 150_000, 600_000)
 _DOCUMENT_STARTS = (datetime(2024, 3, 9, 23, 57, tzinfo=UTC), datetime(2024, 3, 10, 2, 57, tzinfo=UTC))
 
 _JOBS = (1, 1, 1, 1, 2, 3, 4, 5, 6, -7, 2**53 + 1)
@@ -127,7 +128,7 @@ class _Dice(random.Random):
         return self.choice((*[whole] * 20, whole + ",extra", whole[: self.randrange(40)], "", "  ", "\t", "junk"))
 
     def live_line(self, sent: datetime) -> str:
-        on_time = unix_micros_of(sent) // 1_000 - self.choice((0, 0, 0, 1, 30_000, 60_000, 150_000, 600_000))
+        on_time = unix_micros_of(sent) // 1_000 - self.choice(_LIVE_LAGS_MS)
         time_ms = self.pick(*[on_time] * 60, 0, -1, 253_402_300_800_000, 2**63 - 1)
         machine = self.pick(*_MACHINES)
         return self.line(WIRE_LAYOUT, time_ms=time_ms, machine_id=machine, event_type=self.event_type(), **self.task())

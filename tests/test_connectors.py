@@ -16,7 +16,7 @@ def test_an_address_chooses_between_a_service_and_a_folder(spark, target):
 
 
 def test_a_topic_is_read_from_its_earliest_offsets():
-    topic = KafkaTopic("a:9092", extra_options={"kafka.security.protocol": "SSL"})
+    topic = open_topic("kafka://a:9092?kafka.security.protocol=SSL")
     shared = {"kafka.bootstrap.servers": "a:9092", "kafka.security.protocol": "SSL"}
     assert topic.read_options() == {**shared, "subscribe": "cluster-metrics", "startingOffsets": "earliest"}
     assert topic.write_options() == {**shared, "topic": "cluster-metrics"}
@@ -34,7 +34,8 @@ def test_lines_are_sent_as_keyless_utf8(spark):
 
 
 def test_documents_are_indexed_by_id_in_bounded_bulks(spark):
-    options = open_index(spark, "elasticsearch://search:9200").options()
+    options = open_index(spark, "elasticsearch://search:9200?es.net.ssl=true").options()
+    assert options["es.net.ssl"] == "true"
     assert (options["es.nodes"], options["es.resource"]) == ("search:9200", "task_events_metrics")
     assert options["es.mapping.id"] == "doc_id"
     assert (options["es.batch.size.entries"], options["es.batch.size.bytes"]) == ("1000", "1048576b")

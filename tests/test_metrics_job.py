@@ -59,6 +59,17 @@ def test_a_retried_batch_counts_once_and_a_dropped_event_moves_no_watermark(spar
     assert totals(MetricsTable(spark, target).documents()) == dict.fromkeys((-90, -60, -30, 0), (2, 1))
 
 
+@pytest.mark.parametrize(("max_ahead_s", "counted_job"), [(None, 1), (60, 2)])
+def test_a_clock_far_ahead_closes_all_windows_unless_it_is_left_out(
+    spark, topic, target, checkpoint, max_ahead_s, counted_job
+):
+    table = MetricsTable(spark, target)
+    for line in (wire_line(10**6, FAIL, job=1), wire_line(60, FAIL, job=2)):
+        send(topic, line)
+        metrics.run_metrics_job(spark, topic, table, checkpoint, AVAILABLE_NOW, max_ahead_s=max_ahead_s)
+    assert values(table.documents(), "job_id") == [(counted_job,)] * 4
+
+
 def test_the_default_trigger_keeps_running_and_picks_up_new_messages(spark, topic, checkpoint):
     seen = []
 

@@ -11,6 +11,7 @@ import pytest
 from faultlens.functions.events import FAIL, KILL, SCHEDULE, SUBMIT
 from faultlens.sinks.metrics_store import METRIC_WRITES
 from faultlens.sources.tables import stream_folder
+from faultlens.sources.topic import open_topic
 from faultlens.streaming import bursts, documents, heavy_hitters, landing, tasks
 from faultlens.streaming.runner import AVAILABLE_NOW
 from tests.crashes import crash_after_write
@@ -47,6 +48,14 @@ def test_arrivals_add_up_across_a_retry_and_the_total_is_reported(spark, topic,
     assert values(landing.running_arrivals(landing.ARRIVAL_COUNTS.at(spark, target).read())) == [(START, 3, 3)]
 
 
+def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, tmp_path, target, checkpoint):
+    topic = open_topic(f"{tmp_path}?maxFilesPerTrigger=2")
+    for _ in range(3):
+        send(topic, "a")
+    report = landing.run_arrival_counter(spark, topic, target, checkpoint, AVAILABLE_NOW)
+    assert (report.batches, report.input_rows) == (2, 3)
+
+
 def test_a_late_failure_joins_two_bursts_and_an_earlier_one_moves_the_start(spark, topic, target, checkpoint):
     def run():
         bursts.run_burst_detection(spark, topic, target, checkpoint, AVAILABLE_NOW)

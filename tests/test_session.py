@@ -22,7 +22,7 @@ def test_scratch_folders_and_checkpoints_lie_in_the_shared_folder(spark):
     assert shared in spark.sparkContext.getCheckpointDir()
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://master:7077", "k8s://https://cluster:443"])
 def test_a_cluster_never_falls_back_on_a_local_folder(master):
     assert not is_local(unconfigured_session(master))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

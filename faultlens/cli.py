@@ -23,6 +23,7 @@ from faultlens.plans.catalog import all_queries
 from faultlens.schemas import DEFAULT_TOPIC, METRICS_INDEX
 from faultlens.session import build_session
 from faultlens.sinks.metrics_store import MetricsTable, open_index, read_writes
+from faultlens.sinks.table import Table
 from faultlens.sources.tables import read_table
 from faultlens.sources.topic import open_topic
 from faultlens.streaming import bursts, end_to_end, heavy_hitters, landing, tasks
@@ -42,6 +43,22 @@ _MONITORS = {
     "top-jobs": heavy_hitters.run_failure_summary,
     "arrivals": landing.run_arrival_counter,
 }
+# Jobs that add a small batch to their table with every trigger.
+_GROWING_TABLES = {
+    "change-feed": live_metrics.CHANGE_FEED,
+    "deduplicated-metrics": live_metrics.DEDUPLICATED_METRICS,
+    "platforms": live_metrics.PLATFORM_METRICS,
+    "task-status": tasks.TASK_STATUS,
+    "arrivals": landing.ARRIVAL_COUNTS,
+}
+_RESULTS = {
+    **{job: spec.read for job, spec in _GROWING_TABLES.items()},
+    "closed-windows": live_metrics.CLOSED_WINDOWS.read,
+    "bursts": bursts.read_bursts,
+    "early-failures": tasks.EARLY_FAILURES.read,
+    "top-jobs": heavy_hitters.read_top_jobs,
+    "arrivals": landing.read_arrivals,
+}
 _PANELS = {
     "preview": first_page,
     "terms": dashboard.terms_buckets,
@@ -81,7 +98,7 @@ _OPTIONS: dict[str, dict] = {
     "store": {"help": "folder of metrics tables; for metrics, search and panel also elasticsearch://host:port"},
     "index": {"default": METRICS_INDEX, "help": "name of the metrics table or search index"},
     "replayed": {"help": "name of the metrics table that the replay wrote"},
-    "target": {"help": "folder of the table to write"},
+    "target": {"help": "folder of the job's table"},
     "checkpoint": {"help": "folder for offsets and state; the same one resumes, a new one replays"},
     "trigger": {"default": EVERY_SECOND, "help": f"time between batches, or {AVAILABLE_NOW} to catch up and stop"},
     "window": {"type": int, "default": DEFAULT_WINDOWING.size_s, "help": "length of a window in seconds"},
@@ -94,6 +111,8 @@ _OPTIONS: dict[str, dict] = {
     "day": {"type": date.fromisoformat, "default": None, "help": "UTC date to process; by default, all"},
     "since": {"type": date.fromisoformat, "default": None, "help": "first UTC date to read; by default, all"},
     "job": {"choices": _MONITORS, "help": "which job to run"},
+    "of": {"choices": _RESULTS, "help": "the job that writes the table"},
+    "kind": {"choices": _GROWING_TABLES, "help": "the job that writes the table"},
     "chart": {"choices": _PANELS, "help": "which panel to compute"},
     "name": {"choices": all_queries(), "metavar": "NAME", "help": "one of %(choices)s"},
 }
@@ -169,6 +188,11 @@ def panel(spark, chart, store, index, since):
     return _PANELS[chart](open_index(spark, store, index).documents(since))
 
 
+def results(spark, of, target):
+    """Read what one of the further streaming jobs has found so far."""
+    return _RESULTS[of](spark, target)
+
+
 def repair(spark, store, index, replayed):
     """Merge a replay's documents into the live table, and report where the two differed."""
     return repair_from_replay(MetricsTable(spark, store, index), MetricsTable(spark, store, replayed).documents())
@@ -188,7 +212,15 @@ def export_bulk(spark, store, index, target):
 
 def compact(spark, store, index):
     """Merge a metrics table's small batches, and name the folders that readers no longer need."""
-    table = MetricsTable(spark, store, index).table
+    return _compacted(MetricsTable(spark, store, index).table)
+
+
+def compact_results(spark, kind, target):
+    """Like compact, for the table of one of the further streaming jobs."""
+    return _compacted(_GROWING_TABLES[kind].at(spark, target))
+
+
+def _compacted(table: Table) -> str:
     table.compact()
     return "\n".join(table.superseded_folders())
 
@@ -200,7 +232,7 @@ def query(spark, name, data):
 
 _COMMANDS = (
     *(ingest, replay, export_log, publish, metrics, catch_up, monitor, platforms, land, backfill),
-    *(indices, search, panel, repair, roll_up, export_bulk, compact, query),
+    *(indices, search, panel, results, repair, roll_up, export_bulk, compact, compact_results, query),
 )
 
 

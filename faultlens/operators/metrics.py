@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.functions.clock import SECOND_US, floor_to, iso_text
+from faultlens.functions.clock import SECOND_US, floor_to, iso_text, utc_date
 from faultlens.functions.events import counts_by_failure_type, fail_rate, failure_totals
 from faultlens.operators.events import require_keys
 from faultlens.schemas import DOCUMENT_COLUMNS, MACHINE_JOB
@@ -92,7 +92,7 @@ def failure_metrics(events: DataFrame, windowing: Windowing = DEFAULT_WINDOWING)
 
 
 def window_rates(events: DataFrame, keys: Sequence[str], windowing: Windowing, *extra: Column) -> DataFrame:
-    """The short form of the metrics: ``window_start`` as a timestamp, both totals, and their ratio."""
+    """The short form of the metrics: ``window_start`` as a timestamp, both totals, their ratio and the UTC date."""
     totals = events.groupBy(windowing.window(), *keys).agg(*extra, *failure_totals())
     rates = totals.select(F.col("window.start").alias("window_start"), "*", fail_rate().alias("fail_rate"))
-    return rates.drop("window")
+    return rates.drop("window").withColumn("window_date", utc_date("window_start"))

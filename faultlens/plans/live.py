@@ -83,7 +83,7 @@ def stream_metric_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _workspace(spark, "change-feed")
     for topic, _ in _hourly_deliveries(spark, data_dir):
         metrics.run_change_feed(spark, topic, target, checkpoint, AVAILABLE_NOW)
-    return metrics.CHANGE_FEED.at(spark, target).read()
+    return metrics.CHANGE_FEED.read(spark, target).drop("window_date")
 
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def stream_dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure metrics with resent messages counted once."""
     target, checkpoint = _workspace(spark, "deduplicated-metrics")
     metrics.run_deduplicated_metrics(spark, _whole_topic(spark, data_dir), target, checkpoint, AVAILABLE_NOW)
-    return metrics.DEDUPLICATED_METRICS.at(spark, target).read()
+    return metrics.DEDUPLICATED_METRICS.read(spark, target).drop("window_date")
 
 
 def stream_platform_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,7 +106,7 @@ def stream_platform_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _workspace(spark, "platform-metrics")
     inventory = read_table(spark, data_dir, "machine_events")
     metrics.run_platform_metrics(spark, _whole_topic(spark, data_dir), inventory, target, checkpoint, AVAILABLE_NOW)
-    return metrics.PLATFORM_METRICS.at(spark, target).read()
+    return metrics.PLATFORM_METRICS.read(spark, target).drop("window_date")
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def stream_task_status(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _workspace(spark, "task-status")
     for topic in _mixed_deliveries(spark, data_dir):
         tasks.run_task_status(spark, topic, target, checkpoint, AVAILABLE_NOW)
-    return tasks.TASK_STATUS.at(spark, target).read()
+    return tasks.TASK_STATUS.read(spark, target)
 
 
 def approx_top_failing_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +136,7 @@ def approx_top_failing_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     target, checkpoint = _workspace(spark, "failure-summary")
     for topic in _mixed_deliveries(spark, data_dir):
         heavy_hitters.run_failure_summary(spark, topic, target, checkpoint, AVAILABLE_NOW)
-    return heavy_hitters.top_failing_jobs(heavy_hitters.FAILURE_SUMMARY.at(spark, target).read())
+    return heavy_hitters.read_top_jobs(spark, target)
 
 
 def wire_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +151,7 @@ def ingest_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that arrived in every five seconds, and the running total."""
     target, checkpoint = _workspace(spark, "arrivals")
     landing.run_arrival_counter(spark, _whole_topic(spark, data_dir), target, checkpoint, AVAILABLE_NOW)
-    return landing.running_arrivals(landing.ARRIVAL_COUNTS.at(spark, target).read())
+    return landing.read_arrivals(spark, target)
 
 
 def log_tail_publish(spark: SparkSession, data_dir: str, start_time: datetime = PRODUCER_START) -> DataFrame:

@@ -41,7 +41,7 @@ def metrics_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "upsert")
     for writes in _deliveries(spark, data_dir):
         run_document_sink(writes, f"{folder}/store", f"{folder}/checkpoint", AVAILABLE_NOW)
-    return METRIC_WRITES.at(spark, f"{folder}/store").read().select("index_name", "write_id", *DOCUMENT_COLUMNS)
+    return METRIC_WRITES.read(spark, f"{folder}/store").select("index_name", "write_id", *DOCUMENT_COLUMNS)
 
 
 def stream_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_job_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = scratch_folder(spark, "job-summary")
     for writes in _deliveries(spark, data_dir):
         run_job_summary(writes, f"{folder}/summary", f"{folder}/checkpoint", AVAILABLE_NOW)
-    return JOB_SUMMARY.at(spark, f"{folder}/summary").read()
+    return JOB_SUMMARY.read(spark, f"{folder}/summary")
 
 
 def metrics_replay_repair(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,6 +53,9 @@ class TableSpec:
     def at(self, spark: SparkSession, path: str) -> Table:
         return Table(spark, path, self)
 
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        return self.at(spark, path).read()
+
 
 class _Commit(NamedTuple):
     """One finished write. A compaction is a further ``revision`` of the last commit that it read."""

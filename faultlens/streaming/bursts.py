@@ -63,7 +63,7 @@ def run_burst_detection(
 
 def read_bursts(spark: SparkSession, target: str) -> DataFrame:
     """Every burst so far, open ones included."""
-    standing = BURSTS.at(spark, f"{target}/bursts").read().where("standing")
+    standing = BURSTS.read(spark, f"{target}/bursts").where("standing")
     bounds = (F.timestamp_micros("first_us").alias("first_ts"), F.timestamp_micros("last_us").alias("last_ts"))
     return standing.select("machine_id", *bounds, "failures", "job_count")
 

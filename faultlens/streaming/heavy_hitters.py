@@ -51,10 +51,11 @@ def run_failure_summary(
     return run_batches(failures, fold, checkpoint, trigger)
 
 
-def top_failing_jobs(summary: DataFrame, share: float = 0.01, counters: int = DEFAULT_COUNTERS) -> DataFrame:
+def read_top_jobs(spark: SparkSession, target: str, share: float = 0.01, counters: int = DEFAULT_COUNTERS) -> DataFrame:
     """Every job with at least ``share`` of all failures, and none with less than ``share - 1 / counters``."""
     if share * counters <= 1:
         raise ValueError(f"{counters} counters cannot find every job with a share of {share}")
+    summary = FAILURE_SUMMARY.read(spark, target)
     estimates = summary.where(F.col("job_id").isNotNull()).select(
         "job_id",
         F.col("failures").alias("estimated_failures"),

@@ -72,9 +72,9 @@ def run_arrival_counter(
     return run_batches(topic.stream(spark).select(period), count, checkpoint, trigger)
 
 
-def running_arrivals(counts: DataFrame) -> DataFrame:
-    """From ``ARRIVAL_COUNTS`` rows, each period's ``messages`` and the ``running_total`` up to its end."""
-    periods = materialize(counts.groupBy("period_start_us").agg(*sums("messages")))
+def read_arrivals(spark: SparkSession, target: str) -> DataFrame:
+    """Each period's ``messages`` so far, and the ``running_total`` up to its end."""
+    periods = materialize(ARRIVAL_COUNTS.read(spark, target).groupBy("period_start_us").agg(*sums("messages")))
     return in_order(periods, [], ["period_start_us"], earlier=sum_before("messages")).select(
         F.timestamp_micros("period_start_us").alias("period_start"),
         "messages",

@@ -7,7 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.functions.clock import HOUR_US, floor_timestamp, instant, utc_date
+from faultlens.functions.clock import HOUR_US, floor_timestamp, instant
 from faultlens.functions.fingerprint import fingerprint
 from faultlens.operators.events import require_keys
 from faultlens.operators.latest import latest_per_key
@@ -22,16 +22,15 @@ from faultlens.sources.topic import Topic
 from faultlens.streaming.dedup import drop_repeats
 from faultlens.streaming.runner import EVERY_SECOND, RunReport, run_queries, run_upserts
 
-_RATES = "total_events bigint, total_fail_count bigint, fail_rate double"
+_RATES = "total_events bigint, total_fail_count bigint, fail_rate double, window_date date"
 _GROUP = "window_start timestamp, machine_id bigint, job_id bigint"
+_BY_DATE = ("window_date",)
 
-CHANGE_FEED = TableSpec(f"delivery_hour timestamp, {_GROUP}, {_RATES}")
-CLOSED_WINDOWS = ArchiveSpec(
-    f"{_GROUP}, closed_hour timestamp, {_RATES}, window_date date", partition_by=("window_date",)
-)
-DEDUPLICATED_METRICS = TableSpec(f"{_GROUP}, {_RATES}", key=("window_start", *MACHINE_JOB))
+CHANGE_FEED = TableSpec(f"delivery_hour timestamp, {_GROUP}, {_RATES}", partition_by=_BY_DATE)
+CLOSED_WINDOWS = ArchiveSpec(f"{_GROUP}, closed_hour timestamp, {_RATES}", partition_by=_BY_DATE)
+DEDUPLICATED_METRICS = TableSpec(f"{_GROUP}, {_RATES}", key=("window_start", *MACHINE_JOB), partition_by=_BY_DATE)
 PLATFORM_METRICS = TableSpec(
-    f"window_start timestamp, platform_id string, {_RATES}", key=("window_start", "platform_id")
+    f"window_start timestamp, platform_id string, {_RATES}", key=("window_start", "platform_id"), partition_by=_BY_DATE
 )
 
 
@@ -90,9 +89,8 @@ def run_window_archive(
     ``closed_hour`` is the hour in which that happened. When old messages are replayed, pass their time as ``now``.
     """
     events = windowing.watermark(live_events(topic.stream(spark)))
-    closed = window_rates(events, MACHINE_JOB, windowing).withColumns(
-        {"closed_hour": floor_timestamp(instant(now), HOUR_US), "window_date": utc_date("window_start")}
-    )
+    closed_hour = floor_timestamp(instant(now), HOUR_US)
+    closed = window_rates(events, MACHINE_JOB, windowing).withColumn("closed_hour", closed_hour)
     return run_queries(spark, {checkpoint: CLOSED_WINDOWS.writer(closed, target)}, trigger)[0]
 
 

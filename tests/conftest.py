@@ -61,7 +61,7 @@ def small_data() -> str:
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
-    """Enough rows to judge estimates and models by."""
+    """Enough rows to measure the accuracy of estimates and models."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
 
 

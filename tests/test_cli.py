@@ -10,7 +10,6 @@ import pytest
 
 from faultlens import cli
 from faultlens.batch.upkeep import HOURLY_ROLLUP
-from faultlens.streaming.tasks import TASK_STATUS
 from tests.rows import values
 
 # One task's life, made up for this test: submitted, placed, failed, placed again and finished.
@@ -41,11 +40,13 @@ def test_a_trace_is_replayed_through_log_and_topic_into_the_dashboard(spark, tmp
     run(f"publish --log @log --broker @broker --checkpoint @producer {ONCE}")
     run(f"metrics --broker @broker --store @store --checkpoint @metrics {ONCE}")
     run(f"monitor --job task-status --broker @broker --target @status --checkpoint @monitor {ONCE}")
+    run("compact-results --kind task-status --target @status")
 
     assert values(spark.read.parquet(run("panel --chart machines --store @store"))) == [(7, 4, 0.25, 4, 0.25, 1)]
     hits = spark.read.parquet(run("search --store @store --now 2024-01-01T02:00:00+01:00"))
     assert values(hits, "doc_id") == [("2024-01-01T00:00:00.000Z_7_100",)]
-    assert values(TASK_STATUS.at(spark, str(tmp_path / "status")).read(), "last_type", "failures") == [(4, 1)]
+    status = spark.read.parquet(run("results --of task-status --target @status"))
+    assert values(status, "last_type", "failures") == [(4, 1)]
 
 
 def test_a_backfilled_store_is_repaired_compacted_rolled_up_and_exported(spark, tmp_path, run, capsys):
@@ -57,7 +58,7 @@ def test_a_backfilled_store_is_repaired_compacted_rolled_up_and_exported(spark,
 
     bulks = Path(capsys.readouterr().out.strip()).glob("*.json")
     assert sum(len(bulk.read_text().splitlines()) for bulk in bulks) == 4
-    assert values(HOURLY_ROLLUP.at(spark, str(tmp_path / "hours")).read(), "total_events") == [(4,)]
+    assert values(HOURLY_ROLLUP.read(spark, str(tmp_path / "hours")), "total_events") == [(4,)]
     listed = values(spark.read.parquet(run("indices --store @store")), "index_name", "doc_count")
     assert listed == [("replayed", 4), ("task_events_metrics", 4)]
 

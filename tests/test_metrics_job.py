@@ -96,7 +96,7 @@ def test_a_retried_batch_adds_no_rows_to_the_change_feed(spark, topic, target, c
     with crash_after_write():
         metrics.run_change_feed(spark, topic, target, checkpoint, AVAILABLE_NOW)
     metrics.run_change_feed(spark, topic, target, checkpoint, AVAILABLE_NOW)
-    assert totals(metrics.CHANGE_FEED.at(spark, target).read()) == dict.fromkeys((-90, -60, -30, 0), (1, 1))
+    assert totals(metrics.CHANGE_FEED.read(spark, target)) == dict.fromkeys((-90, -60, -30, 0), (1, 1))
 
 
 def test_a_window_is_archived_once_when_it_closes(spark, topic, target, checkpoint):
@@ -112,7 +112,7 @@ def test_a_message_resent_after_a_restart_counts_once(spark, topic, target, chec
     for lines in ([line] * 500, [line, line.replace(",7,", ",7.0,")]):
         send(topic, *lines)
         metrics.run_deduplicated_metrics(spark, topic, target, checkpoint, AVAILABLE_NOW)
-    assert totals(metrics.DEDUPLICATED_METRICS.at(spark, target).read()) == dict.fromkeys((-90, -60, -30, 0), (2, 2))
+    assert totals(metrics.DEDUPLICATED_METRICS.read(spark, target)) == dict.fromkeys((-90, -60, -30, 0), (2, 2))
 
 
 def test_platform_rates_resume_if_the_inventory_outgrows_broadcast(spark, spark_at_scale, topic, target, checkpoint):
@@ -120,5 +120,5 @@ def test_platform_rates_resume_if_the_inventory_outgrows_broadcast(spark, spark_
         inventory = frame(session, "machine_events", [{"time_us": 0, "machine_id": 7, "platform_id": "p"}])
         send(topic, wire_line(10, FAIL), wire_line(10, FINISH, machine=8))
         metrics.run_platform_metrics(session, topic, inventory, target, checkpoint, AVAILABLE_NOW)
-    rates = values(metrics.PLATFORM_METRICS.at(spark, target).read(), "platform_id", "total_events", "fail_rate")
+    rates = values(metrics.PLATFORM_METRICS.read(spark, target), "platform_id", "total_events", "fail_rate")
     assert rates == [(None, 2, 0.0)] * 4 + [("p", 2, 1.0)] * 4

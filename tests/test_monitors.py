@@ -45,7 +45,7 @@ def test_arrivals_add_up_across_a_retry_and_the_total_is_reported(spark, topic,
     with caplog.at_level(logging.INFO, "faultlens"):
         landing.run_arrival_counter(spark, topic, target, checkpoint, AVAILABLE_NOW)
     assert "3 rows read in all" in caplog.text
-    assert values(landing.running_arrivals(landing.ARRIVAL_COUNTS.at(spark, target).read())) == [(START, 3, 3)]
+    assert values(landing.read_arrivals(spark, target)) == [(START, 3, 3)]
 
 
 def test_a_backlog_can_be_worked_off_in_bounded_batches(spark, tmp_path, target, checkpoint):
@@ -90,7 +90,7 @@ def test_an_older_event_adds_a_failure_but_leaves_the_status(spark, topic, targe
         tasks.run_task_status(spark, topic, target, checkpoint, AVAILABLE_NOW)
     send(topic, wire_line(0, KILL))
     tasks.run_task_status(spark, topic, target, checkpoint, AVAILABLE_NOW)
-    assert values(tasks.TASK_STATUS.at(spark, target).read()) == [(100, 0, at(9_000), SUBMIT, None, 2, at(9_000))]
+    assert values(tasks.TASK_STATUS.read(spark, target)) == [(100, 0, at(9_000), SUBMIT, None, 2, at(9_000))]
 
 
 def test_a_small_summary_still_finds_the_heavy_jobs(spark, topic, target, checkpoint):
@@ -105,13 +105,13 @@ def test_a_small_summary_still_finds_the_heavy_jobs(spark, topic, target, checkp
     send(topic, *(wire_line(0, FAIL, job=job) for job in batches[1]))
     run()
 
-    truth, summary = Counter(batches[0] + batches[1]), heavy_hitters.FAILURE_SUMMARY.at(spark, target).read()
+    truth, summary = Counter(batches[0] + batches[1]), heavy_hitters.FAILURE_SUMMARY.read(spark, target)
     assert summary.count() <= counters + 1
-    found = values(heavy_hitters.top_failing_jobs(summary, share=0.15, counters=counters))
+    found = values(heavy_hitters.read_top_jobs(spark, target, share=0.15, counters=counters))
     assert [(job, total) for job, _, total in found] == [(1, 400), (2, 400)]
     assert all(0 <= truth[job] - estimate <= total / counters for job, estimate, total in found)
     with pytest.raises(ValueError, match="cannot find"):
-        heavy_hitters.top_failing_jobs(summary, share=0.01, counters=counters)
+        heavy_hitters.read_top_jobs(spark, target, share=0.01, counters=counters)
 
 
 def test_the_greatest_write_wins_whenever_it_arrives(spark, tmp_path, target, checkpoint):
@@ -124,7 +124,7 @@ def test_the_greatest_write_wins_whenever_it_arrives(spark, tmp_path, target, ch
         run()
     add_file(tmp_path / "inbox", "metric_writes", [document_write(3, events=9), document_write(1, index="other")])
     run()
-    assert values(METRIC_WRITES.at(spark, target).read(), "write_id", "total_events") == [(1, 4), (5, 2)]
+    assert values(METRIC_WRITES.read(spark, target), "write_id", "total_events") == [(1, 4), (5, 2)]
 
 
 @pytest.mark.parametrize("nth", [1, 2], ids=["between its two writes", "after both"])

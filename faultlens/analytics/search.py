@@ -51,6 +51,7 @@ def count_documents(writes: DataFrame) -> DataFrame:
 
 
 def first_page(documents: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
+    """The documents with the smallest ids."""
     return documents.orderBy("doc_id").limit(size)
 
 

@@ -15,18 +15,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultlens.analytics import dashboard
 from faultlens.analytics.search import PAGE_SIZE, count_documents, first_page, worst_windows
-from faultlens.batch.backfill import backfill_metrics
+from faultlens.batch.backfill import SHARD_METRICS, backfill_metrics, merge_shards
 from faultlens.batch.trace import DEFAULT_SHARDS, export_event_log, ingest_shards, replay_trace
 from faultlens.batch.upkeep import BULK_EXPORT, HOURLY_ROLLUP, export_bulks, repair_from_replay, roll_up_hours
 from faultlens.operators.metrics import DEFAULT_WINDOWING, Windowing
 from faultlens.plans.catalog import all_queries
 from faultlens.schemas import DEFAULT_TOPIC, METRICS_INDEX
 from faultlens.session import build_session
-from faultlens.sinks.metrics_store import MetricsTable, open_index, read_writes
+from faultlens.sinks.metrics_store import METRIC_WRITES, MetricsTable, open_index, read_writes
 from faultlens.sinks.table import Table
-from faultlens.sources.tables import read_table
+from faultlens.sources.tables import read_table, stream_folder
 from faultlens.sources.topic import open_topic
-from faultlens.streaming import bursts, end_to_end, heavy_hitters, landing, tasks
+from faultlens.streaming import bursts, documents, end_to_end, heavy_hitters, landing, tasks
 from faultlens.streaming import metrics as live_metrics
 from faultlens.streaming.producer import first_start_time, publish_log
 from faultlens.streaming.runner import AVAILABLE_NOW, EVERY_SECOND
@@ -50,6 +50,7 @@ _GROWING_TABLES = {
     "platforms": live_metrics.PLATFORM_METRICS,
     "task-status": tasks.TASK_STATUS,
     "arrivals": landing.ARRIVAL_COUNTS,
+    "apply-writes": METRIC_WRITES,
 }
 _RESULTS = {
     **{job: spec.read for job, spec in _GROWING_TABLES.items()},
@@ -58,6 +59,8 @@ _RESULTS = {
     "early-failures": tasks.EARLY_FAILURES.read,
     "top-jobs": heavy_hitters.read_top_jobs,
     "arrivals": landing.read_arrivals,
+    "merge": SHARD_METRICS.read,
+    "summarize-jobs": documents.JOB_SUMMARY.read,
 }
 _PANELS = {
     "preview": first_page,
@@ -89,6 +92,7 @@ _OPTIONS: dict[str, dict] = {
     "events": {"help": "Parquet events with a column time_us or time_ms"},
     "unit": {"choices": ["us", "ms"], "default": "us", "help": "which of the two columns holds the time"},
     "log": {"help": "folder of finished log files"},
+    "inbox": {"help": "folder in which Parquet files of document writes arrive"},
     "rejects": {"help": "folder for the rows that are set aside"},
     "origin": {"type": _moment, "default": None, "help": "new time of the first event; by default, now"},
     "rate": {"type": float, "default": 1.0, "help": "replay speed; below 1 is slower"},
@@ -172,6 +176,21 @@ def backfill(spark, events, unit, store, index):
     backfill_metrics(spark.read.parquet(events), unit, MetricsTable(spark, store, index))
 
 
+def merge(spark, data, target):
+    """Merge the window counts of the shards that are new in a data folder into a table, and name those shards."""
+    return merge_shards(read_table(spark, data, "task_events"), SHARD_METRICS.at(spark, target))
+
+
+def apply_writes(spark, inbox, target, checkpoint, trigger):
+    """Apply a stream of document writes to a store in which the latest write of each document wins."""
+    return documents.run_document_sink(stream_folder(spark, inbox, "metric_writes"), target, checkpoint, trigger)
+
+
+def summarize_jobs(spark, inbox, index, target, checkpoint, trigger):
+    """Keep each job's totals current from a stream of document writes."""
+    return documents.run_job_summary(stream_folder(spark, inbox, "metric_writes"), target, checkpoint, trigger, index)
+
+
 def indices(spark, store):
     """List the metrics tables with their numbers of documents and writes."""
     return count_documents(read_writes(spark, store))
@@ -232,6 +251,7 @@ def query(spark, name, data):
 
 _COMMANDS = (
     *(ingest, replay, export_log, publish, metrics, catch_up, monitor, platforms, land, backfill),
+    *(merge, apply_writes, summarize_jobs),
     *(indices, search, panel, results, repair, roll_up, export_bulk, compact, compact_results, query),
 )
 

@@ -39,6 +39,7 @@ def floor_to(value: Column | str, step: int) -> Column:
 
 
 def floor_timestamp(timestamp: Column | str, step_us: int) -> Column:
+    """The start of the period of ``step_us``, counted from 1970 UTC, that holds ``timestamp``."""
     return F.timestamp_micros(floor_to(F.unix_micros(timestamp), step_us))
 
 
@@ -51,6 +52,7 @@ def from_epoch(value: Column | str, unit: str) -> Column:
 
 
 def utc_date(timestamp: Column | str) -> Column:
+    """The date in UTC, where ``to_date`` would give the session's."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
 
 

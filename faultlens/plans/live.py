@@ -8,8 +8,10 @@ from datetime import UTC, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultlens.batch.trace import replay_trace
 from faultlens.functions.clock import EPOCH, HOUR_US, floor_to
 from faultlens.operators.lines import decode_payload
+from faultlens.plans.trace import REPLAY_ORIGIN
 from faultlens.session import scratch_folder
 from faultlens.sinks.metrics_store import MetricsTable
 from faultlens.sources.files import Folder
@@ -169,3 +171,16 @@ def log_to_machine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     topic = open_topic(f"{target}/topics")
     summary = catch_up(spark, _log_folder(spark, data_dir), topic, f"{target}/metrics", checkpoints)
     return summary.select("machine_id", "doc_count", "avg_fail_rate", "total_fails")
+
+
+def trace_replay_metrics(
+    spark: SparkSession, data_dir: str, origin: datetime = REPLAY_ORIGIN, rate: float = 1_000.0
+) -> DataFrame:
+    """A rehearsal of the live path: a recorded trace, replayed through log and topic into the metrics table.
+
+    At the default ``rate``, short gaps between events keep their recorded length.
+    """
+    target, checkpoints = _workspace(spark, "rehearsal")
+    replay_trace(read_table(spark, data_dir, "task_events"), origin, rate, f"{target}/log")
+    catch_up(spark, f"{target}/log", open_topic(f"{target}/topics"), f"{target}/metrics", checkpoints)
+    return MetricsTable(spark, f"{target}/metrics").documents()

@@ -7,6 +7,7 @@ from faultlens.plans.shared_sql import (
     HOURLY_WATERMARKS,
     KEPT_MESSAGES,
     RATES,
+    REPLAY_DELAYS,
     STRIPPED_LOG,
     documents_of,
     in_windows,
@@ -100,3 +101,11 @@ WITH {STRIPPED_LOG}, kept AS (
 ), windowed AS ({in_windows("kept")})
 SELECT machine_id, count(*) AS doc_count, avg(fail_rate) AS avg_fail_rate, sum(total_fail_count)::BIGINT AS total_fails
 FROM ({documents_of("windowed")}) GROUP BY machine_id"""
+
+TRACE_REPLAY_METRICS = f"""
+WITH {REPLAY_DELAYS}, replayed AS (
+    SELECT machine_id, job_id, event_type,
+           (1704067200000 + (sum(base_us // 1000) OVER (ORDER BY seq) - base_us // 1000) // 1000)::BIGINT AS time_ms
+    FROM delays QUALIFY {HAS_KEYS}
+), windowed AS ({in_windows("replayed")})
+{documents_of("windowed")}"""

@@ -88,3 +88,10 @@ TRANSITIONS = f"""moves AS (
            lead(event_type) OVER (PARTITION BY job_id, task_index ORDER BY time_us, seq) AS to_type
     FROM task_events WHERE event_type BETWEEN 0 AND 5 AND time_us IS NOT NULL AND {HAS_TASK}
     QUALIFY to_type IS NOT NULL)"""
+
+REPLAY_DELAYS = """gaps AS (
+    SELECT *, lead(time_us) OVER (ORDER BY seq) - time_us AS gap_us FROM task_events WHERE time_us IS NOT NULL
+), delays AS (
+    SELECT *, CASE WHEN gap_us > 2000000 THEN 1000000 + (seq::HUGEINT * 7919 % 1000001 + 1000001) % 1000001
+                   WHEN gap_us > 0 THEN gap_us * 1000 ELSE 0 END AS base_us
+    FROM gaps)"""

@@ -3,6 +3,7 @@
 from faultlens.plans.shared_sql import (
     PLACED_EVENTS,
     RATES,
+    REPLAY_DELAYS,
     boolean_field,
     documents_of,
     float_field,
@@ -39,13 +40,6 @@ _USAGE_FIELDS = ", ".join(
     for position, field in enumerate(TRACE_LAYOUTS["task_usage"], 1)
 )
 
-_DELAYS = """gaps AS (
-    SELECT *, lead(time_us) OVER (ORDER BY seq) - time_us AS gap_us FROM task_events WHERE time_us IS NOT NULL
-), delays AS (
-    SELECT *, CASE WHEN gap_us > 2000000 THEN 1000000 + (seq::HUGEINT * 7919 % 1000001 + 1000001) % 1000001
-                   WHEN gap_us > 0 THEN gap_us * 1000 ELSE 0 END AS base_us
-    FROM gaps)"""
-
 _WINDOWED = f"""{PLACED_EVENTS}, timed AS (SELECT *, time_us // 1000 AS time_ms FROM placed
 ), windowed AS ({in_windows("timed")})"""
 
@@ -75,12 +69,12 @@ FROM task_events"""
 STAMP_INGEST_TIME = "SELECT seq, 1704067200000 AS time_ms, * EXCLUDE (seq, time_us, shard_no) FROM task_events"
 
 EVENT_GAPS_AND_DELAYS = f"""
-WITH {_DELAYS}
+WITH {REPLAY_DELAYS}
 SELECT seq, time_us, gap_us, coalesce(gap_us > 2000000, false) AS capped, (base_us * 100)::BIGINT AS delay_us
 FROM delays"""
 
 TRACE_REPLAY_TO_LOG = f"""
-WITH {_DELAYS}
+WITH {REPLAY_DELAYS}
 SELECT seq, (1704067200000 + (sum(base_us) OVER (ORDER BY seq) - base_us) // 1000)::BIGINT AS time_ms,
        job_id, task_index, machine_id, event_type
 FROM delays"""

@@ -36,6 +36,7 @@ _SEARCH_FORMAT = "org.elasticsearch.spark.sql"
 
 
 def with_window_date(documents: DataFrame) -> DataFrame:
+    """Add the UTC date on which each window starts."""
     return documents.withColumn("window_date", utc_date(from_iso_text("window_start")))
 
 
@@ -45,6 +46,8 @@ def with_write_folders(writes: DataFrame) -> DataFrame:
 
 
 class DocumentTarget(Protocol):
+    """What the main job needs of a store. Implement it to upsert into another table format."""
+
     def upsert(self, documents: DataFrame, label: str | None = None) -> bool:
         """Insert or replace by ``doc_id``. False means that the batch was known and has not been read."""
 

@@ -24,6 +24,8 @@ _OFFSETS_PER_BATCH = 1 << 33
 
 
 class Topic(Protocol):
+    """What producers and consumers need of a topic."""
+
     def stream(self, spark: SparkSession) -> DataFrame:
         """All messages, from the earliest on, as a stream."""
 
@@ -73,6 +75,7 @@ class KafkaTopic:
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    """The connector's rows as messages. Their keys are dropped."""
     return records.select(
         F.col("partition").cast("bigint").alias("partition_id"),
         F.col("offset").alias("msg_offset"),
@@ -82,6 +85,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(lines: DataFrame) -> DataFrame:
+    """Each ``line_text`` as the UTF-8 value of a record without a key."""
     return lines.select(F.col("line_text").cast("binary").alias("value"))
 
 

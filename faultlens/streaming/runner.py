@@ -82,15 +82,18 @@ def run_upserts(
 def run_queries(spark: SparkSession, writers: Mapping[str, DataStreamWriter], trigger: str) -> list[RunReport]:
     """Run one query per checkpoint, side by side, until all have ended, one fails or the caller is interrupted.
 
-    Their totals are logged every five seconds and at the end.
+    Their totals are logged every five seconds and at the end. Late rows are also warned of.
     """
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     runs: list[tuple[StreamingQuery, RunReport]] = []
 
     def report_all(stage: str) -> None:
         for query, report in runs:
+            late_before = report.late_rows
             report.update(query)
             log.info("%s: %d rows read %s, %d dropped as late", query.id, report.input_rows, stage, report.late_rows)
+            if report.late_rows > late_before:
+                log.warning("%s: dropped %d rows as late", query.id, report.late_rows - late_before)
 
     try:
         for checkpoint, writer in writers.items():

@@ -10,7 +10,7 @@ import pytest
 
 from faultlens import cli
 from faultlens.batch.upkeep import HOURLY_ROLLUP
-from tests.rows import values
+from tests.rows import add_file, document_write, values
 
 # One task's life, made up for this test: submitted, placed, failed, placed again and finished.
 SHARD = "0,,100,0,,0\n1000,,100,0,7.0,1\n2000,,100,0,7.0,3\n3000,,100,0,7.0,1\n4000,,100,0,7.0,4\n"
@@ -63,6 +63,32 @@ def test_a_backfilled_store_is_repaired_compacted_rolled_up_and_exported(spark,
     assert listed == [("replayed", 4), ("task_events_metrics", 4)]
 
 
+def test_an_exported_log_is_caught_up_with_landed_and_rated_by_platform(spark, tmp_path, run):
+    run("export-log --data @data --log @log --rejects @unencodable")
+    summary = run("catch-up --log @log --broker @broker --store @store --checkpoint @stages")
+    run(f"land --broker @broker --target @events --rejects @quarantine --checkpoint @landing {ONCE}")
+    run(f"platforms --broker @broker --data @data --target @rates --checkpoint @platforms {ONCE}")
+
+    assert values(spark.read.parquet(summary), "machine_id", "total_fails") == [(7, 4)]
+    assert values(spark.read.parquet(str(tmp_path / "quarantine")), "reason") == [("no_machine",)]
+    assert values(spark.read.parquet(run("results --of platforms --target @rates")), "fail_rate") == [(0.25,)] * 4
+
+
+@pytest.mark.parametrize(
+    ("command", "rows"),
+    [
+        ("merge --data @data", 4),
+        (f"apply-writes --inbox @inbox --checkpoint @state {ONCE}", 1),
+        (f"summarize-jobs --inbox @inbox --checkpoint @state {ONCE}", 1),
+    ],
+)
+def test_incremental_tables_are_written_and_read_back(spark, tmp_path, run, command, rows):
+    add_file(tmp_path / "inbox", "metric_writes", [document_write(1, events=9), document_write(2, events=4)])
+    run(f"{command} --target @table")
+    stored = spark.read.parquet(run(f"results --of {command.split()[0]} --target @table"))
+    assert values(stored, "total_events") == [(4,)] * rows
+
+
 def test_ready_made_queries_run_over_an_ingested_trace(spark, run):
     attempts = spark.read.parquet(run("query --name task_attempts --data @data"))
     assert values(attempts, "attempt_no", "duration_us", "outcome") == [(1, 1_000, 3), (2, 1_000, 4)]

@@ -1,6 +1,7 @@
 """Every ready-made query that has SQL returns the same rows as its SQL.
 
-Each runs over the sample data, and over the odd tables with the paths for hot groups and large lookups forced.
+Each runs over the sample data, over empty tables, and over the odd tables with the paths for hot groups and large
+lookups forced.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import pytest
 
 from faultlens.plans.catalog import all_queries
 from tests.compare import assert_same_rows, run_sql
+from tests.rows import write_tables
 
 QUERIES = all_queries()
 SQL = {
@@ -23,8 +25,9 @@ SQL = {
 
 
 @pytest.fixture(scope="module")
-def runs(spark, spark_at_scale, small_data, odd_data) -> dict[str, tuple]:
-    return {"sample": (spark, small_data), "odd": (spark_at_scale, odd_data)}
+def runs(spark, spark_at_scale, small_data, odd_data, tmp_path_factory) -> dict[str, tuple]:
+    no_data = write_tables(tmp_path_factory.mktemp("empty"))
+    return {"sample": (spark, small_data), "odd": (spark_at_scale, odd_data), "empty": (spark, no_data)}
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +43,7 @@ def results(request, runs) -> Iterator[dict[tuple[str, str], Future]]:
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("data", ["sample", "odd"])
+@pytest.mark.parametrize("data", ["sample", "odd", "empty"])
 @pytest.mark.parametrize("name", SQL)
 def test_query_matches_its_sql(name, data, runs, results):
     _, data_dir = runs[data]

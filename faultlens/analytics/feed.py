@@ -92,6 +92,7 @@ def watermark_tradeoff(
     """Per candidate watermark delay, the events that would be partly or wholly late, and the failures lost.
 
     Events of one batch and slide share their fate, so they are counted together before any delay is tried.
+    The losses are an upper bound: when batches follow without a pause, Spark applies a watermark one batch later.
     """
     slide = floor_to("event_us", windowing.slide_s * SECOND_US).alias("slide")
     slides = _in_batches(messages, batch_us).groupBy("batch", slide)

@@ -15,6 +15,7 @@ from faultlens.sinks.table import Table, TableSpec
 
 _WINDOW = ("window_start_us", *MACHINE_JOB)
 _COUNTS = ("total_events", "total_fail_count", "shard_count")
+_SHARD_LABEL = "shard-"
 
 SHARD_METRICS = TableSpec(
     "window_start_us bigint, machine_id bigint, job_id bigint, total_events bigint, total_fail_count bigint, "
@@ -38,15 +39,16 @@ def backfill_metrics(
 def merge_shards(task_events: DataFrame, target: Table, windowing: Windowing = DEFAULT_WINDOWING) -> list[int]:
     """Merge the shards that a ``SHARD_METRICS`` table has not seen into it, in order, and return their numbers.
 
-    Only the stored windows within a shard's span of time are read. Its counts and the record of having applied
-    it are one commit, so a stop never counts it twice.
+    Earlier shards are not read again, and of the stored windows only those within a shard's span of time are. Its
+    counts and the record of having applied it are one commit, so a stop never counts it twice.
     """
-    spans = task_events.groupBy("shard_no").agg(F.min("time_us"), F.max("time_us")).fillna(0).collect()
-    new = sorted(span for span in spans if not target.has(f"shard-{span.shard_no}"))
+    applied = [int(label.removeprefix(_SHARD_LABEL)) for label in target.labels() if label.startswith(_SHARD_LABEL)]
+    unseen = task_events.where(~F.col("shard_no").isin(applied))
+    new = sorted(unseen.groupBy("shard_no").agg(F.min("time_us"), F.max("time_us")).fillna(0).collect())
     for number, first_us, last_us in new:
         counts = _shard_counts(task_events.where(F.col("shard_no") == number), windowing)
         stored = target.read(where=_starts_between(first_us - windowing.size_s * SECOND_US, last_us))
-        target.append(_added(counts, stored), f"shard-{number}")
+        target.append(_added(counts, stored), f"{_SHARD_LABEL}{number}")
     return [span.shard_no for span in new]
 
 

@@ -23,7 +23,7 @@ DEFAULT_SHARDS = range(160, 165)
 
 
 def ingest_shards(spark: SparkSession, root: str, target: str, numbers: range = DEFAULT_SHARDS) -> DataFrame:
-    """Load a range of shards into six typed tables, and report the ``field_completeness`` of what is stored.
+    """Load a range of shards into six typed tables, and report their ``field_completeness`` as stored.
 
     ``target`` becomes a data folder that all trace queries can read. Absent shards are skipped, and so are those
     that it already holds. A shard is moved into place only when it is complete.
@@ -41,8 +41,8 @@ def ingest_shards(spark: SparkSession, root: str, target: str, numbers: range =
             read_shards(spark, new, table).write.partitionBy("shard_no").parquet(staging.path)
             for name in staging.names():
                 (staging / name).move_to(stored / name)
-        schema = f"{ddl(TRACE_LAYOUTS[table])}, shard_no int"
-        return field_completeness(spark.read.schema(schema).parquet(stored.path), table)
+        rows = spark.read.schema(f"{ddl(TRACE_LAYOUTS[table])}, shard_no int").parquet(stored.path)
+        return field_completeness(rows.where(F.col("shard_no").isin([shard.number for shard in shards])), table)
 
     # One table's few compressed shards would leave most of a cluster idle, so the tables load side by side.
     with ThreadPoolExecutor(len(TRACE_LAYOUTS)) as pool:

@@ -36,8 +36,9 @@ def repair_from_replay(live: MetricsTable, replay: DataFrame) -> DataFrame:
     Only the span of windows that the replay covers is compared. Documents that only ``live`` has are reported
     and kept. Repairing again changes nothing.
     """
-    span = replay.agg(F.struct(F.min("window_start").alias("first"), F.max("window_start").alias("last"))).scalar()
-    covered = live.documents().where(F.col("window_start").between(span["first"], span["last"]))
+    first, last = replay.agg(F.min("window_start"), F.max("window_start")).first()
+    since = datetime.fromisoformat(first).date() if first else None
+    covered = live.documents(since).where(F.col("window_start").between(first, last))
 
     def side(documents: DataFrame, name: str) -> DataFrame:
         values = [column for column in DOCUMENT_COLUMNS if column not in DOCUMENT_KEY]

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
@@ -103,15 +103,10 @@ class Table:
         self._partitions_of: dict[_Commit, list[str]] = {}
         self._list_commits()
 
-    def has(self, label: str) -> bool:
-        """Whether a batch was written under ``label``."""
+    def labels(self) -> Collection[str]:
+        """The labels of all batches written so far."""
         self._catch_up()
-        return label in self._by_label
-
-    def is_new(self) -> bool:
-        """Whether nothing has been written yet."""
-        self._catch_up()
-        return not self._by_label
+        return self._by_label.keys()
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
         """Add a batch, which in a keyed table is an upsert. If ``label`` is taken, do nothing and return False."""
@@ -202,8 +197,7 @@ class Table:
         self._remember(commit)
 
     def _write_next(self, rows: DataFrame, kind: str, label: str | None, **options: str | int) -> bool:
-        self._catch_up()
-        if label in self._by_label:
+        if label in self.labels():
             return False
         if self.spec.self_compacting and self._next_number % _BATCHES_PER_COMPACTION == 0:
             self.compact()

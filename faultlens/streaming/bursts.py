@@ -47,9 +47,9 @@ def run_burst_detection(
     def update(batch: Batch) -> bool:
         is_new = pieces.append(_dated(_merge_pieces(batch.rows, gap_us)), batch.label)
         arrived = pieces.batch(batch.label)
-        if bursts.is_new():
+        if not bursts.labels():
             bursts.append(_dated(_bursts_of(arrived, gap_us)), batch.label)
-        elif not bursts.has(batch.label):
+        elif batch.label not in bursts.labels():
             bursts.append(_dated(_changed_bursts(arrived, pieces, bursts, gap_us)), batch.label)
         return is_new
 

@@ -35,7 +35,7 @@ def content(stored) -> dict[int, str]:
 
 
 def test_a_new_table_is_empty_but_has_its_columns(table):
-    assert table.is_new()
+    assert not table.labels()
     assert (table.read().columns, table.read().count()) == (["id", "value", "day"], 0)
 
 

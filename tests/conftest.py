@@ -27,7 +27,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
     """Its time zone is half an hour off the full hours, and changes to summer time within the sample data."""
     settings = {
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
@@ -45,7 +45,6 @@ def spark_at_scale(spark) -> SparkSession:
     session.conf.set(HOT_GROUP_SETTING, "0")
     session.conf.set(BROADCAST_SETTING, "-1")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    session.conf.set("spark.sql.shuffle.partitions", "4")
     return session
 
 

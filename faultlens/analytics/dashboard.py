@@ -20,9 +20,14 @@ TEN_MINUTES = timedelta(minutes=10)
 ONE_HOUR = timedelta(hours=1)
 
 
-def is_non_overlapping(windowing: Windowing = DEFAULT_WINDOWING) -> Column:
-    """True for the windows that start at a multiple of their size. They cover time exactly once."""
-    return F.pmod(F.unix_seconds(from_iso_text("window_start")), F.lit(windowing.size_s)) == 0
+def is_non_overlapping(documents: DataFrame) -> Column:
+    """True for the windows that start at a multiple of their size. They cover time exactly once.
+
+    Documents without a ``window_end`` are taken to have the default size.
+    """
+    start, end = (F.unix_seconds(from_iso_text(bound)) for bound in ("window_start", "window_end"))
+    size = end - start if "window_end" in documents.columns else F.lit(DEFAULT_WINDOWING.size_s)
+    return F.pmod(start, size) == 0
 
 
 def _bucket(interval: timedelta, name: str = "bucket_start") -> Column:
@@ -49,7 +54,7 @@ def terms_buckets(documents: DataFrame) -> DataFrame:
 
 def machine_summary(documents: DataFrame) -> DataFrame:
     """Per machine, the plain mean rate and summed failures, and both again corrected for weight and overlap."""
-    counted_once = F.when(is_non_overlapping(), F.col("total_fail_count")).otherwise(0)
+    counted_once = F.when(is_non_overlapping(documents), F.col("total_fail_count")).otherwise(0)
     return documents.groupBy("machine_id").agg(
         *_count_and_mean_rate(), _total_fails(), _weighted_rate(), F.sum(counted_once).alias("non_overlapping_fails")
     )

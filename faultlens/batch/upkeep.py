@@ -106,7 +106,7 @@ def roll_up_hours(documents: DataFrame, target: Table, day: date | None = None)
     Only windows that cover time without overlap are used, so each event counts once. Other dates are kept.
     """
     start = from_iso_text("window_start")
-    tiling = documents.where(is_non_overlapping())
+    tiling = documents.where(is_non_overlapping(documents))
     if day is not None:
         tiling = tiling.where(F.col("window_start").startswith(day.isoformat()))
     hours = tiling.groupBy(floor_timestamp(start, HOUR_US).alias("hour_start"), "machine_id").agg(

@@ -73,7 +73,6 @@ _PANELS = {
     "machine-job-rates": dashboard.rate_by_machine_job,
     "job-shares": dashboard.failure_share,
     "top-jobs-by-hour": dashboard.top_jobs_by_hour,
-    "alerts": dashboard.alert_episodes,
 }
 
 
@@ -99,7 +98,7 @@ _OPTIONS: dict[str, dict] = {
     "broker": {"help": "kafka://host:port, or a folder that stands in for it; ?option=value may follow"},
     "topic": {"default": DEFAULT_TOPIC, "help": "name of the topic"},
     "after": {"type": _moment, "default": None, "help": "send files closed after this; by default, the first start"},
-    "store": {"help": "folder of metrics tables; for metrics, search and panel also elasticsearch://host:port"},
+    "store": {"help": "folder of metrics tables; for metrics, search, panel and alerts also elasticsearch://host"},
     "index": {"default": METRICS_INDEX, "help": "name of the metrics table or search index"},
     "replayed": {"help": "name of the metrics table that the replay wrote"},
     "target": {"help": "folder of the job's table"},
@@ -207,6 +206,12 @@ def panel(spark, chart, store, index, since):
     return _PANELS[chart](open_index(spark, store, index).documents(since))
 
 
+def alerts(spark, store, index, since, window, slide):
+    """Fold runs of high-failure windows into one alert per machine and job."""
+    stored = open_index(spark, store, index).documents(since)
+    return dashboard.alert_episodes(stored, windowing=Windowing(window, slide))
+
+
 def results(spark, of, target):
     """Read what one of the further streaming jobs has found so far."""
     return _RESULTS[of](spark, target)
@@ -252,7 +257,7 @@ def query(spark, name, data):
 _COMMANDS = (
     *(ingest, replay, export_log, publish, metrics, catch_up, monitor, platforms, land, backfill),
     *(merge, apply_writes, summarize_jobs),
-    *(indices, search, panel, results, repair, roll_up, export_bulk, compact, compact_results, query),
+    *(indices, search, panel, alerts, results, repair, roll_up, export_bulk, compact, compact_results, query),
 )
 
 

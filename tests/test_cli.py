@@ -10,7 +10,9 @@ import pytest
 
 from faultlens import cli
 from faultlens.batch.upkeep import HOURLY_ROLLUP
-from tests.rows import add_file, document_write, values
+from faultlens.functions.events import FAIL
+from faultlens.sources.topic import open_topic
+from tests.rows import add_file, document_write, send, values, wire_line
 
 # One task's life, made up for this test: submitted, placed, failed, placed again and finished.
 SHARD = "0,,100,0,,0\n1000,,100,0,7.0,1\n2000,,100,0,7.0,3\n3000,,100,0,7.0,1\n4000,,100,0,7.0,4\n"
@@ -89,6 +91,13 @@ def test_incremental_tables_are_written_and_read_back(spark, tmp_path, run, comm
     assert values(stored, "total_events") == [(4,)] * rows
 
 
+def test_alerts_follow_the_window_settings_of_their_store(spark, tmp_path, run):
+    send(open_topic(str(tmp_path / "broker")), wire_line(0, FAIL), wire_line(1, FAIL))
+    run(f"metrics --broker @broker --store @store --checkpoint @metrics --window 300 --slide 60 {ONCE}")
+    episodes = spark.read.parquet(run("alerts --store @store --window 300 --slide 60"))
+    assert values(episodes, "window_count", "peak_fail_rate") == [(5, 1.0)]
+
+
 def test_ready_made_queries_run_over_an_ingested_trace(spark, run):
     attempts = spark.read.parquet(run("query --name task_attempts --data @data"))
     assert values(attempts, "attempt_no", "duration_us", "outcome") == [(1, 1_000, 3), (2, 1_000, 4)]

@@ -72,6 +72,11 @@ def test_no_message_is_lost_however_broken(spark):
     ]
 
 
+def test_bytes_that_are_not_utf8_spoil_only_their_own_field(spark):
+    parsed = parse_messages(messages(spark, b"5,,100,\xff\xfe,7,3"))
+    assert values(parsed, "job_id", "task_index", "machine_id", "event_type") == [(100, None, 7, 3)]
+
+
 def test_times_outside_1970_to_9999_are_no_event_times(spark):
     parsed = parse_messages(messages(spark, b"-1", b"0", b"253402300799999", b"253402300800000", b"9" * 18))
     first, last = datetime(1970, 1, 1, tzinfo=UTC), datetime(9999, 12, 31, 23, 59, 59, 999_000, tzinfo=UTC)

@@ -94,6 +94,11 @@ def test_the_machine_summary_corrects_for_overlap_and_weight(documents):
     ]
 
 
+def test_failures_are_counted_once_whatever_the_window_size(events):
+    summary = dashboard.machine_summary(failure_metrics(events, Windowing(300, 60)))
+    assert values(summary, "machine_id", "total_fails", "non_overlapping_fails") == [(7, 15, 3), (8, 5, 1)]
+
+
 def test_panels_over_time_use_whole_utc_minutes(documents):
     bucket = seconds_from_start("bucket_start")
     rates = values(dashboard.rate_over_time(documents), bucket, F.round("avg_fail_rate", 6))

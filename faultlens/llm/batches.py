@@ -49,6 +49,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return first
 
 
+def count_pairs(rows: np.ndarray, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and a column below 2^32, in order, and how often each occurs."""
+    keys = np.sort(rows << 32 | columns)
+    firsts = np.flatnonzero(run_starts(keys))
+    return keys[firsts] >> 32, keys[firsts] & 0xFFFFFFFF, np.diff(firsts, append=len(keys))
+
+
 def chunks(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices whose sizes add up to at most ``limit``. A larger element stands alone."""
     bounds, start = bounds_of(sizes), 0

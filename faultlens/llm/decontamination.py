@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from faultlens.llm.batches import SLICE_BYTES, Texts, Words, byte_class, lists, owners_of, ranges, text_function
 from faultlens.llm.fm_index import FMIndex
-from faultlens.llm.frames import spare_name, store
+from faultlens.llm.frames import spare_name, store, with_fields
 from faultlens.llm.spans import replace_spans
 
 WINDOW_WORDS = 10
@@ -55,8 +55,7 @@ def find_contamination(
     The benchmark is measured and sent to the tasks in blocks of about ``block_bytes``, one corpus pass for each.
     """
     name = spare_name(docs, "findings")
-    marked = _with_findings(docs, name, benchmark, window, shard_bytes, block_bytes)
-    return marked.withColumns({field: marked[name][field] for field in marked.schema[name].dataType.names}).drop(name)
+    return with_fields(_with_findings(docs, name, benchmark, window, shard_bytes, block_bytes), F.col(name)).drop(name)
 
 
 def remove_contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:

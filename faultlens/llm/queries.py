@@ -2,21 +2,48 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.llm.decontamination import find_contamination
-from faultlens.llm.frames import store
+from faultlens.llm.frames import literal_rows, store
+from faultlens.llm.html_extraction import default_extractor, extract_main_text
 from faultlens.llm.jaccard_join import jaccard_join
+from faultlens.llm.packing import pack_documents
+from faultlens.llm.quality_classifier import fit_ordinal
 from faultlens.llm.quality_rules import fit_label_model, with_text_signals
-from faultlens.llm.tables import read_corpus_table
+from faultlens.llm.secret_scan import SECRET_KINDS, scan_secrets
+from faultlens.llm.tables import is_held_out, read_corpus_table, read_training_labels
 from faultlens.llm.token_files import read_token_files, write_token_files
 from faultlens.llm.tokenizing import TextEncoder
+from faultlens.llm.toxicity import THRESHOLD, fit_toxicity
+from faultlens.llm.url_filter import BLOCK_PATTERNS, RULE_SCHEMA, filter_urls
 from faultlens.session import scratch_folder
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-MIN_QUALITY_PROBABILITY = 0.5
+MIN_PROBABILITY = 0.5
+# Sites and sections whose verdict is settled, whatever the general patterns say.
+SITE_RULES = {
+    "org/": "allow",
+    "example.org/es/": "block",
+    "example.org/en/1": "block",
+    "com/fr/": "allow",
+    "com/de/": "block",
+}
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade (0 poor, 1 sound but toxic, 2 sound), and whether it is probably not poor."""
+    docs = _texts(spark, data_dir)
+    grade = F.when(F.col("quality") == 0, 0).when(F.col("quality") == 1, 2 - F.col("toxic"))
+    model = fit_ordinal(docs, read_training_labels(spark, data_dir).withColumn("grade", grade), n_grades=3)
+    return model.grade(docs, at_least=1).select(
+        "doc_id",
+        (F.col("tail_probability") >= MIN_PROBABILITY).alias("kept"),
+        "expected_grade",
+        "tail_probability",
+    )
 
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,10 +62,54 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        F.array_join(F.transform("spans", lambda span: F.concat_ws(":", span["start"], span["end"])), ",").alias("spans"),
+        _listed(F.col("spans"), "start", "end").alias("spans"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document's tokens lie in sequences of 2,048, none of which repeats a source or a text."""
+    return pack_documents(read_corpus_table(spark, data_dir, "documents"), TextEncoder())
+
+
+def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The credentials in each document, and how many of them look live and how many are widely copied examples."""
+
+    def having(field: str, *values: str) -> Column:
+        return F.filter("secrets", lambda secret: secret[field].isin(*values))
+
+    certain = [kind.name for kind in SECRET_KINDS if kind.certain]
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents"), repository="doc_id", owner="source").select(
+        "doc_id",
+        *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in certain),
+        F.sha2(_listed(having("kind", *certain), "kind", "start", "end"), 256).alias("base_sha256"),
+        _listed(F.col("secrets"), "kind", "start", "end").alias("spans"),
+        *(F.size(having("verdict", verdict)).cast("long").alias(f"n_{verdict}") for verdict in ("live", "example")),
     )
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, without menus, adverts, comments and the like."""
+    pages = extract_main_text(read_corpus_table(spark, data_dir, "pages"), default_extractor(spark))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The probability that each document is toxic, from a model that has not seen the labels of the held-out third."""
+    docs = _texts(spark, data_dir)
+    model = fit_toxicity(docs, read_training_labels(spark, data_dir))
+    scored = docs.select("doc_id", is_held_out().alias("held_out"), model.score("text").alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's address is allowed or blocked, by a site's own rule or else by the general patterns."""
+    sites = [(f"||{site}", verdict, 1) for site, verdict in SITE_RULES.items()]
+    rules = literal_rows(spark, sites + [(pattern, "block", 0) for pattern in BLOCK_PATTERNS], RULE_SCHEMA)
+    judged = filter_urls(read_corpus_table(spark, data_dir, "pages").select("page_id", "url"), rules)
+    site = F.when(F.col("pattern").startswith("||"), F.substr("pattern", F.lit(3)))
+    return judged.select("page_id", "host", "path", site.alias("rule"), "verdict", "pattern")
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies and its number of links, at five-word shingles and a similarity of 0.75."""
     return jaccard_join(_texts(spark, data_dir))
@@ -49,10 +120,11 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     signals = store(with_text_signals(_texts(spark, data_dir)).drop("text"), "text-signals")
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
-    return fit_label_model(signals).judge(signals).select(
+    judged = fit_label_model(signals).judge(signals)
+    return judged.select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         failed.alias("base_failed"),
-        (~failed & (F.col("quality_probability") >= MIN_QUALITY_PROBABILITY)).alias("kept"),
+        (~failed & (F.col("quality_probability") >= MIN_PROBABILITY)).alias("kept"),
         "quality_probability",
         F.array_join("objections", ",").alias("objections"),
     )
@@ -60,3 +132,8 @@ def quality_rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
+def _listed(spans: Column, *fields: str) -> Column:
+    """Spans as text: their fields joined by colons, and they by commas."""
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", *(span[field] for field in fields))), ",")

@@ -10,7 +10,8 @@ NumPy operation codes thousands of ids. All arithmetic is on integers, and decod
 Layout, little-endian::
 
     "CMR1" | crc32 of the rest | number of ids | crc32 of the ids | size of the alphabet field
-    alphabet: deflated 32-bit gaps between the distinct ids | 16-bit word count of each lane | 32-bit code words
+    alphabet: deflated 32-bit gaps between the distinct ids | 16-bit word count of each lane |
+    32-bit code words: the first of all lanes, then the second, and so on
 """
 
 from __future__ import annotations
@@ -19,23 +20,26 @@ import struct
 import zlib
 
 import numpy as np
-import pandas as pd
 
 _MAGIC = b"CMR1"
 _FRAME, _HEADER = "<4sI", "<III"
 _FRAME_BYTES, _HEADER_BYTES = struct.calcsize(_FRAME), struct.calcsize(_HEADER)
-_LANE_IDS = 512
+_LANE_IDS = 300
 _MAX_ALPHABET = 1 << 21
 
 _WORD_BITS, _KEPT_BITS = 32, 30
 _FULL_RANGE, _LEAST_RANGE = 1 << (_WORD_BITS + _KEPT_BITS), 1 << _KEPT_BITS
 
 _WEIGHT_BITS = 8
-_ORDER2_BITS = 18
+_ORDER2_BITS = 17
 _CONFIDENCE_BITS = 3
 _SURE = (1 << _CONFIDENCE_BITS) - 1
 _STATES = 1 << (2 * _CONFIDENCE_BITS + 1)
-_REFRESH_STEPS = 32
+_WEIGHT_SHIFTS = np.array([[0], [_WEIGHT_BITS]], dtype=np.int32)
+# Where both orders guess one symbol, the first's mass lies below the second's.
+_TIE_BREAK = np.array([[0], [1]], dtype=np.int32)
+# Learning costs more than coding. After its first steps, the model learns from some steps only.
+_EAGER_STEPS, _LEARNING_STRIDE, _REFRESH_STEPS = 32, 4, 64
 
 
 class CorruptBlockError(ValueError):
@@ -45,7 +49,7 @@ class CorruptBlockError(ValueError):
 def encode_block(ids: np.ndarray) -> bytes:
     """Compress unsigned 32-bit ids, of which at most 2^21 are different."""
     ids = np.ascontiguousarray(ids, dtype="<u4")
-    symbols, alphabet = pd.factorize(ids, sort=True)
+    alphabet, symbols = _numbered(ids)
     if len(alphabet) > _MAX_ALPHABET:
         raise ValueError(f"a block holds at most {_MAX_ALPHABET} different ids")
     gaps = zlib.compress(np.diff(alphabet, prepend=0).astype("<u4").tobytes())
@@ -63,12 +67,22 @@ def decode_block(block: bytes) -> np.ndarray:
     count, checksum, gap_bytes = struct.unpack_from(_HEADER, body)
     gaps, lanes = body[_HEADER_BYTES : _HEADER_BYTES + gap_bytes], body[_HEADER_BYTES + gap_bytes :]
     alphabet = np.cumsum(np.frombuffer(zlib.decompress(gaps), "<u4")).astype("<u4")
-    ids = alphabet[_decode_lanes(lanes, count, len(alphabet))] if count else alphabet
+    ids = alphabet.take(_decode_lanes(lanes, count, len(alphabet))) if count else alphabet
     if zlib.crc32(ids) != checksum:
         raise CorruptBlockError("the ids of a token block do not match their checksum")
     return ids
 
 
+def _numbered(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ids in order, and each id's place among them. Small ids need no sorting for that."""
+    if ids.max(initial=0) >= _MAX_ALPHABET:
+        alphabet, symbols = np.unique(ids, return_inverse=True)
+        return alphabet, symbols.astype(np.int32)
+    places = ids.astype(np.int64)
+    present = np.bincount(places) > 0
+    return np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[places]
+
+
 def _shape(count: int) -> tuple[int, int]:
     lanes = -(-count // _LANE_IDS)
     return lanes, -(-count // lanes)
@@ -76,137 +90,125 @@ def _shape(count: int) -> tuple[int, int]:
 
 def _encode_lanes(symbols: np.ndarray, alphabet_size: int) -> bytes:
     lanes, steps = _shape(len(symbols))
-    padded = np.pad(symbols.astype(np.int32), (0, lanes * steps - len(symbols)), mode="edge")
+    padded = np.pad(symbols, (0, lanes * steps - len(symbols)), mode="edge")
     model = _Mixture(alphabet_size, lanes)
     low, extent = np.zeros(lanes, dtype=np.int64), np.full(lanes, _FULL_RANGE)
-    words, used = np.zeros((steps + 1, lanes), dtype=np.int64), np.zeros(lanes, dtype=np.int64)
+    words, cursors = np.zeros((steps + 1) * lanes, dtype=np.int64), np.arange(lanes)
     for step in np.ascontiguousarray(padded.reshape(lanes, steps).T):
-        unit = extent >> model.bits
-        start, width = model.advance(step.astype(np.int64))
-        low += unit * start
-        extent = unit * width
-        narrow = np.flatnonzero(extent < _LEAST_RANGE)
-        words[used[narrow], narrow] = low[narrow] >> _KEPT_BITS
-        used[narrow] += 1
-        low[narrow] = (low[narrow] & (_LEAST_RANGE - 1)) << _WORD_BITS
+        start, width = model.advance(step)
+        extent >>= model.bits
+        low += extent * start
+        extent *= width
+        narrow = (extent < _LEAST_RANGE).nonzero()[0]
+        settled, places = low[narrow], cursors[narrow]
+        words[places], cursors[narrow] = settled >> _KEPT_BITS, places + lanes
+        low[narrow] = (settled & (_LEAST_RANGE - 1)) << _WORD_BITS
         extent[narrow] <<= _WORD_BITS
 
     # One more word names a point of the final range. A word may have overflowed, and carries into the one before.
-    words[used, np.arange(lanes)] = (low + _LEAST_RANGE - 1) >> _KEPT_BITS
-    used += 1
-    words = words[: used.max()]
+    words[cursors] = (low + _LEAST_RANGE - 1) >> _KEPT_BITS
+    used = cursors // lanes + 1
+    words = words.reshape(-1, lanes)[: used.max()]
     for place in range(len(words) - 1, 0, -1):
         words[place - 1] += words[place] >> _WORD_BITS
-    return used.astype("<u2").tobytes() + words.T[np.arange(len(words)) < used[:, None]].astype("<u4").tobytes()
+    return used.astype("<u2").tobytes() + words[np.arange(len(words))[:, None] < used].astype("<u4").tobytes()
 
 
 def _decode_lanes(coded: bytes, count: int, alphabet_size: int) -> np.ndarray:
     lanes, steps = _shape(count)
     used = np.frombuffer(coded, "<u2", lanes)
-    words = np.zeros((lanes, int(used.max()) + 2), dtype=np.int64)
-    words[:, 1:][np.arange(words.shape[1] - 1) < used[:, None]] = np.frombuffer(coded, "<u4", offset=2 * lanes)
+    words = np.zeros((int(used.max()) + 2, lanes), dtype=np.uint32)
+    words[1:][np.arange(len(words) - 1)[:, None] < used] = np.frombuffer(coded, "<u4", offset=2 * lanes)
     # The coder's window is two bits short of two words, so the input is read that much out of line.
-    spare = _WORD_BITS - _KEPT_BITS
-    feed = (words[:, :-1] & ((1 << spare) - 1)) << _KEPT_BITS | words[:, 1:] >> spare
+    feed = (words[:-1] << _KEPT_BITS | words[1:] >> (_WORD_BITS - _KEPT_BITS)).astype(np.int64)
 
     model = _Mixture(alphabet_size, lanes)
-    code, extent, read = feed[:, 0] << _WORD_BITS | feed[:, 1], np.full(lanes, _FULL_RANGE), np.full(lanes, 2)
+    code, extent = feed[0] << _WORD_BITS | feed[1], np.full(lanes, _FULL_RANGE)
+    feed, cursors = feed[2:].ravel(), np.arange(lanes)
     symbols = np.empty((steps, lanes), dtype=np.int32)
     for step in range(steps):
-        unit = extent >> model.bits
-        symbols[step] = found = model.symbol_at(code // unit)
-        start, width = model.advance(found)
-        code -= unit * start
-        extent = unit * width
-        narrow = np.flatnonzero(extent < _LEAST_RANGE)
-        code[narrow] = code[narrow] << _WORD_BITS | feed[narrow, read[narrow]]
-        read[narrow] += 1
+        extent >>= model.bits
+        symbols[step] = model.symbol_at((code.view(np.uint64) // extent.view(np.uint64)).astype(np.int32))
+        start, width = model.advance(symbols[step])
+        code -= extent * start
+        extent *= width
+        narrow = (extent < _LEAST_RANGE).nonzero()[0]
+        places = cursors[narrow]
+        code[narrow], cursors[narrow] = code[narrow] << _WORD_BITS | feed[places], places + lanes
         extent[narrow] <<= _WORD_BITS
     return symbols.T.ravel()[:count]
 
 
-class _Successors:
-    """For each context, the symbol that usually follows it. A hit raises its confidence, and misses wear it out."""
-
-    def __init__(self, contexts: int):
-        self._entries = np.zeros(contexts, dtype=np.int32)
-
-    def predict(self, contexts: np.ndarray) -> None:
-        self._contexts, self._current = contexts, self._entries.take(contexts)
-        self.guess, self.confidence = self._current >> _CONFIDENCE_BITS, self._current & _SURE
-
-    def learn(self, symbols: np.ndarray, hit: np.ndarray) -> None:
-        spent = self.confidence == 0
-        adjusted = self._current + (hit & (self.confidence < _SURE)) - (~hit & ~spent)
-        self._entries.put(self._contexts, adjusted + ((symbols - self.guess) << _CONFIDENCE_BITS) * spent)
-
-
 class _Mixture:
     """The distribution of each lane's next symbol, in parts of ``2 ** bits``.
 
     It is the weighted order-0 distribution, with the weights of orders 1 and 2 added to the symbols that they guess.
+    Each context remembers one successor: a hit raises its confidence, and misses wear it out until it is replaced.
+    Arrays with two rows hold order 1 and order 2.
     """
 
     def __init__(self, alphabet_size: int, lanes: int):
-        self._order0_bits = min(_KEPT_BITS - _WEIGHT_BITS, max(12, alphabet_size.bit_length() + 5))
+        self._order0_bits = min(_KEPT_BITS - _WEIGHT_BITS, max(12, alphabet_size.bit_length() + 4))
         self.bits = self._order0_bits + _WEIGHT_BITS
         self._counts = np.ones(alphabet_size, dtype=np.int64)
-        self._order1, self._order2 = _Successors(alphabet_size), _Successors(1 << _ORDER2_BITS)
+        self._successors = np.zeros(alphabet_size + (1 << _ORDER2_BITS), dtype=np.int32)
         # Per state: how often no guess, only the first, only the second and both were right.
         self._outcomes = np.tile([4, 1, 1, 0], _STATES)
-        self._unseen_symbols, self._unseen_outcomes, self._steps = [], [], 0
-        self._last = np.zeros(lanes, dtype=np.int64)
+        self._contexts, self._steps = np.zeros((2, lanes), dtype=np.int64), 0
+        self._last = np.zeros(lanes, dtype=np.int32)
         self._refresh()
-        self._predict(self._last)
+        self._predict()
 
     def symbol_at(self, points: np.ndarray) -> np.ndarray:
         """The symbols whose intervals hold these points."""
         if self._order0_symbols is None:
             self._order0_symbols = np.repeat(np.arange(len(self._widths), dtype=np.int32), self._widths)
-        points, guess1, guess2 = points.astype(np.int32), self._order1.guess, self._order2.guess
-        past1 = points - self._weight0 * self._starts.take(guess1) - self._mass2 * (guess2 < guess1)
-        past2 = points - self._weight0 * self._starts.take(guess2) - self._mass1 * (guess1 <= guess2)
-        guessed_below = np.minimum(past1 * (past1 > 0), self._mass1) + np.minimum(past2 * (past2 > 0), self._mass2)
-        return self._order0_symbols.take((points - guessed_below) // self._weight0).astype(np.int64)
+        other_first = (self._guesses[::-1] - self._guesses - _TIE_BREAK) >> 31
+        past = points - self._weight0 * self._starts.take(self._guesses) - (self._masses[::-1] & other_first)
+        guessed = np.minimum(past & ~(past >> 31), self._masses)
+        order0_points = (points - guessed[0] - guessed[1]).view(np.uint32) // self._weight0.view(np.uint32)
+        return self._order0_symbols.take(order0_points)
 
     def advance(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The start and width of these symbols' intervals. The model then learns them and predicts the next."""
-        narrow, guess1, guess2 = symbols.astype(np.int32), self._order1.guess, self._order2.guess
-        hit1, hit2 = guess1 == narrow, guess2 == narrow
-        guessed_below = self._mass1 * (guess1 < narrow) + self._mass2 * (guess2 < narrow)
-        start = self._weight0 * self._starts.take(symbols) + guessed_below
-        width = self._weight0 * self._widths.take(symbols) + self._mass1 * hit1 + self._mass2 * hit2
-
-        self._order1.learn(narrow, hit1)
-        self._order2.learn(narrow, hit2)
-        self._unseen_symbols.append(symbols)
-        self._unseen_outcomes.append((self._state << 1 | hit2) << 1 | hit1)
+        places, hits = symbols.astype(np.int64), self._guesses == symbols
+        below, own = self._masses & ((self._guesses - symbols) >> 31), self._masses * hits
+        start = self._weight0 * self._starts[places] + below[0] + below[1]
+        width = self._weight0 * self._widths[places] + own[0] + own[1]
+
         self._steps += 1
+        if self._steps <= _EAGER_STEPS or self._steps % _LEARNING_STRIDE == 0:
+            self._learn(symbols, hits)
         if self._steps % _REFRESH_STEPS == 0 or self._steps.bit_count() == 1:
             self._refresh()
-        self._predict(symbols)
+        self._contexts[0] = places
+        self._contexts[1] = (((self._last * 0x2545F491 >> 13) + symbols) & ((1 << _ORDER2_BITS) - 1)) + len(self._counts)
+        self._last = symbols
+        self._predict()
         return start, width
 
-    def _predict(self, last: np.ndarray) -> None:
-        first, second = self._order1, self._order2
-        first.predict(last)
-        second.predict(((self._last * 0x9E3779B1 >> 13) + last) & ((1 << _ORDER2_BITS) - 1))
-        self._last = last
-        self._state = (first.confidence << _CONFIDENCE_BITS | second.confidence) << 1 | (first.guess == second.guess)
-        self._weight0, self._mass1, self._mass2 = self._weights.take(self._state, axis=1)
+    def _predict(self) -> None:
+        self._entries = self._successors[self._contexts]
+        self._guesses, self._confidences = self._entries >> _CONFIDENCE_BITS, self._entries & _SURE
+        pair = self._confidences[0] << _CONFIDENCE_BITS | self._confidences[1]
+        self._state = (pair + pair + (self._guesses[0] == self._guesses[1])).astype(np.int64)
+        weights = self._weights[self._state] >> _WEIGHT_SHIFTS & ((1 << _WEIGHT_BITS) - 1)
+        self._weight0, self._masses = (1 << _WEIGHT_BITS) - weights[0] - weights[1], weights << self._order0_bits
+
+    def _learn(self, symbols: np.ndarray, hits: np.ndarray) -> None:
+        spent = self._confidences == 0
+        adjusted = self._entries + (hits & (self._confidences < _SURE)) - (~hits & ~spent)
+        self._successors.put(self._contexts, adjusted + ((symbols - self._guesses) << _CONFIDENCE_BITS) * spent)
+        self._counts += np.bincount(symbols, minlength=len(self._counts))
+        self._outcomes += np.bincount((self._state << 1 | hits[1]) << 1 | hits[0], minlength=len(self._outcomes))
 
     def _refresh(self) -> None:
-        """Rebuild the order-0 distribution and the mixing weights from everything seen so far."""
-        for totals, unseen in ((self._counts, self._unseen_symbols), (self._outcomes, self._unseen_outcomes)):
-            if unseen:
-                totals += np.bincount(np.concatenate(unseen), minlength=len(totals))
-                unseen.clear()
+        """Rebuild the order-0 distribution and the mixing weights from everything learned so far."""
         shared = (1 << self._order0_bits) - len(self._counts)
         self._widths = (1 + self._counts * shared // self._counts.sum()).astype(np.int32)
         self._starts = np.cumsum(self._widths, dtype=np.int32) - self._widths
         self._order0_symbols = None
 
-        neither, first, second, both = self._outcomes.reshape(_STATES, 4).T
-        whole = 1 << _WEIGHT_BITS
-        guessed = np.stack([2 * first + both, 2 * second + both]) * (whole - 1) // (2 * (neither + first + second + both))
-        self._weights = np.vstack([whole - guessed.sum(axis=0), guessed << self._order0_bits]).astype(np.int32)
+        outcomes = self._outcomes.reshape(_STATES, 4).T
+        weights = (2 * outcomes[1:3] + outcomes[3]) * ((1 << _WEIGHT_BITS) - 1) // (2 * outcomes.sum(axis=0))
+        self._weights = (weights << _WEIGHT_SHIFTS).sum(axis=0).astype(np.int32)

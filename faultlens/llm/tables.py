@@ -1,21 +1,27 @@
-"""The corpus tables of a data folder."""
+"""The corpus tables of a data folder.
+
+- ``documents``: ``doc_id``, ``text``, ``lang``, ``source``, ``n_chars``
+- ``labels``: ``doc_id``, ``quality`` and ``toxic`` (0 or 1), for some of the documents
+- ``benchmark``: ``item_id``, ``text``
+- ``pages``: ``page_id``, ``url``, ``html``
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faultlens.sources.tables import table_path
 
-CORPUS_SCHEMAS = {
-    "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality int, toxic int",
-    "benchmark": "item_id long, text string",
-    "pages": "page_id long, url string, html string",
-}
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read a table with the types that its files have, which may be wider than those of ``CORPUS_SCHEMAS``."""
-    if name not in CORPUS_SCHEMAS:
-        raise ValueError(f"{name} is not a corpus table")
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def is_held_out() -> Column:
+    """Marks the third of all ids whose labels no model learns from, so that they can measure it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+
+
+def read_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "labels").where(~is_held_out())

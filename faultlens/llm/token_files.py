@@ -23,7 +23,7 @@ from faultlens.llm.range_coder import CorruptBlockError, decode_block, encode_bl
 from faultlens.llm.tokenizing import TextEncoder
 
 END_ID = 2
-SHARD_DOCUMENTS = 25_000
+SHARD_DOCUMENTS = 50_000
 
 _BLOCKS = pa.schema(
     {

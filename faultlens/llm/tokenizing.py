@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import string
-from itertools import chain, islice, pairwise
+from array import array
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +20,9 @@ from faultlens.llm.batches import Texts, bounds_of, byte_class, cut_bytes, lists
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_REMEMBERED_PIECES = 600_000
-_PIECES_PER_CALL = 1000
+_REMEMBERED_PIECES, _REMEMBERED_BYTES = 690_000, 40
+_END_OF_LATIN = 0x250
+_LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _VISIBLE = byte_class(bytes(range(0x21, 0x7F)))
 _LETTERS = byte_class(string.ascii_letters.encode())
 _PUNCTUATION = byte_class(string.punctuation.encode())
@@ -61,13 +64,13 @@ class TextEncoder:
         if not self._by_pieces:
             whole = texts.array.cast(pa.large_string()).to_pylist()
             encoded = [one.ids for one in self._tokenizer.encode_batch_fast(whole, add_special_tokens=False)]
-            return np.fromiter(chain.from_iterable(encoded), "<u4"), bounds_of([len(ids) for ids in encoded])
+            return np.fromiter(chain.from_iterable(encoded), np.uint32), bounds_of([len(ids) for ids in encoded])
 
         cuts = _piece_offsets(texts)
         pieces = cut_bytes(texts.data, cuts).dictionary_encode()
-        distinct = pieces.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        coded = Texts(pa.array(self._packed_ids(distinct), pa.large_binary()).take(pieces.indices))
-        return np.frombuffer(coded.data, "<u4"), coded.bounds[np.searchsorted(cuts, texts.bounds)] // 4
+        packed = list(map(self._piece_ids.__getitem__, pieces.dictionary.to_numpy(zero_copy_only=False)))
+        coded = Texts(pa.array(packed, pa.large_binary()).take(pieces.indices))
+        return np.frombuffer(coded.data, np.uint32), coded.bounds[np.searchsorted(cuts, texts.bounds)] // 4
 
     def _load(self) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -75,25 +78,28 @@ class TextEncoder:
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        vocabulary = self._tokenizer.get_vocab()
-        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
-        self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
-        self._remembered: dict[str, bytes] = {}
-
-    def _packed_ids(self, pieces: list[str]) -> list[bytes]:
-        packed = list(map(self._remembered.get, pieces))
-        unknown = (place for place, ids in enumerate(packed) if ids is None)
-        while places := list(islice(unknown, _PIECES_PER_CALL)):
-            new = [pieces[place] for place in places]
-            (encoding,) = self._tokenizer.encode_batch_fast([new], is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, dtype="<u4")
-            piece_bounds = bounds_of([len(piece.encode()) for piece in new])
-            cuts, data = 4 * np.searchsorted(bounds_of(self._token_bytes[ids]), piece_bounds), ids.tobytes()
-            coded = [data[start:end] for start, end in pairwise(cuts.tolist())]
-            for place, piece_ids in zip(places, coded):
-                packed[place] = piece_ids
-            if len(self._remembered) < _REMEMBERED_PIECES:
-                self._remembered.update((piece, ids) for piece, ids in zip(new, coded) if len(ids) <= 64)
+        self._piece_ids = _PieceIds(self._tokenizer) if self._by_pieces else None
+
+
+class _PieceIds(dict):
+    """The packed ids of pieces. The library is asked for each new one, and the first, commonest ones are kept."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
+        split = tokenizer.pre_tokenizer.pre_tokenize_str
+        self._spellings = [split(chr(code))[0][0] for code in range(_END_OF_LATIN)]
+
+    def __missing__(self, piece: bytes) -> bytes:
+        text = piece.decode()
+        if _LATIN_WORD.fullmatch(text):
+            # One word needs no splitting, and the library's model alone takes half the time.
+            ids = [token.id for token in self._merge(text.translate(self._spellings))]
+        else:
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        packed = array("I", ids).tobytes()
+        if len(self) < _REMEMBERED_PIECES and len(piece) <= _REMEMBERED_BYTES:
+            self[piece] = packed
         return packed
 
 

@@ -190,5 +190,4 @@ def text_function(
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
         return pa.concat_arrays(parts)
 
-    # Declared so that the optimizer does not copy the call into each filter on its result.
-    return F.arrow_udf(over_slices, result_type).asNondeterministic()
+    return F.arrow_udf(over_slices, result_type)

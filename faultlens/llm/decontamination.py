@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from faultlens.llm.batches import SLICE_BYTES, Texts, Words, byte_class, lists, owners_of, ranges, text_function
 from faultlens.llm.fm_index import FMIndex
-from faultlens.llm.frames import spare_name, store, with_fields
+from faultlens.llm.frames import spare_name, store, with_computed, with_fields
 from faultlens.llm.spans import replace_spans
 
 WINDOW_WORDS = 10
@@ -78,7 +78,7 @@ def _with_findings(
     spans, items = F.array().cast(_SPANS), F.array().cast("array<string>")
     for number, block in enumerate(_blocks(benchmark, block_bytes)):
         search = text_function(partial(_search_shard, _Phrases(block, window)), _FINDINGS, shard_bytes)
-        docs = (store(docs, "contamination") if number else docs).withColumn(name, search("text", spans, items))
+        docs = with_computed(store(docs, "contamination") if number else docs, name, search("text", spans, items))
         spans, items = F.col(name)["spans"], F.col(name)["items"]
     return docs
 

@@ -42,10 +42,15 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column. It sits in a one-row generator, as a projection would be copied into each later filter."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add the fields of ``struct`` as columns. They replace columns of the same names."""
     name = spare_name(rows, "fields")
-    rows = rows.withColumn(name, struct)
+    rows = with_computed(rows, name, struct)
     return rows.withColumns({field: rows[name][field] for field in rows.schema[name].dataType.names}).drop(name)
 
 

@@ -19,6 +19,7 @@ from faultlens.llm.batches import Texts, bounds_of, lists, text_function
 from faultlens.llm.boosting import BoostedTrees, fit_boosted_trees
 from faultlens.llm.dom import Forest
 from faultlens.llm.dom_features import node_features
+from faultlens.llm.frames import with_computed
 from faultlens.llm.page_layouts import drawn_pages
 
 MAX_NODES = 80_000
@@ -35,7 +36,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
     Every row is handled by itself, without a shuffle, so equal pages give equal texts.
     """
     extract = text_function(partial(_extract, model), "text string", _SLICE_BYTES)
-    return pages.withColumn("text", extract("html")["text"])
+    return with_computed(pages, "text", extract("html")["text"])
 
 
 def fit_extractor(examples: DataFrame, max_nodes: int = MAX_NODES) -> BoostedTrees:

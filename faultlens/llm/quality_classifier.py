@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.llm.batches import Texts, Words, count_pairs, owners_of, scramble, text_function
-from faultlens.llm.frames import spare_name
+from faultlens.llm.frames import spare_name, with_computed
 from faultlens.llm.training import FEATURES, MAX_ENTRIES, SparseRows, collect_examples, labelled_sample, minimise, sigmoid
 
 MAX_EXAMPLES = 10_000
@@ -50,7 +50,7 @@ class OrdinalModel:
         score = text_function(lambda texts: {"score": _features(texts).times(self.weights)}, "score double", _SLICE_BYTES)
         tails = [1 / (1 + F.exp(threshold - F.col(name))) for threshold in self.thresholds.tolist()]
         graded = {"expected_grade": sum(tails[1:], tails[0]), "tail_probability": tails[at_least - 1]}
-        return docs.withColumn(name, score("text")["score"]).withColumns(graded).drop(name)
+        return with_computed(docs, name, score("text")["score"]).withColumns(graded).drop(name)
 
 
 def fit_ordinal(

@@ -117,11 +117,14 @@ def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
     counts = np.maximum(1, -(-lengths // capacity))
     docs, starts = np.repeat(np.arange(len(group)), counts), capacity * ranges(np.zeros_like(counts), counts)
     sizes = np.minimum(capacity, lengths[docs] - starts)
-    longest_first = np.argsort(-sizes, kind="stable")
-    docs, starts, sizes = docs[longest_first], starts[longest_first], sizes[longest_first]
+    sources, clusters = (_codes(group[name]) for name in ("source", "cluster"))
+    # The members of the largest source or cluster need a bin each. They go first, so that others can fill those bins.
+    crowded = max(map(_commonest, (sources, clusters)), key=np.count_nonzero)
+    order = np.lexsort([-sizes, ~crowded[docs], sizes == 0])
+    docs, starts, sizes = docs[order], starts[order], sizes[order]
 
     pieces, empty = group.select(_IDENTITY).take(docs), sizes == 0
-    placed = best_fit(sizes[~empty].tolist(), _bitmaps(pieces["source"]), _bitmaps(pieces["cluster"]), capacity)
+    placed = best_fit(sizes[~empty].tolist(), _bitmaps(sources[docs]), _bitmaps(clusters[docs]), capacity)
     bins, offsets = np.array(placed + [(0, 0)] * np.count_nonzero(empty)).T
     placement = {
         "bin_id": pa.array(group["group"][0].as_py() << 32 | bins, mask=empty),
@@ -132,9 +135,17 @@ def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
     return pa.table(dict(zip(_IDENTITY, pieces.columns)) | placement)
 
 
-def _bitmaps(values: pa.ChunkedArray) -> list[int]:
+def _codes(values: pa.ChunkedArray) -> np.ndarray:
+    """A number from 1 on for each distinct value, and 0 for null."""
+    return values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
+
+
+def _commonest(codes: np.ndarray) -> np.ndarray:
+    return codes == 1 + np.bincount(codes, minlength=2)[1:].argmax()
+
+
+def _bitmaps(codes: np.ndarray) -> list[int]:
     """One bit for each value that the group has more than once. Others cannot conflict, and get none."""
-    codes = values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
     shared = np.bincount(codes) > 1
     shared[0] = False
     return [is_shared << bit for is_shared, bit in zip(shared[codes].tolist(), np.cumsum(shared)[codes].tolist())]

@@ -45,8 +45,13 @@ class _Layout(random.Random):
         if self._chance(0.4):
             columns = [self._region("content", columns[0], "main")]
         columns.insert(self.randrange(2), self._some(0.5, self._sidebar))
-        body = self._some(0.5, self._notice, self._header, self._menu, self._advert) + self._wrap("".join(columns), 0.4)
-        body += self._some(0.15, self._form, self._advert) + self._some(0.85, self._footer) + self._some(0.2, self._notice)
+        if self._chance(0.08):
+            columns = ["<table><tr>", *(f"<td>{column}</td>" for column in columns), "</tr></table>"]
+        body = self._wrap("".join(columns), 0.4)
+        if self._chance(0.9):
+            body = self._some(0.55, self._notice, self._header, self._menu, self._advert) + body
+            body += self._some(0.15, self._form, self._advert) + self._some(0.9, self._footer)
+            body += self._some(0.2, self._notice)
         if self._chance(0.06):
             body = self.choice(["<form>{}</form>", '<div class="with-sidebar">{}</div>']).format(body)
         return {"html": f"<html><body>{self._wrap(body, 0.3)}</body></html>", "main_text": "\n".join(self._main)}
@@ -61,7 +66,7 @@ class _Layout(random.Random):
             parts.append(self.choices(kinds, [24, 3, 1, 0.5, 1, 2])[0]())
         body = self._region("content", "".join(parts)) if self._chance(0.25) else "".join(parts)
         body += self._some(0.15, self._share, self._related) + self._some(0.15 * (self._named == 1), self._comments)
-        return self._region("content", title + body, "article") if self._chance(0.94) else title + body
+        return self._region("content", title + body, "article") if self._chance(0.85) else title + body
 
     def _content(self, tag: str, words: int) -> str:
         self._main.append(text := self._words(words))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -10,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.clock import from_iso_text, instant, iso_text
+from faultlens.functions.wildcards import wildcard_regex
 from faultlens.operators.latest import latest_per_key
 from faultlens.schemas import DOCUMENT_COLUMNS, DOCUMENT_KEY, MACHINE_JOB, METRICS_INDEX
 
@@ -22,7 +22,7 @@ def index_matches(pattern: str) -> Column:
     name, literal_parts = F.col("index_name"), pattern.split("*")
     if len(literal_parts) == 1:
         return name == pattern
-    return name.startswith(literal_parts[0]) & name.rlike(rf"(?s)\A{'.*'.join(map(re.escape, literal_parts))}\z")
+    return name.startswith(literal_parts[0]) & name.rlike(rf"\A{wildcard_regex(pattern)}\z")
 
 
 def scan_indices(writes: DataFrame, pattern: str) -> DataFrame:

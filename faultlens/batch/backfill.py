@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.functions.clock import HOUR_US, SECOND_US, floor_to
+from faultlens.functions.clock import EPOCH, HOUR_US, SECOND_US, floor_to, from_iso_text
 from faultlens.functions.events import fail_rate, failure_totals
-from faultlens.operators.events import placed_events, with_event_time
+from faultlens.operators.events import placed_events, require_keys, with_event_time
 from faultlens.operators.metrics import DEFAULT_WINDOWING, Windowing, failure_metrics
 from faultlens.schemas import MACHINE_JOB
 from faultlens.sinks.metrics_store import MetricsTable
@@ -24,6 +26,8 @@ SHARD_METRICS = TableSpec(
     partition_by=("hour_start_us",),
     self_compacting=True,
 )
+# The events within one window of either end of each backfill.
+LOAD_ENDS = TableSpec("event_ts timestamp, machine_id bigint, job_id bigint, event_type bigint")
 
 
 def backfill_metrics(
@@ -31,9 +35,33 @@ def backfill_metrics(
 ) -> None:
     """Compute the metrics of events timed by ``time_us`` or ``time_ms``, as ``unit`` says, and store them.
 
-    The dates that the events cover are replaced, so running again leaves the same table.
+    Documents are upserted, so running again leaves the same table and other windows are never touched. Loads that
+    follow each other in time may come in any order: each keeps its first and last events beside the table, and the
+    windows that two loads share are counted from both. A window that reaches beyond a load never loses events by it.
     """
-    target.replace_dates(failure_metrics(with_event_time(events, f"time_{unit}", unit), windowing))
+    timed = require_keys(with_event_time(events, f"time_{unit}", unit), ["event_ts", *MACHINE_JOB])
+    timed = timed.select("event_ts", *(F.col(name).cast("bigint") for name in (*MACHINE_JOB, "event_type")))
+    time_us, size_us = F.unix_micros("event_ts"), windowing.size_s * SECOND_US
+    first, last = timed.agg(F.min(time_us), F.max(time_us)).first()
+    if first is None:
+        return
+
+    ends = LOAD_ENDS.at(events.sparkSession, f"{target.table.path}/load_ends")
+    of_other_loads = ends.read().where(~time_us.between(first, last))
+    ends.replace(of_other_loads.union(timed.where(~time_us.between(first + size_us, last - size_us))))
+
+    documents = failure_metrics(timed, windowing)
+    if target.table.live_folders():
+        start_us = F.unix_micros(from_iso_text("window_start"))
+        touched = start_us.between(first - size_us + 1, last)
+        shared = touched & ~start_us.between(first, last - size_us + 1)
+        limits = (first - size_us, first, last - size_us, last)
+        dates = {str((EPOCH + timedelta(microseconds=limit)).date()) for limit in limits}
+        stored = target.table.read(shared, partitions=lambda partition: partition["window_date"] in dates)
+        documents = failure_metrics(timed.union(of_other_loads), windowing).where(touched)
+        fuller = [documents["doc_id"] == stored["doc_id"], documents["total_events"] < stored["total_events"]]
+        documents = documents.join(stored, fuller, "left_anti")
+    target.upsert(documents)
 
 
 def merge_shards(task_events: DataFrame, target: Table, windowing: Windowing = DEFAULT_WINDOWING) -> list[int]:
@@ -47,7 +75,7 @@ def merge_shards(task_events: DataFrame, target: Table, windowing: Windowing = D
     new = sorted(unseen.groupBy("shard_no").agg(F.min("time_us"), F.max("time_us")).fillna(0).collect())
     for number, first_us, last_us in new:
         counts = _shard_counts(task_events.where(F.col("shard_no") == number), windowing)
-        stored = target.read(where=_starts_between(first_us - windowing.size_s * SECOND_US, last_us))
+        stored = _starting_between(target, first_us - windowing.size_s * SECOND_US, last_us)
         target.append(_added(counts, stored), f"{_SHARD_LABEL}{number}")
     return [span.shard_no for span in new]
 
@@ -58,9 +86,11 @@ def _shard_counts(shard: DataFrame, windowing: Windowing) -> DataFrame:
     return windowed.groupBy(start, *MACHINE_JOB).agg(*failure_totals(), F.lit(1).alias("shard_count"))
 
 
-def _starts_between(first_us: int, last_us: int) -> Column:
-    in_hours = F.col("hour_start_us").between(first_us - first_us % HOUR_US, last_us)
-    return in_hours & F.col("window_start_us").between(first_us, last_us)
+def _starting_between(windows: Table, first_us: int, last_us: int) -> DataFrame:
+    return windows.read(
+        F.col("window_start_us").between(first_us, last_us),
+        partitions=lambda partition: first_us - HOUR_US < int(partition["hour_start_us"]) <= last_us,
+    )
 
 
 def _added(counts: DataFrame, stored: DataFrame) -> DataFrame:

@@ -2,19 +2,28 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.analytics.dashboard import is_non_overlapping
-from faultlens.functions.clock import HOUR_US, floor_timestamp, from_iso_text, instant, utc_date
+from faultlens.functions.clock import (
+    DAY_US,
+    EPOCH,
+    HOUR_US,
+    floor_timestamp,
+    from_iso_text,
+    instant,
+    unix_micros_of,
+    utc_date,
+)
 from faultlens.functions.events import fail_rate, sums
 from faultlens.operators.latest import latest_per_key
 from faultlens.schemas import DOCUMENT_COLUMNS, DOCUMENT_KEY, DOCUMENT_SCHEMA
 from faultlens.session import materialize
 from faultlens.sinks.metrics_store import BULK_BYTES, BULK_DOCUMENTS, MetricsTable
-from faultlens.sinks.table import Table, TableSpec
+from faultlens.sinks.table import CURRENT, Table, TableSpec
 
 _EVENT_COUNTS = ("total_events", "fail_count", "evict_count", "kill_count")
 
@@ -69,30 +78,40 @@ def compact_writes(store: Table, cutoff: datetime, since: date | None = None) ->
     """In a ``METRIC_WRITES`` table, drop the replaced writes of windows that end at or before ``cutoff``.
 
     What stays is rewritten into few files per index and date. With ``since``, earlier dates are left alone.
-    Readers see the same documents before, during and after.
+    Readers see the same documents before, during and after, and compacting again writes nothing. Windows are taken
+    to last at most a day, so a date before the cutoff's eve is final, and is read without a shuffle from then on.
     """
+    eve = (EPOCH + timedelta(microseconds=unix_micros_of(cutoff) - DAY_US)).date()
 
     def keep(writes: DataFrame) -> DataFrame:
-        if since is not None:
-            writes = writes.where(F.col("window_date") >= since)
         # The writes of an open window each form a group of their own.
-        open_write = F.when(from_iso_text("window_end") > instant(cutoff), F.col("write_id"))
+        is_open = (from_iso_text("window_end") > instant(cutoff)) & (F.col("window_date") >= eve)
         key = [*store.spec.partition_by, *store.spec.key, "open_write"]
-        return latest_per_key(writes.withColumn("open_write", open_write), key, ["write_id"]).drop("open_write")
+        grouped = writes.withColumn("open_write", F.when(is_open, F.col("write_id")))
+        return latest_per_key(grouped, key, ["write_id"]).drop("open_write")
 
-    store.compact(keep)
+    store.compact(
+        keep,
+        tag=lambda partition: CURRENT if partition["window_date"] < eve.isoformat() else cutoff.isoformat(),
+        partitions=lambda partition: since is None or partition["window_date"] >= since.isoformat(),
+    )
 
 
 def export_bulks(
     documents: DataFrame, target: Table, max_documents: int = BULK_DOCUMENTS, max_bytes: int = BULK_BYTES
 ) -> None:
-    """Replace a ``BULK_EXPORT`` table by files of JSON lines that each fit into one bulk request."""
+    """Replace a ``BULK_EXPORT`` table by files of JSON lines that each fit into one bulk request.
+
+    An earlier export through the same ``target`` object is removed. One of an earlier run is not this run's to
+    remove and becomes a superseded folder, so give a loader ``target.live_folders()`` and not the table's path.
+    """
     text_bytes = documents.agg(F.max(F.octet_length(F.concat("window_start", "window_end", "doc_id")))).first()[0]
     longest_line = _LINE_BYTES_WITHOUT_TEXT + _BYTES_PER_ESCAPED_BYTE * (text_bytes or 0)
     if longest_line > max_bytes:
         raise ValueError(f"a document may take {longest_line} bytes, but a bulk holds only {max_bytes}")
     per_bulk = min(max_documents, max_bytes // longest_line)
     target.replace(documents.select(*DOCUMENT_COLUMNS), maxRecordsPerFile=per_bulk)
+    target.clean_up(grace_s=0)
 
 
 def read_bulks(export: Table) -> DataFrame:

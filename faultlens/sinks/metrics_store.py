@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -13,8 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.functions.clock import from_iso_text, utc_date
+from faultlens.functions.wildcards import wildcard_regex
 from faultlens.schemas import DOCUMENT_COLUMNS, DOCUMENT_KEY, DOCUMENT_SCHEMA, METRICS_INDEX, TABLE_SCHEMAS
-from faultlens.sinks.table import COMMIT_NO, TableSpec
+from faultlens.sinks.table import COMMIT_NO, OfPartition, TableSpec
 from faultlens.sources.files import Folder
 
 # The most that one bulk request to the search index may hold.
@@ -22,13 +24,16 @@ BULK_DOCUMENTS = 1_000
 BULK_BYTES = 1_048_576
 
 # The documents of one index, as a job upserts them.
-DOCUMENTS = TableSpec(f"{DOCUMENT_SCHEMA}, window_date date", key=DOCUMENT_KEY, partition_by=("window_date",))
+DOCUMENTS = TableSpec(
+    f"{DOCUMENT_SCHEMA}, window_date date", key=DOCUMENT_KEY, partition_by=("window_date",), self_compacting=True
+)
 # Numbered writes to any index, which may come in any order.
 METRIC_WRITES = TableSpec(
     f"{TABLE_SCHEMAS['metric_writes']}, index_folder string, window_date date",
     key=("index_name", *DOCUMENT_KEY),
     newest_by="write_id",
     partition_by=("index_folder", "window_date"),
+    self_compacting=True,
 )
 
 _SEARCH_SCHEME = "elasticsearch://"
@@ -73,25 +78,28 @@ class MetricsTable:
     def upsert(self, documents: DataFrame, label: str | None = None) -> bool:
         return self.table.append(with_window_date(documents.select(*DOCUMENT_COLUMNS)), label)
 
-    def replace_dates(self, documents: DataFrame) -> None:
-        """Make ``documents`` the whole content of the dates that they cover."""
-        self.table.replace(with_window_date(documents.select(*DOCUMENT_COLUMNS)))
-
     def documents(self, since: date | None = None) -> DataFrame:
-        return self.table.read(None if since is None else F.col("window_date") >= since).select(*DOCUMENT_COLUMNS)
+        return self.table.read(partitions=_dates_from(since)).select(*DOCUMENT_COLUMNS)
 
-    def writes(self) -> DataFrame:
+    def writes(self, since: date | None = None) -> DataFrame:
         """Every stored version of every document, with ``index_name`` and a ``write_id`` that rises."""
         origin = (F.col(COMMIT_NO).alias("write_id"), F.lit(self.index).alias("index_name"))
-        return self.table.history().select(*origin, *DOCUMENT_COLUMNS)
+        return self.table.history(_dates_from(since)).select(*origin, *DOCUMENT_COLUMNS)
 
 
-def read_writes(spark: SparkSession, root: str) -> DataFrame:
-    """The ``writes`` of all tables below ``root``, for searches across indices."""
-    tables = [MetricsTable(spark, root, name) for name in Folder(spark, root).names()]
-    if not tables:
+def read_writes(spark: SparkSession, root: str, pattern: str = "*", since: date | None = None) -> DataFrame:
+    """The ``writes`` of the tables below ``root`` whose names fit ``pattern``; none if no name does."""
+    names = Folder(spark, root).names()
+    if not names:
         raise FileNotFoundError(f"no metrics table below {root}")
-    return reduce(DataFrame.unionByName, (table.writes() for table in tables))
+    fitting = [name for name in names if re.fullmatch(wildcard_regex(pattern), name)]
+    if not fitting:
+        return MetricsTable(spark, root, names[0]).writes(since=date.max).limit(0)
+    return reduce(DataFrame.unionByName, (MetricsTable(spark, root, name).writes(since) for name in fitting))
+
+
+def _dates_from(since: date | None) -> OfPartition:
+    return lambda partition: since is None or partition["window_date"] >= since.isoformat()
 
 
 @dataclass(frozen=True)

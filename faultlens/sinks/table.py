@@ -1,36 +1,47 @@
 """A folder of Parquet batches that are either wholly visible or not at all.
 
 Spark's own file sink cannot take updates, and an overwrite that stops halfway loses data. So each write here
-goes to a new subfolder and counts only once an empty marker file names it::
+goes to a new subfolder and counts only once a record of the commit log names it::
 
     <path>/commit_no=7/attempt=3f9c/window_date=2024-03-10/part-00000.parquet
-    <path>/_commits/7.0.append.3f9c.<label>
+    <path>/_commits/000000000007.json
 
-Committed files are never changed or deleted, which makes this safe on object stores too. A table has one writer
-at a time; one compaction may run beside it.
+Committed files are never changed, which makes this safe on object stores too. A writer removes only folders that it
+has itself written and then superseded; those of other runs are listed for the storage's retention policy.
 """
 
 from __future__ import annotations
 
-import json
+import time
 import uuid
-from collections import defaultdict
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from itertools import chain
-from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.operators.latest import latest_per_key
+from faultlens.sinks.commits import Change, CommitLog, Labels, Part, State
 from faultlens.sources.files import Folder
 
 COMMIT_NO = "commit_no"
+# The tag of a folder that holds each key once.
+CURRENT = "current"
+# How long a superseded folder stays for the readers that began before it was superseded.
+GRACE_S = 3_600
+
+# A function of a partition, which is given as the text of each partition column's value.
+OfPartition = Callable[[Mapping[str, str]], object]
 
 _ATTEMPT = "attempt"
-_APPEND, _REPLACE = "append", "replace"
-_BATCHES_PER_COMPACTION = 32
+_BATCHES_PER_COMPACTION = 16
+_COMMITS_UNTIL_CLOSED = 1_024
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer has taken a commit number that was promised to this write."""
 
 
 @dataclass(frozen=True)
@@ -40,7 +51,8 @@ class TableSpec:
     With a ``key``, readers see per key the row that is greatest in ``newest_by``. By default that is the row of
     the latest batch, so a batch must hold each key at most once. The partition columns must follow from the key.
 
-    A ``self_compacting`` table merges its small batches now and then. That suits one which its own job reads back.
+    A ``self_compacting`` table merges batches of similar age as it is written, and a partition wholly once writes
+    to it have ceased. Both a row's rewrites and a partition's folders then grow with the logarithm of its batches.
     """
 
     schema: str
@@ -57,206 +69,207 @@ class TableSpec:
         return self.at(spark, path).read()
 
 
-class _Commit(NamedTuple):
-    """One finished write. A compaction is a further ``revision`` of the last commit that it read."""
-
-    number: int
-    revision: int
-    kind: str
-    attempt: str
-    label: str
-
-    @classmethod
-    def new(cls, number: int, kind: str, label: str | None = None, revision: int = 0) -> _Commit:
-        attempt = uuid.uuid4().hex
-        return cls(number, revision, kind, attempt, label or attempt)
-
-    @classmethod
-    def from_marker(cls, name: str) -> _Commit:
-        number, revision, *rest = name.split(".", 4)
-        return cls(int(number), int(revision), *rest)
-
-    @property
-    def marker(self) -> str:
-        return ".".join(map(str, self))
-
-    @property
-    def folder(self) -> str:
-        return f"{COMMIT_NO}={self.number}/{_ATTEMPT}={self.attempt}"
-
-    @property
-    def earlier_folders(self) -> str:
-        """The file beside the markers in which a compaction notes the folders that were live before it."""
-        return f"_before-{self.attempt}.json"
-
-
 class Table:
     """The table of a ``TableSpec`` at one path. It is empty until something is written."""
 
     def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
-        self.spark = spark
-        self.spec = spec
+        self.spark, self.path, self.spec = spark, path, spec
         self._root = Folder(spark, path)
-        self._markers = self._root / "_commits"
-        self._by_label: dict[str, _Commit] = {}
-        self._next_number = 0
-        self._partitions_of: dict[_Commit, list[str]] = {}
-        self._list_commits()
+        self._log = CommitLog(self._root / "_commits")
+        self._live_of_own_writes: dict[str, set[str]] = {}
+        self._superseded_at: dict[str, float] = {}
 
-    def labels(self) -> Collection[str]:
+    def labels(self) -> Labels:
         """The labels of all batches written so far."""
-        self._catch_up()
-        return self._by_label.keys()
+        return self._log.latest().labels
 
     def append(self, rows: DataFrame, label: str | None = None) -> bool:
-        """Add a batch, which in a keyed table is an upsert. If ``label`` is taken, do nothing and return False."""
-        return self._write_next(rows, _APPEND, label)
+        """Add a batch, which in a keyed table is an upsert. If ``label`` is taken, do nothing and return False.
+
+        If another writer commits meanwhile, the batch is copied to the next free number, and so comes after it.
+        """
+        return self._write(rows, label, replacing=False)
 
     def replace(self, rows: DataFrame, label: str | None = None, **options: str | int) -> bool:
         """Like ``append``, but replace the partitions that occur in ``rows``, or all of a table without any."""
-        return self._write_next(rows, _REPLACE, label, **options)
+        return self._write(rows, label, replacing=True, **options)
 
     def append_batches(self, rows: DataFrame, batch_no: Column) -> None:
-        """In one pass over ``rows``, add a batch for each value of ``batch_no``, an integer from 0 on."""
-        self._catch_up()
-        first = _Commit.new(self._next_number, _APPEND)
-        numbered = rows.withColumns({COMMIT_NO: batch_no + first.number, _ATTEMPT: F.lit(first.attempt)})
+        """In one pass over ``rows``, add a batch for each value of ``batch_no``, a small integer from 0 on."""
+        state, attempt = self._log.latest(), uuid.uuid4().hex
+        numbered = rows.withColumns({COMMIT_NO: batch_no + state.records, _ATTEMPT: F.lit(attempt)})
         layout = [COMMIT_NO, _ATTEMPT, *self.spec.partition_by]
         numbered.write.save(self._root.path, self.spec.file_format, mode="append", partitionBy=layout)
-        numbers = (int(name.partition("=")[2]) for name in self._root.names() if name.startswith(f"{COMMIT_NO}="))
-        for number in sorted(number for number in numbers if number >= first.number):
-            commit = first._replace(number=number, label=f"{first.label}-{number}")
-            if (self._root / commit.folder).exists():
-                self._commit(commit)
+        numbers = [int(name.partition("=")[2]) for name in self._root.names() if name.startswith(f"{COMMIT_NO}=")]
+        for number in range(state.records, max(numbers, default=-1) + 1):
+            folder = _folder_of(number, attempt)
+            change = Change(self._parts_in(folder, number) if (self._root / folder).exists() else {}, [])
+            if not self._commit(state, change):
+                raise ConcurrentWriteError(f"commit {number} of {self.path} was taken while its batch was written")
+            state = state.after(change)
+
+    def compact(
+        self,
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+        tag: OfPartition = lambda _: CURRENT,
+        partitions: OfPartition | None = None,
+    ) -> None:
+        """Rewrite each of the ``partitions``, by default all, into few files with its current rows only.
+
+        ``keep`` instead chooses rows from their ``history()``, and ``tag`` then names what it does to a partition.
+        One that is compact under the same tag already, or of which nothing is kept, stays as it is.
+        """
 
-    def compact(self, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Rewrite the partitions that several batches wrote to into few files, with their current rows only.
+        def is_compact(partition: str, parts: list[Part]) -> bool:
+            is_final = parts[0].tag == tag(_values(partition)) if keep else not self._has_versions(parts)
+            return len(parts) == 1 and is_final
 
-        ``keep`` instead chooses rows from all of ``history()``. A partition of which it keeps nothing stays as it is.
-        """
-        commits = self._list_commits()
-        live = self._live(commits)
-        if chosen := [folders for folders in live.values() if keep or len(folders) > 1]:
-            kept = (keep or self._newest)(self._scan(chain(*chosen))).drop(COMMIT_NO)
-            compaction = _Commit.new(commits[-1].number, _REPLACE, revision=commits[-1].revision + 1)
-            self._save(kept.hint("rebalance", *self.spec.partition_by), compaction)
-            self._markers.write_text(compaction.earlier_folders, json.dumps(live))
-            self._commit(compaction)
-
-    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, as of this call.
+        live = _only(self._log.latest(), partitions)
+        self._merge({name: parts for name, parts in live.items() if not is_compact(name, parts)}, keep, tag)
+
+    def clean_up(self, grace_s: float = GRACE_S) -> None:
+        """Remove the folders that this object wrote, and superseded at least ``grace_s`` seconds ago."""
+        for folder, since in list(self._superseded_at.items()):
+            if time.monotonic() - since >= grace_s:
+                (self._root / folder).remove()
+                del self._superseded_at[folder]
+
+    def read(
+        self, where: Column | None = None, matching: DataFrame | None = None, partitions: OfPartition | None = None
+    ) -> DataFrame:
+        """The current rows, as of this call. Folders of other than the chosen ``partitions`` are not even listed.
 
         ``where`` and ``matching``, a frame of key columns, narrow the rows before versions are compared. So a
         condition that holds for one version of a key must hold for all newer ones.
         """
-        return self._current(self._live(self._list_commits()).values(), where, matching)
+        return self._current(_only(self._log.latest(), partitions).values(), where, matching)
 
-    def history(self) -> DataFrame:
+    def history(self, partitions: OfPartition | None = None) -> DataFrame:
         """All stored rows, older versions of a key included, each with its ``commit_no``."""
-        return self._scan(chain(*self._live(self._list_commits()).values()))
+        return self._scan(chain(*_only(self._log.latest(), partitions).values()))
 
     def batch(self, label: str) -> DataFrame:
-        """The rows that were written under ``label``."""
-        return self._scan(self._folders(self._by_label[label]).values()).drop(COMMIT_NO)
+        """The rows that were written under ``label``, which must be recent enough not to have been cleaned up."""
+        return self._scan(self._find(label)[1].added.values()).drop(COMMIT_NO)
 
     def before(self, label: str) -> DataFrame:
         """The rows that the keys of batch ``label`` had just before it. Only that batch's partitions are read."""
-        own = self._by_label[label]
-        earlier = self._live([commit for commit in self._list_commits() if commit.number < own.number])
-        touched = [earlier[partition] for partition in self._folders(own) if partition in earlier]
+        number, change = self._find(label)
+        earlier = self._log.state_after(number).live
+        touched = [earlier[partition] for partition in change.added if partition in earlier]
         return self._current(touched, matching=self.batch(label).select(*self.spec.key))
 
     def live_folders(self) -> list[str]:
         """The folders that hold what readers see."""
-        return self._paths(chain(*self._live(self._list_commits()).values()))
+        return self._paths(self._log.latest().folders())
 
     def superseded_folders(self) -> list[str]:
-        """The folders that no new reader needs. They are left for the storage's retention policy to remove."""
-        commits = self._list_commits()
-        live = set(chain(*self._live(commits).values()))
-        written = (folder for commit in commits for folder in self._folders(commit).values())
-        return self._paths(folder for folder in written if folder not in live)
-
-    def _list_commits(self) -> list[_Commit]:
-        commits = sorted(map(_Commit.from_marker, self._markers.names()))
-        for commit in commits:
-            self._remember(commit)
-        return commits
-
-    def _catch_up(self) -> None:
-        """List the commits only if someone else has written, so a batch costs the same however old the table is."""
-        if (self._root / f"{COMMIT_NO}={self._next_number}").exists():
-            self._list_commits()
-
-    def _remember(self, commit: _Commit) -> None:
-        self._by_label[commit.label] = commit
-        self._next_number = max(self._next_number, commit.number + 1)
-
-    def _commit(self, commit: _Commit) -> None:
-        self._markers.touch(commit.marker)
-        self._remember(commit)
-
-    def _write_next(self, rows: DataFrame, kind: str, label: str | None, **options: str | int) -> bool:
-        if label in self.labels():
-            return False
-        if self.spec.self_compacting and self._next_number % _BATCHES_PER_COMPACTION == 0:
-            self.compact()
-        commit = _Commit.new(self._next_number, kind, label)
-        self._save(rows, commit, **options)
-        self._commit(commit)
-        return True
-
-    def _save(self, rows: DataFrame, commit: _Commit, **options: str | int) -> None:
+        """The folders that no new reader needs, whoever wrote them. This reads the whole commit log."""
+        removed = (folder for _, change in self._log.changes() for folder in change.removed)
+        return self._paths(folder for folder in removed if (self._root / folder).exists())
+
+    def _find(self, label: str) -> tuple[int, Change]:
+        return next((number, change) for number, change in self._log.changes() if change.label == label)
+
+    def _write(self, rows: DataFrame, label: str | None, replacing: bool, **options: str | int) -> bool:
+        if self.spec.self_compacting and label not in self.labels():
+            self._merge(_due_for_merging(self._log.latest()))
+        self.clean_up()
+        while label not in (state := self._log.latest()).labels:
+            added = self._save(rows, state.records, **options)
+            latest = self._log.latest()
+            removed = [part.folder for partition in added if replacing for part in latest.live.get(partition, [])]
+            if latest.records == state.records and self._commit(latest, Change(added, removed, label)):
+                return True
+            self._supersede(part.folder for part in added.values())
+            rows = self._scan(added.values()).drop(COMMIT_NO)
+        return False
+
+    def _merge(
+        self,
+        chosen: dict[str, list[Part]],
+        keep: Callable[[DataFrame], DataFrame] | None = None,
+        tag: OfPartition = lambda _: CURRENT,
+    ) -> None:
+        """Replace the newest parts of some partitions by one each. It sorts before any batch that lands meanwhile."""
+        if not chosen:
+            return
+        read = list(chain(*chosen.values()))
+        kept = (keep or self._newest)(self._scan(read)).drop(COMMIT_NO).hint("rebalance", *self.spec.partition_by)
+        added = {
+            name: part._replace(batches=sum(old.batches for old in chosen[name]), tag=tag(_values(name)))
+            for name, part in self._save(kept, max(part.number for part in read)).items()
+        }
+        change = Change(added, [part.folder for name in added for part in chosen[name]])
+        while set(change.removed) <= set((state := self._log.latest()).folders()):
+            if self._commit(state, change):
+                return
+        # Another writer has replaced some of what was read, so this result is out of date.
+        self._supersede(part.folder for part in added.values())
+
+    def _commit(self, base: State, change: Change) -> bool:
+        if committed := self._log.commit(base, change):
+            self._supersede(change.removed)
+        return committed
+
+    def _supersede(self, folders: Iterable[str]) -> None:
+        """Note those that this object wrote for ``clean_up``. With the last of one write goes the folder above."""
+        for folder in folders:
+            write = "/".join(folder.split("/")[:2])
+            if write in self._live_of_own_writes:
+                self._superseded_at[folder] = time.monotonic()
+                self._live_of_own_writes[write].discard(folder)
+                if not self._live_of_own_writes[write]:
+                    del self._live_of_own_writes[write]
+                    self._superseded_at[write] = time.monotonic()
+
+    def _save(self, rows: DataFrame, number: int, **options: str | int) -> dict[str, Part]:
+        folder = _folder_of(number, uuid.uuid4().hex)
         writer = rows.write.format(self.spec.file_format).options(**options).partitionBy(*self.spec.partition_by)
-        writer.save(f"{self._root.path}/{commit.folder}")
-
-    def _folders(self, commit: _Commit) -> dict[str, str]:
-        """A commit's folder for each partition that it wrote."""
-        if commit not in self._partitions_of:
-            found = [""]
-            for _ in self.spec.partition_by:
-                found = [f"{part}/{name}" for part in found for name in (self._root / (commit.folder + part)).names()]
-            self._partitions_of[commit] = found
-        return {part: commit.folder + part for part in self._partitions_of[commit]}
-
-    def _live(self, commits: list[_Commit]) -> dict[str, list[str]]:
-        """Each partition's folders since it was last replaced. A compaction saves listing the commits before it."""
-        live = defaultdict(list)
-        if last_compaction := max((commit for commit in commits if commit.revision), default=None):
-            live.update(json.loads(self._markers.read_text(last_compaction.earlier_folders)))
-            commits = commits[commits.index(last_compaction) :]
-        for commit in commits:
-            for partition, folder in self._folders(commit).items():
-                if commit.kind == _REPLACE:
-                    live[partition].clear()
-                live[partition].append(folder)
-        return live
+        writer.save((self._root / folder).path)
+        return self._parts_in(folder, number)
+
+    def _parts_in(self, own_folder: str, number: int) -> dict[str, Part]:
+        """The part of each partition in a folder that has just been written."""
+        found = [""]
+        for _ in self.spec.partition_by:
+            found = [f"{above}/{name}" for above in found for name in (self._root / (own_folder + above)).names()]
+        if found:
+            self._live_of_own_writes[own_folder] = {own_folder + partition for partition in found}
+        else:
+            self._superseded_at[own_folder] = time.monotonic()
+        return {partition: Part(own_folder + partition, number) for partition in found}
 
     def _paths(self, folders: Iterable[str]) -> list[str]:
         return [f"{self._root.path}/{folder}" for folder in folders]
 
-    def _scan(self, folders: Iterable[str]) -> DataFrame:
-        paths = self._paths(folders)
+    def _scan(self, parts: Iterable[Part]) -> DataFrame:
+        paths = self._paths(part.folder for part in parts)
         reader = self.spark.read.schema(f"{self.spec.schema}, {COMMIT_NO} bigint, {_ATTEMPT} string")
-        if paths:
-            reader = reader.option("basePath", self._root.path)
-        return reader.load(paths, self.spec.file_format).drop(_ATTEMPT)
+        if not paths:
+            # The limit tells the optimizer, which then leaves out every join with these rows.
+            return reader.load([], self.spec.file_format).drop(_ATTEMPT).limit(0)
+        return reader.load(paths, self.spec.file_format, basePath=self._root.path).drop(_ATTEMPT)
+
+    def _has_versions(self, parts: list[Part]) -> bool:
+        """Whether a partition can hold a key more than once."""
+        unique_tags = (CURRENT, "") if self.spec.newest_by == COMMIT_NO else (CURRENT,)
+        return bool(self.spec.key) and (len(parts) > 1 or parts[0].tag not in unique_tags)
 
     def _current(
-        self, partitions: Iterable[list[str]], where: Column | None = None, matching: DataFrame | None = None
+        self, partitions: Iterable[list[Part]], where: Column | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
         """Only partitions that can hold several versions of a key are shuffled."""
 
-        def narrowed(folders: list[str]) -> DataFrame:
-            rows = self._scan(folders) if where is None else self._scan(folders).where(where)
+        def narrowed(parts: list[Part]) -> DataFrame:
+            rows = self._scan(parts) if where is None else self._scan(parts).where(where)
             if matching is None:
                 return rows
-            return rows.join(matching, matching.columns, "left_semi").select(*rows.columns)
+            return rows.join(matching, [rows[key].eqNullSafe(matching[key]) for key in matching.columns], "left_semi")
 
         settled, contested = [], []
-        for folders in partitions:
-            has_versions = self.spec.key and (len(folders) > 1 or self.spec.newest_by != COMMIT_NO)
-            (contested if has_versions else settled).extend(folders)
+        for parts in partitions:
+            (contested if self._has_versions(parts) else settled).extend(parts)
         current = narrowed(settled)
         if contested:
             current = current.unionByName(self._newest(narrowed(contested)))
@@ -267,3 +280,29 @@ class Table:
             return rows
         key = list(dict.fromkeys([*self.spec.partition_by, *self.spec.key]))
         return latest_per_key(rows, key, [self.spec.newest_by])
+
+
+def _folder_of(number: int, attempt: str) -> str:
+    return f"{COMMIT_NO}={number}/{_ATTEMPT}={attempt}"
+
+
+def _values(partition: str) -> dict[str, str]:
+    return {column: unquote(value) for column, value in (level.split("=") for level in partition.split("/")[1:])}
+
+
+def _only(state: State, partitions: OfPartition | None) -> dict[str, list[Part]]:
+    return {name: parts for name, parts in state.live.items() if partitions is None or partitions(_values(name))}
+
+
+def _due_for_merging(state: State) -> dict[str, list[Part]]:
+    """All parts of a closed partition. Of a busy one, its new batches and the older parts that are no larger."""
+    due = {}
+    for partition, parts in state.live.items():
+        if len(parts) > 1 and state.records - parts[-1].number > _COMMITS_UNTIL_CLOSED:
+            due[partition] = parts
+        elif sum(part.batches == 1 for part in parts) >= _BATCHES_PER_COMPACTION:
+            first = next(place for place, part in enumerate(parts) if part.batches == 1)
+            while first and parts[first - 1].batches <= sum(part.batches for part in parts[first:]):
+                first -= 1
+            due[partition] = parts[first:]
+    return due

@@ -6,6 +6,7 @@ import copy
 import uuid
 from contextlib import closing
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -65,7 +66,13 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Create a small file, which must be new."""
-        with closing(self._fs.create(self._entry(name), False)) as stream:
+        try:
+            created = self._fs.create(self._entry(name), False)
+        except Py4JJavaError as error:
+            if (self / name).exists():
+                raise FileExistsError(f"{self.path}/{name}") from error
+            raise
+        with closing(created) as stream:
             stream.write(text.encode())
 
     def read_text(self, name: str) -> str:
@@ -81,6 +88,10 @@ class Folder:
         if not self._fs.rename(self._as_path(self.path), target):
             raise OSError(f"could not move {self.path} to {destination.path}")
 
+    def remove(self) -> None:
+        """Remove this folder. Only the code that made it, under a new name of its own choosing, may do so."""
+        self._fs.delete(self._as_path(self.path), True)
+
     def set_modified(self, name: str, unix_ms: int) -> None:
         self._fs.setTimes(self._entry(name), unix_ms, -1)
 

@@ -53,15 +53,21 @@ def either_spark(request) -> SparkSession:
     return request.getfixturevalue(request.param)
 
 
+def _data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the data folder {name}", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
     """Enough rows to measure the accuracy of estimates and models."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

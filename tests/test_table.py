@@ -10,6 +10,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from faultlens.sinks import table as table_module
+from faultlens.sinks.commits import Change, CommitLog, Part
 from faultlens.sinks.table import Table, TableSpec
 from faultlens.sources.files import Folder
 from tests.rows import values
@@ -72,7 +73,7 @@ def test_files_that_were_written_but_not_committed_are_never_seen(table, rows, m
     table.append(rows({1: "a"}))
     table.append(rows({2: "a"}))
     with monkeypatch.context() as patch:
-        patch.setattr(Folder, "touch", stop)
+        patch.setattr(Folder, "write_text", stop)
         for write in (lambda: table.append(rows({1: "lost"})), table.compact):
             with pytest.raises(OSError):
                 write()
@@ -116,3 +117,60 @@ def test_a_self_compacting_table_keeps_few_folders(spark, tmp_path, rows, monkey
         table.append(rows({0: str(number), number: str(number)}))
     assert content(table.read()) == {0: "4", 1: "1", 2: "2", 3: "3", 4: "4"}
     assert len(table.live_folders()) == 2
+
+
+def test_a_writer_that_collides_with_another_comes_after_it(spark, tmp_path, table, rows, monkeypatch):
+    other, write_text = SPEC.at(spark, str(tmp_path)), Folder.write_text
+
+    def let_the_other_commit_first(*arguments):
+        monkeypatch.undo()
+        other.append(rows({1: "first", 2: "first"}))
+        write_text(*arguments)
+
+    monkeypatch.setattr(Folder, "write_text", let_the_other_commit_first)
+    assert table.append(rows({1: "second"}))
+    assert values(other.history(), "commit_no", "value") == [(0, "first"), (0, "first"), (1, "second")]
+    assert content(other.read()) == {1: "second", 2: "first"}
+
+
+def test_a_record_that_was_cut_short_changes_nothing(spark, tmp_path, table, rows):
+    table.append(rows({1: "a"}))
+    # The torn record is made up for this test.
+    (tmp_path / "_commits" / "000000000001.json").write_text('{"added": {"/day=0": ["commit_no')
+    table.append(rows({2: "b"}))
+    assert content(SPEC.read(spark, str(tmp_path))) == {1: "a", 2: "b"}
+
+
+def test_opening_an_old_table_reads_few_records_and_lists_no_unwanted_folder(spark, tmp_path, rows, monkeypatch):
+    log = CommitLog(Folder(spark, str(tmp_path / "_commits")))
+    for number in range(1_000):
+        log.commit(log.latest(), Change({"/day=0": Part(f"absent-{number}", number)}, [], f"stream-{number}"))
+    SPEC.at(spark, str(tmp_path)).append(rows({11: "new"}))
+
+    calls = []
+    for name, method in ((name, getattr(Folder, name)) for name in ("exists", "read_text", "names")):
+        monkeypatch.setattr(Folder, name, lambda *arguments, method=method: calls.append(1) or method(*arguments))
+    reopened = SPEC.at(spark, str(tmp_path))
+    assert content(reopened.read(partitions=lambda partition: partition["day"] == "1")) == {11: "new"}
+    assert len(calls) < 40
+    assert reopened.labels().ranges == {"stream-": [[0, 999]]}
+
+
+def test_clean_up_waits_for_readers_and_removes_only_the_writers_own_folders(spark, tmp_path, table, rows):
+    SPEC.at(spark, str(tmp_path)).append(rows({1: "of an earlier run"}))
+    foreign = table.live_folders()
+    table.append(rows({1: "own", 11: "own"}))
+    table.compact()
+    table.clean_up()
+    assert len(table.superseded_folders()) == 2
+    table.clean_up(grace_s=0)
+    assert table.superseded_folders() == foreign
+    assert content(table.read()) == {1: "own", 11: "own"}
+
+
+def test_a_partition_that_gets_no_more_writes_is_merged_by_itself(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "_COMMITS_UNTIL_CLOSED", 1)
+    table = replace(SPEC, self_compacting=True).at(spark, str(tmp_path))
+    for key in (1, 1, 11, 21):
+        table.append(rows({key: "a"}))
+    assert content(table.history()) == {1: "a", 11: "a", 21: "a"}

@@ -25,7 +25,7 @@ def documents(spark, *writes):
 
 
 def bulk_files(export) -> list[Path]:
-    return [path for folder in export.live_folders() for path in Path(folder).glob("*.json")]
+    return list(Path(export.path).rglob("part-*.json"))
 
 
 def test_a_repair_merges_the_replay_and_a_second_one_changes_nothing(spark, tmp_path):
@@ -49,11 +49,25 @@ def test_compaction_drops_replaced_writes_of_closed_windows_only(spark, tmp_path
     visible = values(store.read())
     assert len(store.history().inputFiles()) == 6
 
+    files = [{path: path.stat().st_size for path in tmp_path.rglob("*") if path.is_file()}]
     for _ in range(2):
         upkeep.compact_writes(store, cutoff=START + timedelta(minutes=2))
+        store.clean_up(grace_s=0)
+        files.append({path: path.stat().st_size for path in tmp_path.rglob("*") if path.is_file()})
         assert values(store.history(), "write_id") == [(1,), (3,), (4,), (5,)]
         assert len(store.history().inputFiles()) == 1
     assert values(store.read()) == visible
+    assert sum(files[1].values()) < sum(files[0].values()) / 2
+    assert files[2] == files[1]
+
+
+def test_a_date_that_is_long_closed_is_read_without_a_shuffle(spark, tmp_path, capsys):
+    store = METRIC_WRITES.at(spark, str(tmp_path))
+    store.append(with_write_folders(frame(spark, "metric_writes", map(document_write, range(3)))))
+    upkeep.compact_writes(store, cutoff=START + timedelta(days=2))
+    store.read().explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert values(store.read(), "write_id") == [(2,)]
 
 
 def test_exported_bulks_read_back_as_exactly_the_current_documents(spark, odd_data):

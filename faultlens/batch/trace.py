@@ -2,19 +2,22 @@
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from faultlens.operators.events import require_keys
 from faultlens.operators.lines import encode_line, is_encodable
 from faultlens.operators.retime import Pacing, retime
 from faultlens.schemas import TRACE_LAYOUTS, ddl
-from faultlens.session import materialize
-from faultlens.sinks.event_log import append_lines
+from faultlens.sinks.event_log import append_lines, carried_line, set_aside
+from faultlens.sinks.release import finish_releases, release
 from faultlens.sources.files import Folder
 from faultlens.sources.shards import list_shards, read_shards
 from faultlens.sources.tables import table_path
@@ -26,7 +29,7 @@ def ingest_shards(spark: SparkSession, root: str, target: str, numbers: range =
     """Load a range of shards into six typed tables, and report their ``field_completeness`` as stored.
 
     ``target`` becomes a data folder that all trace queries can read. Absent shards are skipped, and so are those
-    that it already holds. A shard is moved into place only when it is complete.
+    that it already holds. A load that was cut short is completed first.
     """
     if not Folder(spark, root).exists():
         raise FileNotFoundError(f"no trace at {root}")
@@ -34,13 +37,12 @@ def ingest_shards(spark: SparkSession, root: str, target: str, numbers: range =
     def load(table: str) -> DataFrame:
         stored = Folder(spark, table_path(target, table))
         stored.create_if_absent()
+        finish_releases(stored, flatten=False)
         loaded = set(stored.names())
         shards = list_shards(spark, root, table, numbers)
         if new := [shard for shard in shards if f"shard_no={shard.number}" not in loaded]:
-            staging = stored.staging()
-            read_shards(spark, new, table).write.partitionBy("shard_no").parquet(staging.path)
-            for name in staging.names():
-                (staging / name).move_to(stored / name)
+            writer = read_shards(spark, new, table).write.partitionBy("shard_no")
+            release(stored, uuid.uuid4().hex, writer.parquet, flatten=False)
         rows = spark.read.schema(f"{ddl(TRACE_LAYOUTS[table])}, shard_no int").parquet(stored.path)
         return field_completeness(rows.where(F.col("shard_no").isin([shard.number for shard in shards])), table)
 
@@ -77,12 +79,23 @@ def export_event_log(task_events: DataFrame, log_folder: str, rejects_folder: st
     return lines
 
 
-def replay_trace(task_events: DataFrame, origin: datetime, rate: float, log_folder: str) -> DataFrame:
-    """Put the events that have a time on a new clock from ``origin``, append them to a log, and return them.
+class Replay(NamedTuple):
+    """The ``events`` on their new clock, and the number of originals that were ``set_aside``."""
 
-    A replay loses no event: a ``user_hash`` that a line cannot carry is logged as empty.
+    events: DataFrame
+    set_aside: int
+
+
+def replay_trace(
+    task_events: DataFrame, origin: datetime, rate: float, log_folder: str, rejects_folder: str | None = None
+) -> Replay:
+    """Put the events that have a time on a new clock from ``origin``, and append them to a log.
+
+    The files hold ascending spans of time and arrive in that order, so the log can be read in batches of any size
+    and no event is late. A ``user_hash`` that a line cannot carry is logged as empty, and the original row goes to
+    ``rejects_folder``. By default that is ``_rejects/rows`` in the log folder, which readers of the log skip.
     """
-    retimed = materialize(retime(task_events, origin, Pacing(rate)))
-    carried = retimed.withColumn("user_hash", F.when(is_encodable(), F.col("user_hash")))
-    append_lines(carried.select(encode_line().alias("line_text")), log_folder)
-    return retimed
+    retimed = retime(task_events, origin, Pacing(rate))
+    aside = set_aside(require_keys(task_events, ["time_us"]), rejects_folder or f"{log_folder}/_rejects/rows")
+    append_lines(retimed.select("slice_no", "seq", carried_line()), log_folder, file_no="slice_no")
+    return Replay(retimed.drop("slice_no"), aside)

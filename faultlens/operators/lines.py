@@ -71,9 +71,9 @@ def arrival_lag_ms() -> Column:
     return F.unix_millis("broker_ts") - F.col("time_ms")
 
 
-def encode_line(layout: Layout = WIRE_LAYOUT) -> Column:
-    """The row as one line with a field for every position of ``layout``."""
-    return F.concat_ws(",", *(write_field(F.col(field.name), field.type) for field in layout))
+def encode_line(layout: Layout = WIRE_LAYOUT, **values: Column) -> Column:
+    """The row as one line with a field for every position of ``layout``. ``values`` stand in for their columns."""
+    return F.concat_ws(",", *(write_field(values.get(field.name, F.col(field.name)), field.type) for field in layout))
 
 
 def is_encodable(layout: Layout = WIRE_LAYOUT) -> Column:

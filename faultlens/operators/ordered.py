@@ -147,6 +147,8 @@ class OrderedGroups:
                 return groups
         else:
             total = rows.count()
+        if hot_rows:
+            partitions = min(partitions, max(2, int(total // hot_rows)))
         slices = min(partitions * _SLICES_PER_PARTITION, _MAX_SLICES)
         return replace(groups, cuts=materialize(_choose_cuts(positions, total, slices)), slices=slices)
 
@@ -155,7 +157,7 @@ class OrderedGroups:
 
         The key and order columns must not change afterwards.
         """
-        return rows if self.cuts is None or self._slice in rows.columns else self._with_slice(rows)
+        return rows if self.cuts is None or self.slice_column in rows.columns else self._with_slice(rows)
 
     def annotate(self, rows: DataFrame, **looks: Look) -> DataFrame:
         """Add one column per keyword. A column of that name is replaced."""
@@ -163,20 +165,20 @@ class OrderedGroups:
         if self.cuts is None:
             return rows.withColumns(_scans(looks, self.keys, self.order))
 
-        sliced, slice_key = self.spread(rows), (*self.keys, self._slice)
+        sliced, slice_key = self.spread(rows), (*self.keys, self.slice_column)
         within = sliced.withColumns(_scans(looks, slice_key, self.order))
 
         position = F.struct(*self.order)
         summaries = (
-            sliced.where(F.isnotnull(self._slice))
+            sliced.where(F.isnotnull(self.slice_column))
             .groupBy(*slice_key)
             .agg(*(look.summarize(F.col(name), position).alias(name) for name, look in looks.items()))
         )
-        carried = summaries.withColumns(_scans(looks, self.keys, [self._slice])).select(
+        carried = summaries.withColumns(_scans(looks, self.keys, [self.slice_column])).select(
             F.struct(*slice_key).alias("_slice_key"), F.struct(*looks).alias("_carried")
         )
-        # Inside a struct, null keys match each other.
-        joined = within.join(F.broadcast(carried), F.struct(*slice_key) == F.col("_slice_key"), "left")
+        # Computed now, or every further call would double the plan. Inside a struct, null keys match each other.
+        joined = within.join(F.broadcast(materialize(carried)), F.struct(*slice_key) == F.col("_slice_key"), "left")
         merged = {name: look.merge(F.col(name), F.col("_carried")[name]) for name, look in looks.items()}
         return joined.withColumns(merged).select(*rows.columns)
 
@@ -193,7 +195,8 @@ class OrderedGroups:
         return labelled.select(*rows.columns, F.coalesce(own_label, "_earlier_label").alias(name))
 
     @property
-    def _slice(self) -> str:
+    def slice_column(self) -> str:
+        """The helper column of ``spread``. It rises with the order, and is null in a group that is not cut."""
         return "_".join(("_slice", *self.keys, "by", *self.order))
 
     def _group_hash(self) -> Column:
@@ -212,7 +215,7 @@ class OrderedGroups:
             searched = searched.withColumn("_passed", F.expr(f"_passed + {further}"))
         slice_no = F.when(F.isnotnull("_cuts"), F.col("_passed"))
         # A filter on a plain projection would get its own copy of the search, which doubles in size with each step.
-        return searched.select(*rows.columns, F.explode(F.array(slice_no)).alias(self._slice))
+        return searched.select(*rows.columns, F.explode(F.array(slice_no)).alias(self.slice_column))
 
 
 def in_order(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **looks: Look) -> DataFrame:

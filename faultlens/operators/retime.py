@@ -10,12 +10,13 @@ from dataclasses import dataclass
 from datetime import datetime
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from faultlens.functions.clock import SECOND_US, unix_micros_of
 from faultlens.operators.events import require_keys
-from faultlens.operators.ordered import OrderedGroups, first_after, sum_before
+from faultlens.operators.ordered import OrderedGroups, first_after
+from faultlens.session import materialize
 
 _JITTER_PRIME = 7_919
 
@@ -50,16 +51,43 @@ class Pacing:
 
 def event_delays(events: DataFrame, pacing: Pacing) -> DataFrame:
     """Add to each event with a time the ``gap_us`` to the next, whether that is ``capped``, and its ``delay_us``."""
-    return _with_delays(*_file_order(events), pacing)
+    timed, sequence = _file_order(events)
+    gap = F.col("next_us") - F.col("time_us")
+    return sequence.annotate(timed, next_us=first_after("time_us")).select(
+        *timed.columns,
+        gap.alias("gap_us"),
+        pacing.is_capped(gap).alias("capped"),
+        pacing.delay_us(gap, F.col("seq")).alias("delay_us"),
+    )
 
 
 def retime(events: DataFrame, origin: datetime, pacing: Pacing) -> DataFrame:
-    """Replace ``time_us`` by ``time_ms``: ``origin`` plus the delays of all earlier events."""
+    """Replace ``time_us`` by ``time_ms``: ``origin`` plus the delays of all earlier events.
+
+    The added ``slice_no`` rises with ``seq``, and each of its values lies in one partition. The events are read and
+    shuffled once: each slice adds up its own delays, and one row per slice then gives the time at which it begins.
+    """
     timed, sequence = _file_order(events)
-    delayed = _with_delays(sequence.spread(timed), sequence, pacing)
-    elapsed = sequence.annotate(delayed, elapsed_us=sum_before("delay_us"))
-    time_ms = _divide(F.col("elapsed_us") + unix_micros_of(origin), 1_000)
-    return elapsed.withColumn("time_us", time_ms).select(*events.columns).withColumnRenamed("time_us", "time_ms")
+    sliced = sequence.spread(timed).select(*events.columns, F.zeroifnull(sequence.slice_column).alias("slice_no"))
+
+    def with_elapsed(rows: DataFrame, name: str, order: WindowSpec, first_us: str, lasts_us: Column) -> DataFrame:
+        """Each row lasts for some time and then pauses, as the gap from its ``time_us`` to the next row says."""
+        gaps = rows.withColumn("_gap_us", F.lead(first_us).over(order) - F.col("time_us"))
+        total = F.sum(lasts_us + pacing.delay_us(F.col("_gap_us"), F.col("seq")))
+        earlier = total.over(order.rowsBetween(Window.unboundedPreceding, -1))
+        return gaps.withColumn(name, F.coalesce(earlier, F.lit(0))).drop("_gap_us")
+
+    in_slice = Window.partitionBy("slice_no").orderBy("seq")
+    sliced = materialize(with_elapsed(sliced, "within_us", in_slice, "time_us", F.lit(0)))
+    slices = sliced.groupBy("slice_no").agg(
+        F.min_by("time_us", "seq").alias("first_us"),
+        *(F.max_by(name, "seq").alias(name) for name in ("time_us", "within_us", "seq")),
+    )
+    slices = with_elapsed(slices, "begins_us", Window.orderBy("slice_no"), "first_us", F.col("within_us"))
+    placed = sliced.join(F.broadcast(slices.select("slice_no", "begins_us")), "slice_no")
+    time_ms = _divide(F.col("begins_us") + F.col("within_us") + unix_micros_of(origin), 1_000)
+    retimed = placed.withColumn("time_us", time_ms).select(*events.columns, "slice_no")
+    return retimed.withColumnRenamed("time_us", "time_ms")
 
 
 def _file_order(events: DataFrame) -> tuple[DataFrame, OrderedGroups]:
@@ -67,16 +95,6 @@ def _file_order(events: DataFrame) -> tuple[DataFrame, OrderedGroups]:
     return timed, OrderedGroups.measure(timed, keys=[], order=["seq"])
 
 
-def _with_delays(timed: DataFrame, sequence: OrderedGroups, pacing: Pacing) -> DataFrame:
-    gap = F.col("next_us") - F.col("time_us")
-    return sequence.annotate(timed, next_us=first_after("time_us")).select(
-        *timed.columns,
-        gap.alias("gap_us"),
-        pacing.is_capped(gap).alias("capped"),
-        pacing.delay_us(gap, F.col("seq")).alias("delay_us"),
-    )
-
-
 def _divide(value: Column, divisor: int) -> Column:
     """Integer division, which stays exact where a double would not."""
     return F.call_function("div", value, F.lit(divisor))

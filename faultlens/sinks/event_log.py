@@ -2,9 +2,42 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+import uuid
 
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-def append_lines(rows: DataFrame, log_folder: str, line: str = "line_text") -> None:
-    """Write column ``line`` into new files. Files already in the folder are left as they are."""
-    rows.select(line).write.mode("append").text(log_folder)
+from faultlens.operators.lines import encode_line, is_encodable
+from faultlens.sinks.release import release
+from faultlens.sources.files import Folder
+
+log = logging.getLogger(__name__)
+
+
+def append_lines(rows: DataFrame, log_folder: str, label: str | None = None, file_no: str | None = None) -> bool:
+    """Write ``line_text`` into new files, once per ``label``. Files already in the folder are left as they are.
+
+    With the column ``file_no``, each of its values gets files of its own, in order of ``seq``, and a stream of the
+    log takes them in order of that value.
+    """
+    if file_no is None:
+        writer = rows.select("line_text").write
+    else:
+        numbered = rows.withColumn("file", F.lpad(F.col(file_no).cast("string"), 10, "0"))
+        writer = numbered.sortWithinPartitions("file", "seq").select("file", "line_text").write.partitionBy("file")
+    return release(Folder(rows.sparkSession, log_folder), label or uuid.uuid4().hex, writer.text)
+
+
+def carried_line() -> Column:
+    """An event's ``line_text``. A ``user_hash`` that a line cannot carry is left empty; see ``set_aside``."""
+    return encode_line(user_hash=F.when(is_encodable(), F.col("user_hash"))).alias("line_text")
+
+
+def set_aside(events: DataFrame, rejects_folder: str, label: str | None = None) -> int:
+    """Keep the events whose text a line cannot carry as Parquet, once per ``label``, and report their number."""
+    originals = events.where(~is_encodable())
+    if count := originals.count():
+        release(Folder(events.sparkSession, rejects_folder), label or uuid.uuid4().hex, originals.write.parquet)
+        log.warning("%d events were logged without their user_hash; the originals are in %s", count, rejects_folder)
+    return count

@@ -7,24 +7,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.functions.clock import instant
+from faultlens.functions.clock import unix_micros_of
 from faultlens.functions.fields import strip_white_space
 from faultlens.sources.files import Folder
+from faultlens.sources.tables import EVERY_FILE
 
 
 def stream_log(
     spark: SparkSession, log_folder: str, after: datetime | None = None, max_files_per_batch: int | None = None
 ) -> DataFrame:
-    """Stream ``line_text``, each log line without white space at its ends.
+    """Stream ``line_text``, each log line without white space at its ends, and its ``origin``.
 
-    With ``after``, only files modified strictly later are read. A file is read once, so writers must put it in
-    the folder when it is finished, and half a line is never seen. The stream may start before the first writer.
+    With ``after``, only files closed strictly later are read. A file was closed at the time that a folder
+    ``closed_us=<Unix microseconds>`` above it names, or else when it was last modified. Origins sort like the files'
+    closing times, and then like places within a file.
+
+    A file is read once, however old it is. Writers must put it in the folder when it is finished, and half a line
+    is never seen. The stream may start before the first writer.
     """
     Folder(spark, log_folder).create_if_absent()
-    reader = spark.readStream
+    reader = spark.readStream.options(**EVERY_FILE)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    lines = reader.text(log_folder, lineSep="\n", recursiveFileLookup=True)
+    lines = reader.text(log_folder, lineSep="\n")
+
+    named_us = F.substring_index(F.substring_index("_metadata.file_path", "/closed_us=", -1), "/", 1)
+    closed_us = F.when(F.col("_metadata.file_path").contains("/closed_us="), named_us.try_cast("bigint"))
+    closed_us = F.coalesce(closed_us, F.unix_micros("_metadata.file_modification_time"))
     if after is not None:
-        lines = lines.where(F.col("_metadata.file_modification_time") > instant(after))
-    return lines.select(strip_white_space("value").alias("line_text"))
+        lines = lines.where(closed_us > unix_micros_of(after))
+    closed, place = (F.lpad(n.cast("string"), 18, "0") for n in (closed_us, F.col("_metadata.file_block_start")))
+    origin = F.concat_ws("-", closed, F.hex(F.substring(F.col("_metadata.file_name").cast("binary"), 1, 50)), place)
+    return lines.select(strip_white_space("value").alias("line_text"), origin.alias("origin"))

@@ -1,6 +1,6 @@
 """Restoring archived lines and messages as files, so that the file-based jobs can run over them again.
 
-Spark writes the data; only renames and time stamps are done file by file.
+Spark writes the data; only renames are done file by file.
 """
 
 from __future__ import annotations
@@ -12,7 +12,6 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.functions.clock import floor_to
 from faultlens.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -40,15 +39,9 @@ def restore_trace_files(trace_lines: DataFrame, root: str) -> None:
 
 
 def restore_log_files(log_lines: DataFrame, log_folder: str) -> None:
-    """Write the lines into a new log folder, in files whose modification time is their ``file_modified_at``."""
-    # File times are in milliseconds. Rounding up keeps a file later than any start time that it followed.
-    closed_ms = (floor_to(F.unix_micros("file_modified_at") + 999, 1_000) / 1_000).cast("bigint")
-    log_lines.select(closed_ms.alias("closed_ms"), "line_text").write.partitionBy("closed_ms").text(log_folder)
-    folder = Folder(log_lines.sparkSession, log_folder)
-    for name in folder.names():
-        closed = folder / name
-        for file_name in closed.names():
-            closed.set_modified(file_name, int(_partition_value(name)))
+    """Write the lines into a new log folder, below subfolders that name their ``file_modified_at``."""
+    lines = log_lines.select(F.unix_micros("file_modified_at").alias("closed_us"), "line_text")
+    lines.hint("rebalance", "closed_us").write.partitionBy("closed_us").text(log_folder)
 
 
 def deliver(rows: DataFrame, delivery: Column, inbox: str) -> Iterator[int]:

@@ -15,8 +15,9 @@ from faultlens.sources.files import Folder
 _SHARD_NAME = r"part-([0-9]{5})-of-[0-9]{5}\.csv\.gz"
 _SHARD_FILE = rf"/{_SHARD_NAME}(?:/part-([0-9]+)[^/]*)?$"
 
-_PARTS_PER_SHARD = 10_000
-_LINES_PER_PART = 1 << 33
+# Beside a shard's number of five digits, ``seq`` has room for this many parts of this many lines.
+_PARTS_PER_SHARD, _LINES_PER_PART = 1 << 18, 1 << 28
+_ROWS_PER_TASK = 1 << 33
 
 
 class Shard(NamedTuple):
@@ -65,9 +66,13 @@ def _read_lines(spark: SparkSession, shards: Sequence[Shard]) -> DataFrame:
     """A shard is one file or a folder of numbered parts. Each is read by one task, from its first line on."""
 
     def path_number(group: int) -> Column:
-        return F.regexp_extract("_metadata.file_path", _SHARD_FILE, group).try_cast("bigint")
-
-    shard_no, part_no = path_number(1), F.coalesce(path_number(2), F.lit(0))
-    seq = (shard_no * _PARTS_PER_SHARD + part_no) * _LINES_PER_PART + F.monotonically_increasing_id() % _LINES_PER_PART
-    lines = spark.read.text([shard.path for shard in shards])
-    return lines.select(seq.alias("seq"), shard_no.cast("int").alias("shard_no"), "value")
+        return F.nullif(F.regexp_extract("_metadata.file_path", _SHARD_FILE, group), F.lit("")).cast("bigint")
+
+    numbers = [path_number(1), path_number(2), F.monotonically_increasing_id() % _ROWS_PER_TASK]
+    lines = spark.read.text([shard.path for shard in shards]).select(*numbers, "value")
+    shard_no, part_no, line_no = map(F.col, ("shard_no", "part_no", "line_no"))
+    # A shard that is one file has no part number, and all the room of its parts for its lines.
+    fits = part_no.isNull() | (part_no < _PARTS_PER_SHARD) & (line_no < _LINES_PER_PART)
+    seq = F.when(fits, (shard_no * _PARTS_PER_SHARD + F.zeroifnull(part_no)) * _LINES_PER_PART + line_no)
+    seq = seq.otherwise(F.raise_error("a shard has too many parts, or a part too many lines, to number them"))
+    return lines.toDF("shard_no", "part_no", "line_no", "value").select(seq.alias("seq"), shard_no.cast("int"), "value")

@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultlens.schemas import TABLE_SCHEMAS
 
+# By default a file stream skips files that are a week older than the newest. The price of never doing so is that
+# Spark remembers the name of every file that a checkpoint has seen.
+EVERY_FILE = {"maxFileAge": "100000d", "recursiveFileLookup": "true"}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -24,4 +28,4 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_folder(spark: SparkSession, folder: str, name: str, **options: str) -> DataFrame:
     """Stream the Parquet files that arrive anywhere below ``folder`` as rows of table ``name``."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options).parquet(folder, recursiveFileLookup=True)
+    return spark.readStream.schema(TABLE_SCHEMAS[name]).options(**EVERY_FILE | options).parquet(folder)

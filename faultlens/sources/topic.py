@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.schemas import DEFAULT_TOPIC, TABLE_SCHEMAS
+from faultlens.sinks.release import release
 from faultlens.sources.files import Folder
 from faultlens.sources.tables import stream_folder
 
@@ -91,7 +92,7 @@ def to_kafka_records(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files of messages. A batch is moved into place when it is complete, and never twice.
+    """Parquet files of messages. A batch is released when it is complete, and never twice.
 
     Like a broker's topic it comes into being on first use, so consumers may start before the producer.
     """
@@ -108,18 +109,14 @@ class FolderTopic:
         return spark.read.schema(TABLE_SCHEMAS["topic_messages"]).parquet(self.path, recursiveFileLookup=True)
 
     def publish(self, lines: DataFrame, label: str, batch_no: int = 0) -> bool:
-        topic = Folder(lines.sparkSession, self.path)
-        batch = topic / f"batch-{label}"
-        if batch.exists():
-            return False
+        """Lines with an ``origin`` reach consumers in its order, even if they take few files at a time."""
+        order = ["origin"] if "origin" in lines.columns else []
         position = F.monotonically_increasing_id() % _OFFSETS_PER_BATCH
-        messages = to_kafka_records(lines).select(
+        messages = lines.select(
+            *order,
             F.spark_partition_id().cast("bigint").alias("partition_id"),
             (position + batch_no * _OFFSETS_PER_BATCH).alias("msg_offset"),
             F.current_timestamp().alias("broker_ts"),
-            F.col("value").alias("payload"),
+            F.col("line_text").cast("binary").alias("payload"),
         )
-        staging = topic.staging()
-        messages.write.parquet(staging.path)
-        staging.move_to(batch)
-        return True
+        return release(Folder(lines.sparkSession, self.path), label, messages.write.partitionBy(order).parquet)

@@ -6,18 +6,26 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from faultlens.batch.backfill import SHARD_METRICS, backfill_metrics, merge_shards
 from faultlens.batch.trace import export_event_log, ingest_shards, replay_trace
-from faultlens.functions.clock import DAY_US
+from faultlens.functions.clock import DAY_US, SECOND_US
+from faultlens.operators.events import with_event_time
 from faultlens.operators.lines import parse_lines
+from faultlens.operators.metrics import failure_metrics
 from faultlens.operators.retime import Pacing, event_delays
 from faultlens.schemas import WIRE_LAYOUT, names
 from faultlens.sinks.metrics_store import MetricsTable
+from faultlens.sources.files import Folder
 from faultlens.sources.restore import restore_trace_files
 from faultlens.sources.shards import list_shards, read_shards, scan_trace
 from faultlens.sources.tables import read_table
+from faultlens.sources.topic import open_topic
+from faultlens.streaming.metrics import run_metrics_job
+from faultlens.streaming.producer import publish_log
+from faultlens.streaming.runner import AVAILABLE_NOW
 from tests.rows import START, START_MS, frame, values
 
 REPLAYED_TIMES = (0, 0, 500, 2_000_500, 4_000_501, 4_000_000, None)
@@ -123,23 +131,74 @@ def test_a_rate_must_be_positive(rate):
 def test_a_replay_appends_every_timed_event_and_leaves_older_files_alone(spark, tmp_path):
     (tmp_path / "older.txt").write_text("1,,,,,,,4\n")
     rows = ({"time_us": time, "user_hash": "a,b", "scheduling_class": 2} for time in REPLAYED_TIMES)
-    replay_trace(frame(spark, "task_events", rows), START, 1.0, str(tmp_path))
+    assert replay_trace(frame(spark, "task_events", rows), START, 1.0, str(tmp_path)).set_aside == 6
+    originals = values(spark.read.parquet(str(tmp_path / "_rejects/rows")), "seq", "time_us", "user_hash")
+    assert originals == [(seq, time, "a,b") for seq, time in enumerate(REPLAYED_TIMES[:6])]
 
     offsets_ms = (0, 0, 500, 2_000_500, 2_001_523, 2_001_523)
     logged = values(read_log(spark, tmp_path), "time_ms", "scheduling_class")
     assert logged == [(1, 4), *((START_MS + offset, 2) for offset in offsets_ms)]
 
 
-def test_a_backfill_replaces_only_its_own_dates(spark, tmp_path):
-    def events(day, *jobs):
-        noon = day * DAY_US + DAY_US // 2
-        return frame(spark, "task_events", ({"time_us": noon, "machine_id": 7, "job_id": job} for job in jobs))
+def test_a_replayed_log_is_in_order_and_nothing_is_late_in_small_batches(spark, tmp_path, checkpoint):
+    rows = ({"time_us": n * SECOND_US, "machine_id": 7, "job_id": n % 3} for n in range(4_000))
+    log, topic = tmp_path / "log", open_topic(f"{tmp_path}/topics?maxFilesPerTrigger=2")
+    replay_trace(frame(spark, "task_events", rows).repartition(5), START, 1_000.0, str(log))
+    files = sorted(log.glob("[!_.]*"), key=lambda path: path.stat().st_mtime_ns)
+    times = [int(line.split(",")[0]) for path in files for line in path.read_text().splitlines()]
+    assert times == [START_MS + n * 1_000 for n in range(4_000)]
 
-    table = MetricsTable(spark, str(tmp_path))
-    backfill_metrics(events(1, 10, 11).union(events(2, 20)), "us", table)
-    for _ in range(2):
-        backfill_metrics(events(1, 10).withColumn("time_ms", F.expr("time_us div 1000")), "ms", table)
-    assert values(table.documents().groupBy("job_id").sum("total_events")) == [(10, 4), (20, 4)]
+    table = MetricsTable(spark, str(tmp_path / "store"))
+    publish_log(spark, str(log), topic, f"{checkpoint}/producer", AVAILABLE_NOW, max_files_per_batch=5)
+    report = run_metrics_job(spark, topic, table, f"{checkpoint}/metrics", AVAILABLE_NOW)
+    assert (report.batches >= 4, report.late_rows) == (True, 0)
+    assert values(table.documents(), F.sum("total_events")) == [(16_000,)]
+
+
+@pytest.mark.parametrize("order", [(0, 1, 2, 1), (2, 0, 1)], ids=["forwards and again", "out of order"])
+def test_backfills_of_adjoining_times_equal_one_over_all(spark, tmp_path, order):
+    def events(*seconds):
+        rows = ({"time_us": 2 * DAY_US + second * SECOND_US, "machine_id": 7, "job_id": 1} for second in seconds)
+        return frame(spark, "task_events", rows)
+
+    loads, table = [(-80_000, -130, -70, -1), (10, 20), (45, 89, 200, 50_000)], MetricsTable(spark, str(tmp_path))
+    for number in order:
+        backfill_metrics(events(*loads[number]).withColumn("time_ms", F.expr("time_us div 1000")), "ms", table)
+    at_once = failure_metrics(with_event_time(events(*sum(loads, ())), "time_us", "us"))
+    assert values(table.documents()) == values(at_once)
+
+
+def test_a_backfill_of_a_part_takes_nothing_from_the_windows_around_it(spark, tmp_path):
+    rows = ({"time_us": 20 * n * SECOND_US, "machine_id": 7, "job_id": 1} for n in range(100))
+    events, table = frame(spark, "task_events", rows), MetricsTable(spark, str(tmp_path))
+    backfill_metrics(events, "us", table)
+    whole = values(table.documents())
+    backfill_metrics(events.where("seq between 40 and 60"), "us", table)
+    assert values(table.documents()) == whole
+
+
+def test_parts_of_a_shard_stay_in_its_range_or_are_refused(spark, tmp_path):
+    def add_part(number: int) -> None:
+        (parts / f"part-{number}.txt.gz").write_bytes(gzip.compress(b"1,,1"))
+
+    (parts := write_shard(tmp_path, "job_events", 2, "1,,2").with_name("part-00001-of-00500.csv.gz")).mkdir()
+    add_part(200_000)
+    assert [job for _, job in values(scan_trace(spark, str(tmp_path), "job_events"), "seq", "job_id")] == [1, 2]
+    add_part(300_000)
+    with pytest.raises(PySparkException, match="too many parts"):
+        scan_trace(spark, str(tmp_path), "job_events").collect()
+
+
+def test_an_ingest_that_stopped_between_two_moves_is_completed(spark, trace, tmp_path, monkeypatch):
+    def move_and_stop(*arguments, move_to=Folder.move_to):
+        move_to(*arguments)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+        patch.setattr(Folder, "move_to", move_and_stop)
+        ingest_shards(spark, trace, str(tmp_path / "data"))
+    ingest_shards(spark, trace, str(tmp_path / "data"))
+    assert read_table(spark, str(tmp_path / "data"), "task_events").count() == 6
 
 
 def test_shards_merge_into_shared_windows_once_each_in_any_order(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
@@ -17,14 +18,18 @@ from faultlens.operators.lookup import lookup_join
 _RIDGE = 1e-3
 
 
-def with_track_records(rows: DataFrame, outcomes: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def with_track_records(
+    rows: DataFrame, outcomes: DataFrame, keys: Sequence[str], value: str, is_revision: str | None = None
+) -> DataFrame:
     """For each key, add ``<key>_count`` and ``<key>_sum``: the number and summed ``value`` of its earlier outcomes.
 
     An outcome counts from the minute after its ``time_us`` on, and a null key has no record. Outcomes are summed
     per minute first, so a window sees one row per minute however busy its key is. ``rows`` are read once per key.
+    An outcome marked in the column ``is_revision`` corrects an earlier one: it adds to the sum but not to the count.
     """
     minute = floor_to("time_us", MINUTE_US).alias("minute")
-    known = outcomes.select(*keys, minute, F.col(value).cast("double").alias("value"))
+    counted = ~F.col(is_revision) if is_revision else F.isnotnull(value)
+    known = outcomes.select(*keys, minute, F.col(value).cast("double").alias("value"), counted.alias("counted"))
     entries = known.unionByName(rows.select(*keys, minute, F.lit(True).alias("asked")), allowMissingColumns=True)
 
     enriched = rows.select("*", minute)
@@ -33,7 +38,7 @@ def with_track_records(rows: DataFrame, outcomes: DataFrame, keys: Sequence[str]
         totals = {f"{key}_count": F.sum("count").over(earlier), f"{key}_sum": F.sum("sum").over(earlier)}
         minutes = require_keys(entries, [key]).groupBy(key, "minute")
         minutes = minutes.agg(
-            F.count("value").alias("count"), F.sum("value").alias("sum"), F.bool_or("asked").alias("asked")
+            F.count_if("counted").alias("count"), F.sum("value").alias("sum"), F.bool_or("asked").alias("asked")
         )
         records = minutes.withColumns(totals).where("asked").select(key, "minute", *totals)
         enriched = lookup_join(enriched, records, [key, "minute"]).fillna(0, list(totals))
@@ -51,12 +56,22 @@ def log_odds(chance: Column) -> Column:
 
 def fit_logistic(training: DataFrame, label: Column, features: Sequence[Column]) -> Column:
     """The fitted chance that ``label`` is true. Without examples of both labels it is a constant."""
+    return logistic(logistic_weights(training, label, features), features)
+
+
+def logistic_weights(training: DataFrame, label: Column, features: Sequence[Column]) -> list[float]:
+    """The intercept and then the weight of each feature, for a model that is to be stored."""
     examples = _examples(training, label, features)
     count, positives = examples.agg(F.count("*"), F.count_if(F.col("label") > 0)).first()
     if positives in (0, count):
-        return F.lit((positives + 1) / (count + 2))
+        return [math.log((positives + 1) / (count - positives + 1))] + [0.0] * len(features)
     model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(examples)
-    return 1 / (1 + F.exp(-_linear(model.intercept, model.coefficients, features)))
+    return [model.intercept, *map(float, model.coefficients)]
+
+
+def logistic(weights: Sequence[float], features: Sequence[Column]) -> Column:
+    """The chance that ``logistic_weights`` give. A null feature counts as 0."""
+    return 1 / (1 + F.exp(-_linear(weights[0], weights[1:], features)))
 
 
 def fit_linear(training: DataFrame, label: Column, features: Sequence[Column]) -> Column:

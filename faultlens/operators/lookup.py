@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.session import materialize
@@ -13,28 +13,37 @@ BROADCAST_SETTING = "spark.faultlens.maxBroadcastBytes"
 
 _DEFAULT_MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 _BYTES_PER_FIELD = 16
-_SALTS = 16
 
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join ``rows``, a batch or a stream, to ``lookup``, which is computed once and then measured.
+class Lookup:
+    """A table that is computed and measured once, and can then be joined to any number of batches.
 
-    If it ``fits_broadcast``, ``rows`` are not shuffled. Otherwise both sides are. Adaptive execution then splits
-    the hot keys of a batch; it is off in a stateful stream, whose keys are salted instead.
+    If it ``fits_broadcast``, they are not shuffled. Otherwise both sides are, and adaptive execution splits hot keys.
     """
-    lookup = materialize(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), how)
-    if not rows.isStreaming:
-        return rows.join(lookup.hint("merge"), list(keys), how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(_SALTS)))
-    copies = lookup.withColumn("_salt", F.explode(F.lit(list(range(_SALTS)))))
-    return salted.join(copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+    def __init__(self, flat_rows: DataFrame):
+        rows = materialize(flat_rows)
+        self._rows = F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+
+    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+        return rows.join(self._rows, list(keys), how)
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join ``rows`` to a ``Lookup`` that is needed only once."""
+    return Lookup(lookup).join(rows, keys, how)
 
 
 def fits_broadcast(flat_rows: DataFrame) -> bool:
     """Measure rows of numbers and text, and compare them with the setting ``spark.faultlens.maxBroadcastBytes``."""
-    limit = int(flat_rows.sparkSession.conf.get(BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+    return (flat_rows.agg(F.sum(row_bytes(flat_rows))).first()[0] or 0) <= max_broadcast_bytes(flat_rows.sparkSession)
+
+
+def max_broadcast_bytes(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_SETTING, str(_DEFAULT_MAX_BROADCAST_BYTES)))
+
+
+def row_bytes(flat_rows: DataFrame) -> Column:
+    """About how much memory each row of numbers and text takes."""
     texts = (F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in flat_rows.dtypes if kind == "string")
-    row_size = sum(texts, F.lit(_BYTES_PER_FIELD * len(flat_rows.columns)))
-    return (flat_rows.agg(F.sum(row_size)).first()[0] or 0) <= limit
+    return sum(texts, F.lit(_BYTES_PER_FIELD * len(flat_rows.columns)))

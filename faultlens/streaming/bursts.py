@@ -2,7 +2,8 @@
 
 Spark's session windows would hold a burst's jobs in one state row, and emit it only once it is over. Here the
 state is two tables, so open bursts can be read, a machine that never stops failing is spread over many tasks,
-and a late failure can still join two bursts into one.
+and a late failure can still join two bursts into one. A batch reads only the bursts that end in its own hours or
+later, and their jobs; earlier failures are never read again.
 """
 
 from __future__ import annotations
@@ -10,55 +11,56 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.functions.clock import SECOND_US, floor_to, utc_date
+from faultlens.functions.clock import HOUR_US, SECOND_US, floor_to
 from faultlens.functions.events import is_failure, sums
 from faultlens.operators.latest import latest_per_key
 from faultlens.operators.lines import live_events
-from faultlens.operators.lookup import lookup_join
 from faultlens.operators.ordered import OrderedGroups
 from faultlens.schemas import MACHINE_JOB
 from faultlens.session import materialize
 from faultlens.sinks.table import Table, TableSpec
 from faultlens.sources.topic import Topic
+from faultlens.streaming.history import BY_HOUR, hour_no, hours_of
 from faultlens.streaming.runner import EVERY_SECOND, Batch, RunReport, run_batches
 
-_SPAN = "first_us bigint, last_us bigint, failures bigint"
-
-# A piece is one job's failures on one machine within a period as long as the gap, so it never spans two bursts.
-BURST_PIECES = TableSpec(
-    f"machine_id bigint, job_id bigint, {_SPAN}, first_date date", partition_by=("first_date",), self_compacting=True
-)
-# A burst that got an earlier start, or was joined to another, is written once more as no longer standing.
+# A burst is filed under its end. When that moves, the old row is written once more as no longer standing.
+# Its id is the time at which it was first known to start.
 BURSTS = TableSpec(
-    f"machine_id bigint, {_SPAN}, job_count bigint, standing boolean, first_date date",
-    key=("machine_id", "first_us"),
-    partition_by=("first_date",),
+    "machine_id bigint, burst_id bigint, first_us bigint, last_us bigint, failures bigint, job_count bigint, "
+    "standing boolean, hour_no bigint",
+    key=("machine_id", "last_us"),
+    partition_by=BY_HOUR,
     self_compacting=True,
 )
+BURST_JOBS = TableSpec(
+    "machine_id bigint, burst_id bigint, job_id bigint, hour_no bigint", partition_by=BY_HOUR, self_compacting=True
+)
+
+_BURST = ["machine_id", "burst_id"]
+_RUN = ["machine_id", "run"]
 
 
 def run_burst_detection(
     spark: SparkSession, topic: Topic, target: str, checkpoint: str, trigger: str = EVERY_SECOND, gap_s: int = 120
 ) -> RunReport:
     """Keep the bursts below ``target`` current. A failure at most ``gap_s`` after the last continues its burst."""
-    pieces, bursts = BURST_PIECES.at(spark, f"{target}/pieces"), BURSTS.at(spark, f"{target}/bursts")
-    gap_us = gap_s * SECOND_US
+    jobs, bursts = BURST_JOBS.at(spark, f"{target}/jobs"), BURSTS.at(spark, f"{target}/bursts")
 
     def update(batch: Batch) -> bool:
-        is_new = pieces.append(_dated(_merge_pieces(batch.rows, gap_us)), batch.label)
-        arrived = pieces.batch(batch.label)
-        if not bursts.labels():
-            bursts.append(_dated(_bursts_of(arrived, gap_us)), batch.label)
-        elif batch.label not in bursts.labels():
-            bursts.append(_dated(_changed_bursts(arrived, pieces, bursts, gap_us)), batch.label)
-        return is_new
-
-    time_us = F.unix_micros("event_ts")
+        if batch.label in bursts.labels():
+            return False
+        members = _with_reopened_bursts(_pieces(batch.rows, gap_s * SECOND_US), bursts, gap_s * SECOND_US)
+        merged = _merged(members)
+        jobs.append(_new_jobs(members, merged, jobs), batch.label)
+        grown = merged.join(jobs.batch(batch.label).groupBy(_BURST).count(), _BURST, "left")
+        grown = grown.withColumn("job_count", F.col("job_count") + F.zeroifnull("count")).drop("count", "run")
+        retired = members.where(F.isnotnull("burst_id")).drop("job_id", "run").withColumn("standing", F.lit(False))
+        changed = latest_per_key(grown.unionByName(retired), BURSTS.key, ["standing"])
+        return bursts.append(changed.select("*", hour_no(F.col("last_us"))), batch.label)
+
     failures = live_events(topic.stream(spark)).where(is_failure())
-    singles = failures.select(
-        *MACHINE_JOB, time_us.alias("first_us"), time_us.alias("last_us"), F.lit(1).alias("failures")
-    )
-    return run_batches(singles, update, checkpoint, trigger)
+    timed = failures.select(*MACHINE_JOB, F.unix_micros("event_ts").alias("time_us"))
+    return run_batches(timed, update, checkpoint, trigger)
 
 
 def read_bursts(spark: SparkSession, target: str) -> DataFrame:
@@ -68,40 +70,43 @@ def read_bursts(spark: SparkSession, target: str) -> DataFrame:
     return standing.select("machine_id", *bounds, "failures", "job_count")
 
 
-def _dated(spans: DataFrame) -> DataFrame:
-    return spans.withColumn("first_date", utc_date(F.timestamp_micros("first_us")))
-
-
-def _merge_pieces(pieces: DataFrame, gap_us: int) -> DataFrame:
-    grouped = pieces.groupBy(*MACHINE_JOB, floor_to("first_us", gap_us).alias("period"))
-    spans = grouped.agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"), *sums("failures"))
-    return spans.drop("period")
-
-
-def _changed_bursts(arrived: DataFrame, pieces: Table, bursts: Table, gap_us: int) -> DataFrame:
-    """Rebuild each machine's bursts from the first one that the pieces which have just ``arrived`` can reach."""
-    reach = arrived.groupBy("machine_id").agg((F.min("first_us") - gap_us).alias("from_us"))
-    reopened = materialize(_read_from(bursts, "last_us", reach).where("standing"))
-
-    starts = reopened.select("machine_id", "first_us").union(arrived.select("machine_id", "first_us"))
-    resume = starts.groupBy("machine_id").agg(F.min("first_us").alias("from_us"))
-    rebuilt = _bursts_of(materialize(_merge_pieces(_read_from(pieces, "first_us", resume), gap_us)), gap_us)
-    return latest_per_key(rebuilt.unionByName(reopened.withColumn("standing", F.lit(False))), BURSTS.key, ["standing"])
+def _pieces(failures: DataFrame, gap_us: int) -> DataFrame:
+    """One job's failures on one machine within a period as long as the gap, which cannot span two bursts."""
+    spans = failures.groupBy(*MACHINE_JOB, floor_to("time_us", gap_us).alias("period")).agg(
+        F.min("time_us").alias("first_us"), F.max("time_us").alias("last_us"), F.count("*").alias("failures")
+    )
+    return materialize(spans.drop("period"))
 
 
-def _read_from(table: Table, time: str, machines: DataFrame) -> DataFrame:
-    """The rows of ``machines`` whose ``time`` is their machine's ``from_us`` or later. Older files are skipped."""
-    recent = table.read(where=F.col(time) >= machines.agg(F.min("from_us")).first()[0])
-    own = lookup_join(recent, machines, ["machine_id"], "inner")
-    return own.where(F.col(time) >= F.col("from_us")).drop("from_us", "first_date")
+def _with_reopened_bursts(pieces: DataFrame, bursts: Table, gap_us: int) -> DataFrame:
+    """The pieces and the stored bursts that they may reach, each with the ``run`` that it now belongs to."""
+    reach = pieces.groupBy("machine_id").agg(F.min("first_us").alias("from_us"), F.max("last_us").alias("to_us"))
+    from_us = (pieces.agg(F.min("first_us")).first()[0] or 0) - gap_us
+    recent = bursts.read(partitions=lambda partition: int(partition["hour_no"]) >= from_us // HOUR_US)
+    in_reach = (F.col("last_us") >= F.col("from_us") - gap_us) & (F.col("first_us") <= F.col("to_us") + gap_us)
+    reopened = recent.where("standing").join(reach, "machine_id").where(in_reach)
+    members = pieces.unionByName(reopened.drop("standing", "hour_no", "from_us", "to_us"), allowMissingColumns=True)
+    machines = OrderedGroups.measure(pieces, ["machine_id"], ["first_us", "job_id"])
+    return materialize(machines.label_runs(members, "run", "first_us", start="first_us", end="last_us", max_gap=gap_us))
 
 
-def _bursts_of(pieces: DataFrame, gap_us: int) -> DataFrame:
-    machines = OrderedGroups.measure(pieces, ["machine_id"], ["first_us", "job_id"])
-    labelled = machines.label_runs(pieces, "burst", "first_us", start="first_us", end="last_us", max_gap=gap_us)
-    return labelled.groupBy("machine_id", F.col("burst").alias("first_us")).agg(
+def _merged(members: DataFrame) -> DataFrame:
+    """One burst per run. It goes on as the run's stored burst with the most jobs, whose ``job_count`` it still has."""
+    largest = F.max(F.struct("job_count", "burst_id"))
+    return members.groupBy(_RUN).agg(
+        F.coalesce(largest["burst_id"], "run").alias("burst_id"),
+        F.min("first_us").alias("first_us"),
         F.max("last_us").alias("last_us"),
         *sums("failures"),
-        F.count_distinct("job_id").alias("job_count"),
+        F.zeroifnull(largest["job_count"]).alias("job_count"),
         F.lit(True).alias("standing"),
     )
+
+
+def _new_jobs(members: DataFrame, merged: DataFrame, jobs: Table) -> DataFrame:
+    """The jobs that each merged burst gains, from new pieces and from the bursts that it absorbs."""
+    stored = jobs.read(partitions=hours_of(members, F.col("burst_id"))).drop("hour_no")
+    inherited = stored.join(members.select(*_BURST, "run"), _BURST)
+    arriving = inherited.select(*_RUN, "job_id").union(members.select(*_RUN, "job_id").dropna())
+    gained = arriving.join(merged, _RUN).select(stored.columns).subtract(inherited.select(stored.columns))
+    return gained.select("*", hour_no(F.col("burst_id")))

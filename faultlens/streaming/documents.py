@@ -5,23 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlens.functions.clock import from_iso_text
 from faultlens.functions.events import fail_rate, sums
 from faultlens.operators.latest import latest_per_key
 from faultlens.schemas import MACHINE_JOB, METRICS_INDEX
-from faultlens.sinks.metrics_store import METRIC_WRITES, with_window_date, with_write_folders
+from faultlens.sinks.metrics_store import METRIC_WRITES, with_write_folders
 from faultlens.sinks.table import TableSpec
+from faultlens.streaming.history import BY_HOUR, hour_no
 from faultlens.streaming.runner import EVERY_SECOND, Batch, RunReport, run_batches
 
-_DOCUMENT = ["window_date", "window_start", *MACHINE_JOB]
+_DOCUMENT = ["hour_no", "window_start", *MACHINE_JOB]
 _TOTALS = ("doc_count", "failing_docs", "total_events", "total_fails")
 
 # What each document has added to its job's summary, so that a newer write can take it back.
 CONTRIBUTIONS = TableSpec(
     "window_start string, machine_id bigint, job_id bigint, write_id bigint, total_events bigint, "
-    "total_fail_count bigint, window_date date",
+    "total_fail_count bigint, hour_no bigint",
     key=tuple(_DOCUMENT),
     newest_by="write_id",
-    partition_by=("window_date",),
+    partition_by=BY_HOUR,
     self_compacting=True,
 )
 JOB_SUMMARY = TableSpec(
@@ -48,7 +50,7 @@ def run_job_summary(
 ) -> RunReport:
     """Keep the ``JOB_SUMMARY`` table at ``target`` current while the documents of ``index`` are overwritten.
 
-    A batch looks up only its own documents, in the dates that it touches, and adds the differences to their jobs.
+    A batch looks up only its own documents, in the hours that it touches, and adds the differences to their jobs.
     """
     summary = JOB_SUMMARY.at(writes.sparkSession, target)
     contributions = CONTRIBUTIONS.at(writes.sparkSession, f"{target}/contributions")
@@ -62,7 +64,7 @@ def run_job_summary(
         summary.append(after.withColumn("weighted_fail_rate", fail_rate("total_fails")), batch.label)
         return is_new
 
-    own = with_window_date(writes.where(F.col("index_name") == index))
+    own = writes.where(F.col("index_name") == index).select("*", hour_no(F.unix_micros(from_iso_text("window_start"))))
     counts = own.select(*_DOCUMENT, "write_id", "total_events", "total_fail_count")
     return run_batches(counts, apply, checkpoint, trigger)
 

@@ -23,7 +23,7 @@ LANDED_EVENTS = ArchiveSpec(
     partition_by=("event_date",),
 )
 QUARANTINE = ArchiveSpec(f"{_POSITION}, reason string, line_text string")
-ARRIVAL_COUNTS = TableSpec("period_start_us bigint, messages bigint")
+ARRIVAL_COUNTS = TableSpec("period_start_us bigint, messages bigint", self_compacting=True)
 
 
 def rejection_reason() -> Column:

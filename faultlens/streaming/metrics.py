@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Callable
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,25 +15,46 @@ from faultlens.functions.fingerprint import fingerprint
 from faultlens.operators.events import require_keys
 from faultlens.operators.latest import latest_per_key
 from faultlens.operators.lines import arrival_lag_ms, live_events
-from faultlens.operators.lookup import lookup_join
+from faultlens.operators.lookup import Lookup
 from faultlens.operators.metrics import DEFAULT_WINDOWING, Windowing, failure_metrics, window_rates
 from faultlens.schemas import MACHINE_JOB
 from faultlens.sinks.archive import ArchiveSpec
 from faultlens.sinks.metrics_store import DocumentTarget
 from faultlens.sinks.table import TableSpec
 from faultlens.sources.topic import Topic
-from faultlens.streaming.dedup import drop_repeats
-from faultlens.streaming.runner import EVERY_SECOND, RunReport, run_queries, run_upserts
+from faultlens.streaming.history import BY_HOUR, add_window_counts, first_sightings
+from faultlens.streaming.runner import (
+    EVERY_SECOND,
+    Batch,
+    RunReport,
+    count_by_window,
+    run_batches,
+    run_queries,
+    run_upserts,
+)
 
-_RATES = "total_events bigint, total_fail_count bigint, fail_rate double, window_date date"
+_RATES = "total_events bigint, total_fail_count bigint, fail_rate double"
 _GROUP = "window_start timestamp, machine_id bigint, job_id bigint"
 _BY_DATE = ("window_date",)
 
-CHANGE_FEED = TableSpec(f"delivery_hour timestamp, {_GROUP}, {_RATES}", partition_by=_BY_DATE)
-CLOSED_WINDOWS = ArchiveSpec(f"{_GROUP}, closed_hour timestamp, {_RATES}", partition_by=_BY_DATE)
-DEDUPLICATED_METRICS = TableSpec(f"{_GROUP}, {_RATES}", key=("window_start", *MACHINE_JOB), partition_by=_BY_DATE)
+CHANGE_FEED = TableSpec(
+    f"delivery_hour timestamp, {_GROUP}, {_RATES}, window_date date", partition_by=_BY_DATE, self_compacting=True
+)
+CLOSED_WINDOWS = ArchiveSpec(f"{_GROUP}, closed_hour timestamp, {_RATES}, window_date date", partition_by=_BY_DATE)
+SEEN_MESSAGES = TableSpec(
+    "event_ts timestamp, machine_id bigint, job_id bigint, event_type bigint, hash_1 bigint, hash_2 bigint, "
+    "hour_no bigint",
+    partition_by=BY_HOUR,
+    self_compacting=True,
+)
+DEDUPLICATED_METRICS = TableSpec(
+    f"{_GROUP}, {_RATES}, hour_no bigint", ("window_start", *MACHINE_JOB), partition_by=BY_HOUR, self_compacting=True
+)
 PLATFORM_METRICS = TableSpec(
-    f"window_start timestamp, platform_id string, {_RATES}", key=("window_start", "platform_id"), partition_by=_BY_DATE
+    f"window_start timestamp, platform_id string, {_RATES}, hour_no bigint",
+    key=("window_start", "platform_id"),
+    partition_by=BY_HOUR,
+    self_compacting=True,
 )
 
 
@@ -46,7 +70,7 @@ def run_metrics_job(
     """Upsert failure counts and rates per machine, job and sliding window into ``target``.
 
     A late event still updates its open windows. It is dropped from the closed ones, whose state has been
-    released; the report says how often. The same checkpoint resumes the job, and a new one replays the topic.
+    released; the report counts such events. The same checkpoint resumes the job, and a new one replays the topic.
 
     One wrong clock can close every current window. ``max_ahead_s`` prevents that by leaving out the events that
     are timed more than so many seconds after their arrival.
@@ -54,7 +78,8 @@ def run_metrics_job(
     events = live_events(topic.stream(spark))
     if max_ahead_s is not None:
         events = events.where(arrival_lag_ms() >= -max_ahead_s * 1_000)
-    return run_upserts(failure_metrics(events, windowing), target.upsert, checkpoint, trigger)
+    documents = failure_metrics(count_by_window(events, windowing), windowing)
+    return run_upserts(documents, target.upsert, checkpoint, trigger)
 
 
 def run_change_feed(
@@ -69,7 +94,7 @@ def run_change_feed(
 
     ``delivery_hour`` is the hour in which the newest message that counts in the group arrived.
     """
-    events = windowing.watermark(live_events(topic.stream(spark)))
+    events = windowing.watermark(count_by_window(live_events(topic.stream(spark)), windowing))
     delivery_hour = floor_timestamp(F.max("broker_ts"), HOUR_US).alias("delivery_hour")
     changes = window_rates(events, MACHINE_JOB, windowing, delivery_hour)
     return run_upserts(changes, CHANGE_FEED.at(spark, target).append, checkpoint, trigger)
@@ -88,7 +113,7 @@ def run_window_archive(
 
     ``closed_hour`` is the hour in which that happened. When old messages are replayed, pass their time as ``now``.
     """
-    events = windowing.watermark(live_events(topic.stream(spark)))
+    events = windowing.watermark(count_by_window(live_events(topic.stream(spark)), windowing))
     closed_hour = floor_timestamp(instant(now), HOUR_US)
     closed = window_rates(events, MACHINE_JOB, windowing).withColumn("closed_hour", closed_hour)
     return run_queries(spark, {checkpoint: CLOSED_WINDOWS.writer(closed, target)}, trigger)[0]
@@ -104,31 +129,44 @@ def run_deduplicated_metrics(
 ) -> RunReport:
     """Upsert metrics into a ``DEDUPLICATED_METRICS`` table, counting messages with the same bytes once.
 
-    The state holds a fingerprint of each payload. Unlike in the main job, an event behind the watermark is dropped
-    from its open windows too, because it could be a copy of one that has been forgotten.
+    A fingerprint of every payload is kept beside the table, so no event is too late, and no copy too long after.
     """
-    payload = fingerprint("payload")
-    events = live_events(topic.stream(spark)).withColumns(payload)
-    distinct = drop_repeats(events.select("event_ts", *MACHINE_JOB, "event_type", *payload), windowing.delay_s)
-    changes = window_rates(distinct, MACHINE_JOB, windowing)
-    return run_upserts(changes, DEDUPLICATED_METRICS.at(spark, target).append, checkpoint, trigger)
+    seen, totals = SEEN_MESSAGES.at(spark, f"{target}/seen"), DEDUPLICATED_METRICS.at(spark, target)
+
+    def count_new(batch: Batch) -> bool:
+        new = first_sightings(seen, batch.rows, batch.label)
+        return add_window_counts(totals, window_rates(new, MACHINE_JOB, windowing), batch.label)
+
+    halves = dict(zip(("hash_1", "hash_2"), fingerprint("payload").values(), strict=True))
+    events = live_events(topic.stream(spark)).withColumns(halves)
+    return run_batches(events.select("event_ts", *MACHINE_JOB, "event_type", *halves), count_new, checkpoint, trigger)
 
 
 def run_platform_metrics(
     spark: SparkSession,
     topic: Topic,
-    machine_events: DataFrame,
+    machine_events: Callable[[], DataFrame],
     target: str,
     checkpoint: str,
     trigger: str = EVERY_SECOND,
     windowing: Windowing = DEFAULT_WINDOWING,
+    refresh_s: float = 60,
 ) -> RunReport:
-    """Upsert failure rates per window and hardware platform into a ``PLATFORM_METRICS`` table.
+    """Upsert failure rates per window and hardware platform into a ``PLATFORM_METRICS`` table. No event is late.
 
-    A machine's platform is the last one that the inventory names at the start; unknown machines have null.
+    A machine's platform is the last one that the inventory names when the event arrives; unknown machines have
+    null. ``machine_events`` reads the inventory, and is called again once in every ``refresh_s`` seconds.
     """
-    inventory = require_keys(machine_events, ["machine_id", "time_us", "platform_id"])
-    platforms = latest_per_key(inventory, ["machine_id"], ["time_us", "seq"]).select("machine_id", "platform_id")
-    events = lookup_join(windowing.watermark(live_events(topic.stream(spark))), platforms, ["machine_id"])
-    changes = window_rates(events, ["platform_id"], windowing)
-    return run_upserts(changes, PLATFORM_METRICS.at(spark, target).append, checkpoint, trigger)
+    totals = PLATFORM_METRICS.at(spark, target)
+
+    @lru_cache(maxsize=1)
+    def inventory_of(period: float) -> Lookup:
+        known = require_keys(machine_events(), ["machine_id", "time_us", "platform_id"])
+        return Lookup(latest_per_key(known, ["machine_id"], ["time_us", "seq"]).select("machine_id", "platform_id"))
+
+    def count(batch: Batch) -> bool:
+        located = inventory_of(time.monotonic() // refresh_s).join(batch.rows, ["machine_id"])
+        return add_window_counts(totals, window_rates(located, ["platform_id"], windowing), batch.label)
+
+    events = live_events(topic.stream(spark)).select("event_ts", "machine_id", "event_type")
+    return run_batches(events, count, checkpoint, trigger)

@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
+from faultlens.functions.clock import SECOND_US, floor_to, unix_micros_of
+from faultlens.operators.metrics import Windowing
 from faultlens.session import is_local
 from faultlens.sources.files import Folder
 
@@ -23,6 +29,7 @@ AVAILABLE_NOW = "available-now"
 
 _REPORT_EVERY_S = 5
 _MIN_CLUSTER_PARTITIONS = 200
+_WINDOW_COUNTS, _MAX_SLIDES = "events_by_window", 70_000
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 _STARTING = threading.Lock()
 
@@ -37,13 +44,20 @@ class Batch(NamedTuple):
 
 @dataclass
 class RunReport:
-    """What one run of a streaming job did. ``late_rows`` counts rows as they reach the state, after combining."""
+    """What one run of a streaming job did.
+
+    ``late_events`` missed at least one of their windows, and ``lost_events`` all; see ``count_by_window``.
+    ``late_rows`` is Spark's own count of the window totals that it dropped, after combining events.
+    """
 
     batches: int = 0
     input_rows: int = 0
+    late_events: int = 0
+    lost_events: int = 0
     late_rows: int = 0
     state_rows: int = 0
     last_batch_no: int = -1
+    watermark: datetime | None = None
 
     def update(self, query: StreamingQuery) -> None:
         for progress in query.recentProgress:
@@ -53,6 +67,31 @@ class RunReport:
                 self.input_rows += progress.numInputRows
                 self.late_rows += sum(state.numRowsDroppedByWatermark for state in progress.stateOperators)
                 self.state_rows = sum(state.numRowsTotal for state in progress.stateOperators)
+                self._count_late_events(progress)
+
+    def _count_late_events(self, progress: StreamingQueryProgress) -> None:
+        if "watermark" not in progress.eventTime:
+            return
+        # Spark judges lateness by the watermark of the batch before.
+        earlier, self.watermark = self.watermark, datetime.fromisoformat(progress.eventTime["watermark"])
+        closed_us = unix_micros_of(earlier or self.watermark)
+        if any(state.numRowsDroppedByWatermark for state in progress.stateOperators):
+            observed = json.loads(progress.json).get("observedMetrics", {}).get(_WINDOW_COUNTS)
+            for group in observed["groups"] if observed else ():
+                self.late_events += group["count"] * (group["item"] <= closed_us)
+                self.lost_events += group["count"] * (group["item"] + observed["until_last_end_us"] <= closed_us)
+
+
+def count_by_window(events: DataFrame, windowing: Windowing) -> DataFrame:
+    """Have each batch count its events by the end of their first window, from which its report tells the late ones.
+
+    The counts ride along with the job's own tasks. They are exact unless a batch spans over 70,000 different slides.
+    """
+    slide_us = windowing.slide_s * SECOND_US
+    first_end = floor_to(F.unix_micros("event_ts"), slide_us) + slide_us
+    groups = F.call_function("approx_top_k", first_end, F.lit(_MAX_SLIDES), F.lit(_MAX_SLIDES))
+    until_last_end = F.lit(windowing.size_s * SECOND_US - slide_us)
+    return events.observe(_WINDOW_COUNTS, groups.alias("groups"), until_last_end.alias("until_last_end_us"))
 
 
 def run_batches(
@@ -82,18 +121,18 @@ def run_upserts(
 def run_queries(spark: SparkSession, writers: Mapping[str, DataStreamWriter], trigger: str) -> list[RunReport]:
     """Run one query per checkpoint, side by side, until all have ended, one fails or the caller is interrupted.
 
-    Their totals are logged every five seconds and at the end. Late rows are also warned of.
+    Their totals are logged every five seconds and at the end. Late events are also warned of.
     """
     timing = {"availableNow": True} if trigger == AVAILABLE_NOW else {"processingTime": trigger}
     runs: list[tuple[StreamingQuery, RunReport]] = []
 
     def report_all(stage: str) -> None:
         for query, report in runs:
-            late_before = report.late_rows
+            late_before = report.late_events
             report.update(query)
-            log.info("%s: %d rows read %s, %d dropped as late", query.id, report.input_rows, stage, report.late_rows)
-            if report.late_rows > late_before:
-                log.warning("%s: dropped %d rows as late", query.id, report.late_rows - late_before)
+            log.info("%s: %d rows read %s, %d events late", query.id, report.input_rows, stage, report.late_events)
+            if report.late_events > late_before:
+                log.warning("%s: %d late events missed closed windows", query.id, report.late_events - late_before)
 
     try:
         for checkpoint, writer in writers.items():

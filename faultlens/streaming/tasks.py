@@ -2,26 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faultlens.functions.clock import floor_to
+from faultlens.functions.clock import SECOND_US, floor_to
 from faultlens.functions.events import FAIL, KILL, SCHEDULE, SUBMIT, is_failure
 from faultlens.operators.lines import live_events
 from faultlens.schemas import TASK
-from faultlens.sinks.archive import ArchiveSpec
 from faultlens.sinks.table import TableSpec
 from faultlens.sources.topic import Topic
-from faultlens.streaming.dedup import drop_repeats
-from faultlens.streaming.runner import EVERY_SECOND, RunReport, run_queries, run_upserts
+from faultlens.streaming.history import BY_HOUR, first_sightings, hours_of
+from faultlens.streaming.runner import EVERY_SECOND, Batch, RunReport, run_batches, run_upserts
 
 TASK_STATUS = TableSpec(
     "job_id bigint, task_index bigint, last_ts timestamp, last_type bigint, machine_id bigint, "
     "failures bigint, last_failure_ts timestamp",
     key=TASK,
+    self_compacting=True,
 )
-EARLY_FAILURES = ArchiveSpec(
-    "job_id bigint, task_index bigint, machine_id bigint, scheduled_ts timestamp, failed_ts timestamp, ran_ms bigint"
+EARLY_FAILURES = TableSpec(
+    "job_id bigint, task_index bigint, machine_id bigint, scheduled_ts timestamp, failed_ts timestamp, ran_ms bigint",
+    self_compacting=True,
+)
+SEEN_EVENTS = TableSpec(
+    "job_id bigint, task_index bigint, machine_id bigint, event_type bigint, event_ts timestamp, hour_no bigint",
+    partition_by=BY_HOUR,
+    self_compacting=True,
 )
 
 _PLACEMENT = (*TASK, "machine_id")
@@ -56,36 +62,40 @@ def run_task_status(
     return run_upserts(task_status(topic.stream(spark)), TASK_STATUS.at(spark, target).append, checkpoint, trigger)
 
 
-def early_failures(messages: DataFrame, within_s: int = 60, lateness_s: int = 3_600) -> DataFrame:
-    """Each distinct placement with each distinct failure of that task and machine at most ``within_s`` later.
+def early_failures(placements: DataFrame, failures: DataFrame, within_s: int = 60) -> DataFrame:
+    """Each SCHEDULE of ``placements`` with each FAIL of ``failures`` of that task and machine ``within_s`` after it.
 
-    Either event may arrive first; each waits ``lateness_s`` for the other. The join key includes a time bucket,
-    so a task in a crash loop is spread over many keys, and only events close in time are compared.
+    The join key includes a time bucket, so a task in a crash loop is spread over many keys, and only events close
+    in time are compared.
     """
-    events = live_events(messages, required=_PLACEMENT)
-    bucket_ms = within_s * 1_000
-    bucket = floor_to("time_ms", bucket_ms)
-
-    def distinct_events(event_type: int) -> DataFrame:
-        of_type = events.where(F.col("event_type") == event_type)
-        return drop_repeats(of_type.select(*_PLACEMENT, "time_ms", "event_ts"), lateness_s)
-
-    placed = distinct_events(SCHEDULE).withColumn("bucket", bucket).alias("placed")
-    failed = distinct_events(FAIL).withColumn("bucket", F.explode(F.array(bucket - bucket_ms, bucket))).alias("failed")
-    same = [F.col(f"placed.{key}") == F.col(f"failed.{key}") for key in (*_PLACEMENT, "bucket")]
-    start = F.col("placed.event_ts")
-    soon_after = F.col("failed.event_ts").between(start, start + F.expr(f"INTERVAL {within_s} SECONDS"))
-    return placed.join(failed, [*same, soon_after]).select(
-        *(f"placed.{key}" for key in _PLACEMENT),
-        F.timestamp_millis("placed.time_ms").alias("scheduled_ts"),
-        F.timestamp_millis("failed.time_ms").alias("failed_ts"),
-        (F.col("failed.time_ms") - F.col("placed.time_ms")).alias("ran_ms"),
-    )
+    within_ms = within_s * 1_000
+    bucket = floor_to(F.unix_millis("event_ts"), within_ms)
+
+    def side(events: DataFrame, event_type: int, time: str, buckets: Column) -> DataFrame:
+        own = events.where(F.col("event_type") == event_type)
+        return own.select(*_PLACEMENT, F.col("event_ts").alias(time), F.explode(buckets).alias("bucket"))
+
+    placed = side(placements, SCHEDULE, "scheduled_ts", F.array(bucket))
+    failed = side(failures, FAIL, "failed_ts", F.array(bucket - within_ms, bucket))
+    pairs = placed.join(failed, [*_PLACEMENT, "bucket"]).drop("bucket")
+    ran_ms = F.unix_millis("failed_ts") - F.unix_millis("scheduled_ts")
+    return pairs.withColumn("ran_ms", ran_ms).where(F.col("ran_ms").between(0, within_ms))
 
 
 def run_early_failure_alerts(
-    spark: SparkSession, topic: Topic, target: str, checkpoint: str, trigger: str = EVERY_SECOND
+    spark: SparkSession, topic: Topic, target: str, checkpoint: str, trigger: str = EVERY_SECOND, within_s: int = 60
 ) -> RunReport:
-    """Append each pair of ``early_failures`` once to an ``EARLY_FAILURES`` archive."""
-    alerts = EARLY_FAILURES.writer(early_failures(topic.stream(spark)), target)
-    return run_queries(spark, {checkpoint: alerts}, trigger)[0]
+    """Append each distinct pair of ``early_failures`` once to an ``EARLY_FAILURES`` table.
+
+    Both kinds of event are kept beside it, so either may arrive first, and any time before the other.
+    """
+    seen, alerts = SEEN_EVENTS.at(spark, f"{target}/seen"), EARLY_FAILURES.at(spark, target)
+
+    def match(batch: Batch) -> bool:
+        new = first_sightings(seen, batch.rows, batch.label)
+        nearby = seen.read(partitions=hours_of(new, F.unix_micros("event_ts"), within_s * SECOND_US))
+        pairs = early_failures(new, nearby, within_s).union(early_failures(nearby, new, within_s))
+        return alerts.append(pairs.distinct(), batch.label)
+
+    events = live_events(topic.stream(spark), required=_PLACEMENT).where(F.col("event_type").isin(SCHEDULE, FAIL))
+    return run_batches(events.select(*_PLACEMENT, "event_type", "event_ts"), match, checkpoint, trigger)

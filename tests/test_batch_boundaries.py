@@ -11,7 +11,7 @@ from faultlens.plans import live_sql, store_sql
 from faultlens.sinks import table as table_module
 from faultlens.sources.restore import deliver
 from faultlens.sources.tables import read_table, stream_folder
-from faultlens.streaming import bursts, documents, landing, tasks
+from faultlens.streaming import bursts, documents, landing, metrics, tasks
 from faultlens.streaming.runner import AVAILABLE_NOW
 from tests.compare import assert_same_rows, run_sql
 from tests.rows import add_file
@@ -38,13 +38,14 @@ def deliveries(spark, data_dir: str, name: str, inbox: str) -> Iterator[int]:
         (bursts.run_burst_detection, bursts.read_bursts, live_sql.STREAM_FAILURE_BURSTS),
         (tasks.run_early_failure_alerts, tasks.EARLY_FAILURES.read, live_sql.STREAM_EARLY_FAILURES),
         (landing.run_arrival_counter, landing.read_arrivals, live_sql.INGEST_COUNTERS),
+        (metrics.run_deduplicated_metrics, metrics.DEDUPLICATED_METRICS.read, live_sql.STREAM_DEDUP_METRICS),
     ],
-    ids=["bursts", "early failures", "arrivals"],
+    ids=["bursts", "early failures", "arrivals", "deduplicated metrics"],
 )
 def test_jobs_on_the_topic(spark, odd_data, topic, target, checkpoint, run, read, sql):
     for _ in deliveries(spark, odd_data, "topic_messages", topic.path):
         run(spark, topic, target, checkpoint, AVAILABLE_NOW)
-    assert_same_rows(read(spark, target).toArrow(), run_sql(sql, odd_data))
+    assert_same_rows(read(spark, target).drop("hour_no").toArrow(), run_sql(sql, odd_data))
 
 
 def test_the_job_summary(spark, odd_data, tmp_path, target, checkpoint):

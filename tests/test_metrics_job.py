@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from faultlens.sinks.metrics_store import MetricsTable
+from faultlens.sources.topic import open_topic
 from faultlens.streaming import metrics
 from faultlens.streaming.runner import AVAILABLE_NOW
 from tests.crashes import crash_after_write
@@ -117,8 +119,40 @@ def test_a_message_resent_after_a_restart_counts_once(spark, topic, target, chec
 
 def test_platform_rates_resume_if_the_inventory_outgrows_broadcast(spark, spark_at_scale, topic, target, checkpoint):
     for session in (spark, spark_at_scale):
-        inventory = frame(session, "machine_events", [{"time_us": 0, "machine_id": 7, "platform_id": "p"}])
+        inventory = partial(frame, session, "machine_events", [{"time_us": 0, "machine_id": 7, "platform_id": "p"}])
         send(topic, wire_line(10, FAIL), wire_line(10, FINISH, machine=8))
         metrics.run_platform_metrics(session, topic, inventory, target, checkpoint, AVAILABLE_NOW)
     rates = values(metrics.PLATFORM_METRICS.read(spark, target), "platform_id", "total_events", "fail_rate")
     assert rates == [(None, 2, 0.0)] * 4 + [("p", 2, 1.0)] * 4
+
+
+def test_late_events_are_reported_one_by_one(spark, topic, target, checkpoint):
+    for seconds in ([300], [10] * 1_000 + [269] * 7 + [270] * 3):
+        send(topic, *(wire_line(second, FAIL) for second in seconds))
+        report = metrics.run_metrics_job(spark, topic, MetricsTable(spark, target), checkpoint, AVAILABLE_NOW)
+    assert (report.late_events, report.lost_events) == (1_007, 1_000)
+
+
+def test_a_first_time_event_counts_in_the_deduplicated_metrics_however_late(spark, topic, target, checkpoint):
+    def run():
+        metrics.run_deduplicated_metrics(spark, topic, target, checkpoint, AVAILABLE_NOW)
+
+    send(topic, wire_line(10, FAIL), wire_line(400 * 86_400, FAIL, job=2))
+    run()
+    send(topic, wire_line(10, FAIL), wire_line(11, FINISH))
+    with crash_after_write():
+        run()
+    run()
+    counted = metrics.DEDUPLICATED_METRICS.read(spark, target).where("job_id = 100")
+    assert totals(counted) == dict.fromkeys((-90, -60, -30, 0), (2, 1))
+
+
+def test_a_running_job_learns_of_new_machines(spark, tmp_path, target, checkpoint):
+    topic = open_topic(f"{tmp_path}?maxFilesPerTrigger=1")
+    records = ({"time_us": 0, "machine_id": machine, "platform_id": "p"} for machine in (6, 7))
+    inventories = (frame(spark, "machine_events", [record]) for record in records)
+    for _ in range(2):
+        send(topic, wire_line(10, FAIL))
+    metrics.run_platform_metrics(spark, topic, inventories.__next__, target, checkpoint, AVAILABLE_NOW, refresh_s=0.001)
+    rates = values(metrics.PLATFORM_METRICS.read(spark, target), "platform_id", "total_events")
+    assert rates == [(None, 1)] * 4 + [("p", 1)] * 4

@@ -10,9 +10,10 @@ import pytest
 
 from faultlens.functions.events import FAIL, KILL, SCHEDULE, SUBMIT
 from faultlens.sinks.metrics_store import METRIC_WRITES
+from faultlens.sinks.table import Table
 from faultlens.sources.tables import stream_folder
 from faultlens.sources.topic import open_topic
-from faultlens.streaming import bursts, documents, heavy_hitters, landing, tasks
+from faultlens.streaming import bursts, documents, heavy_hitters, landing, runner, silence, tasks
 from faultlens.streaming.runner import AVAILABLE_NOW
 from tests.crashes import crash_after_write
 from tests.rows import START, add_file, document_write, send, values, wire_line
@@ -77,11 +78,13 @@ def test_a_late_failure_joins_two_bursts_and_an_earlier_one_moves_the_start(spar
 
 def test_early_failures_match_across_restarts_whichever_event_comes_first(spark, topic, target, checkpoint):
     first = [wire_line(59, SCHEDULE, task=1), wire_line(30, FAIL, task=2)]
+    first += [wire_line(400 * 86_400, kind, task=10 + kind) for kind in (SCHEDULE, FAIL)]
     failures = [wire_line(second, FAIL, task=1) for second in (58.999, 59, 119, 119, 119.001)]
     for lines in (first, [*first, *failures, wire_line(0, SCHEDULE, task=2), wire_line(60, FAIL, machine=8, task=1)]):
         send(topic, *lines)
         tasks.run_early_failure_alerts(spark, topic, target, checkpoint, AVAILABLE_NOW)
-    assert values(spark.read.parquet(target), "task_index", "ran_ms") == [(1, 0), (1, 60_000), (2, 30_000)]
+    alerts = tasks.EARLY_FAILURES.read(spark, target)
+    assert values(alerts, "task_index", "ran_ms") == [(1, 0), (1, 60_000), (2, 30_000)]
 
 
 def test_an_older_event_adds_a_failure_but_leaves_the_status(spark, topic, target, checkpoint):
@@ -144,3 +147,52 @@ def test_a_job_summary_takes_back_replaced_writes_even_if_it_crashes(spark, tmp_
     summary = documents.JOB_SUMMARY.at(spark, target)
     assert values(summary.read()) == [(1, 2, 1, 6, 1, 1 / 6), (2, 1, 1, 4, 1, 0.25), (3, 1, 1, 4, 1, 0.25)]
     assert summary.history().where("job_id = 3").count() == 1
+
+
+def test_the_count_so_far_is_reported_while_the_job_runs(spark, tmp_path, target, checkpoint, caplog, monkeypatch):
+    monkeypatch.setattr(runner, "_REPORT_EVERY_S", 0.02)
+    topic = open_topic(f"{tmp_path}?maxFilesPerTrigger=1")
+    for _ in range(3):
+        send(topic, "a", "b")
+    with caplog.at_level(logging.INFO, "faultlens"):
+        landing.run_arrival_counter(spark, topic, target, checkpoint, AVAILABLE_NOW)
+    for report in (" 2 rows read so far", " 4 rows read so far", " 6 rows read in all"):
+        assert report in caplog.text
+
+
+def test_a_silence_is_raised_once_even_while_its_machine_is_absent_and_closed_later(spark, topic, target, checkpoint):
+    def deliver(*heard):
+        messages = ({"broker_ts": at(60 * minute), "payload": wire_line(0, FAIL, machine)} for minute, machine in heard)
+        add_file(topic.path, "topic_messages", messages)
+
+    def run():
+        silence.run_silence_alerts(spark, topic, target, checkpoint, AVAILABLE_NOW)
+
+    deliver((0, 1), (0, 2), (30, 2), (31, ""))
+    with crash_after_write():
+        run()
+    deliver((70, 1), (70, 3), (100, ""))
+    run()
+    alerts = values(silence.SILENCE_ALERTS.read(spark, target))
+    assert alerts == [(1, at(0), at(4_200), at(0)), (2, at(1_800), None, at(3_600))]
+
+
+def test_a_batch_reads_nothing_of_earlier_days(spark, tmp_path, topic, target, checkpoint, monkeypatch):
+    def run_day(day: int):
+        send(topic, wire_line(day * 86_400, SCHEDULE), wire_line(day * 86_400 + 1, FAIL))
+        add_file(tmp_path / "inbox", "metric_writes", [document_write(day, at(day * 86_400))])
+        writes = stream_folder(spark, str(tmp_path / "inbox"), "metric_writes")
+        documents.run_job_summary(writes, f"{target}/summary", f"{checkpoint}/summary", AVAILABLE_NOW)
+        for job in (bursts.run_burst_detection, tasks.run_early_failure_alerts):
+            job(spark, topic, f"{target}/{job.__name__}", f"{checkpoint}/{job.__name__}", AVAILABLE_NOW)
+
+    def scan_and_note(table, parts, scan=Table._scan):
+        parts = list(parts)
+        hours.update(part.folder.partition("hour_no=")[2] for part in parts)
+        return scan(table, parts)
+
+    run_day(0)
+    hours = set()
+    monkeypatch.setattr(Table, "_scan", scan_and_note)
+    run_day(1)
+    assert hours == {"", str(int(at(86_400).timestamp()) // 3_600)}

@@ -10,11 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from faultlens.operators.lines import decode_payload
+from faultlens.sources.files import Folder
 from faultlens.sources.topic import FolderTopic
 from faultlens.streaming.producer import DeliveryReport, first_start_time, publish_log
 from faultlens.streaming.runner import AVAILABLE_NOW
+from faultlens.streaming.stamping import StampReport, publish_stamped
 from tests.crashes import crash_after_write
-from tests.rows import START, values
+from tests.rows import START, START_MS, add_file, values
 
 
 class UnreliableTopic:
@@ -82,3 +84,42 @@ def test_the_producer_may_start_before_the_log_exists(spark, tmp_path, topic, ch
 
 def test_the_first_start_time_is_remembered(spark, checkpoint):
     assert START < first_start_time(spark, checkpoint) == first_start_time(spark, checkpoint)
+
+
+def test_a_file_that_is_much_older_than_the_newest_is_still_sent(spark, log, topic, checkpoint):
+    for second, line in ((400 * 86_400, "new"), (392 * 86_400, "old"), (1, "older")):
+        close_file(log, second, line)
+        publish_log(spark, log, topic, checkpoint, AVAILABLE_NOW)
+    assert sent(spark, topic) == ["new", "old", "older"]
+
+
+def test_a_closing_time_in_the_path_counts_and_not_the_files_own(spark, log, topic, checkpoint):
+    for later_us in (0, 1):
+        (folder := Path(log, f"closed_us={START_MS * 1_000 + later_us}")).mkdir()
+        (folder / "written-just-now.log").write_text(str(later_us))
+    publish_log(spark, log, topic, checkpoint, AVAILABLE_NOW, start_time=START)
+    assert sent(spark, topic) == ["1"]
+
+
+def test_a_batch_that_was_half_moved_is_completed_and_not_repeated(spark, log, topic, checkpoint):
+    for second, line in enumerate("abc"):
+        close_file(log, second, line)
+    with crash_after_write(owner=Folder, method="move_to"):
+        publish_log(spark, log, topic, checkpoint, AVAILABLE_NOW, attempts=1)
+    assert sent(spark, topic) == ["a"]
+    publish_log(spark, log, topic, checkpoint, AVAILABLE_NOW)
+    assert sent(spark, topic) == ["a", "b", "c"]
+
+
+def test_stamped_events_keep_their_first_stamp_across_a_stop(spark, tmp_path, log, topic, target, checkpoint):
+    def run(second: int) -> StampReport:
+        now = START + timedelta(seconds=second)
+        return publish_stamped(spark, str(tmp_path / "trace"), log, topic, target, checkpoint, lambda: now)
+
+    add_file(tmp_path / "trace", "task_events", [{"job_id": 1, "user_hash": "a,b"}])
+    with crash_after_write(2, owner=Folder, method="move_to"):
+        run(0)
+    add_file(tmp_path / "trace", "task_events", [{"job_id": 2, "user_hash": "c"}])
+    assert run(5) == StampReport(sent=2, set_aside=1)
+    assert sent(spark, topic) == [f"{START_MS},,1,,,,,,,,,,", f"{START_MS + 5_000},,2,,,,c,,,,,,"]
+    assert values(spark.read.parquet(target), "user_hash") == [("a,b",)]

@@ -20,6 +20,7 @@ from faultlens.operators.events import require_keys
 from faultlens.operators.latest import latest_per_key
 from faultlens.operators.lifecycle import EVENT_ORDER
 from faultlens.operators.lookup import lookup_join
+from faultlens.operators.ordered import first_after, in_order
 from faultlens.schemas import TASK
 from faultlens.session import materialize
 
@@ -111,8 +112,14 @@ def _exceptions(constraints: DataFrame, holdings: DataFrame) -> DataFrame:
     numbers = compared.groupBy(*_ATTRIBUTE_BITMAP, _as_integer(F.col("value")).alias("number")).agg(machines)
     asked = bounding.join(holdings.select(*_ATTRIBUTE_BITMAP).distinct(), "attribute_name")
     at_least = F.bitmap_or_agg("machines").over(Window.partitionBy(*_ATTRIBUTE_BITMAP).orderBy(F.desc("number")))
-    answers = asked.unionByName(numbers, allowMissingColumns=True).withColumn("machines", at_least)
-    bounded = answers.where(operator.isNotNull()).drop("number")
+    # That window has at most one row per machine of a bitmap. Demands, of which there may be any number, only look
+    # up the next number that a machine has, in narrow rows that are sliced if need be.
+    held = numbers.drop("machines").withColumn("held", F.col("number"))
+    line = materialize(asked.unionByName(held, allowMissingColumns=True))
+    steps = in_order(line, _ATTRIBUTE_BITMAP, ["number", "held", "demand"], reached=first_after("held"))
+    unions = numbers.select(*_ATTRIBUTE_BITMAP, F.col("number").alias("reached"), at_least.alias("machines"))
+    answers = steps.where(operator.isNotNull()).join(unions, [*_ATTRIBUTE_BITMAP, "reached"])
+    bounded = answers.drop("number", "held", "reached")
     return named.groupBy(*CONSTRAINT, *_BITMAP).agg(machines).unionByName(bounded)
 
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from faultlens.functions.clock import MINUTE_US, SECOND_US, floor_to
+from faultlens.functions.clock import HOUR_US, MINUTE_US, SECOND_US, floor_to
 from faultlens.functions.events import (
     EVICT,
     MACHINE_ADDED,
@@ -17,13 +19,16 @@ from faultlens.functions.events import (
 )
 from faultlens.operators.events import placed_events, require_keys
 from faultlens.operators.lifecycle import EVENT_ORDER, TaskHistories
-from faultlens.operators.ordered import OrderedGroups, first_after, in_order, last_before, sum_before
+from faultlens.operators.lookup import max_broadcast_bytes, row_bytes
+from faultlens.operators.ordered import first_after, in_order, last_before, sum_before
 from faultlens.operators.temporal import timeline_join
 from faultlens.schemas import MACHINE_JOB
 from faultlens.session import materialize
 
 MACHINE = ["machine_id"]
 
+_MAX_BYTES_PER_MACHINE = 64 * 1024
+
 
 def _timed(machine_events: DataFrame) -> DataFrame:
     return require_keys(machine_events, ["machine_id", "time_us"])
@@ -61,28 +66,46 @@ def reliability(machine_events: DataFrame, task_events: DataFrame) -> DataFrame:
 
 def rate_by_platform(task_events: DataFrame, machine_events: DataFrame) -> DataFrame:
     """Failure rates per hardware platform, by the platform that the machine had when each event happened."""
-    events = timeline_join(
-        placed_events(task_events), _timed(machine_events), MACHINE, machine=last_before(F.struct("platform_id"))
-    )
-    platforms = events.groupBy(F.col("machine.platform_id").alias("platform_id"))
+    inventory = _timed(machine_events).select(*MACHINE, *EVENT_ORDER, "platform_id")
+    platforms = _with_platform(placed_events(task_events), inventory).groupBy("platform_id")
     totals = platforms.agg(F.count_distinct("machine_id").alias("machine_count"), *failure_totals())
     return totals.withColumn("fail_rate", fail_rate())
 
 
+def _with_platform(events: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Events are not shuffled if the inventory is measured to be small, in all and for each machine."""
+    sizes = inventory.groupBy("machine_id").agg(F.sum(row_bytes(inventory)).alias("size"))
+    total, largest = sizes.agg(F.zeroifnull(F.sum("size")), F.zeroifnull(F.max("size"))).first()
+    if total > max_broadcast_bytes(events.sparkSession) or largest > _MAX_BYTES_PER_MACHINE:
+        located = timeline_join(events, inventory, MACHINE, machine=last_before(F.struct("platform_id")))
+        return located.withColumn("platform_id", F.col("machine.platform_id"))
+
+    time, life = F.col("time_us"), Window.partitionBy("machine_id").orderBy(*EVENT_ORDER)
+    records = inventory.withColumn("repeats", F.lag("platform_id").over(life).eqNullSafe(F.col("platform_id")))
+    changes = records.where(~F.col("repeats")).select("machine_id", time, F.lead(time).over(life), "platform_id")
+    spans = F.broadcast(changes.toDF("owner", "from_us", "to_us", "platform_id"))
+    during = (time >= F.col("from_us")) & (F.isnull("to_us") | (time < F.col("to_us")))
+    return events.join(spans, (F.col("machine_id") == F.col("owner")) & during, "left")
+
+
+def _removals(machine_events: DataFrame) -> DataFrame:
+    """Each distinct removal, with the ``back_us`` at which its machine was next added."""
+    switches = _timed(machine_events)
+    removed = switches.where(F.col("event_type") == MACHINE_REMOVED)
+    removals = removed.groupBy("machine_id", "time_us").agg(F.min("seq").alias("seq"))
+    returns = switches.where(F.col("event_type") == MACHINE_ADDED)
+    return materialize(timeline_join(removals, returns, MACHINE, spread_like=switches, back_us=first_after("time_us")))
+
+
 def removal_impact(machine_events: DataFrame, task_events: DataFrame, within_us: int = MINUTE_US) -> DataFrame:
     """Each machine removal, how long it lasted, and the failures and jobs hit from then to ``within_us`` later.
 
     A failure is a hit of the removals in a span of time, so it adds 1 to a running total where that span begins
     and takes it off where it ends. For its job, the span leaves out what the job's previous failure covers.
     """
-    time, switches = F.col("time_us"), _timed(machine_events)
-    removed = switches.where(F.col("event_type") == MACHINE_REMOVED)
-    removals = removed.groupBy("machine_id", "time_us").agg(F.min("seq").alias("seq"))
-    returns = switches.where(F.col("event_type") == MACHINE_ADDED)
-    outages = materialize(timeline_join(removals, returns, MACHINE, spread_like=switches, back_us=first_after(time)))
-
+    time, outages = F.col("time_us"), _removals(machine_events)
     block = floor_to(time, within_us)
-    watched = removed.select("machine_id", F.explode(F.array(block, block + within_us)).alias("block")).distinct()
+    watched = outages.select("machine_id", F.explode(F.array(block, block + within_us)).alias("block")).distinct()
     failures = task_events.where(is_failure()).select(*MACHINE_JOB, *EVENT_ORDER, "event_type", block.alias("block"))
     nearby = materialize(failures.join(watched, watched.columns, "left_semi"))
     hits = in_order(nearby, MACHINE_JOB, EVENT_ORDER, previous_us=last_before(time))
@@ -106,23 +129,53 @@ def removal_impact(machine_events: DataFrame, task_events: DataFrame, within_us:
 
 
 def correlated_outages(
-    machine_events: DataFrame, task_events: DataFrame, max_gap_us: int = 5 * SECOND_US, min_machines: int = 3
+    machine_events: DataFrame,
+    task_events: DataFrame,
+    within_s: int = 5,
+    min_machines: int = 3,
+    max_chance: float = 1e-6,
+    impact_us: int = MINUTE_US,
 ) -> DataFrame:
-    """Machines that went down together, as those of a rack do, with the summed ``removal_impact``.
+    """Machines that went down together, as those of a rack do, with the task failures that followed.
 
-    An outage is a run of removals at most ``max_gap_us`` apart. Choose that well below the fleet's usual time
-    between removals, or unrelated ones will be joined.
+    Removals ``within_s`` of each other form an outage only if so many would occur with less than ``max_chance`` at
+    the rate of the rest of their hour. So a larger fleet needs larger groups, and does not chain unrelated removals.
+    A failure up to ``impact_us`` after a removal counts once, however often its machine was removed.
     """
-    removals = materialize(removal_impact(machine_events, task_events))
-    sequence = OrderedGroups.measure(removals, [], ["removed_us", "machine_id"])
-    labelled = sequence.label_runs(removals, "start_us", "removed_us", "removed_us", "removed_us", max_gap_us)
-    outages = labelled.groupBy("start_us").agg(
-        F.max("removed_us").alias("last_removed_us"),
+    removals = _removals(machine_events).withColumn("second_us", floor_to("time_us", SECOND_US))
+    members = materialize(removals.join(_outage_seconds(removals, within_s * SECOND_US, max_chance), "second_us"))
+    outages = members.groupBy("outage").agg(
+        F.min("time_us").alias("start_us"),
+        F.max("time_us").alias("last_removed_us"),
         F.count_distinct("machine_id").alias("machine_count"),
-        F.max("downtime_us").alias("max_downtime_us"),
-        *sums("failures", "evictions"),
+        F.count_distinct(F.when(F.isnull("back_us"), F.col("machine_id"))).alias("still_down"),
+        F.max(F.col("back_us") - F.col("time_us")).alias("max_downtime_us"),
     )
-    return outages.where(F.col("machine_count") >= min_machines)
+    failures = _timed(task_events).where(is_failure()).join(members, "machine_id", "left_semi")
+    latest = last_before(F.struct("time_us", "outage"))
+    after = timeline_join(failures.select(*MACHINE, *EVENT_ORDER, "event_type"), members, MACHINE, removal=latest)
+    hits = after.where(F.col("time_us") - F.col("removal.time_us") <= impact_us).groupBy("removal.outage")
+    hits = hits.agg(F.count("*").alias("failures"), F.count_if(F.col("event_type") == EVICT).alias("evictions"))
+    large = outages.where(F.col("machine_count") >= min_machines)
+    return large.join(hits, "outage", "left").fillna(0, ["failures", "evictions"]).drop("outage")
+
+
+def _outage_seconds(removals: DataFrame, within_us: int, max_chance: float) -> DataFrame:
+    """The seconds that lie in an improbably busy stretch, numbered by ``outage``. All steps see one row per second."""
+    second = F.col("second_us")
+    seconds = removals.groupBy(second).agg(F.count_distinct("machine_id").alias("removed"))
+    stretches = seconds.withColumn("end_us", F.explode(F.sequence(second, second + within_us, F.lit(SECOND_US))))
+    counts = stretches.groupBy("end_us").agg(*sums("removed"), floor_to(F.max(second), HOUR_US).alias("hour"))
+    hours = seconds.groupBy(floor_to(second, HOUR_US).alias("hour")).agg(F.sum("removed").alias("in_hour"))
+
+    removed = F.col("removed")
+    expected = (F.greatest(F.col("in_hour") - removed, F.lit(0)) + 1) * ((within_us + SECOND_US) / HOUR_US)
+    # Chernoff's bound on the tail of a Poisson count.
+    is_improbable = removed * F.log(removed / expected) - removed + expected >= -math.log(max_chance)
+    busy = counts.join(hours, "hour").where((removed > expected) & is_improbable)
+    flagged, order = stretches.join(busy, "end_us", "left_semi").select(second).distinct(), Window.orderBy(second)
+    gaps = flagged.withColumn("opens", second - F.lag(second).over(order) > within_us)
+    return gaps.select(second, F.count_if("opens").over(order).alias("outage"))
 
 
 def failure_spikes(

@@ -21,6 +21,7 @@ from faultlens.functions.events import MACHINE_REMOVED, fail_rate, failure_total
 from faultlens.operators.events import placed_events, require_keys
 from faultlens.operators.latest import latest_per_key
 from faultlens.operators.lifecycle import EVENT_ORDER
+from faultlens.operators.ordered import in_order, sum_before
 from faultlens.schemas import TASK
 from faultlens.session import materialize
 
@@ -42,7 +43,6 @@ class SpikeRules:
     min_sigmas: float = 3.0
     change_periods: int = 6
     high_load: float = 0.8
-    causes_per_spike: int = 5
 
 
 DEFAULT_RULES = SpikeRules()
@@ -158,14 +158,14 @@ def _rank(causes: DataFrame, periods: DataFrame, rules: SpikeRules) -> DataFrame
         F.sum(excess).alias("spike_excess"),
     )
     suspects = causes.join(F.broadcast(spikes), "spike_start_us").where(fail_rate() >= F.col("spike_fail_rate"))
-    order = Window.partitionBy("spike_start_us").orderBy(excess.desc(), "total_events", "cause_kind", "cause")
-    ranked = suspects.withColumn("rank_no", F.row_number().over(order))
-    return ranked.where(F.col("rank_no") <= rules.causes_per_spike).select(
+    order = ["shortfall", "total_events", "cause_kind", "cause"]
+    suspects = materialize(suspects.withColumn("shortfall", -excess))
+    return in_order(suspects, ["spike_start_us"], order, ahead=sum_before(F.lit(1))).select(
         "spike_start_us",
         "spike_end_us",
         "spike_fail_rate",
         "baseline_rate",
-        "rank_no",
+        (F.col("ahead") + 1).cast("int").alias("rank_no"),
         "cause_kind",
         "cause",
         *_TOTALS,

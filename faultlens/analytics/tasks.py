@@ -112,15 +112,18 @@ def reschedule_delays(task_events: DataFrame) -> DataFrame:
 def queue_waits(task_events: DataFrame) -> DataFrame:
     """Per priority, how long submitted tasks wait for a machine, and how many fail before they get one.
 
-    Such failures mostly name no machine, so the windowed metrics do not see them.
+    Those ``failed_waiting`` name no machine, so the windowed metrics do not see them. A failure that does name one
+    was placed without a record of it, and counts as ``failed_on_machine``.
     """
     placed = F.col("next_type") == SCHEDULE
     wait = F.when(placed, F.col("next_us") - F.col("time_us"))
-    submissions = TaskHistories(task_events, first_type=SUBMIT).steps().where(F.col("event_type") == SUBMIT)
+    steps = TaskHistories(task_events, first_type=SUBMIT).steps(next_has_machine=first_after(F.isnotnull("machine_id")))
+    submissions = steps.where(F.col("event_type") == SUBMIT)
     return submissions.groupBy("priority").agg(
         F.count("*").alias("submissions"),
         F.count_if(placed).alias("placed"),
-        F.count_if(is_failure("next_type")).alias("failed_waiting"),
+        F.count_if(is_failure("next_type") & ~F.col("next_has_machine")).alias("failed_waiting"),
+        F.count_if(is_failure("next_type") & F.col("next_has_machine")).alias("failed_on_machine"),
         F.avg(wait).alias("mean_wait_us"),
         F.max(wait).alias("max_wait_us"),
     )

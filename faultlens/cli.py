@@ -4,32 +4,40 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
+import re
 import signal
 import threading
 import time
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlens.analytics import dashboard
+from faultlens.analytics import dashboard, views
+from faultlens.analytics.cordons import cordon_backtest
 from faultlens.analytics.search import PAGE_SIZE, count_documents, first_page, worst_windows
 from faultlens.batch.backfill import SHARD_METRICS, backfill_metrics, merge_shards
+from faultlens.batch.cleanse import CLEAN_EVENTS, REJECTED_EVENTS, cleanse
 from faultlens.batch.trace import DEFAULT_SHARDS, export_event_log, ingest_shards, replay_trace
 from faultlens.batch.upkeep import BULK_EXPORT, HOURLY_ROLLUP, export_bulks, repair_from_replay, roll_up_hours
+from faultlens.functions.clock import MINUTE_US, SECOND_US
 from faultlens.operators.metrics import DEFAULT_WINDOWING, Windowing
 from faultlens.plans.catalog import all_queries
 from faultlens.schemas import DEFAULT_TOPIC, METRICS_INDEX
 from faultlens.session import build_session
 from faultlens.sinks.metrics_store import METRIC_WRITES, MetricsTable, open_index, read_writes
 from faultlens.sinks.table import Table
-from faultlens.sources.tables import read_table, stream_folder
+from faultlens.sources.tables import read_table, stream_folder, table_path
 from faultlens.sources.topic import open_topic
-from faultlens.streaming import bursts, documents, end_to_end, heavy_hitters, landing, tasks
+from faultlens.streaming import bursts, documents, end_to_end, heavy_hitters, landing, scoring, silence, tasks
 from faultlens.streaming import metrics as live_metrics
 from faultlens.streaming.producer import first_start_time, publish_log
 from faultlens.streaming.runner import AVAILABLE_NOW, EVERY_SECOND
+from faultlens.streaming.stamping import publish_stamped
 
 _SHOWN_ROWS = 50
 
@@ -42,6 +50,7 @@ _MONITORS = {
     "early-failures": tasks.run_early_failure_alerts,
     "top-jobs": heavy_hitters.run_failure_summary,
     "arrivals": landing.run_arrival_counter,
+    "silent-machines": silence.run_silence_alerts,
 }
 # Jobs that add a small batch to their table with every trigger.
 _GROWING_TABLES = {
@@ -59,6 +68,9 @@ _RESULTS = {
     "early-failures": tasks.EARLY_FAILURES.read,
     "top-jobs": heavy_hitters.read_top_jobs,
     "arrivals": landing.read_arrivals,
+    "silent-machines": silence.SILENCE_ALERTS.read,
+    "score-placements": scoring.PLACEMENT_SCORES.read,
+    "clean": CLEAN_EVENTS.read,
     "merge": SHARD_METRICS.read,
     "summarize-jobs": documents.JOB_SUMMARY.read,
 }
@@ -82,6 +94,19 @@ def _moment(text: str) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _condition(text: str) -> views.Condition:
+    """A field, a comparison and a number or time, like ``fail_rate>=0.5``."""
+    field, comparison, value = re.fullmatch(r"\s*(\w*)\s*([^\w\s.+-]*)\s*(.*?)\s*", text, re.DOTALL).groups()
+    read = _moment if field in views.TIME_FIELDS else int if value.lstrip("+-").isdigit() else float
+    return views.Condition(field, comparison, read(value))
+
+
+def _searches(path: str) -> list[views.Search]:
+    """A JSON list of objects with the fields of ``Search``, whose conditions are written as for ``--where``."""
+    saved = json.loads(Path(path).read_text())
+    return [views.Search(**own | {"conditions": list(map(_condition, own.get("conditions", [])))}) for own in saved]
+
+
 # An option without a default is required.
 _OPTIONS: dict[str, dict] = {
     "root": {"help": "folder with one subfolder of compressed shards per trace table"},
@@ -113,6 +138,19 @@ _OPTIONS: dict[str, dict] = {
     "size": {"type": int, "default": PAGE_SIZE, "help": "number of hits"},
     "day": {"type": date.fromisoformat, "default": None, "help": "UTC date to process; by default, all"},
     "since": {"type": date.fromisoformat, "default": None, "help": "first UTC date to read; by default, all"},
+    "pattern": {"default": f"{METRICS_INDEX}*", "help": "names of the metrics tables, in which * is any text"},
+    "start": {"type": _moment, "default": None, "help": "first window start to include"},
+    "end": {"type": _moment, "default": None, "help": "first window start to leave out"},
+    "bucket": {"type": int, "default": 60, "help": "width of a time bucket in seconds"},
+    "aggregate": {"choices": views.AGGREGATES, "default": "mean", "help": "how to combine a bucket's documents"},
+    "field": {"choices": views.NUMBER_FIELDS, "default": "fail_rate", "help": "what to chart"},
+    "by": {"choices": views.BREAKDOWNS, "default": "none", "help": "one series for each of these"},
+    "where": {"type": _condition, "nargs": "*", "default": [], "help": "conditions like machine_id=7 or fail_rate>0.5"},
+    "saved": {"type": _searches, "help": "JSON list of searches: name, pattern, conditions, sort_by, descending"},
+    "model": {"help": "folder of the stored placement model"},
+    "failures": {"type": int, "default": 5, "help": "failures that close a machine"},
+    "lookback": {"type": int, "default": 120, "help": "seconds within which they must occur"},
+    "length": {"type": int, "default": 30, "help": "minutes for which a machine stays closed"},
     "job": {"choices": _MONITORS, "help": "which job to run"},
     "of": {"choices": _RESULTS, "help": "the job that writes the table"},
     "kind": {"choices": _GROWING_TABLES, "help": "the job that writes the table"},
@@ -128,7 +166,18 @@ def ingest(spark, root, first, last, data):
 
 def replay(spark, data, log, origin, rate):
     """Append a trace's task events to a log folder, on a new clock."""
-    replay_trace(read_table(spark, data, "task_events"), origin or datetime.now(UTC), rate, log)
+    done = replay_trace(read_table(spark, data, "task_events"), origin or datetime.now(UTC), rate, log)
+    return f"set aside the originals of {done.set_aside} events"
+
+
+def stamp(spark, data, log, broker, topic, rejects, checkpoint):
+    """Give a trace's new task events the current time, append them to a log folder and publish them."""
+    return publish_stamped(spark, table_path(data, "task_events"), log, open_topic(broker, topic), rejects, checkpoint)
+
+
+def clean(spark, data, target, rejects):
+    """Store a trace's task events with repeats merged and gaps filled, and set unusable rows aside."""
+    cleanse(read_table(spark, data, "task_events"), CLEAN_EVENTS.at(spark, target), REJECTED_EVENTS.at(spark, rejects))
 
 
 def export_log(spark, data, log, rejects):
@@ -161,10 +210,20 @@ def monitor(spark, job, broker, topic, target, checkpoint, trigger):
 
 def platforms(spark, broker, topic, data, target, checkpoint, trigger):
     """Upsert live failure rates per hardware platform."""
-    inventory = read_table(spark, data, "machine_events")
+    inventory = partial(read_table, spark, data, "machine_events")
     return live_metrics.run_platform_metrics(spark, open_topic(broker, topic), inventory, target, checkpoint, trigger)
 
 
+def learn_placements(spark, data, model):
+    """Learn from a trace how likely a placement is to fail, and store the model."""
+    scoring.learn_placement_model(read_table(spark, data, "task_events"), model)
+
+
+def score_placements(spark, broker, topic, model, target, checkpoint, trigger):
+    """Score every placement on the topic with the stored model."""
+    return scoring.run_placement_scoring(spark, open_topic(broker, topic), model, target, checkpoint, trigger)
+
+
 def land(spark, broker, topic, target, rejects, checkpoint, trigger):
     """Store the topic as typed events, and set unusable messages aside with a reason."""
     return landing.run_landing(spark, open_topic(broker, topic), target, rejects, checkpoint, trigger)
@@ -206,6 +265,23 @@ def panel(spark, chart, store, index, since):
     return _PANELS[chart](open_index(spark, store, index).documents(since))
 
 
+def chart(spark, store, pattern, start, end, bucket, aggregate, field, by, where):
+    """Compute a chart of your own over all metrics tables that fit a pattern."""
+    bounds = [views.Condition("window_start", side, time) for side, time in ((">=", start), ("<", end)) if time]
+    own = views.Chart(f"{aggregate} {field}", pattern, timedelta(seconds=bucket), aggregate, field, by, bounds + where)
+    return own.compute(read_writes(spark, store, pattern, start and start.date()))
+
+
+def searches(spark, store, saved):
+    """Run searches of your own, and return all their hits with ranks and totals."""
+    return views.compute_all(read_writes(spark, store), saved)
+
+
+def cordons(spark, data, failures, lookback, length):
+    """Backtest a rule that closes machines to new work after repeated failures."""
+    return cordon_backtest(read_table(spark, data, "task_events"), failures, lookback * SECOND_US, length * MINUTE_US)
+
+
 def alerts(spark, store, index, since, window, slide):
     """Fold runs of high-failure windows into one alert per machine and job."""
     stored = open_index(spark, store, index).documents(since)
@@ -256,7 +332,7 @@ def query(spark, name, data):
 
 _COMMANDS = (
     *(ingest, replay, export_log, publish, metrics, catch_up, monitor, platforms, land, backfill),
-    *(merge, apply_writes, summarize_jobs),
+    *(merge, apply_writes, summarize_jobs, stamp, clean, learn_placements, score_placements, chart, searches, cordons),
     *(indices, search, panel, alerts, results, repair, roll_up, export_bulk, compact, compact_results, query),
 )
 

@@ -2,39 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from faultlens.functions.clock import MINUTE_US, floor_to
 from faultlens.models.fitting import smoothed_mean, with_track_records
 from faultlens.operators.events import require_keys
 from faultlens.operators.lifecycle import EVENT_ORDER
 from faultlens.schemas import TASK
 from faultlens.session import materialize
 
-# Ratios of use to request are clipped to this range for learning, so that one faulty reading cannot sway a job.
-_RATIO_RANGE = (0.01, 4.0)
 _PRIOR_TASKS = 0.5
+_AS_REQUESTED = 0.5
 
 
 def memory_predictions(task_events: DataFrame, task_usage: DataFrame, cutoff_us: int) -> DataFrame:
     """For each measured task that first appears from ``cutoff_us`` on, its request, its peak and a prediction.
 
-    The prediction is the request times the typical ratio of use to request. That ratio comes from the job's
-    earlier tasks, or failing those from the user's, or else from all tasks measured before the cutoff.
+    The prediction is the request times the typical ratio of peak to request. That ratio comes from the greatest
+    readings so far of the job's earlier tasks, or failing those of the user's, or else of all before the cutoff.
+    Those tasks may not have peaked yet, so a factor corrects what that missed before the cutoff, in the median.
+
+    Ratios are averaged as ``peak / (peak + request)``, which no faulty reading can push beyond 1.
     """
-    tasks = materialize(_first_requests(task_events).join(_peaks(task_usage), list(TASK)))
-    low, high = map(F.lit, _RATIO_RANGE)
-    ratio = F.least(F.greatest(F.col("first_reading.peak") / F.col("memory_request"), low), high)
-    # A task's ratio is known once it has both a request and a reading, which is never before its own first event.
-    known_us = F.greatest("time_us", "first_reading.end_time_us")
-    outcomes = require_keys(tasks, ["first_reading"]).withColumns({"time_us": known_us, "log_ratio": F.log(ratio)})
-    overall = outcomes.where(F.col("time_us") < cutoff_us).agg(F.avg("log_ratio")).first()[0] or 0.0
+    readings = require_keys(task_usage, [*TASK, "maximum_memory_usage"])
+    peaks = readings.groupBy(*TASK).agg(
+        F.max("maximum_memory_usage").alias("peak_memory"),
+        F.max(F.when(F.col("end_time_us") < cutoff_us, F.col("maximum_memory_usage"))).alias("peak_by_cutoff"),
+    )
+    tasks = materialize(_first_requests(task_events).join(peaks, list(TASK)))
+    rises = materialize(_rises(tasks, readings))
+    is_new, learned = F.col("time_us") >= cutoff_us, rises.where(F.col("time_us") + MINUTE_US <= cutoff_us)
+    total, count = learned.agg(F.zeroifnull(F.sum("rise")), F.count_if(~F.col("revises"))).first()
+    overall = (total + _AS_REQUESTED) / (count + 1)
 
-    new_tasks = tasks.where(F.col("time_us") >= cutoff_us)
-    scored = with_track_records(new_tasks, outcomes, ["user_hash", "job_id"], "log_ratio")
-    log_ratio = smoothed_mean("job_id", smoothed_mean("user_hash", overall, _PRIOR_TASKS), _PRIOR_TASKS)
-    predicted = F.col("memory_request") * F.exp(log_ratio)
-    return scored.select(*TASK, "memory_request", "peak_memory", predicted.alias("predicted_memory"))
+    scored = materialize(with_track_records(tasks, rises, ["user_hash", "job_id"], "rise", is_revision="revises"))
+    share = smoothed_mean("job_id", smoothed_mean("user_hash", overall, _PRIOR_TASKS), _PRIOR_TASKS)
+    estimate = F.col("memory_request") * share / (1 - share)
+    missed = scored.where(~is_new).agg(F.percentile_approx(F.try_divide("peak_by_cutoff", estimate), 0.5)).first()[0]
+    predicted = (estimate * (missed or 1.0)).alias("predicted_memory")
+    return scored.where(is_new).select(*TASK, "memory_request", "peak_memory", predicted)
 
 
 def _first_requests(task_events: DataFrame) -> DataFrame:
@@ -43,10 +50,16 @@ def _first_requests(task_events: DataFrame) -> DataFrame:
     return requests.groupBy(*TASK).agg(first).select(*TASK, "first.*")
 
 
-def _peaks(task_usage: DataFrame) -> DataFrame:
-    readings = require_keys(task_usage, [*TASK, "maximum_memory_usage"])
-    reading = F.struct("end_time_us", F.col("maximum_memory_usage").alias("peak"))
-    return readings.groupBy(*TASK).agg(
-        F.max("maximum_memory_usage").alias("peak_memory"),
-        F.min(F.when(F.isnotnull("end_time_us"), reading)).alias("first_reading"),
-    )
+def _rises(tasks: DataFrame, readings: DataFrame) -> DataFrame:
+    """By how much each task's greatest share so far rises in a minute. The window sees one row per minute.
+
+    A reading is known once it has ended and its task has appeared, so none counts towards its own task's prediction.
+    """
+    known = require_keys(readings, ["end_time_us"]).join(tasks, list(TASK))
+    minute = floor_to(F.greatest("time_us", "end_time_us"), MINUTE_US).alias("time_us")
+    used = F.col("maximum_memory_usage").cast("double")
+    share = F.max(used / (used + F.col("memory_request"))).alias("share")
+    before = Window.partitionBy(*TASK).orderBy("time_us").rowsBetween(Window.unboundedPreceding, -1)
+    shares = known.groupBy(*TASK, "user_hash", minute).agg(share).withColumn("earlier", F.max("share").over(before))
+    rises = shares.withColumns({"rise": F.col("share") - F.zeroifnull("earlier"), "revises": F.isnotnull("earlier")})
+    return rises.where(~F.col("revises") | (F.col("rise") > 0))

@@ -1,4 +1,4 @@
-"""Graph closures by repeated joins. Both need a number of passes logarithmic in the length of the chains."""
+"""Graph closures by repeated joins. All need a number of passes logarithmic in the length of the chains."""
 
 from __future__ import annotations
 
@@ -67,3 +67,15 @@ def find_roots(links: DataFrame) -> DataFrame:
             )
         )
     return reached.drop("settled")
+
+
+def follow_links(starts: DataFrame, links: DataFrame) -> DataFrame:
+    """Every ``node`` on the chains that begin at ``starts``. ``links`` pair a node with its only successor.
+
+    The chains must neither meet nor loop. Each pass doubles both the part of a chain that is known and the jump.
+    """
+    reached, jumps = materialize(starts.toDF("node")), materialize(links.toDF("node", "next"))
+    while not (further := materialize(reached.join(jumps, "node").select("next"))).isEmpty():
+        reached = reached.union(further)
+        jumps = materialize(jumps.toDF("node", "via").join(jumps.toDF("via", "next"), "via").drop("via"))
+    return reached

@@ -25,5 +25,5 @@ def failure_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def failure_spike_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five likeliest causes of each cluster-wide spike in the failure rate."""
+    """The likely causes of each cluster-wide spike in the failure rate, all of them, ranked."""
     return root_causes.root_causes(**{name: read_table(spark, data_dir, name) for name in TRACE_LAYOUTS})

@@ -2,18 +2,39 @@
 
 from __future__ import annotations
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.analytics import dashboard, search
+from faultlens.analytics.views import Chart, Condition, Search, compute_all
 from faultlens.schemas import METRICS_INDEX
 from faultlens.sources.tables import read_table
 
 SEARCH_TIME = datetime(2024, 3, 10, 4, tzinfo=UTC)
 
 
+def _starting(first_hour: int, end_hour: int) -> list[Condition]:
+    bounds = ((">=", first_hour), ("<", end_hour))
+    return [Condition("window_start", comparison, SEARCH_TIME.replace(hour=hour)) for comparison, hour in bounds]
+
+
+CHARTS = (
+    Chart("rate", f"{METRICS_INDEX}*", timedelta(minutes=30), "mean", "fail_rate", "machine"),
+    Chart("failures", "*_metrics", timedelta(minutes=5), "sum", "total_fail_count", "job", _starting(0, 4)),
+    Chart("peak", "*", timedelta(minutes=1), "max", "total_events"),
+)
+_SOME_EVICTED = [Condition("evict_count", ">=", 1), Condition("fail_rate", "<", 1)]
+_MIXED = [Condition("total_events", ">", 2), Condition("fail_rate", ">=", 0.25), Condition("fail_rate", "<=", 0.75)]
+_UNFINISHED = [Condition("window_end", ">", SEARCH_TIME + timedelta(minutes=2))]
+SEARCHES = (
+    Search("evictions", METRICS_INDEX, _SOME_EVICTED, "evict_count", descending=True),
+    Search("mixed", f"{METRICS_INDEX}*", [*_MIXED, *_starting(1, 3)], "window_start"),
+    Search("future", "*", _UNFINISHED, "fail_rate", descending=True),
+)
+
+
 def _writes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_writes")
 
@@ -99,3 +120,13 @@ def top_jobs_over_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def failure_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of overlapping high-failure windows, as one alert per machine and job."""
     return dashboard.alert_episodes(_counts(spark, data_dir))
+
+
+def data_view_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three charts over wildcard views, each with its own time range, bucket width, breakdown and metric."""
+    return compute_all(_writes(spark, data_dir), CHARTS)
+
+
+def saved_searches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All hits of three searches with their own indices, conditions and order, ranked and counted."""
+    return compute_all(_writes(spark, data_dir), SEARCHES)

@@ -87,3 +87,37 @@ SELECT machine_id, job_id, min(window_ts) AS episode_start,
        strptime(max(window_end), '%Y-%m-%dT%H:%M:%S.%gZ') AS episode_end,
        count(*) AS window_count, max(fail_rate) AS peak_fail_rate
 FROM numbered GROUP BY machine_id, job_id, episode"""
+
+
+def _chart(name: str, where: str, minutes: int, machine: str, job: str, metric: str) -> str:
+    return f"""
+    SELECT '{name}' AS chart_name, time_bucket(INTERVAL {minutes} MINUTE, window_ts) AS bucket_start,
+           {machine}::BIGINT AS machine_id, {job}::BIGINT AS job_id, count(*) AS doc_count,
+           count(DISTINCT index_name) AS index_count, {metric}::DOUBLE AS metric_value
+    FROM latest WHERE {where} GROUP BY 2, 3, 4"""
+
+
+def _search(name: str, where: str, order: str) -> str:
+    return f"""
+    SELECT '{name}' AS search_name, row_number() OVER (ORDER BY {order}, index_name, doc_id) AS rank_no,
+           count(*) OVER () AS total_hits, index_name, {DOCUMENT_FIELDS}
+    FROM latest WHERE {where}"""
+
+
+_LIVE_VIEW = "starts_with(index_name, 'task_events_metrics')"
+_NIGHT = "ends_with(index_name, '_metrics') AND window_ts >= '2024-03-10' AND window_ts < '2024-03-10 04:00:00'"
+_EVICTED = "index_name = 'task_events_metrics' AND evict_count >= 1 AND fail_rate < 1"
+_MIXED = f"""{_LIVE_VIEW} AND total_events > 2 AND fail_rate BETWEEN 0.25 AND 0.75
+    AND window_ts >= '2024-03-10 01:00:00' AND window_ts < '2024-03-10 03:00:00'"""
+
+DATA_VIEW_CHARTS = f"""
+WITH {CURRENT_DOCUMENTS}
+{_chart("rate", _LIVE_VIEW, 30, "machine_id", "NULL", "avg(fail_rate)")} UNION ALL
+{_chart("failures", _NIGHT, 5, "NULL", "job_id", "sum(total_fail_count)")} UNION ALL
+{_chart("peak", "true", 1, "NULL", "NULL", "max(total_events)")}"""
+
+SAVED_SEARCHES = f"""
+WITH {CURRENT_DOCUMENTS}
+{_search("evictions", _EVICTED, "evict_count DESC")} UNION ALL
+{_search("mixed", _MIXED, "window_ts")} UNION ALL
+{_search("future", "window_end > '2024-03-10T04:02:00.000Z'", "fail_rate DESC")}"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from faultlens.analytics import attributes, constraints, machines, usage
+from faultlens.analytics import attributes, capacity, constraints, cordons, machines, usage
 from faultlens.session import scratch_folder
 from faultlens.sources.tables import read_table, read_tables
 
@@ -25,7 +25,7 @@ def machine_removal_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correlated_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of machines that went down within seconds of each other, and the failures that followed."""
+    """More machines going down within seconds than chance explains, and the failures that followed."""
     return machines.correlated_outages(*read_tables(spark, data_dir, "machine_events", "task_events"))
 
 
@@ -60,3 +60,13 @@ def constraint_eligible_machines(spark: SparkSession, data_dir: str) -> DataFram
     """The number of machines that meet each task's constraints, beside its failures."""
     tables = read_tables(spark, data_dir, "task_constraints", "machine_attributes", "task_events")
     return constraints.eligible_machines(*tables)
+
+
+def cluster_utilization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every five minutes, the processors and memory offered, requested and used, the waiting tasks and evictions."""
+    return capacity.utilization(*read_tables(spark, data_dir, "machine_events", "task_events", "task_usage"))
+
+
+def machine_cordon_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that closing a machine for half an hour, after five failures in two minutes, would have refused."""
+    return cordons.cordon_backtest(read_table(spark, data_dir, "task_events"))

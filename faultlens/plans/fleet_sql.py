@@ -117,9 +117,77 @@ SELECT *, (SELECT count(*) FROM matches m WHERE m.job_id = t.job_id AND m.task_i
 FROM tasks t"""
 
 CORRELATED_OUTAGES = f"""
-WITH gaps AS (
-    SELECT *, removed_us - lag(removed_us) OVER (ORDER BY removed_us) AS gap_us FROM ({MACHINE_REMOVAL_IMPACT})
-), numbered AS (SELECT *, count(*) FILTER (gap_us > 5000000) OVER (ORDER BY removed_us) AS outage FROM gaps)
+WITH removed AS (SELECT *, removed_us // 1000000 AS second_no FROM ({MACHINE_REMOVAL_IMPACT})
+), seconds AS (SELECT second_no, count(DISTINCT machine_id) AS n FROM removed GROUP BY second_no
+), stretches AS (
+    SELECT second_no + step AS end_no, sum(n)::DOUBLE AS n, max(second_no) // 3600 AS hour_no
+    FROM seconds, range(6) steps(step) GROUP BY end_no
+), rated AS (
+    SELECT *, (greatest((SELECT sum(n) FROM seconds WHERE second_no // 3600 = s.hour_no) - n, 0) + 1) / 600 AS usual
+    FROM stretches s
+), gaps AS (
+    SELECT *, second_no - lag(second_no) OVER (ORDER BY removed_us) AS gap FROM removed
+    WHERE EXISTS (FROM rated WHERE end_no - second_no BETWEEN 0 AND 5
+                               AND n > usual AND n * ln(n / usual) - n + usual >= ln(1e6))
+), members AS (SELECT *, count(*) FILTER (gap > 5) OVER (ORDER BY removed_us) AS outage FROM gaps
+), hits AS (
+    SELECT arg_max(outage, removed_us) AS outage, event_type FROM task_events JOIN members USING (machine_id)
+    WHERE event_type IN (2, 3, 5) AND time_us - removed_us BETWEEN 0 AND 60000000 GROUP BY seq, event_type)
 SELECT min(removed_us) AS start_us, max(removed_us) AS last_removed_us, count(DISTINCT machine_id) AS machine_count,
-       max(downtime_us) AS max_downtime_us, sum(failures)::BIGINT AS failures, sum(evictions)::BIGINT AS evictions
-FROM numbered GROUP BY outage HAVING count(DISTINCT machine_id) >= 3"""
+       count(DISTINCT machine_id) FILTER (downtime_us IS NULL) AS still_down, max(downtime_us) AS max_downtime_us,
+       (SELECT count(*) FROM hits WHERE outage = m.outage) AS failures,
+       (SELECT count(*) FROM hits WHERE outage = m.outage AND event_type = 2) AS evictions
+FROM members m GROUP BY outage HAVING count(DISTINCT machine_id) >= 3"""
+
+
+def _time_average(rows: str, amount: str, name: str) -> str:
+    """A period's mean of the summed ``amount`` of ``rows``, each of which holds from ``time_us`` to ``next_us``."""
+    return f"""(
+        SELECT coalesce(sum({amount}::DOUBLE * (least(next_us, end_us) - greatest(time_us, period_start_us))), 0) / 3e8
+        FROM {rows} WHERE time_us < end_us AND coalesce(next_us, end_us) > period_start_us) AS {name}"""
+
+
+_UTILIZATION = [
+    ("waiting", "1", "tasks_waiting"),
+    ("running", "1", "tasks_running"),
+    ("offered", "cpu_capacity", "cpu_offered"),
+    ("running", "cpu_request", "cpu_requested"),
+    ("used", "cpu_rate", "cpu_used"),
+    ("offered", "memory_capacity", "memory_offered"),
+    ("running", "memory_request", "memory_requested"),
+    ("used", "canonical_memory_usage", "memory_used"),
+]
+
+CLUSTER_UTILIZATION = f"""
+WITH states AS (
+    SELECT *, lead(time_us) OVER (PARTITION BY job_id, task_index ORDER BY time_us, seq) AS next_us
+    FROM task_events WHERE event_type BETWEEN 0 AND 5 AND time_us IS NOT NULL AND {HAS_TASK}
+), waiting AS (FROM states WHERE event_type = 0
+), running AS (FROM states WHERE event_type = 1
+), offered AS (
+    SELECT *, lead(time_us) OVER life AS next_us FROM machine_events
+    WHERE event_type BETWEEN 0 AND 2 AND time_us IS NOT NULL AND machine_id IS NOT NULL
+    WINDOW life AS (PARTITION BY machine_id ORDER BY time_us, seq)
+    QUALIFY last_value(nullif(event_type, 2) IGNORE NULLS) OVER life IS DISTINCT FROM 1
+), used AS (
+    SELECT DISTINCT *, start_time_us AS time_us, end_time_us AS next_us FROM task_usage WHERE next_us > time_us
+), numbers AS (SELECT unnest(range(min(time_us) // 300000000, max(time_us) // 300000000 + 1)) AS n FROM states
+), periods AS (SELECT n, n * 300000000 AS period_start_us, (n + 1) * 300000000 AS end_us FROM numbers)
+SELECT period_start_us, {", ".join(_time_average(*column) for column in _UTILIZATION)},
+       (SELECT count(*) FROM states WHERE event_type = 2 AND time_us // 300000000 = n) AS evictions
+FROM periods"""
+
+MACHINE_CORDON_BACKTEST = f"""
+WITH RECURSIVE {ATTEMPTS}, ended AS (FROM runs WHERE outcome IS NOT NULL AND machine_id IS NOT NULL
+), alarms AS (
+    SELECT machine_id, end_us AS cordon_us FROM ended WHERE outcome <> 4
+    QUALIFY count(*) OVER (PARTITION BY machine_id ORDER BY end_us RANGE 119999999 PRECEDING) >= 5
+), cordons AS (
+    SELECT machine_id, min(cordon_us) AS cordon_us FROM alarms GROUP BY machine_id
+    UNION ALL
+    SELECT a.machine_id, min(a.cordon_us) FROM cordons c
+    JOIN alarms a ON a.machine_id = c.machine_id AND a.cordon_us >= c.cordon_us + 1800000000 GROUP BY a.machine_id)
+SELECT c.machine_id, cordon_us, count(*) FILTER (outcome <> 4) AS failures_avoided,
+       count(*) FILTER (outcome = 4) AS finishes_displaced
+FROM cordons c LEFT JOIN ended e ON e.machine_id = c.machine_id AND time_us - cordon_us BETWEEN 1 AND 1799999999
+GROUP BY c.machine_id, cordon_us"""

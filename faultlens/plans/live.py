@@ -4,28 +4,32 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from datetime import UTC, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.batch.trace import replay_trace
 from faultlens.functions.clock import EPOCH, HOUR_US, floor_to
-from faultlens.operators.lines import decode_payload
+from faultlens.operators.lines import decode_payload, parse_messages
 from faultlens.plans.trace import REPLAY_ORIGIN
+from faultlens.schemas import WIRE_LAYOUT, names
 from faultlens.session import scratch_folder
 from faultlens.sinks.metrics_store import MetricsTable
 from faultlens.sources.files import Folder
 from faultlens.sources.restore import deliver, restore_log_files
 from faultlens.sources.tables import read_table, table_path
 from faultlens.sources.topic import FolderTopic, Topic, open_topic
-from faultlens.streaming import bursts, heavy_hitters, landing, metrics, tasks
+from faultlens.streaming import bursts, heavy_hitters, landing, metrics, scoring, silence, tasks
 from faultlens.streaming.end_to_end import catch_up
 from faultlens.streaming.producer import publish_log
 from faultlens.streaming.runner import AVAILABLE_NOW
+from faultlens.streaming.stamping import publish_stamped
 
 PRODUCER_START = datetime(2024, 3, 11, 2, tzinfo=UTC)
 
 _MIXED_DELIVERIES = 3
+_REHEARSAL_BATCHES = 3
 
 
 def _workspace(spark: SparkSession, job: str) -> tuple[str, str]:
@@ -100,21 +104,22 @@ def stream_dedup_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure metrics with resent messages counted once."""
     target, checkpoint = _workspace(spark, "deduplicated-metrics")
     metrics.run_deduplicated_metrics(spark, _whole_topic(spark, data_dir), target, checkpoint, AVAILABLE_NOW)
-    return metrics.DEDUPLICATED_METRICS.read(spark, target).drop("window_date")
+    return metrics.DEDUPLICATED_METRICS.read(spark, target).drop("hour_no")
 
 
 def stream_platform_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live failure rates per window and hardware platform."""
     target, checkpoint = _workspace(spark, "platform-metrics")
-    inventory = read_table(spark, data_dir, "machine_events")
+    inventory = partial(read_table, spark, data_dir, "machine_events")
     metrics.run_platform_metrics(spark, _whole_topic(spark, data_dir), inventory, target, checkpoint, AVAILABLE_NOW)
-    return metrics.PLATFORM_METRICS.read(spark, target).drop("window_date")
+    return metrics.PLATFORM_METRICS.read(spark, target).drop("hour_no")
 
 
 def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each machine's failures in bursts that more than two quiet minutes separate."""
     target, checkpoint = _workspace(spark, "bursts")
-    bursts.run_burst_detection(spark, _whole_topic(spark, data_dir), target, checkpoint, AVAILABLE_NOW)
+    for topic in _mixed_deliveries(spark, data_dir):
+        bursts.run_burst_detection(spark, topic, target, checkpoint, AVAILABLE_NOW)
     return bursts.read_bursts(spark, target)
 
 
@@ -178,9 +183,42 @@ def trace_replay_metrics(
 ) -> DataFrame:
     """A rehearsal of the live path: a recorded trace, replayed through log and topic into the metrics table.
 
-    At the default ``rate``, short gaps between events keep their recorded length.
+    At the default ``rate``, short gaps between events keep their recorded length. The main job takes the topic in
+    several bounded batches, as it would a backlog.
     """
     target, checkpoints = _workspace(spark, "rehearsal")
     replay_trace(read_table(spark, data_dir, "task_events"), origin, rate, f"{target}/log")
-    catch_up(spark, f"{target}/log", open_topic(f"{target}/topics"), f"{target}/metrics", checkpoints)
+    files_per_batch = 1 + len(Folder(spark, f"{target}/log").names()) // _REHEARSAL_BATCHES
+    topic = open_topic(f"{target}/topics?maxFilesPerTrigger={files_per_batch}")
+    catch_up(spark, f"{target}/log", topic, f"{target}/metrics", checkpoints)
     return MetricsTable(spark, f"{target}/metrics").documents()
+
+
+def stamped_trace_publish(spark: SparkSession, data_dir: str, origin: datetime = REPLAY_ORIGIN) -> DataFrame:
+    """Stamp the trace shard by shard with its time of ingest, log and publish it, and return the topic's events.
+
+    So that runs agree, the clock shows ``origin`` plus as many seconds as the shard's number.
+    """
+    target, checkpoints = _workspace(spark, "stamping")
+    inbox, topic = f"{target}/trace", open_topic(f"{target}/topics")
+    for shard_no in deliver(read_table(spark, data_dir, "task_events"), F.col("shard_no"), inbox):
+        now = origin + timedelta(seconds=shard_no)
+        publish_stamped(spark, inbox, f"{target}/log", topic, f"{target}/rejects", checkpoints, lambda now=now: now)
+    return parse_messages(topic.read(spark)).select(names(WIRE_LAYOUT))
+
+
+def stream_silent_machines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for machines that no message named for over half an hour, and when they were heard again."""
+    target, checkpoint = _workspace(spark, "silence")
+    for topic, _ in _hourly_deliveries(spark, data_dir):
+        silence.run_silence_alerts(spark, topic, target, checkpoint, AVAILABLE_NOW)
+    return silence.SILENCE_ALERTS.read(spark, target)
+
+
+def stream_placement_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn a failure model from the trace, score each live placement as it arrives, and say how it then ended."""
+    target, checkpoint = _workspace(spark, "placement-risk")
+    scoring.learn_placement_model(read_table(spark, data_dir, "task_events"), f"{target}/model")
+    for topic, _ in _hourly_deliveries(spark, data_dir):
+        scoring.run_placement_scoring(spark, topic, f"{target}/model", f"{target}/scores", checkpoint, AVAILABLE_NOW)
+    return scoring.read_labelled_scores(spark, _whole_topic(spark, data_dir), f"{target}/scores")

@@ -109,3 +109,27 @@ WITH {REPLAY_DELAYS}, replayed AS (
     FROM delays QUALIFY {HAS_KEYS}
 ), windowed AS ({in_windows("replayed")})
 {documents_of("windowed")}"""
+
+STAMPED_TRACE_PUBLISH = r"""
+SELECT 1704067200000 + 1000 * shard_no::BIGINT AS time_ms, * EXCLUDE (seq, time_us, shard_no)
+       REPLACE (if(regexp_full_match(user_hash, '[^,\r\n]*'), user_hash, '') AS user_hash)
+FROM task_events"""
+
+STREAM_SILENT_MACHINES = f"""
+WITH {KEPT_MESSAGES}, heard AS (
+    SELECT machine_id, broker_ts AS last_heard_ts,
+           lead(broker_ts) OVER (PARTITION BY machine_id ORDER BY broker_ts) AS heard_again_ts
+    FROM (SELECT DISTINCT machine_id, broker_ts FROM parsed WHERE machine_id IS NOT NULL)
+), deliveries AS (SELECT hour_ms, max(epoch_us(broker_ts)) AS now_us FROM parsed GROUP BY hour_ms)
+SELECT machine_id, last_heard_ts, heard_again_ts, epoch_ms(min(hour_ms)) AS raised_hour
+FROM heard JOIN deliveries ON now_us > epoch_us(last_heard_ts) + 1800000000
+WHERE heard_again_ts IS NULL OR epoch_us(heard_again_ts) > epoch_us(last_heard_ts) + 1800000000
+GROUP BY machine_id, last_heard_ts, heard_again_ts"""
+
+LABELLED_PLACEMENTS = f"""
+WITH {KEPT_MESSAGES}, steps AS (
+    SELECT *, lead(event_type) OVER life AS outcome
+    FROM parsed WHERE event_type BETWEEN 1 AND 5 AND time_ms IS NOT NULL AND {HAS_TASK}
+    WINDOW life AS (PARTITION BY job_id, task_index ORDER BY time_ms, partition_id, msg_offset))
+SELECT partition_id, msg_offset, job_id, task_index, machine_id, nullif(outcome, 1) <> 4 AS failed
+FROM steps WHERE event_type = 1"""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from faultlens.analytics.tasks import sample_tasks
 from faultlens.batch.backfill import SHARD_METRICS, backfill_metrics, merge_shards
+from faultlens.batch.cleanse import CLEAN_EVENTS, REJECTED_EVENTS, cleanse
 from faultlens.batch.trace import export_event_log, ingest_shards, replay_trace
 from faultlens.operators import metrics
 from faultlens.operators.events import audit_mandatory, classify, stamp_time, with_event_time
@@ -68,8 +69,8 @@ def trace_replay_to_log(
     spark: SparkSession, data_dir: str, origin: datetime = REPLAY_ORIGIN, rate: float = 1.0
 ) -> DataFrame:
     """Write the trace as an event log on a new clock, and return the events with their new times."""
-    retimed = replay_trace(_events(spark, data_dir), origin, rate, scratch_folder(spark, "log"))
-    return retimed.select("seq", "time_ms", *TASK, "machine_id", "event_type")
+    replay = replay_trace(_events(spark, data_dir), origin, rate, scratch_folder(spark, "log"))
+    return replay.events.select("seq", "time_ms", *TASK, "machine_id", "event_type")
 
 
 def event_log_export(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +101,11 @@ def trace_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     table = SHARD_METRICS.at(spark, scratch_folder(spark, "shard-metrics"))
     merge_shards(_events(spark, data_dir), table)
     return table.read().drop("hour_start_us")
+
+
+def trace_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the task events with repeats merged and gaps filled, set unusable rows aside, and return the clean ones."""
+    folder = scratch_folder(spark, "cleanse")
+    clean = CLEAN_EVENTS.at(spark, f"{folder}/clean")
+    cleanse(_events(spark, data_dir), clean, REJECTED_EVENTS.at(spark, f"{folder}/quarantine"))
+    return clean.read().drop("missing_info", "disk_space_request", "different_machines_restriction")

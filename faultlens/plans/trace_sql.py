@@ -89,3 +89,22 @@ TRACE_METRICS_INCREMENTAL = f"""
 WITH {_WINDOWED}
 SELECT start_ms * 1000 AS window_start_us, machine_id, job_id, {RATES}, count(DISTINCT shard_no) AS shard_count
 FROM windowed GROUP BY start_ms, machine_id, job_id"""
+
+_SETTINGS = ("user_hash", "scheduling_class", "priority", "cpu_request", "memory_request")
+
+TRACE_CLEANSE = f"""
+WITH merged AS (
+    SELECT min(seq) AS seq, count(*) AS copies, * EXCLUDE (seq, shard_no) FROM task_events
+    WHERE time_us IS NOT NULL AND job_id IS NOT NULL AND task_index IS NOT NULL GROUP BY ALL
+), filled AS (
+    SELECT *, {", ".join(f"last_value({name} IGNORE NULLS) OVER life AS new_{name}" for name in _SETTINGS)},
+           lag(CASE WHEN event_type BETWEEN 0 AND 5 THEN [event_type, machine_id] END IGNORE NULLS) OVER life AS state
+    FROM merged WINDOW life AS (PARTITION BY job_id, task_index ORDER BY time_us, seq)
+), placed AS (
+    SELECT *, coalesce(machine_id, if(event_type BETWEEN 2 AND 5 AND state[1] = 1, state[2], NULL)) AS new_machine_id
+    FROM filled)
+SELECT seq, time_us, job_id, task_index, new_machine_id AS machine_id, event_type,
+       {", ".join(f"new_{name} AS {name}" for name in _SETTINGS)}, copies,
+       {" + ".join(f"(p.{name} IS DISTINCT FROM new_{name})::INT" for name in ("machine_id", *_SETTINGS))}
+           AS filled_fields
+FROM placed p"""

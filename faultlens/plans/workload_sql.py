@@ -124,11 +124,13 @@ FROM banded GROUP BY band, event_type"""
 
 TASK_QUEUE_WAITS = """
 WITH steps AS (
-    SELECT *, lead(time_us) OVER life - time_us AS wait_us, lead(event_type) OVER life AS next_type FROM task_events
+    SELECT *, lead(time_us) OVER life - time_us AS wait_us, lead(event_type) OVER life AS next_type,
+           lead(machine_id) OVER life AS next_machine_id FROM task_events
     WHERE event_type BETWEEN 0 AND 5 AND time_us IS NOT NULL AND job_id IS NOT NULL AND task_index IS NOT NULL
     WINDOW life AS (PARTITION BY job_id, task_index ORDER BY time_us, seq))
 SELECT priority, count(*) AS submissions, count(*) FILTER (next_type = 1) AS placed,
-       count(*) FILTER (next_type IN (2, 3, 5)) AS failed_waiting,
+       count(*) FILTER (next_type IN (2, 3, 5) AND next_machine_id IS NULL) AS failed_waiting,
+       count(next_machine_id) FILTER (next_type IN (2, 3, 5)) AS failed_on_machine,
        avg(wait_us) FILTER (next_type = 1) AS mean_wait_us, max(wait_us) FILTER (next_type = 1) AS max_wait_us
 FROM steps WHERE event_type = 0 GROUP BY priority"""
 

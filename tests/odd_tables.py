@@ -166,16 +166,18 @@ def _numbered(rows: list[dict], column: str) -> list[dict]:
 
 def write_odd_tables(folder: Path, seed: int = 1) -> str:
     dice = _Dice(seed)
+    rack = [{"time_us": _TRACE_START_US + n * SECOND_US // 2, "machine_id": n, "event_type": 1} for n in range(8, 20)]
+    long_before = [{"partition_id": 0, "broker_ts": _LIVE_START - timedelta(minutes=31), "payload": b",,,,10"}]
     return write_tables(
         folder,
         task_events=_numbered(dice.rows(2_000, dice.task_event), "seq"),
         job_events=dice.rows(150, dice.job_event),
-        machine_events=dice.rows(120, dice.machine_event),
+        machine_events=dice.rows(120, dice.machine_event) + rack,
         machine_attributes=dice.rows(400, dice.attribute),
         task_constraints=dice.rows(400, dice.constraint),
         task_usage=dice.rows(500, dice.usage),
         trace_lines=_numbered(dice.rows(400, dice.trace_line), "line_id"),
         log_lines=_numbered(dice.rows(400, dice.log_line), "line_id"),
-        topic_messages=_numbered(dice.rows(1_200, dice.message), "msg_offset"),
+        topic_messages=_numbered(dice.rows(1_200, dice.message) + long_before, "msg_offset"),
         metric_writes=_numbered(dice.rows(1_200, dice.write), "write_id"),
     )

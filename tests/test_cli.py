@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import gzip
+import json
 import uuid
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -11,8 +13,9 @@ import pytest
 from faultlens import cli
 from faultlens.batch.upkeep import HOURLY_ROLLUP
 from faultlens.functions.events import FAIL
+from faultlens.sinks.metrics_store import MetricsTable
 from faultlens.sources.topic import open_topic
-from tests.rows import add_file, document_write, send, values, wire_line
+from tests.rows import START, add_file, document_write, frame, send, values, wire_line
 
 # One task's life, made up for this test: submitted, placed, failed, placed again and finished.
 SHARD = "0,,100,0,,0\n1000,,100,0,7.0,1\n2000,,100,0,7.0,3\n3000,,100,0,7.0,1\n4000,,100,0,7.0,4\n"
@@ -103,7 +106,45 @@ def test_ready_made_queries_run_over_an_ingested_trace(spark, run):
     assert values(attempts, "attempt_no", "duration_us", "outcome") == [(1, 1_000, 3), (2, 1_000, 4)]
 
 
-@pytest.mark.parametrize("line", ["", "metrics --broker b", "query --name nothing --data d"])
+def test_own_charts_and_searches_run_over_a_wildcard_view(spark, tmp_path, run):
+    for index, events in (("live", 4), ("live.old", 2), ("Live", 9)):
+        writes = [document_write(0, START + timedelta(minutes=n), machine=7 + n % 2, events=events) for n in range(5)]
+        MetricsTable(spark, str(tmp_path / "store"), index).upsert(frame(spark, "metric_writes", writes))
+
+    chart = "chart --store @store --aggregate sum --field total_events --bucket 120 --end 2024-01-01T00:04 --pattern"
+    points = values(spark.read.parquet(run(f"{chart} live* --by machine --where machine_id=7")).drop("chart_name"))
+    assert points == [(START + timedelta(minutes=minute), 7, None, 2, 2, 6.0) for minute in (0, 2)]
+    assert spark.read.parquet(run(f"{chart} live.")).isEmpty()
+
+    conditions = ["fail_rate >= 0.25", "window_start > 2024-01-01T01:02:59.9999+01:00"]
+    saved = [{"name": "mine", "pattern": "*", "conditions": conditions, "sort_by": "window_end", "descending": True}]
+    (tmp_path / "saved.json").write_text(json.dumps(saved))
+    hits = spark.read.parquet(run("searches --store @store --saved @saved.json"))
+    expected = [(1, 4, "live", 7), (2, 4, "live.old", 7), (3, 4, "live", 8), (4, 4, "live.old", 8)]
+    assert values(hits, "rank_no", "total_hits", "index_name", "machine_id") == expected
+
+
+def test_a_trace_is_cleaned_stamped_and_scored(spark, run):
+    for _ in range(2):
+        run("clean --data @data --target @clean --rejects @unusable")
+    run("stamp --data @data --log @log --broker @broker --rejects @originals --checkpoint @stamping")
+    run("learn-placements --data @data --model @model")
+    run(f"score-placements --broker @broker --model @model --target @scores --checkpoint @scoring {ONCE}")
+    assert spark.read.parquet(run("results --of clean --target @clean")).count() == 5
+    assert spark.read.parquet(run("results --of score-placements --target @scores")).count() == 2
+    assert values(spark.read.parquet(run("cordons --data @data --failures 1"))) == [(7, 2_000, 0, 1)]
+
+
+@pytest.mark.parametrize(
+    "line",
+    [
+        "",
+        "metrics --broker b",
+        "query --name nothing --data d",
+        "chart --store s --where nothing>1",
+        "chart --store s --where fail_rate~1",
+    ],
+)
 def test_an_incomplete_command_is_refused(line):
     with pytest.raises(SystemExit):
         cli.parse_arguments(line.split())

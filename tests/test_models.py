@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from faultlens.functions.clock import MINUTE_US
-from faultlens.functions.events import KILL, SUBMIT, is_ending
+from faultlens.functions.events import FAIL, KILL, SCHEDULE, SUBMIT, is_ending
 from faultlens.models import forecast, memory, profiles, risk
-from faultlens.plans import models, models_sql
+from faultlens.plans import live, live_sql, models, models_sql
 from faultlens.sources.tables import read_table, read_tables
+from faultlens.streaming import scoring
+from faultlens.streaming.runner import AVAILABLE_NOW
 from tests.compare import assert_same_rows, run_sql
-from tests.rows import frame, values, write_tables
+from tests.crashes import crash_after_write
+from tests.rows import START, add_file, frame, values, wire_line, write_tables
 
 MODELS = {
     "attempts": (models.predict_attempt_failure, models_sql.HELD_OUT_ATTEMPTS, "risk"),
     "jobs": (models.predict_job_outcome, models_sql.HELD_OUT_JOBS, "risk"),
+    "placements": (live.stream_placement_risk, live_sql.LABELLED_PLACEMENTS, "risk"),
     "periods": (models.forecast_machine_failures, models_sql.HELD_OUT_MACHINE_PERIODS, "forecast"),
     "memory": (models.predict_task_memory, models_sql.HELD_OUT_TASK_PEAKS, "predicted_memory"),
     "profiles": (models.cluster_job_profiles, f"SELECT job_id, fail_rate FROM ({models_sql.JOB_FEATURES})", "profile"),
@@ -61,9 +67,9 @@ def test_odd_and_empty_tables_get_an_estimate_for_every_row(spark, spark_at_scal
     assert checked_result(spark, write_tables(tmp_path), model).empty
 
 
-@pytest.mark.parametrize(("model", "least_area"), [("attempts", 0.62), ("jobs", 0.65)])
+@pytest.mark.parametrize(("model", "least_area"), [("attempts", 0.62), ("jobs", 0.65), ("placements", 0.65)])
 def test_risks_rank_held_out_failures_first(spark, large_data, model, least_area):
-    area = area_under_roc(checked_result(spark, large_data, model))
+    area = area_under_roc(checked_result(spark, large_data, model).dropna(subset="failed").astype({"failed": bool}))
     assert area >= least_area
 
 
@@ -73,10 +79,13 @@ def test_the_forecast_beats_the_best_constant(spark, large_data):
     assert np.mean((np.log1p(rows.forecast) - actual) ** 2) < np.var(actual)
 
 
-def test_predicted_memory_beats_the_request(spark, large_data):
+def test_predicted_memory_beats_the_request_and_warns_of_most_excesses(spark, large_data):
     rows = checked_result(spark, large_data, "memory")
     errors = rows[["predicted_memory", "memory_request"]].sub(rows.peak_memory, axis="index").abs().mean()
     assert errors.predicted_memory <= 0.8 * errors.memory_request
+    exceeds, warned = (rows[name] > rows.memory_request for name in ("peak_memory", "predicted_memory"))
+    assert warned[exceeds].mean() >= 0.55 and exceeds[warned].mean() >= 0.7
+    assert rows.predicted_memory.mean() == pytest.approx(rows.peak_memory.mean(), rel=0.07)
 
 
 def test_four_profiles_explain_much_of_the_spread(spark, large_data):
@@ -124,3 +133,24 @@ def test_a_tasks_own_usage_does_not_change_its_predicted_memory(spark, small_dat
     changed = usage.withColumn("maximum_memory_usage", F.when(is_own, 9).otherwise(F.col("maximum_memory_usage")))
     after = memory.memory_predictions(events, changed, models.CUTOFF_US).where(is_own)
     assert values(after, "peak_memory", "predicted_memory") == [(9, pytest.approx(predicted))]
+
+
+def test_a_live_score_uses_only_failures_that_both_happened_and_arrived_before(spark, topic, target, checkpoint):
+    def message(job: int, event_type: int, happened_s: int, arrived_s: int) -> dict:
+        line = wire_line(happened_s, event_type, machine=job, job=job)
+        return {"broker_ts": START + timedelta(seconds=arrived_s), "payload": line}
+
+    def run():
+        scoring.run_placement_scoring(spark, topic, f"{target}/model", target, checkpoint, AVAILABLE_NOW)
+
+    jobs_rate_alone = spark.range(1).select(F.lit([0.0, 1.0] + [0.0] * 5).alias("weights"))
+    scoring.PLACEMENT_MODEL.at(spark, f"{target}/model").replace(jobs_rate_alone)
+    add_file(topic.path, "topic_messages", [message(1, FAIL, 0, 0), message(2, FAIL, 900, 0)])
+    run()
+    placements = [message(job, SCHEDULE, 600, 600) for job in (1, 2, 3)]
+    add_file(topic.path, "topic_messages", [message(3, FAIL, 0, 900), *placements])
+    with crash_after_write(2):
+        run()
+    run()
+    risks = values(scoring.PLACEMENT_SCORES.read(spark, target), "job_id", "risk")
+    assert risks == [(1, pytest.approx(3 / 5)), (2, 0.5), (3, 0.5)]

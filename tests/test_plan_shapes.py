@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from faultlens.plans import dashboard, feed, trace, workload
+from faultlens.plans import dashboard, feed, fleet, trace, workload
 
 
 @pytest.fixture
@@ -59,6 +59,20 @@ def test_a_line_is_split_once_however_many_filters_follow(plan_of):
 
 def test_a_trace_in_one_global_order_is_not_sorted_by_one_task(plan_of):
     plan = plan_of(trace.event_gaps_and_delays)
-    (sent_to_one_task,) = re.findall(r"Exchange SinglePartition.*\n(.*)", plan)
-    assert "Aggregate(key=[_slice" in sent_to_one_task
-    assert "NestedLoop" not in plan
+    assert "hashpartitioning(_slice" in plan
+    assert not re.search("SinglePartition|NestedLoop", plan)
+
+
+def test_events_find_their_platform_without_being_shuffled(plan_of):
+    plan = plan_of(fleet.failure_rate_by_platform)
+    assert "Exchange" not in plan[plan.index("BroadcastHashJoin") : plan.index("task_events.parquet")]
+
+
+@pytest.mark.parametrize(
+    ("query", "scans", "shuffles"), [(fleet.failure_rate_by_attribute, 4, 8), (workload.crash_loops, 1, 3)]
+)
+def test_plans_for_hot_groups_grow_only_linearly(spark_at_scale, small_data, capsys, query, scans, shuffles):
+    query(spark_at_scale, small_data).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") <= scans
+    assert plan.count("Exchange hashpartitioning") <= shuffles

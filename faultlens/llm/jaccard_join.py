@@ -36,6 +36,8 @@ _SCREEN_MARGIN = 10
 _HASH_BITS = 57
 # The cost histogram has one row per size up to here. Subsets of larger sets would run to millions.
 _MAX_BOUNDARY = 4096
+# A key is a row that is shuffled several times, whereas a list entry is scanned as an element of an array.
+_LIST_ENTRIES_PER_KEY = 1000
 _BLOCK = ["heavy", "anchor", "slice"]
 
 
@@ -85,11 +87,12 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: i
 
 
 def choose_boundary(sets: DataFrame) -> int:
-    """The size from which sets are heavy, such that subsets enumerated plus list entries scanned are fewest."""
-    prefix = F.col("slack") + 2
+    """The size from which sets are heavy, such that enumerating subsets and scanning lists cost least in all."""
+    prefix = F.col("slack") + 1
     list_sizes = F.transform(_rarest(1), lambda shingle: F.pow(2.0, F.shiftright(shingle, _HASH_BITS)))
+    entries = F.aggregate(list_sizes, F.lit(0.0), lambda total, size: total + size)
     costs = sets.groupBy(F.least("n_shingles", F.lit(_MAX_BOUNDARY))).agg(
-        F.sum(prefix * (prefix - 1) / 2), F.sum(F.aggregate(list_sizes, F.lit(0.0), lambda total, size: total + size))
+        F.sum(prefix * (prefix + 1) / 2), F.sum(prefix + entries / _LIST_ENTRIES_PER_KEY)
     )
     best, least, extra = 0, 0.0, 0.0
     for size, enumerated, scanned in sorted(costs.collect()):

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.llm.frames import bind, spare_name, store
-from faultlens.llm.shingles import lowest_shingles, overlaps, shingle_summary
+from faultlens.llm.shingles import overlaps, shingle_set, shingle_summary
 from faultlens.operators.graph import connected_components
 from faultlens.operators.lookup import lookup_join
 
@@ -106,10 +106,6 @@ def _owner() -> Column:
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
 
 
-def _percent_of(count: Column, percent: int) -> Column:
-    return F.ceil(count * percent / 100)
-
-
 def _rarest(shared: int) -> Column:
     """The shingles among which two linked sets have at least ``shared`` in common."""
     return F.slice("shingles", 1, (F.col("slack") + shared).cast("int"))
@@ -121,16 +117,16 @@ def _linked_rows(docs: DataFrame, width: int, percent: int, boundary: int | None
         raise ValueError("shingles need a word, and the similarity must be above 50 and at most 100 percent")
     texts = docs.select("doc_id", _owner().alias("owner"), F.xxhash64("text").alias("text_hash"), "text")
     row = F.struct(F.isnull("doc_id").alias("no_id"), "owner", "text_hash", "doc_id")
-    members = texts.select(row.alias("row"), shingle_summary("text", width).alias("set")).select("row", "set.*")
-    members = store(members, "shingle-sets")
+    summary = shingle_summary("text", width, 100 - percent + _SCREEN_MARGIN)
+    members = store(texts.select(row.alias("row"), summary.alias("set")).select("row", "set.*"), "shingle-sets")
     classes = members.where(F.col("n_shingles") > 0).groupBy("digest", "n_shingles")
     classes = classes.agg(F.min("row").alias("first"), F.count("*").alias("copies"))
     classes = store(classes.withColumn("set_id", F.monotonically_increasing_id()), "distinct-sets")
 
     wanted = classes.select("first.owner", "first.text_hash", "set_id")
-    wanted = store(wanted.join(_screen(texts, members, width, percent), "owner"), "screened-sets")
+    wanted = store(wanted.join(_screen(members), "owner"), "screened-sets")
     postings = lookup_join(texts, wanted, ["owner", "text_hash"], "inner")
-    postings = store(postings.select("set_id", lowest_shingles("text", width).alias("shingles")), "shingles")
+    postings = store(postings.select("set_id", shingle_set("text", width).alias("shingles")), "shingles")
     sets = store(_ordered_by_rarity(postings, classes, percent), "ordered-sets")
 
     keys = _keys(sets, choose_boundary(sets) if boundary is None else boundary, percent)
@@ -152,18 +148,16 @@ def _linked_rows(docs: DataFrame, width: int, percent: int, boundary: int | None
     )
 
 
-def _screen(texts: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
+def _screen(members: DataFrame) -> DataFrame:
     """The owners whose sets can have a link, found exactly from about a third of the shingles.
 
     Linked sets share ``percent`` percent of the larger one. If each leaves out its highest ``percent - margin``
     percent of hashes, the rests still have ``margin`` percent of either set in common.
     """
-    examined = 100 - percent + _SCREEN_MARGIN
-    holders = texts.select("owner", lowest_shingles("text", width, examined).alias("shingles"))
-    holders = holders.select("owner", F.explode("shingles").alias("shingle"))
+    holders = members.select("row.owner", F.explode("lowest").alias("shingle"))
     holders = holders.groupBy("shingle").agg(F.min("owner").alias("owner"), F.count("*").alias("holders"))
     private = holders.where(F.col("holders") == 1).select("owner", F.lit(-1).alias("shared"))
-    sizes = members.select("row.owner", _percent_of(F.col("n_shingles"), examined).alias("shared"), "n_shingles")
+    sizes = members.select("row.owner", F.col("n_lowest").alias("shared"), "n_shingles")
     totals = sizes.unionByName(private, allowMissingColumns=True).groupBy("owner")
     totals = totals.agg((100 * F.sum("shared") >= _SCREEN_MARGIN * F.min("n_shingles")).alias("can_link"))
     return totals.where("can_link").select("owner")
@@ -181,7 +175,8 @@ def _ordered_by_rarity(sets: DataFrame, classes: DataFrame, percent: int) -> Dat
     shared = postings.join(frequencies, "shingle").groupBy("set_id")
     shared = shared.agg(F.sort_array(F.collect_set(rarity)).alias("shingles"))
     sized = shared.join(classes.select("set_id", "n_shingles", "copies"), "set_id")
-    return sized.withColumn("slack", F.size("shingles") - _percent_of(F.col("n_shingles"), percent)).where("slack >= 0")
+    needed = F.ceil(F.col("n_shingles") * percent / 100)
+    return sized.withColumn("slack", F.size("shingles") - needed).where("slack >= 0")
 
 
 def _keys(sets: DataFrame, boundary: int, percent: int) -> DataFrame:

@@ -10,32 +10,41 @@ from pyspark.sql import Column
 
 from faultlens.llm.batches import Texts, Words, bounds_of, chunks, lists, owners_of, ranges, run_starts, text_function
 
+_SLICE_BYTES = 1 << 20
 _PAIRS_AT_ONCE = 1 << 21
 _DENSE_COLUMNS = 1024
 # About this many cells of a matrix product cost as much as one step along an inverted list.
 _CELLS_PER_STEP = 256
 
 
-def shingle_summary(text: str, width: int) -> Column:
-    """A struct of the set's size, ``n_shingles``, and its 128-bit ``digest``."""
+def shingle_set(text: str, width: int) -> Column:
+    """The distinct hashes of the text's shingles, in ascending order."""
 
-    def summarise(texts: Texts) -> dict:
+    def as_lists(texts: Texts) -> dict:
         shingles, bounds = _shingle_sets(texts, width)
-        digests = [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds.tolist())]
-        return {"n_shingles": np.diff(bounds), "digest": digests}
+        return {"shingles": lists(bounds, shingles)}
 
-    return text_function(summarise, "n_shingles long, digest binary")(text)
+    return text_function(as_lists, "shingles array<long>", _SLICE_BYTES)(text)["shingles"]
 
 
-def lowest_shingles(text: str, width: int, percent: int = 100) -> Column:
-    """The lowest ``percent`` of the set's hashes, rounded up, in ascending order."""
+def shingle_summary(text: str, width: int, percent: int) -> Column:
+    """A struct of the set's size ``n_shingles``, its 128-bit ``digest``, and its ``lowest`` hashes.
 
-    def lowest(texts: Texts) -> dict:
-        shingles, bounds = _shingle_sets(texts, width)
-        sizes = -(-np.diff(bounds) * percent // 100)
-        return {"shingles": lists(bounds_of(sizes), shingles[ranges(bounds[:-1], sizes)])}
+    Those are ``n_lowest``, which is ``percent`` percent of the set, rounded up.
+    """
 
-    return text_function(lowest, "shingles array<long>")(text)["shingles"]
+    def summarise(texts: Texts) -> dict:
+        shingles, bounds = _shingle_sets(texts, width)
+        counts = -(-np.diff(bounds) * percent // 100)
+        return {
+            "n_shingles": np.diff(bounds),
+            "digest": [xxhash.xxh3_128_digest(shingles[start:end]) for start, end in pairwise(bounds.tolist())],
+            "n_lowest": counts,
+            "lowest": lists(bounds_of(counts), shingles[ranges(bounds[:-1], counts)]),
+        }
+
+    schema = "n_shingles long, digest binary, n_lowest long, lowest array<long>"
+    return text_function(summarise, schema, _SLICE_BYTES)(text)
 
 
 def _shingle_sets(texts: Texts, width: int) -> tuple[np.ndarray, np.ndarray]:

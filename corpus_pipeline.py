@@ -7,10 +7,14 @@ through every stage, and an empty table gives an empty result.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faultlens.llm.decontamination import remove_contamination
+from faultlens.llm.frames import spare_name
 from faultlens.llm.jaccard_join import drop_near_duplicates
 from faultlens.llm.packing import pack_documents
 from faultlens.llm.secret_scan import redact_secrets
@@ -29,17 +33,17 @@ def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of exact and near copies, once even if its row repeats."""
-    return drop_near_duplicates(docs).select(docs.columns)
+    return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts, and drop documents that hold nothing else."""
-    return _recounted(remove_contamination(docs, read_corpus_table(spark, sf_dir, "benchmark")))
+    return _edit_texts(docs, partial(remove_contamination, benchmark=read_corpus_table(spark, sf_dir, "benchmark")))
 
 
 def secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Redact credentials. Each document counts as a repository and its source as the owner; no row is dropped."""
-    return _recounted(redact_secrets(docs, repository="doc_id", owner="source"))
+    return _edit_texts(docs, partial(redact_secrets, repository="doc_id", owner="source"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,5 +79,9 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
     return docs
 
 
-def _recounted(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), F.col("n_chars")))
+def _edit_texts(docs: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``edit``, and bring ``n_chars`` up to date where it has changed the length of a text."""
+    before, length = spare_name(docs, "length_before"), F.length("text")
+    edited = edit(docs.withColumn(before, length))
+    recounted = F.when(length != F.col(before), length).otherwise(F.col("n_chars"))
+    return edited.withColumn("n_chars", recounted).drop(before)

@@ -124,7 +124,8 @@ def _search_shard(phrases: _Phrases, texts: Texts, earlier_spans: pa.Array, earl
     earlier, earlier_text = earlier_spans.flatten(), _parents(earlier_spans)
     starts = np.append(positions - hit_text, words.bounds[earlier_text] + earlier.field("first_word").to_numpy())
     ends = starts + np.append(phrases.lengths[distinct][hit_wording], earlier.field("n_words").to_numpy())
-    hit = np.cumsum(np.bincount(starts, minlength=len(words) + 1) - np.bincount(ends, minlength=len(words) + 1))[:-1] > 0
+    opened, closed = (np.bincount(edges, minlength=len(words) + 1) for edges in (starts, ends))
+    hit = np.cumsum(opened - closed)[:-1] > 0
 
     occurring = pd.DataFrame({"text": hit_text, "wording": hit_wording}).drop_duplicates()
     items = occurring.merge(pd.DataFrame({"wording": wording, "item": phrases.item_ids(found)}).drop_duplicates())

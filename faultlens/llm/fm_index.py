@@ -59,7 +59,7 @@ class FMIndex:
         self._size, self._greatest = len(symbols), symbols.max()
 
     def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Backward search: for each phrase of ``symbols``, the first sorted suffix that begins with it, and how many do."""
+        """Backward search: per phrase of ``symbols``, the first sorted suffix that begins with it, and their number."""
         strangers = bounds_of((symbols < 1) | (symbols > self._greatest))
         low = np.zeros(len(starts), dtype=np.int64)
         high = np.where(strangers[starts + lengths] == strangers[starts], self._size, 0)

@@ -34,8 +34,8 @@ def pack_documents(
     ``cluster`` names a column such as the ``component_id`` of the Jaccard join. By default, equal texts form a cluster.
     """
     clusters = F.col(cluster) if cluster else F.when(F.col("text") != "", F.xxhash64("text"))
-    lengths = encoder.count("text") + 1
-    return pack_best_fit(docs.select("doc_id", "source", clusters.alias("cluster"), lengths.alias("n_tokens")), capacity)
+    lengths = (encoder.count("text") + 1).alias("n_tokens")
+    return pack_best_fit(docs.select("doc_id", "source", clusters.alias("cluster"), lengths), capacity)
 
 
 def pack_best_fit(items: DataFrame, capacity: int = CAPACITY, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:

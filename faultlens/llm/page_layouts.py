@@ -98,7 +98,8 @@ class _Layout(random.Random):
         return self.choice([self._share, self._related, self._form, *marked])()
 
     def _header(self) -> str:
-        name = self.choice(["<div>{}</div>", '<h1><a href="/">{}</a></h1>', '<a href="/">{}</a>']).format(self._words(2))
+        name = self.choice(["<div>{}</div>", '<h1><a href="/">{}</a></h1>', '<a href="/">{}</a>'])
+        name = name.format(self._words(2))
         return self._region("header", name + self._some(0.5, self._blurb, self._menu) + self._some(0.2, self._form))
 
     def _menu(self) -> str:

@@ -18,7 +18,15 @@ from pyspark.sql import functions as F
 
 from faultlens.llm.batches import Texts, Words, count_pairs, owners_of, scramble, text_function
 from faultlens.llm.frames import spare_name, with_computed
-from faultlens.llm.training import FEATURES, MAX_ENTRIES, SparseRows, collect_examples, labelled_sample, minimise, sigmoid
+from faultlens.llm.training import (
+    FEATURES,
+    MAX_ENTRIES,
+    SparseRows,
+    collect_examples,
+    labelled_sample,
+    minimise,
+    sigmoid,
+)
 
 MAX_EXAMPLES = 10_000
 
@@ -47,11 +55,14 @@ class OrdinalModel:
         if not 1 <= at_least <= len(self.thresholds):
             raise ValueError(f"at_least must be a grade from 1 to {len(self.thresholds)}")
         name = spare_name(docs, "score")
-        score = text_function(lambda texts: {"score": _features(texts).times(self.weights)}, "score double", _SLICE_BYTES)
+        score = text_function(self._score, "score double", _SLICE_BYTES)
         tails = [1 / (1 + F.exp(threshold - F.col(name))) for threshold in self.thresholds.tolist()]
         graded = {"expected_grade": sum(tails[1:], tails[0]), "tail_probability": tails[at_least - 1]}
         return with_computed(docs, name, score("text")["score"]).withColumns(graded).drop(name)
 
+    def _score(self, texts: Texts) -> dict:
+        return {"score": _features(texts).times(self.weights)}
+
 
 def fit_ordinal(
     docs: DataFrame, ratings: DataFrame, n_grades: int, max_examples: int = MAX_EXAMPLES, max_entries: int = MAX_ENTRIES

@@ -181,8 +181,8 @@ class _Mixture:
             self._learn(symbols, hits)
         if self._steps % _REFRESH_STEPS == 0 or self._steps.bit_count() == 1:
             self._refresh()
-        self._contexts[0] = places
-        self._contexts[1] = (((self._last * 0x2545F491 >> 13) + symbols) & ((1 << _ORDER2_BITS) - 1)) + len(self._counts)
+        pair_hashes = ((self._last * 0x2545F491 >> 13) + symbols) & ((1 << _ORDER2_BITS) - 1)
+        self._contexts[0], self._contexts[1] = places, pair_hashes + len(self._counts)
         self._last = symbols
         self._predict()
         return start, width

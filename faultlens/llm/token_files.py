@@ -58,7 +58,8 @@ def write_token_files(
     shards = max(math.ceil(texts.count() / shard_documents), docs.sparkSession.sparkContext.defaultParallelism)
     # The input partition breaks the remaining ties, so that a flood of equal rows is spread over shards too.
     keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
-    ordered = keyed.repartitionByRange(shards, "doc_id", "text_hash", "origin").sortWithinPartitions("doc_id", "text_hash")
+    order = ["doc_id", "text_hash"]
+    ordered = keyed.repartitionByRange(shards, *order, "origin").sortWithinPartitions(order)
     blocks = ordered.select("doc_id", F.make_valid_utf8("text").alias("text")).mapInArrow(
         partial(_encode_shard, encoder, end_id, block_bytes), from_arrow_schema(_BLOCKS)
     )

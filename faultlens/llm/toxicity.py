@@ -19,7 +19,15 @@ from pyspark.sql import functions as F
 
 from faultlens.llm.batches import Texts, Words, bounds_of, count_pairs, owners_of, ranges, text_function, text_slices
 from faultlens.llm.frames import store
-from faultlens.llm.training import FEATURES, MAX_ENTRIES, SparseRows, collect_examples, labelled_sample, minimise, sigmoid
+from faultlens.llm.training import (
+    FEATURES,
+    MAX_ENTRIES,
+    SparseRows,
+    collect_examples,
+    labelled_sample,
+    minimise,
+    sigmoid,
+)
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
@@ -171,7 +179,8 @@ def _fit_weights(examples: SparseRows, toxic: np.ndarray, n_features: int) -> tu
         log_odds = common @ point[:2] + examples.times(point[2:])
         errors = sigmoid(log_odds) - toxic
         loss = np.sum(np.logaddexp(0, log_odds) - toxic * log_odds) + penalties @ point**2 / 2
-        return loss, np.concatenate([errors @ common, examples.transposed_times(errors, n_features)]) + penalties * point
+        gradient = np.concatenate([errors @ common, examples.transposed_times(errors, n_features)])
+        return loss, gradient + penalties * point
 
     point = minimise(objective, np.zeros(n_features + 2))
     return 0.1 * point[1] + point[2:], float(point[0])

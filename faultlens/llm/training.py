@@ -54,7 +54,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples
     Labels without an id or a value are ignored. An id counts once, with its greatest label and its greatest text.
     """
     known = labels.select("doc_id", F.col(label).cast("int").alias("label")).dropna()
-    known = known.join(docs.select("doc_id"), "doc_id", "left_semi").groupBy("doc_id").agg(F.max("label").alias("label"))
+    known = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = known.groupBy("doc_id").agg(F.max("label").alias("label"))
     chosen = known.withColumn("draw", F.xxhash64("doc_id")).orderBy("draw").limit(max_examples)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return examples.groupBy("draw", "label").agg(F.max("text").alias("text"))

@@ -34,7 +34,8 @@ UNWANTED_PAGES = ("/wp-admin/", "/wp-login.php", "/login^", "/signin^", "/signup
 UNWANTED_FILES = ("apk", "dmg", "exe", "iso", "rar", "zip")
 BLOCK_PATTERNS = (*(f"^{word}^" for word in UNWANTED_WORDS), *UNWANTED_PAGES, *(f".{end}|" for end in UNWANTED_FILES))
 
-_PARTS = "(?s)://([^/?#]*)([^?#]*)([^#]*)"
+_URL_PARTS = "(?s)://([^/?#]*)([^?#]*)([^#]*)"
+_PATTERN_PARTS = r"(?s)^(?:(\|\|)([^/|]*))?(.*?)(\|?)\z"
 # A run of letters and digits is a whole token of every fitting URL only if the pattern fixes both its ends.
 _WHOLE_TOKEN = "(?<=[^a-z0-9*])[a-z0-9]++(?=[^*])"
 # Every URL has this token. It holds the rules that have no other.
@@ -51,9 +52,10 @@ def filter_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> D
     for a null URL or one without ``://``. Rules with a null pattern or verdict are ignored, and a null priority is
     the lowest. Each distinct URL is judged once, and every row gets its verdict. No rows give no rows.
     """
-    host, path, query = (F.coalesce(F.regexp_extract("url", _PARTS, part), F.lit("")) for part in (1, 2, 3))
+    host, path, query = (F.coalesce(F.regexp_extract("url", _URL_PARTS, part), F.lit("")) for part in (1, 2, 3))
     host, name = _lower(host), spare_name(pages, "address")
-    parsed = pages.drop("pattern", "verdict").withColumns({"host": host, "path": path, name: F.concat(host, path, query)})
+    parts = {"host": host, "path": path, name: F.concat(host, path, query)}
+    parsed = pages.drop("pattern", "verdict").withColumns(parts)
 
     addresses = store(parsed.select(F.col(name).alias("address")).distinct(), "addresses")
     own_tokens = F.array_distinct(F.regexp_extract_all(_lower(F.col("address")), F.lit("[a-z0-9]+"), 0))
@@ -80,7 +82,7 @@ def _lower(text: Column) -> Column:
 
 
 def _regex(pattern: Column) -> Column:
-    anchor, host, rest, end = (F.regexp_extract(pattern, r"(?s)^(?:(\|\|)([^/|]*))?(.*?)(\|?)\z", n) for n in range(1, 5))
+    anchor, host, rest, end = (F.regexp_extract(pattern, _PATTERN_PARTS, part) for part in range(1, 5))
     body = F.regexp_replace(F.concat(_lower(host), rest), r"[\p{Punct}&&[^*^]]", r"\\$0")
     body = F.replace(F.replace(body, F.lit("*"), F.lit(".*")), F.lit("^"), F.lit(r"(?:[^A-Za-z0-9]|\A|\z)"))
     start = F.when(anchor == "", "(?si)").otherwise(r"(?s)\A(?:[^/?]*\.)?")

@@ -10,7 +10,7 @@ import pytest
 from faultlens.analytics.constraints import EQUAL, GREATER, LESS, NOT_EQUAL
 from faultlens.functions.clock import SECOND_US
 from faultlens.functions.events import EVICT, FAIL, FINISH, KILL, SCHEDULE, SUBMIT
-from faultlens.plans import causes, dashboard, feed, fleet, trace, workload
+from faultlens.plans import causes, dashboard, feed, fleet, models, trace, workload
 from tests.rows import START, document_write, values, wire_line, write_tables
 
 ADDED, REMOVED, UPDATED = range(3)
@@ -43,6 +43,11 @@ def attribute(second: float, machine: int, value: str | None, deleted: bool | No
     return {"time_us": us(second), "machine_id": machine, **change}
 
 
+def reading(start: float, end: float, task: int = 0, **measures) -> dict:
+    ids = {"job_id": 1, "task_index": task, "machine_id": 7}
+    return {"start_time_us": us(start), "end_time_us": us(end), **ids, **measures}
+
+
 @pytest.fixture
 def result(spark, tmp_path):
     return lambda query, *columns, **tables: values(query(spark, write_tables(tmp_path, **tables)), *columns)
@@ -166,7 +171,7 @@ def test_utilization_averages_over_time_and_keeps_empty_periods(result):
     switches = [switch(0, ADDED, cpu_capacity=1), switch(450, REMOVED), switch(500, UPDATED, cpu_capacity=9)]
     switches.append(switch(1_050, ADDED, cpu_capacity=0.5))
     events = [event(300, SUBMIT), event(375, SCHEDULE, cpu_request=0.5), event(900, EVICT)]
-    usage = [{"start_time_us": us(450), "end_time_us": us(750), "cpu_rate": 0.25}] * 2
+    usage = [reading(450, 750, cpu_rate=0.25)] * 2
     found = result(fleet.cluster_utilization, machine_events=switches, task_events=events, task_usage=usage)
     assert found == [
         (us(300), 0.25, 0.75, 0.5, 0.375, 0.125, 0, 0, 0, 0),
@@ -188,3 +193,174 @@ def test_cleansing_merges_copies_and_fills_a_machine_only_right_after_a_placemen
     events += [event(3, KILL, machine=None, priority=4), event(4, FAIL, job=None)]
     rows = result(trace.trace_cleanse, "seq", "machine_id", "priority", "copies", "filled_fields", task_events=events)
     assert rows == [(0, 7, 3, 2, 0), (2, None, 3, 1, 1), (3, 7, 3, 1, 2), (4, None, 4, 1, 0)]
+
+
+def test_only_the_event_right_after_a_placement_ends_its_attempt(result):
+    events = [event(0, FAIL), event(1, SCHEDULE), event(1, SCHEDULE, machine=None), event(2, SUBMIT), event(3, KILL)]
+    assert result(workload.task_attempts, task_events=[*events, event(4, FINISH), event(5, SCHEDULE)]) == [
+        (1, 1, 0, 1, 7, us(1), None, None, None),
+        (2, 1, 0, 2, None, us(1), us(3), us(2), KILL),
+        (6, 1, 0, 3, 7, us(5), None, None, None),
+    ]
+
+
+def test_transitions_skip_unknown_types_and_a_repeat_is_not_legal(result):
+    events = [event(0, kind, task) for task, life in enumerate([(0, 1, 3, 0, 1, 1), (0, 1, 8, 4)]) for kind in life]
+    assert result(workload.task_transition_counts, task_events=events) == [
+        (0, 1, 3, 2, 1.0, True),
+        (1, 1, 1, 1, 1 / 3, False),
+        (1, 3, 1, 1, 1 / 3, True),
+        (1, 4, 1, 1, 1 / 3, True),
+        (3, 0, 1, 1, 1.0, True),
+    ]
+
+
+def test_a_job_of_either_table_has_an_outcome_and_only_placed_events_have_a_rate(result):
+    states = [(5, SUBMIT, "a"), (2, SUBMIT, "a"), (9, KILL, "b"), (9, FINISH, "c"), (10, 7, "d")]
+    jobs = [*(event(second, kind, user_hash=user) for second, kind, user in states), {"job_id": 3}]
+    events = [event(0, FAIL, 0, None), event(0, KILL, 1), event(0, None, None), event(0, FINISH, 0, None, job=2)]
+    assert result(workload.job_outcomes, job_events=jobs, task_events=events) == [
+        (1, "c", us(2), FINISH, 2, 2, 2, 1, 0.5),
+        (2, None, None, None, 1, 0, 0, 0, 0.0),
+        (3, None, None, None, 0, 0, 0, 0, 0.0),
+    ]
+
+
+def test_the_cube_tells_a_null_group_from_a_subtotal(result):
+    events = [event(0, FAIL, priority=1), event(0, FINISH, priority=1, scheduling_class=2), event(0, KILL, 0, None)]
+    assert result(workload.failure_cube, task_events=events) == [
+        ("both", 1, None, 1, 1, 0, 0, 1.0),
+        ("both", 1, 2, 1, 0, 0, 0, 0.0),
+        ("none", None, None, 2, 1, 0, 0, 0.5),
+        ("priority", 1, None, 2, 1, 0, 0, 0.5),
+        ("scheduling_class", None, None, 1, 1, 0, 0, 1.0),
+        ("scheduling_class", None, 2, 1, 0, 0, 0, 0.0),
+    ]
+
+
+def test_users_with_equal_failures_rank_by_code_point(result):
+    rows = [("a", FAIL), ("B", KILL), ("c", EVICT), ("c", EVICT), ("d", FINISH), (None, FAIL)]
+    events = [event(0, kind, job=job, user_hash=user) for job, (user, kind) in enumerate(rows)]
+    shown = ("rank_no", "user_hash", "job_count", "cumulative_share")
+    expected = [(1, "c", 2, 0.5), (2, "B", 1, 0.75), (3, "a", 1, 1.0), (4, "d", 1, 1.0)]
+    assert result(workload.user_failure_ranking, *shown, task_events=events) == expected
+
+
+def test_reschedule_percentiles_are_delays_that_occurred_and_null_machines_differ(result):
+    moves = [(7, 7), (7, 8), (None, None), (7, 8)]
+    events = [event(0, FAIL, task, before) for task, (before, _) in enumerate(moves)] + [event(0, FAIL, 4)] * 2
+    events += [event(task + 1, SCHEDULE, task, after) for task, (_, after) in enumerate(moves)]
+    assert result(workload.reschedule_delay, task_events=events) == [(FAIL, None, 6, 4, 1, us(2), us(4))]
+
+
+def test_finished_and_open_runs_leave_the_survival_curve_without_lowering_it(result):
+    events = [event(0, SCHEDULE, task, scheduling_class=0) for task in range(4)]
+    events += [event(59, FAIL, 0), event(60, FINISH, 1), event(119, KILL, 2), event(300, SCHEDULE, 9)]
+    expected = [(0, 0, 4, 1, 0.75), (0, 1, 3, 1, 0.5), (0, 5, 1, 0, 0.5)]
+    assert result(workload.attempt_survival_curve, task_events=events) == list(map(pytest.approx, expected))
+
+
+def test_a_pattern_needs_five_failures_and_may_have_a_lift_of_exactly_one_and_a_half(result):
+    counts = {(1, FAIL): 6, (1, FINISH): 2, (2, KILL): 4, (3, None): 8}
+    events = [event(0, kind, machine=machine) for (machine, kind), count in counts.items() for _ in range(count)]
+    assert result(workload.failure_patterns, task_events=events) == [(None, 1, None, None, None, 8, 6, 0.75, 1.5)]
+
+
+def test_a_run_is_compared_with_the_five_before_it(result):
+    jobs = [event(0, SUBMIT, job=job, logical_job_name="nightly") for job in range(7)]
+    events = [event(0, FINISH if job % 6 else FAIL, job=job) for job in range(7)]
+    shown = ("job_id", "baseline_rate", "rate_ratio")
+    expected = [(0, None, None), *((job, 1 / job, 0.0) for job in range(1, 6)), (6, 0.0, None)]
+    assert result(workload.recurring_job_regressions, *shown, job_events=jobs, task_events=events) == expected
+
+
+def test_a_reading_belongs_wholly_to_the_run_and_period_in_which_it_starts(result):
+    usage = [reading(290, 890, cpu_rate=0.5)] * 2 + [reading(300, 450, canonical_memory_usage=0.25)]
+    tables = {"task_usage": usage, "task_events": [*run(290, 300, FAIL), *run(300, 600, FINISH)]}
+    assert result(workload.wasted_resources, **tables) == [(1, FAIL, 1, 300, 0), (1, FINISH, 1, 0, 37.5)]
+    expected = [(7, 0, 1, 0, 1, 0, 0), (7, us(300), 0, 0.125, 2, 1, 0.5), (7, us(600), None, None, 1, 0, 0)]
+    assert result(fleet.machine_load_and_failures, **tables) == expected
+
+
+def test_memory_bands_include_both_limits_of_time_and_of_the_high_band(result):
+    peaks = [(700, 0.25), (1_000, 0.5), (900, 0.75), (900, 0.125), (700 - TICK, 0.75)]
+    usage = [reading(0, end, task, maximum_memory_usage=peak) for task, (end, peak) in enumerate(peaks)]
+    events = [event(1_000, FAIL if task else FINISH, task, memory_request=0.5) for task in range(5)]
+    expected = [("high", FAIL, 1, 0.5), ("high", FINISH, 1, 0.5)]
+    expected += [(band, FAIL, 1, 1.0) for band in ("low", "over", "unmeasured")]
+    assert result(workload.memory_pressure_outcomes, task_usage=usage, task_events=events) == expected
+
+
+def test_uptime_runs_to_the_last_machine_event_and_a_repeated_removal_adds_nothing(result):
+    switches = [switch(0, ADDED), switch(30, REMOVED), switch(40, REMOVED), switch(80, ADDED), switch(100, ADDED, 8)]
+    expected = [(7, us(50), 1, 0.5, us(50), 1), (8, 0, 0, None, None, 0)]
+    assert result(fleet.machine_reliability, machine_events=switches, task_events=[event(0, FAIL)]) == expected
+
+
+def test_an_event_takes_the_attribute_in_force_and_none_after_its_removal(result):
+    attributes = [attribute(10, 7, "x"), attribute(20, 7, "x", deleted=True), attribute(30, 7, None)]
+    events = [event(9, FAIL), event(10, FAIL), event(19, FINISH), event(20, FAIL), event(30, KILL)]
+    expected = [("a", None, 1, 1, 1, 1.0), ("a", "x", 1, 2, 1, 0.5)]
+    assert result(fleet.failure_rate_by_attribute, machine_attributes=attributes, task_events=events) == expected
+
+
+def test_a_run_holds_its_processors_until_just_before_its_end(result):
+    runs = [(0, 10, EVICT, 0.5), (10, 20, FINISH, 0.25), (15, 20, FINISH, None), (15, 15, EVICT, 9)]
+    events = [event(start, SCHEDULE, task, cpu_request=cpu) for task, (start, _, _, cpu) in enumerate(runs)]
+    events += [event(end, outcome, task) for task, (_, end, outcome, _) in enumerate(runs)]
+    tables = {"task_events": events, "machine_events": [switch(0, ADDED, cpu_capacity=0.25)]}
+    assert result(fleet.machine_peak_commitment, **tables) == [(7, 2, 0.5, 1, 2.0)]
+
+
+def test_an_incident_spreads_over_machines_and_jobs_but_not_over_a_single_failure(result):
+    cells = [(0, 1, 1), (1, 1, 2), (2, 2, 2), (4, 2, 2)]
+    events = [event(120 * period, FAIL, 0, machine, job) for period, machine, job in [*cells, *cells, (3, 2, 2)]]
+    found = result(causes.failure_incidents, "period_start_us", "incident_id", "incident_cells", task_events=events)
+    assert found == [(0, 0, 3), (us(120), 0, 3), (us(240), 0, 3), (us(480), 3, 1)]
+
+
+def test_a_job_that_fails_everywhere_takes_the_blame_from_its_machines(result):
+    events = [event(0, kind, 0, machine, job) for job, kind in enumerate([FAIL, FINISH]) for machine in (7, 8)]
+    expected = [("job", 0, 2, 2, 1.5), ("job", 1, 2, 0, 0.5), ("machine", 7, 2, 1, 1.0), ("machine", 8, 2, 1, 1.0)]
+    assert result(models.machine_job_blame, task_events=events) == list(map(pytest.approx, expected))
+
+
+def test_thirty_steps_allow_ten_attempts(result):
+    lives = [(0, 1, 4), (0, 1, 5), (0, 1, 3, 0, 1, 4)]
+    events = [event(0, kind, task) for task, life in enumerate(lives) for kind in life]
+    ended = 1 - 0.25**10
+    (found,) = result(models.task_finish_probability, task_events=events)
+    assert found == pytest.approx((1, 9, ended * 2 / 3, ended / 3), rel=1e-9)
+
+
+def test_a_machine_with_fewer_than_twenty_events_is_neither_scored_nor_learned_from(result):
+    events = [event(0, FAIL, 0, 1)] * 20 + [event(0, FINISH, 0, 2)] * 20 + [event(0, KILL, 0, 3)] * 19
+    score = pytest.approx(0.25 / 0.250001, rel=1e-9)
+    assert result(models.machine_anomaly_scores, "machine_id", "score", task_events=events) == [(1, score), (2, score)]
+
+
+def test_only_earlier_seconds_set_the_watermark_and_a_clock_may_be_ahead_by_just_the_delay(result):
+    times = [(0, 300), (0.999, 30.999), (200, 200)]
+    messages = [{"broker_ts": at(arrived), "payload": wire_line(happened, FAIL)} for arrived, happened in times]
+    expected = [(0, 3, 0, 1, 1), *((delay, 3, int(delay < 120), 0, 0) for delay in (10, 30, 60, 120, 300, 600))]
+    assert result(feed.watermark_delay_tradeoff, topic_messages=messages) == expected
+    assert result(feed.fast_clock_machines, topic_messages=messages) == [(7, 3, 2, 1, 300_000)]
+
+
+def test_longer_windows_give_more_and_calmer_documents(result):
+    messages = [{"payload": wire_line(0, FAIL)}, {"payload": wire_line(30, FINISH)}]
+    expected = [(30 * slides, slides + 1, 2, slides, 0.5, (0.5 / (slides + 1)) ** 0.5) for slides in (1, 2, 4, 10, 20)]
+    assert result(feed.window_size_comparison, topic_messages=messages) == list(map(pytest.approx, expected))
+
+
+def test_only_log_lines_are_stripped_before_they_are_reconciled(result):
+    first, second = wire_line(0, FAIL), wire_line(59, FAIL)
+    lines = [{"line_text": text} for text in (first, f"\xa0{first}\r", second, "no time")]
+    messages = [{"payload": text} for text in (first, f" {first}", second, second, second, None)]
+    assert result(feed.log_topic_reconciliation, log_lines=lines, topic_messages=messages) == [(START, 3, 5, 1, 3)]
+
+
+def test_jobs_beyond_the_top_five_share_one_slice_and_those_without_failures_none(result):
+    writes = [document_write(job, job=job, failures=({8: 3, 9: 0}.get(job, 1), 0, 0)) for job in range(1, 10)]
+    expected = [(START, 1, 8, 1, 3), *((START, job + 1, job, 1, 1) for job in range(1, 5)), (START, 6, None, 3, 3)]
+    assert result(dashboard.top_jobs_over_time, metric_writes=writes) == expected

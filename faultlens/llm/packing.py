@@ -27,24 +27,31 @@ _PLACEMENT = "bin_id long, bin_offset long, token_start long, n_tokens long"
 
 
 def pack_documents(
-    docs: DataFrame, encoder: TextEncoder, capacity: int = CAPACITY, cluster: str | None = None
+    docs: DataFrame,
+    encoder: TextEncoder,
+    capacity: int = CAPACITY,
+    cluster: str | None = None,
+    separate_sources: bool = True,
 ) -> DataFrame:
     """``pack_best_fit`` for whole texts, each with one end token. A null or empty text is that token alone.
 
     ``cluster`` names a column such as the ``component_id`` of the Jaccard join. By default, equal texts form a cluster.
+    A source needs as many bins as it has documents. Where bins are long and one source is dominant, they only fill
+    without ``separate_sources``.
     """
+    sources = F.when(F.lit(separate_sources), F.col("source")).alias("source")
     clusters = F.col(cluster) if cluster else F.when(F.col("text") != "", F.xxhash64("text"))
     lengths = (encoder.count("text") + 1).alias("n_tokens")
-    return pack_best_fit(docs.select("doc_id", "source", clusters.alias("cluster"), lengths), capacity)
+    return pack_best_fit(docs.select("doc_id", sources, clusters.alias("cluster"), lengths), capacity)
 
 
 def pack_best_fit(items: DataFrame, capacity: int = CAPACITY, group_documents: int = GROUP_DOCUMENTS) -> DataFrame:
     """Place ``items`` (``doc_id``, ``source``, ``cluster``, ``n_tokens``) in bins of ``capacity`` tokens.
 
     Each row of the result is a piece: the ``n_tokens`` of its document from ``token_start`` on lie at ``bin_offset``
-    of the bin ``bin_id``. Every token is placed once. Documents are dealt by hash into groups of about
-    ``group_documents``, which are packed independently, so the result does not depend on the input's partitions and
-    a dominant source or cluster is spread over all groups.
+    of the bin ``bin_id``. Every token is placed once, and a document's pieces lie in ascending bins. Documents are
+    dealt by hash into groups of about ``group_documents``, which are packed independently, so the result does not
+    depend on the input's partitions and a dominant source or cluster is spread over all groups.
 
     A null source or cluster conflicts with nothing. A document whose length is null or not positive gets one row
     with no tokens and no bin. Repeated rows and null ids are placed like any others, and equal lengths go in order
@@ -118,9 +125,10 @@ def _pack_group(group: pa.Table, capacity: int) -> pa.Table:
     docs, starts = np.repeat(np.arange(len(group)), counts), capacity * ranges(np.zeros_like(counts), counts)
     sizes = np.minimum(capacity, lengths[docs] - starts)
     sources, clusters = (_codes(group[name]) for name in ("source", "cluster"))
-    # The members of the largest source or cluster need a bin each. They go first, so that others can fill those bins.
-    crowded = max(map(_commonest, (sources, clusters)), key=np.count_nonzero)
-    order = np.lexsort([-sizes, ~crowded[docs], sizes == 0])
+    # The members of a source or cluster need a bin each. Those that leave most room go early, so others can fill it.
+    room = -lengths % capacity
+    crowded = max((_roomiest(codes, room) for codes in (sources, clusters)), key=room.dot)
+    order = np.lexsort([-sizes, ~crowded[docs] & (sizes < capacity), sizes == 0])
     docs, starts, sizes = docs[order], starts[order], sizes[order]
 
     pieces, empty = group.select(_IDENTITY).take(docs), sizes == 0
@@ -140,8 +148,9 @@ def _codes(values: pa.ChunkedArray) -> np.ndarray:
     return values.combine_chunks().dictionary_encode().indices.fill_null(-1).to_numpy() + 1
 
 
-def _commonest(codes: np.ndarray) -> np.ndarray:
-    return codes == 1 + np.bincount(codes, minlength=2)[1:].argmax()
+def _roomiest(codes: np.ndarray, room: np.ndarray) -> np.ndarray:
+    """Marks the documents of the value with the greatest total ``room``."""
+    return codes == 1 + np.bincount(codes, room, minlength=2)[1:].argmax()
 
 
 def _bitmaps(codes: np.ndarray) -> list[int]:

@@ -1,8 +1,9 @@
 """From raw documents to packed training sequences.
 
 Every stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder that holds the labels and
-the benchmark. All but the last return documents with the columns that they were given. Null and empty texts pass
-through every stage, and an empty table gives an empty result.
+the benchmark. All but the last return documents with the columns that they were given. Texts of any length are used
+whole. Null and empty texts are scored like any other and then pass unchanged, a null in another column is no reason to
+drop a row, further columns are carried along whatever their names, and an empty table gives an empty result.
 """
 
 from __future__ import annotations

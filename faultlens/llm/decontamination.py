@@ -51,7 +51,9 @@ def find_contamination(
     sorted text, and ``spans`` the runs of hit words, in code points and in words.
 
     A null or empty text has no words; an item without an id hits but is not listed. Every row, repeated or not, gets
-    its own result, and a text longer than ``shard_bytes`` is a shard of its own. An empty benchmark hits nothing.
+    its own result, and a text longer than ``shard_bytes`` is a shard of its own. An empty benchmark hits nothing,
+    and no documents give no rows.
+
     The benchmark is measured and sent to the tasks in blocks of about ``block_bytes``, one corpus pass for each.
     """
     name = spare_name(docs, "findings")

@@ -33,7 +33,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
     It is the kept blocks in page order, one per line, with character references decoded and white space collapsed.
     It is empty for a null or empty page, and for one without main text. Broken markup is read as far as it goes.
-    Every row is handled by itself, without a shuffle, so equal pages give equal texts.
+    Every row is handled by itself, without a shuffle, so equal pages give equal texts and no rows give no rows.
     """
     extract = text_function(partial(_extract, model), "text string", _SLICE_BYTES)
     return with_computed(pages, "text", extract("html")["text"])

@@ -50,7 +50,8 @@ class OrdinalModel:
     def grade(self, docs: DataFrame, at_least: int = 1) -> DataFrame:
         """Add ``expected_grade`` and ``tail_probability``, that of a grade of ``at_least`` or more.
 
-        They replace columns of those names, and depend on the whole text alone. A null or empty text scores zero.
+        They replace columns of those names, and depend on the whole text alone. A null or empty text scores zero,
+        equal texts get equal results, and no rows give no rows.
         """
         if not 1 <= at_least <= len(self.thresholds):
             raise ValueError(f"at_least must be a grade from 1 to {len(self.thresholds)}")

@@ -97,7 +97,8 @@ class LabelModel:
     def judge(self, signals: DataFrame) -> DataFrame:
         """Add ``quality_probability`` and ``objections``, the rules that voted against, replacing such columns.
 
-        Every row is judged by itself, so equal rows get equal results.
+        Every row is judged by itself, so equal rows get equal results, and no rows give no rows. On a null or empty
+        text, the default rule on length objects and all others abstain.
         """
         log_odds = F.lit(float(np.log(self.good_share / (1 - self.good_share))))
         for rule, evidence in zip(self.rules.values(), np.log(self.likelihoods[1] / self.likelihoods[0])):

@@ -7,6 +7,7 @@ Secrets themselves are never shuffled or stored.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -62,7 +63,9 @@ SECRET_KINDS = (
 )
 
 _PLACEHOLDER = r"(?i)example|sample|dummy|placeholder|changeme|your|password|xxxx|000000|123456|[<{$]"
-_LEAST_DISTINCT_CHARACTERS = 6
+# Longer values, such as whole keys, hold one of those words by chance.
+_LONGEST_PLACEHOLDER = 200
+_ALPHABET, _LEAST_DISTINCT = string.ascii_letters + string.digits, 6
 _SECRETS = "array<struct<start: int, end: int, kind: string, verdict: string, n_repositories: long, n_owners: long>>"
 
 
@@ -125,6 +128,12 @@ def _text_key() -> Column:
     return F.sha2("text", 256)
 
 
+def _looks_live(value: Column) -> Column:
+    unused = F.call_function("translate", F.lit(_ALPHABET), value, F.lit(""))
+    is_placeholder = (F.length(value) <= _LONGEST_PLACEHOLDER) & value.rlike(_PLACEHOLDER)
+    return (len(_ALPHABET) - F.length(unused) >= _LEAST_DISTINCT) & ~is_placeholder
+
+
 def _candidates(docs: DataFrame, repository: str, owner: str, kinds: Sequence[SecretKind]) -> DataFrame:
     """One row per match, with how far its end lies beyond that of the match before it."""
 
@@ -137,7 +146,6 @@ def _candidates(docs: DataFrame, repository: str, owner: str, kinds: Sequence[Se
 
         def describe(match: Column, number: Column) -> Column:
             value = match["value"]
-            varied = F.size(F.array_distinct(F.split(value, ""))) >= _LEAST_DISTINCT_CHARACTERS
             return F.struct(
                 F.lit(rank).alias("rank"),
                 F.lit(kind.name).alias("kind"),
@@ -145,7 +153,7 @@ def _candidates(docs: DataFrame, repository: str, owner: str, kinds: Sequence[Se
                 (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
                 F.length(value).alias("length"),
                 value.rlike(kind.requires).alias("is_candidate"),
-                (varied & ~value.rlike(_PLACEHOLDER)).alias("looks_live"),
+                _looks_live(value).alias("looks_live"),
                 F.unhex(F.sha2(value, 256)).alias("value_hash"),
             )
 

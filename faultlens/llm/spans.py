@@ -22,8 +22,11 @@ def replace_spans(text: Column, spans: Column, replacement: str) -> Column:
     gap_starts = F.array_prepend(F.sort_array(spans["end"]), 0)
     gap_ends = F.array_append(F.sort_array(spans["start"]), F.length(text))
     gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.struct(start.alias("start"), end.alias("end")))
-    kept = F.filter(gaps, lambda gap, place: (gap["end"] > gap["start"]) | (place == 0) | (place == F.size(spans)))
 
+    def outer_or_filled(last: Column) -> Column:
+        return F.filter(gaps, lambda gap, place: (place == 0) | (place == last) | (gap["end"] > gap["start"]))
+
+    kept = bind(F.size(spans), outer_or_filled)
     pages = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_PAGE}}}"), 0)
     pieces = bind(pages, lambda paged: F.transform(kept, lambda gap: _between(paged, gap["start"], gap["end"])))
     return F.when(F.size(spans) > 0, F.array_join(pieces, replacement)).otherwise(text)

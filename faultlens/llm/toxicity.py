@@ -51,7 +51,10 @@ class ToxicityModel:
     bias: float
 
     def score(self, text: Column | str = "text") -> Column:
-        """The probability that each whole text is toxic. It depends on nothing else; null counts as empty."""
+        """The probability that each whole text, however long, is toxic.
+
+        No other column is looked at, so equal texts get equal scores. Null and empty texts get that of no evidence.
+        """
         return text_function(self._score, "score double", 2 * _SLICE_BYTES)(F.make_valid_utf8(text))["score"]
 
     def _score(self, texts: Texts) -> dict:
@@ -88,7 +91,10 @@ def fit_toxicity(
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
-    """The rows of ``docs`` that score below ``threshold``, with all their columns. Equal texts fare alike."""
+    """The rows of ``docs`` that score below ``threshold``, with all their columns.
+
+    A score equal to the threshold is toxic. Repeated rows all stay or all go, and no rows give no rows.
+    """
     return docs.where(model.score("text") < threshold)
 
 

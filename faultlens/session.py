@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from faultlens.sources.files import Folder
 
+# Split a skewed join even where an aggregation after it then needs a shuffle of its own.
+_SPLIT_SKEWED_JOINS = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Split a skewed join even where an aggregation after it then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    _SPLIT_SKEWED_JOINS: "true",
     # Recording the Python line of every expression takes longer than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs and restarted streams generate the same code again, which Spark's 100 entries would not hold.
@@ -58,7 +59,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors."""
+    """Compute ``rows`` once and cut their lineage, in a way that survives the loss of executors.
+
+    Joins on a key that can be a hub all build on such rows. So this also has the session split skewed joins, if it
+    was not made by ``build_session`` and has not chosen otherwise.
+    """
+    settings = rows.sparkSession.conf
+    settings.set(_SPLIT_SKEWED_JOINS, settings.get(_SPLIT_SKEWED_JOINS, None) or "true")
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 

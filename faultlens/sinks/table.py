@@ -216,7 +216,7 @@ class Table:
         """Note those that this object wrote for ``clean_up``. With the last of one write goes the folder above."""
         for folder in folders:
             write = "/".join(folder.split("/")[:2])
-            if write in self._live_of_own_writes:
+            if folder in self._live_of_own_writes.get(write, ()):
                 self._superseded_at[folder] = time.monotonic()
                 self._live_of_own_writes[write].discard(folder)
                 if not self._live_of_own_writes[write]:

@@ -27,3 +27,13 @@ def test_a_cluster_never_falls_back_on_a_local_folder(master):
     assert not is_local(unconfigured_session(master))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(unconfigured_session(master))
+
+
+@pytest.mark.parametrize("chosen", [None, "false"])
+def test_skewed_joins_are_split_unless_the_session_has_chosen_otherwise(spark, chosen):
+    session, setting = spark.newSession(), "spark.sql.adaptive.forceOptimizeSkewedJoin"
+    session.conf.unset(setting)
+    if chosen:
+        session.conf.set(setting, chosen)
+    materialize(session.range(1))
+    assert session.conf.get(setting) == (chosen or "true")

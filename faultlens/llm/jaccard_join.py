@@ -3,6 +3,7 @@
 1. Equal sets become one, so copies cost nothing further.
 2. Sets with too many shingles of their own cannot link, and are set aside. That is most of a corpus.
 3. The others order their shingles by rarity. Two sets that link share one of their rarest few, and two of one more.
+   Sets of one size that differ only in shingles of their own, as pages of one template do, go on as one *outline*.
 4. A *light* set, one below the size boundary, enumerates the two-element subsets of those, and meets only light sets
    with an equal subset. A *heavy* set scans the inverted lists of its rarest shingles. The boundary is the size at
    which the two costs, summed over all sets, are least.
@@ -20,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faultlens.functions.fingerprint import fingerprint
 from faultlens.llm.frames import bind, spare_name, store
 from faultlens.llm.shingles import overlaps, shingle_set, shingle_summary
 from faultlens.operators.graph import connected_components
@@ -38,6 +40,7 @@ _HASH_BITS = 57
 _MAX_BOUNDARY = 4096
 # A key is a row that is shuffled several times, whereas a list entry is scanned as an element of an array.
 _LIST_ENTRIES_PER_KEY = 1000
+_OUTLINE = ["n_shingles", "shared_digest"]
 _BLOCK = ["heavy", "anchor", "slice"]
 
 
@@ -129,13 +132,7 @@ def _linked_rows(docs: DataFrame, width: int, percent: int, boundary: int | None
     postings = store(postings.select("set_id", shingle_set("text", width).alias("shingles")), "shingles")
     sets = store(_ordered_by_rarity(postings, classes, percent), "ordered-sets")
 
-    keys = _keys(sets, choose_boundary(sets) if boundary is None else boundary, percent)
-    tiles = _tiles(keys, block_sets).join(sets.drop("slack"), "set_id").groupBy(*_BLOCK, "part")
-    found = store(tiles.applyInArrow(_tile_comparer(percent), "set_id long, joined_to long, n_links long"), "links")
-
-    components = connected_components(found.select(F.col("set_id").alias("a"), F.col("joined_to").alias("b")))
-    linked = found.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    linked = linked.join(components.toDF("set_id", "component"), "set_id")
+    linked = _linked_sets(sets, percent, boundary, block_sets)
     classes = classes.join(linked, "set_id", "left").where(F.col("n_links").isNotNull() | (F.col("copies") > 1))
     classes = store(classes.withColumn("component", F.coalesce("component", "set_id")), "components")
     leaders = store(classes.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
@@ -148,6 +145,29 @@ def _linked_rows(docs: DataFrame, width: int, percent: int, boundary: int | None
     )
 
 
+def _linked_sets(sets: DataFrame, percent: int, boundary: int | None, block_sets: int) -> DataFrame:
+    """The ``component`` of each set that links with a different one, and its ``n_links`` to the rows of such sets."""
+    alike = (F.any_value(name).alias(name) for name in ("shingles", "slack", "n_shared"))
+    outlines = sets.groupBy(_OUTLINE).agg(F.min("set_id").alias("set_id"), F.sum("copies").alias("copies"), *alike)
+    outlines = store(outlines, "outlines")
+
+    keys = _keys(outlines, choose_boundary(outlines) if boundary is None else boundary, percent)
+    compared = outlines.select("set_id", "n_shingles", "copies", "shingles")
+    tiles = _tiles(keys, block_sets).join(compared, "set_id").groupBy(*_BLOCK, "part")
+    found = store(tiles.applyInArrow(_tile_comparer(percent), "set_id long, joined_to long, n_links long"), "links")
+    components = connected_components(found.select(F.col("set_id").alias("a"), F.col("joined_to").alias("b")))
+    outward = found.groupBy("set_id").agg(F.sum("n_links").alias("outward"))
+    outward = outward.join(components.toDF("set_id", "component"), "set_id")
+
+    # The sets of one outline have just its shared shingles in common, so they link with each other all or none.
+    shared = F.col("n_shared")
+    inward = F.when(100 * shared >= percent * (2 * F.col("n_shingles") - shared), F.col("copies")).alias("inward")
+    component = F.coalesce("component", "set_id").alias("component")
+    judged = outlines.join(outward, "set_id", "left").select(*_OUTLINE, component, "outward", inward)
+    n_links = F.zeroifnull("outward") + F.zeroifnull(F.col("inward") - F.col("copies"))
+    return sets.join(judged, _OUTLINE).select("set_id", "component", n_links.alias("n_links")).where("n_links > 0")
+
+
 def _screen(members: DataFrame) -> DataFrame:
     """The owners whose sets can have a link, found exactly from about a third of the shingles.
 
@@ -176,7 +196,8 @@ def _ordered_by_rarity(sets: DataFrame, classes: DataFrame, percent: int) -> Dat
     shared = shared.agg(F.sort_array(F.collect_set(rarity)).alias("shingles"))
     sized = shared.join(classes.select("set_id", "n_shingles", "copies"), "set_id")
     needed = F.ceil(F.col("n_shingles") * percent / 100)
-    return sized.withColumn("slack", F.size("shingles") - needed).where("slack >= 0")
+    sized = sized.withColumn("n_shared", F.size("shingles")).withColumn("slack", F.col("n_shared") - needed)
+    return sized.where("slack >= 0").withColumn("shared_digest", F.struct(*fingerprint("shingles").values()))
 
 
 def _keys(sets: DataFrame, boundary: int, percent: int) -> DataFrame:

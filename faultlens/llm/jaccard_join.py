@@ -210,11 +210,16 @@ def _keys(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
         return F.flatten(F.transform(shingles, with_earlier))
 
     heavy = F.col("n_shingles") >= boundary
-    about = ["set_id", heavy.alias("heavy"), F.ceil(F.size("shingles") / _SHINGLES_PER_PLACE).alias("places")]
-    enumerated = sets.where(~heavy).select(*about, F.lit(True).alias("probes"), bind(_rarest(2), subsets).alias("keys"))
+    places = F.ceil(F.col("n_shared") / _SHINGLES_PER_PLACE)
+
+    def rows_of(keys: Column, probes: Column) -> DataFrame:
+        about = [heavy.alias("heavy"), places.alias("places"), probes.alias("probes")]
+        return sets.select("set_id", *about, F.explode(keys).alias("key"))
+
+    # The conditions sit inside the expressions. As filters, Spark may test them only after enumerating a heavy set.
+    enumerated = rows_of(bind(F.when(~heavy, _rarest(2)), subsets), probes=F.lit(True))
     within_reach_of_heavy = 100 * F.col("n_shingles") >= percent * boundary
-    listed = sets.where(within_reach_of_heavy).select(*about, heavy.alias("probes"), _rarest(1).alias("keys"))
-    return enumerated.unionByName(listed).withColumn("key", F.explode("keys")).drop("keys")
+    return enumerated.union(rows_of(F.when(within_reach_of_heavy, _rarest(1)), probes=heavy))
 
 
 def _tiles(keys: DataFrame, block_sets: int) -> DataFrame:

@@ -26,6 +26,9 @@ def corpus() -> list[tuple]:
     cloud = prose(20, 120).split()
     texts += [" ".join(word if chance.random() > 0.02 else "other" for word in cloud) for _ in range(40)]
     texts += [f"{prose(30, 60)} {prose(seed, 12)}" for seed in range(40, 60)]
+    # Pages of one template that link with each other, and pages that link only through their bare template.
+    texts += [f"{prose(31, 50)} number-{page % 9}" for page in range(12)]
+    texts += [f"{prose(32, 60)} {prose(seed, 12 * (seed > 70))}" for seed in range(70, 80)]
     return with_odd_rows([*texts, "Two\tWords", "two  words", "two words more", "É", "é", prose(-1, 39_000)])
 
 
@@ -83,3 +86,9 @@ def test_no_rows_give_no_rows(spark):
     assert values(jaccard_join(documents(spark, []))) == []
     with pytest.raises(ValueError, match="similarity"):
         jaccard_join(documents(spark, []), percent=50)
+
+
+def test_very_long_near_copies_are_joined_without_enumerating_their_subsets(spark):
+    words = list(map(str, range(400_000)))
+    docs = documents(spark, [(1, " ".join(words)), (2, " ".join(words[1_000:]))])
+    assert values(jaccard_join(docs, boundary=10)) == [(1, 399_996, 1, 1), (2, 398_996, 1, 1)]

@@ -47,9 +47,9 @@ def fit_extractor(examples: DataFrame, max_nodes: int = MAX_NODES) -> BoostedTre
     """
     label = text_function(_label_nodes, "nodes array<struct<features: array<float>, main: boolean>>", _SLICE_BYTES)
     labelled = examples.dropna(subset=["html", "main_text"]).select(
-        F.xxhash64("html").alias("page"), label("html", "main_text")["nodes"].alias("nodes")
+        F.xxhash64("html").alias("page"), F.posexplode(label("html", "main_text")["nodes"])
     )
-    nodes = labelled.select("page", F.posexplode("nodes")).select(F.xxhash64("page", "pos").alias("draw"), "col.*")
+    nodes = labelled.select(F.xxhash64("page", "pos").alias("draw"), "col.*")
     sample = nodes.orderBy("draw").limit(max_nodes).toArrow()
     rows = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(node_features(Forest([]))))
     return fit_boosted_trees(rows, sample["main"].to_numpy())

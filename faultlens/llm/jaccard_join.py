@@ -4,6 +4,7 @@
 2. Sets with too many shingles of their own cannot link, and are set aside. That is most of a corpus.
 3. The others order their shingles by rarity. Two sets that link share one of their rarest few, and two of one more.
    Sets of one size that differ only in shingles of their own, as pages of one template do, go on as one *outline*.
+   In a large group, those near its centre form a *core*, whose inner links are proved and not searched (``cores``).
 4. A *light* set, one below the size boundary, enumerates the two-element subsets of those, and meets only light sets
    with an equal subset. A *heavy* set scans the inverted lists of its rarest shingles. The boundary is the size at
    which the two costs, summed over all sets, are least.
@@ -11,7 +12,7 @@
    blocks that its lists reach. A task counts exact overlaps between one block and a bounded share of its visitors,
    and returns one row per set: its number of links and a set that it is connected with.
 
-Rows stay linear in a group of near copies, and its comparisons are spread over as many tasks as they need.
+The work for a core is linear in its size. Other comparisons are spread over as many tasks as they need.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faultlens.functions.fingerprint import fingerprint
+from faultlens.llm.cores import find_cores
 from faultlens.llm.frames import bind, spare_name, store
 from faultlens.llm.shingles import overlaps, shingle_set, shingle_summary
 from faultlens.operators.graph import connected_components
@@ -41,7 +43,9 @@ _MAX_BOUNDARY = 4096
 # A key is a row that is shuffled several times, whereas a list entry is scanned as an element of an array.
 _LIST_ENTRIES_PER_KEY = 1000
 _OUTLINE = ["n_shingles", "shared_digest"]
-_BLOCK = ["heavy", "anchor", "slice"]
+_BLOCK = ["core", "heavy", "anchor", "slice"]
+# It sorts last, so that a few outsiders visit the full blocks of a core and not the other way round.
+_NO_CORE = (1 << 63) - 1
 
 
 def jaccard_join(
@@ -62,17 +66,20 @@ def jaccard_join(
     other, rows that share only an id do not, and a null id never names a component. Texts are used whole, other
     columns are ignored, and no rows give no rows.
     """
-    return _linked_rows(docs, width, percent, boundary, block_sets).select(
+    return _linked_rows(docs, width, percent, boundary, block_sets, count_links=True).select(
         "doc_id", "n_shingles", F.col("leader.doc_id").alias("component_id"), "n_links"
     )
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, width: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT, block_sets: int = BLOCK_SETS
+) -> DataFrame:
     """One row of each component of ``jaccard_join``, that with the smallest id, with all columns of ``docs``.
 
     Ties are broken by a hash of the text, and one of several equal rows stays. Rows without words all stay.
+    Links need not be counted here, so a large group costs less than in ``jaccard_join``.
     """
-    linked = _linked_rows(docs, width, percent, None, BLOCK_SETS).where(F.col("n_links") > 0)
+    linked = _linked_rows(docs, width, percent, None, block_sets, count_links=False).where(F.col("n_links") > 0)
     groups = linked.groupBy("row", "leader").count()
     leads = F.col("row") == F.col("leader")
     # Only rows that lose, or that lead more than once, need a decision.
@@ -114,8 +121,13 @@ def _rarest(shared: int) -> Column:
     return F.slice("shingles", 1, (F.col("slack") + shared).cast("int"))
 
 
-def _linked_rows(docs: DataFrame, width: int, percent: int, boundary: int | None, block_sets: int) -> DataFrame:
-    """Each row's ``n_shingles`` and ``n_links``, its identity as ``row``, and that of its component's ``leader``."""
+def _linked_rows(
+    docs: DataFrame, width: int, percent: int, boundary: int | None, block_sets: int, count_links: bool
+) -> DataFrame:
+    """Each row's ``n_shingles`` and ``n_links``, its identity as ``row``, and that of its component's ``leader``.
+
+    Without ``count_links``, ``n_links`` tells only whether there are any.
+    """
     if width < 1 or not 50 < percent <= 100:
         raise ValueError("shingles need a word, and the similarity must be above 50 and at most 100 percent")
     texts = docs.select("doc_id", _owner().alias("owner"), F.xxhash64("text").alias("text_hash"), "text")
@@ -132,7 +144,7 @@ def _linked_rows(docs: DataFrame, width: int, percent: int, boundary: int | None
     postings = store(postings.select("set_id", shingle_set("text", width).alias("shingles")), "shingles")
     sets = store(_ordered_by_rarity(postings, classes, percent), "ordered-sets")
 
-    linked = _linked_sets(sets, percent, boundary, block_sets)
+    linked = _linked_sets(sets, percent, boundary, block_sets, count_links)
     classes = classes.join(linked, "set_id", "left").where(F.col("n_links").isNotNull() | (F.col("copies") > 1))
     classes = store(classes.withColumn("component", F.coalesce("component", "set_id")), "components")
     leaders = store(classes.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
@@ -145,16 +157,17 @@ def _linked_rows(docs: DataFrame, width: int, percent: int, boundary: int | None
     )
 
 
-def _linked_sets(sets: DataFrame, percent: int, boundary: int | None, block_sets: int) -> DataFrame:
+def _linked_sets(sets: DataFrame, percent: int, boundary: int | None, block_sets: int, count_links: bool) -> DataFrame:
     """The ``component`` of each set that links with a different one, and its ``n_links`` to the rows of such sets."""
     alike = (F.any_value(name).alias(name) for name in ("shingles", "slack", "n_shared"))
     outlines = sets.groupBy(_OUTLINE).agg(F.min("set_id").alias("set_id"), F.sum("copies").alias("copies"), *alike)
     outlines = store(outlines, "outlines")
 
-    keys = _keys(outlines, choose_boundary(outlines) if boundary is None else boundary, percent)
-    compared = outlines.select("set_id", "n_shingles", "copies", "shingles")
-    tiles = _tiles(keys, block_sets).join(compared, "set_id").groupBy(*_BLOCK, "part")
-    found = store(tiles.applyInArrow(_tile_comparer(percent), "set_id long, joined_to long, n_links long"), "links")
+    lists = outlines.select("set_id", F.explode(_rarest(1)).alias("key"))
+    cores = find_cores(outlines, lists, percent, long_list=block_sets, all_linked=count_links)
+    placed = outlines.join(cores, "set_id", "left").withColumn("core", F.coalesce("core", F.lit(_NO_CORE)))
+    placed = store(placed, "placed-sets")
+    found = store(_searched_links(placed, percent, boundary, block_sets).union(_proved_links(placed)), "links")
     components = connected_components(found.select(F.col("set_id").alias("a"), F.col("joined_to").alias("b")))
     outward = found.groupBy("set_id").agg(F.sum("n_links").alias("outward"))
     outward = outward.join(components.toDF("set_id", "component"), "set_id")
@@ -168,6 +181,23 @@ def _linked_sets(sets: DataFrame, percent: int, boundary: int | None, block_sets
     return sets.join(judged, _OUTLINE).select("set_id", "component", n_links.alias("n_links")).where("n_links > 0")
 
 
+def _searched_links(sets: DataFrame, percent: int, boundary: int | None, block_sets: int) -> DataFrame:
+    """All links but those within a core, as rows of ``set_id``, a set that it is ``joined_to``, and ``n_links``."""
+    if boundary is None:
+        boundary = choose_boundary(sets.where(F.col("core") == _NO_CORE))
+    compared = sets.select("set_id", "n_shingles", "copies", "shingles")
+    tiles = _tiles(_keys(sets, boundary, percent), block_sets).join(compared, "set_id").groupBy(*_BLOCK, "part")
+    return tiles.applyInArrow(_tile_comparer(percent), "set_id long, joined_to long, n_links long")
+
+
+def _proved_links(sets: DataFrame) -> DataFrame:
+    """The links within cores, in the form of ``_searched_links``."""
+    members = sets.where(F.col("core") != _NO_CORE)
+    totals = members.groupBy("core").agg(F.min("set_id").alias("joined_to"), F.sum("copies").alias("total"))
+    others = (F.col("total") - F.col("copies")).alias("n_links")
+    return members.join(store(totals, "core-sizes"), "core").select("set_id", "joined_to", others)
+
+
 def _screen(members: DataFrame) -> DataFrame:
     """The owners whose sets can have a link, found exactly from about a third of the shingles.
 
@@ -201,7 +231,10 @@ def _ordered_by_rarity(sets: DataFrame, classes: DataFrame, percent: int) -> Dat
 
 
 def _keys(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
-    """One row per set and ``key``, a subset or a shingle. ``probes`` is false where the set only waits to be found."""
+    """One row per set and ``key``, a subset or a shingle. The sets of a core are heavy, whatever their size.
+
+    ``probes`` is false for the shingles of a light set, with which it meets heavy sets but no other light ones.
+    """
 
     def subsets(shingles: Column) -> Column:
         def with_earlier(shingle: Column, place: Column) -> Column:
@@ -209,16 +242,18 @@ def _keys(sets: DataFrame, boundary: int, percent: int) -> DataFrame:
 
         return F.flatten(F.transform(shingles, with_earlier))
 
-    heavy = F.col("n_shingles") >= boundary
+    in_core = F.col("core") != _NO_CORE
+    heavy = in_core | (F.col("n_shingles") >= boundary)
+    smallest_heavy = sets.where(in_core).agg(F.least(F.min("n_shingles"), F.lit(boundary))).first()[0]
     places = F.ceil(F.col("n_shared") / _SHINGLES_PER_PLACE)
 
     def rows_of(keys: Column, probes: Column) -> DataFrame:
         about = [heavy.alias("heavy"), places.alias("places"), probes.alias("probes")]
-        return sets.select("set_id", *about, F.explode(keys).alias("key"))
+        return sets.select("set_id", "core", *about, F.explode(keys).alias("key"))
 
     # The conditions sit inside the expressions. As filters, Spark may test them only after enumerating a heavy set.
     enumerated = rows_of(bind(F.when(~heavy, _rarest(2)), subsets), probes=F.lit(True))
-    within_reach_of_heavy = 100 * F.col("n_shingles") >= percent * boundary
+    within_reach_of_heavy = 100 * F.col("n_shingles") >= percent * smallest_heavy
     return enumerated.union(rows_of(F.when(within_reach_of_heavy, _rarest(1)), probes=heavy))
 
 
@@ -226,24 +261,31 @@ def _tiles(keys: DataFrame, block_sets: int) -> DataFrame:
     """The sets that each task compares: a block's ``resident`` sets, and one ``part`` of its visitors.
 
     Sets visit only blocks that sort before their own, so every two sets with a key in common meet exactly once.
+    Those of one core do not meet: it has blocks of its own, which only other sets visit.
     """
     lengths = store(keys.groupBy("key").count().where(F.col("count") > 1), "list-lengths")
     keys = store(keys.join(lengths, "key"), "lists")
-    anchored = keys.groupBy("set_id", "heavy", "places").agg(F.max(F.struct("count", "key"))["key"].alias("anchor"))
-    anchored = store(anchored, "anchors")
-    slices = _shares(anchored, ["heavy", "anchor"], block_sets)
-    homes = store(anchored.join(slices, ["heavy", "anchor"]).select("*", _own_share().alias("slice")), "blocks")
+    outside_cores = F.col("core") == _NO_CORE
+    anchor = F.when(outside_cores, F.max(F.struct("count", "key"))["key"]).otherwise(F.col("core"))
+    anchored = store(keys.groupBy("set_id", "core", "heavy", "places").agg(anchor.alias("anchor")), "anchors")
+    slices = _shares(anchored, _BLOCK[:-1], block_sets)
+    homes = store(anchored.join(slices, _BLOCK[:-1]).select("*", _own_share().alias("slice")), "blocks")
 
     housed = keys.select("key", "set_id", "probes").join(homes, "set_id")
     housed = housed.select("key", "set_id", "probes", "places", F.struct(*_BLOCK).alias("home"))
-    reached = housed.select("key", F.col("home").alias("block")).distinct()
-    visits = housed.where("probes").join(reached, "key").where(F.col("block") < F.col("home"))
+    reached = store(housed.select("key", "home.core", F.col("home").alias("block")).distinct(), "reached-blocks")
+    # A set finds cores first and their blocks second, so that it never lists the many blocks of its own core.
+    reached_cores = store(reached.select("key", "core").distinct(), "reached-cores")
+    may_visit = F.when(outside_cores, F.col("probes") & (F.col("home.core") == _NO_CORE))
+    visits = housed.join(reached_cores, "key").where(may_visit.otherwise(F.col("core") < F.col("home.core")))
+    visits = visits.join(reached, ["key", "core"]).where(F.col("block") < F.col("home"))
     visits = store(visits.select("block.*", "set_id", "places").distinct(), "visits")
 
     parts = _shares(visits, _BLOCK, block_sets)
     visitors = visits.join(parts, _BLOCK).select(*_BLOCK, "set_id", _own_share().alias("part"))
     every_part = F.explode(F.sequence(F.lit(0), F.coalesce("shares", F.lit(1)) - 1))
-    residents = homes.drop("shares").join(parts, _BLOCK, "left").select(*_BLOCK, "set_id", every_part.alias("part"))
+    residents = homes.drop("shares").join(parts, _BLOCK, "left").where(outside_cores | F.isnotnull("shares"))
+    residents = residents.select(*_BLOCK, "set_id", every_part.alias("part"))
     return residents.withColumn("resident", F.lit(True)).unionByName(visitors.withColumn("resident", F.lit(False)))
 
 
@@ -263,8 +305,9 @@ def _tile_comparer(percent: int):
         shingles, residents = tile["shingles"].combine_chunks(), int(tile["resident"].to_numpy().sum())
         common = overlaps(shingles.values.to_numpy(), shingles.offsets.to_numpy(), residents)
         links = 100 * common >= percent * (sizes[:, None] + sizes[:residents] - common)
-        # Every part has all residents, so their links with each other are left to the first.
-        links[:residents] &= np.tri(residents, k=-1, dtype=bool) & (tile["part"][0].as_py() == 0)
+        # Every part has all residents, so their links with each other are left to the first, or to their core.
+        counts_residents = tile["part"][0].as_py() == 0 and tile["core"][0].as_py() == _NO_CORE
+        links[:residents] &= np.tri(residents, k=-1, dtype=bool) & counts_residents
 
         left, right = np.nonzero(links)
         counts = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from faultlens.llm import jaccard_join as join_module
 from faultlens.llm.batches import bounds_of
 from faultlens.llm.jaccard_join import choose_boundary, drop_near_duplicates, jaccard_join
 from faultlens.llm.shingles import overlaps
@@ -82,6 +83,29 @@ def test_one_row_of_each_group_stays(spark):
     assert values(drop_near_duplicates(docs)) == ordered((*row, "mine", "mine") for row in kept)
 
 
+def edited_copies(seed: int, count: int, most_edits: int) -> list[str]:
+    """Copies of one text of 160 words, whose edits recur in other copies."""
+    chance, words = random.Random(seed), prose(seed, 160).split()
+    edits = (chance.sample(range(160), chance.randint(1, most_edits)) for _ in range(count))
+    return [" ".join("other" if place in own else word for place, word in enumerate(words)) for own in edits]
+
+
+def test_the_leaders_of_all_pairs_stay_where_groups_have_cores_and_fringes(spark):
+    rows = list(enumerate([*edited_copies(1, 150, 12), *edited_copies(2, 100, 7), prose(1, 125), prose(3, 160)]))
+    leaders = sorted({(leader,) for _, _, leader, _ in compare_all(rows)})
+    assert len(leaders) > 10
+    assert values(drop_near_duplicates(documents(spark, rows), block_sets=20), "doc_id") == leaders
+
+
+def test_lightly_edited_copies_are_linked_without_being_compared(spark, monkeypatch):
+    tiles, plan_tiles = [], join_module._tiles
+    monkeypatch.setattr(join_module, "_tiles", lambda *given: tiles.append(plan_tiles(*given)) or tiles[-1])
+    docs = documents(spark, enumerate([*edited_copies(1, 900, 2), *edited_copies(2, 300, 2)]))
+    groups = jaccard_join(docs, block_sets=50).groupBy("component_id", "n_links").count()
+    assert values(groups) == [(0, 899, 900), (900, 299, 300)]
+    assert tiles[0].isEmpty()
+
+
 def test_no_rows_give_no_rows(spark):
     assert values(jaccard_join(documents(spark, []))) == []
     with pytest.raises(ValueError, match="similarity"):

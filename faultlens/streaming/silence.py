@@ -31,6 +31,9 @@ def run_silence_alerts(
 
     Only arrival times count, and "now" is the latest of them, so a replay raises the same alerts. An alert is
     closed by its ``heard_again_ts``. The state is one row per machine.
+
+    A partition that lags can bring earlier times. They close an alert even if they prove it false, and are ignored
+    if their machine has been heard since.
     """
     alerts, heard = SILENCE_ALERTS.at(spark, target), LAST_HEARD.at(spark, f"{target}/last_heard")
     silence_us, last, following = silence_s * SECOND_US, F.col("last_us"), F.col("next_us")
@@ -46,7 +49,7 @@ def run_silence_alerts(
         news = spans.where(is_news).withColumn("raised_hour", raised)
 
         times = (F.timestamp_micros(last).alias("last_heard_ts"), F.timestamp_micros(following).alias("heard_again_ts"))
-        alerts.append(news.where(silent).select("machine_id", *times, "raised_hour"), batch.label)
+        alerts.append(news.where(F.isnotnull("raised_hour")).select("machine_id", *times, "raised_hour"), batch.label)
         return heard.append(news.where(following.isNull()).select("machine_id", last, "raised_hour"), batch.label)
 
     named = parse_messages(topic.stream(spark), ["machine_id"])
@@ -55,9 +58,13 @@ def run_silence_alerts(
 
 
 def _spans(arrivals: DataFrame, heard: DataFrame, silence_us: int) -> DataFrame:
-    """Per machine, its last time in each period too short to hold a silence, and its next time after that."""
-    times = arrivals.withColumn("is_new", F.lit(True)).unionByName(heard, allowMissingColumns=True)
-    periods = times.groupBy("machine_id", floor_to("last_us", silence_us).alias("period")).agg(
-        F.min("last_us").alias("first_us"), *(F.max(name).alias(name) for name in ("last_us", "raised_hour", "is_new"))
+    """A machine's stored time and its last in each later period too short for a silence, each with its next time."""
+    periods = arrivals.groupBy("machine_id", floor_to("last_us", silence_us).alias("period")).agg(
+        F.min("last_us").alias("first_us"), F.max("last_us").alias("last_us"), F.lit(True).alias("is_new")
     )
-    return periods.withColumn("next_us", F.lead("first_us").over(Window.partitionBy("machine_id").orderBy("period")))
+    machine, first, last = Window.partitionBy("machine_id"), F.col("first_us"), F.col("last_us")
+    times = periods.unionByName(heard, allowMissingColumns=True)
+    times = times.withColumn("stored_us", F.max(F.when(F.isnull("is_new"), last)).over(machine))
+    current = times.where(F.isnull("is_new") | F.isnull("stored_us") | (last > F.col("stored_us")))
+    heard_again = F.when(first <= F.col("stored_us"), last).otherwise(first)
+    return current.withColumn("next_us", F.lead(heard_again).over(machine.orderBy(last)))

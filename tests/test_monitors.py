@@ -7,6 +7,7 @@ from collections import Counter
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from faultlens.functions.events import FAIL, KILL, SCHEDULE, SUBMIT
 from faultlens.sinks.metrics_store import METRIC_WRITES
@@ -160,6 +161,18 @@ def test_the_count_so_far_is_reported_while_the_job_runs(spark, tmp_path, target
         assert report in caplog.text
 
 
+def test_a_lagging_partition_closes_its_alert_and_invents_no_silence(spark, topic, target, checkpoint):
+    def deliver(*heard):
+        messages = ({"broker_ts": at(60 * minute), "payload": wire_line(0, FAIL, machine)} for minute, machine in heard)
+        add_file(topic.path, "topic_messages", messages)
+        silence.run_silence_alerts(spark, topic, target, checkpoint, AVAILABLE_NOW)
+        return values(silence.SILENCE_ALERTS.read(spark, target), "machine_id", F.isnull("heard_again_ts"))
+
+    assert deliver((0, 1), (0, 2), (20, 2), (40, 2)) == [(1, True)]
+    assert deliver((29, 1), (5, 2)) == [(1, False)]
+    assert deliver((50, 1), (50, 2)) == [(1, False)]
+
+
 def test_a_silence_is_raised_once_even_while_its_machine_is_absent_and_closed_later(spark, topic, target, checkpoint):
     def deliver(*heard):
         messages = ({"broker_ts": at(60 * minute), "payload": wire_line(0, FAIL, machine)} for minute, machine in heard)

@@ -43,9 +43,10 @@ HINT_BITS = {name: 1 << bit for bit, name in enumerate(ATTRIBUTE_WORDS)}
 _GROUP_OF_TAG = {tag: GROUP_NUMBERS[name] for name, tags in TAG_GROUPS.items() for tag in tags.split()}
 _HINT_OF_WORD = {word: HINT_BITS[name] for name, words in ATTRIBUTE_WORDS.items() for word in words.split()}
 _VOID = set("area base br col embed hr img input link meta source track wbr".split())
-_RAW_ENDS = {
-    tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE)
-    for tag in "script style title textarea noscript iframe template svg".split()
+_SKIPPED_TAGS = {
+    tag: re.compile(rf"<(/{'?' * can_nest}){tag}(?![^\s/>])([^>]*+)>?", re.IGNORECASE)
+    for can_nest, tags in ((False, "script style title textarea noscript iframe"), (True, "template svg"))
+    for tag in tags.split()
 }
 _CELLS = {"td", "th"}
 # Besides an open paragraph, these start tags end these open elements.
@@ -81,7 +82,7 @@ class Forest:
         self.roots.append(len(self.parents))
         self._open, self._open_tags = [("", len(self.parents))], Counter()
         self._pieces, self._linked, self._inline_hints = [], 0, 0
-        self._in_link, self._hidden_depth = False, 0
+        self._link_depth, self._hidden_depth = 0, 0
         self._add(GROUP_NUMBERS["page"], 0)
         position = 0
         while markup := _MARKUP.search(page, position):
@@ -94,8 +95,8 @@ class Forest:
             tag = tag.lower()
             if closing:
                 self._end_tag(tag)
-            elif tag in _RAW_ENDS and not attributes.endswith("/"):
-                position = _RAW_ENDS[tag].search(page, position).end()
+            elif tag in _SKIPPED_TAGS and not attributes.endswith("/"):
+                position = _end_of_skipped(page, tag, position)
             else:
                 self._start_tag(tag, attributes)
         self._text(page[position:])
@@ -116,14 +117,15 @@ class Forest:
         elif hidden and tag not in _VOID:
             self._push(tag, self._open[-1][1], hidden)
         elif tag not in _VOID:
-            self._in_link |= tag == "a" and "href" in attributes.lower()
+            if tag == "a":
+                self._link_depth = len(self._open) if "href" in attributes.lower() else 0
             self._inline_hints |= hints
 
     def _end_tag(self, tag: str) -> None:
         if tag in _GROUP_OF_TAG:
             self._end_block()
         if tag == "a":
-            self._in_link = False
+            self._link_depth = 0
         self._inline_hints = 0
         if self._open_tags[tag]:
             while self._close() != tag:
@@ -138,6 +140,9 @@ class Forest:
     def _close(self) -> str:
         if self._hidden_depth == len(self._open):
             self._hidden_depth = 0
+        # A link that is never closed would otherwise turn the rest of the page into a menu.
+        if self._link_depth == len(self._open):
+            self._link_depth = 0
         tag, node = self._open.pop()
         self._open_tags[tag] -= 1
         self.ends[node] = len(self.parents)
@@ -152,7 +157,7 @@ class Forest:
         elif not self._pieces:
             return
         self._pieces.append(_decode_references(text) if "&" in text else text)
-        self._linked += len(text.strip()) if self._in_link else 0
+        self._linked += len(text.strip()) if self._link_depth else 0
 
     def _end_block(self) -> None:
         if self._pieces:
@@ -173,6 +178,17 @@ class Forest:
         return node
 
 
+def _end_of_skipped(page: str, tag: str, position: int) -> int:
+    """Where the element that was opened before ``position`` ends, or else the page does."""
+    depth = 1
+    for markup in _SKIPPED_TAGS[tag].finditer(page, position):
+        closing, attributes = markup.groups()
+        depth += -1 if closing else not attributes.endswith("/")
+        if depth == 0:
+            return markup.end()
+    return len(page)
+
+
 def _decode_references(text: str) -> str:
     # A number this long is beyond Unicode, and Python refuses to parse one of thousands of digits.
     return html.unescape(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", text) if "&#" in text else text)

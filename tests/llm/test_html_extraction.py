@@ -28,6 +28,7 @@ PAGES = {
     "inserts": f'<nav>{MENU}</nav><article><h1>The title</h1><p>{FIRST}</p><div class="ad-slot">Buy {OTHER}</div><p>No.'
     f"<p>{SECOND}</p><form><p>Get our letter</p><button>Go</button></form>"
     f'<div class="comments"><div class="comment"><p>{OTHER}</p><p>{OTHER} {OTHER}</p></div></div></article>',
+    "unclosed link": f'<div>{MENU}<a href="/d">Weather</div><div>{STORY}</div><div>© Site</div>',
     "nothing else": STORY,
 }
 
@@ -45,13 +46,19 @@ def model(spark):
         ('<a title="x > y" href=z>1 < 2</a></div></p>3<p', ["1 < 2", "3"]),
         ('<div hidden><p>no</div>yes <span style="display: none">no</span><input hidden>too', ["yes too"]),
         ("&#" + "1" * 5_000 + ";", ["\ufffd"]),
+        ("a<svg><svg/><svg>no</svg><text>no</text></SVG>b<template><template></template>no</template>c", ["abc"]),
     ],
-    ids=["inline", "raw text", "broken", "hidden", "endless number"],
+    ids=["inline", "raw text", "broken", "hidden", "endless number", "nested pictures"],
 )
 def test_any_markup_gives_clean_blocks(page, blocks):
     assert list(filter(None, Forest([page]).texts)) == blocks
 
 
+def test_a_link_covers_the_blocks_inside_it_and_ends_with_the_block_around_it():
+    forest = Forest(['<a href="/"><h3>ab</h3><p>cde</p></a><ul><li><a href="/">f<li>gh</ul><p>ijk'])
+    assert [linked for text, linked in zip(forest.texts, forest.link_chars) if text] == [2, 3, 1, 0, 0]
+
+
 @settings(deadline=None)
 @given(st.lists(st.tuples(st.integers(0, 99), st.integers(-5, 5)), min_size=1, max_size=8))
 def test_decoding_finds_the_best_choice_without_contradictions(nodes):

@@ -7,7 +7,6 @@ is only the frame. It lets Spark commit the files safely on any file system, and
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -23,7 +22,7 @@ from faultlens.llm.range_coder import CorruptBlockError, decode_block, encode_bl
 from faultlens.llm.tokenizing import TextEncoder
 
 END_ID = 2
-SHARD_DOCUMENTS = 50_000
+SHARD_DOCUMENTS, SHARD_BYTES = 50_000, 256 << 20
 
 _BLOCKS = pa.schema(
     {
@@ -46,16 +45,19 @@ def write_token_files(
     encoder: TextEncoder,
     end_id: int = END_ID,
     shard_documents: int = SHARD_DOCUMENTS,
+    shard_bytes: int = SHARD_BYTES,
     block_bytes: int = SLICE_BYTES,
 ) -> None:
     """Write the ids of every text, each followed by ``end_id``, to the new folder ``path``.
 
+    There are so many shards that they average at most ``shard_documents`` documents and ``shard_bytes`` of text.
     A block holds whole documents with at most ``block_bytes`` of text, or one longer document. A null or empty text
     is just its end id. Null ids come first, rows of one id are ordered by a hash of their text, and repeated rows
     are written as often as they occur. Other columns are ignored, and no rows give a folder without blocks.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    shards = max(math.ceil(texts.count() / shard_documents), docs.sparkSession.sparkContext.defaultParallelism)
+    needed = F.greatest(F.count("*") / shard_documents, F.sum(F.octet_length("text")) / shard_bytes)
+    shards = max(texts.agg(F.ceil(needed)).first()[0], docs.sparkSession.sparkContext.defaultParallelism)
     # The input partition breaks the remaining ties, so that a flood of equal rows is spread over shards too.
     keyed = texts.withColumns({"text_hash": F.xxhash64("text"), "origin": F.spark_partition_id()})
     order = ["doc_id", "text_hash"]

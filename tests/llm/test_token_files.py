@@ -94,6 +94,12 @@ def test_files_hold_every_document_in_order_of_id_in_blocks_that_decode_alone(sp
     assert b"".join(decode_block(block).tobytes() for block in blocks) == b"".join(packed)
 
 
+def test_few_long_texts_are_spread_over_as_many_shards_as_their_bytes_need(spark, target):
+    count = 2 * spark.sparkContext.defaultParallelism
+    write_token_files(documents(spark, enumerate(["word " * 200] * count)), target, TextEncoder(), shard_bytes=1_000)
+    assert len(list(Path(target).glob("part-*"))) == count
+
+
 def test_no_documents_give_no_blocks(spark, target):
     write_token_files(documents(spark, []), target, TextEncoder())
     assert values(read_token_files(spark, target)) == []

@@ -8,13 +8,14 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 4 << 20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -172,6 +173,15 @@ def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[tuple
         yield rows, Texts(texts[rows])
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python about one slice at a time, unless the session has chosen a size itself.
+
+    Its usual batches of whole texts are many times larger, and their buffers lie outside the executor's heap.
+    """
+    # A batch ends with the row that takes it over the limit, so a slice needs some room for that row.
+    spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, None) or str(SLICE_BYTES * 7 // 8))
+
+
 def text_function(
     compute: Callable[..., Mapping[str, Any]], schema: str, max_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -179,6 +189,7 @@ def text_function(
 
     Its first column reaches ``compute`` as ``Texts``, slice by slice, and any others as Arrow arrays.
     """
+    limit_batches(SparkSession.active())
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
@@ -188,6 +199,8 @@ def text_function(
             values = compute(texts, *(column[rows] for column in columns[1:]))
             arrays = [pa.array(values[field.name], field.type) for field in fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
+        # The worker is reused, and would keep its freed buffers through all later stages.
+        pa.default_memory_pool().release_unused()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(over_slices, result_type)

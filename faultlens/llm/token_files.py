@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from faultlens.llm.batches import SLICE_BYTES, bounds_of, cut_bytes, lists, text_slices
+from faultlens.llm.batches import SLICE_BYTES, bounds_of, cut_bytes, limit_batches, lists, text_slices
 from faultlens.llm.range_coder import CorruptBlockError, decode_block, encode_block
 from faultlens.llm.tokenizing import TextEncoder
 
@@ -55,6 +55,7 @@ def write_token_files(
     is just its end id. Null ids come first, rows of one id are ordered by a hash of their text, and repeated rows
     are written as often as they occur. Other columns are ignored, and no rows give a folder without blocks.
     """
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     needed = F.greatest(F.count("*") / shard_documents, F.sum(F.octet_length("text")) / shard_bytes)
     shards = max(texts.agg(F.ceil(needed)).first()[0], docs.sparkSession.sparkContext.defaultParallelism)

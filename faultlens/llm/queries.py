@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,13 +74,18 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The credentials in each document, and how many of them look live and how many are widely copied examples."""
+    """The credentials in each document, and how many of them look live and how many are widely copied examples.
+
+    The span of a certain kind is its whole match, so that of an assignment begins at the name.
+    """
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
     certain = [kind.name for kind in SECRET_KINDS if kind.certain]
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents"), repository="doc_id", owner="source").select(
+    kinds = [replace(kind, spans_match=kind.certain) for kind in SECRET_KINDS]
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return scan_secrets(docs, repository="doc_id", owner="source", kinds=kinds).select(
         "doc_id",
         *(F.size(having("kind", kind)).cast("long").alias(f"n_{kind}") for kind in certain),
         F.sha2(_listed(having("kind", *certain), "kind", "start", "end"), 256).alias("base_sha256"),

@@ -28,6 +28,7 @@ class SecretKind:
     """Matches are leftmost and do not overlap. The secret is the ``group`` of a match, which must be its end.
 
     A secret that lacks ``requires`` is no candidate. One of a ``certain`` kind is reported whatever its verdict.
+    Its span is its own, or with ``spans_match`` that of the whole match, such as an assignment from its name on.
     """
 
     name: str
@@ -35,6 +36,7 @@ class SecretKind:
     group: int = 0
     requires: str = ""
     certain: bool = False
+    spans_match: bool = False
 
 
 SECRET_KINDS = (
@@ -151,7 +153,7 @@ def _candidates(docs: DataFrame, repository: str, owner: str, kinds: Sequence[Se
                 F.lit(kind.name).alias("kind"),
                 number.alias("number"),
                 (F.length(match["gap"]) + F.length(match["whole"])).alias("advance"),
-                F.length(value).alias("length"),
+                F.length(match["whole"] if kind.spans_match else value).alias("length"),
                 value.rlike(kind.requires).alias("is_candidate"),
                 _looks_live(value).alias("looks_live"),
                 F.unhex(F.sha2(value, 256)).alias("value_hash"),

@@ -59,7 +59,8 @@ def test_digests_follow_from_the_texts(spark, small_data):
     expected = zip(doc_ids, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids))
     assert values(queries.token_files(spark, small_data)) == list(expected)
 
-    digests = (hashlib.sha256(",".join(certain_spans(text)).encode()).hexdigest() for text in texts)
+    spans = (",".join(certain_spans(text, whole_matches=True)) for text in texts)
+    digests = (hashlib.sha256(listed.encode()).hexdigest() for listed in spans)
     assert values(queries.secret_findings(spark, small_data), "doc_id", "base_sha256") == list(zip(doc_ids, digests))
 
 
@@ -80,6 +81,19 @@ def write_folder(spark, folder, rows, labels, items) -> str:
     return str(folder)
 
 
+def test_a_reported_assignment_spans_its_name_and_value(spark, tmp_path):
+    # The credentials are made up for this test.
+    cases = {
+        f'😀 token = "{"9f3c07be" * 4}"': (1, 0, 1, "assign:2:43,hex:11:43"),
+        "API_key:AKIAQW7ERTQW7ERT": (1, 1, 0, "assign:0:24,access:8:24"),
+        "password = q8Zr41x secret=q8Zr41xw": (1, 0, 0, "assign:19:34"),
+        None: (0, 0, 0, ""),
+    }
+    found = queries.secret_findings(spark, write_folder(spark, tmp_path, enumerate(cases), [], []))
+    expected = [(n, *row, hashlib.sha256(row[-1].encode()).hexdigest()) for n, row in enumerate(cases.values())]
+    assert values(found, "doc_id", "n_assign", "n_access", "n_hex", "spans", "base_sha256") == expected
+
+
 def test_each_stage_of_the_pipeline_removes_its_fault_and_nothing_else(spark, tmp_path, target):
     # The insults and the credential are made up for this test.
     toxic = [(n, f"{prose(n, 70)} grobnax zwarfish") for n in range(200, 240)]

@@ -21,9 +21,9 @@ FRAGMENTS = ["token", "API_key", "Secret", "=", " : ", '"', "AKIA", "QW7ERT", HE
 FILES = "doc_id long, source string, text string"
 
 
-def certain_spans(text: str) -> list[str]:
+def certain_spans(text: str, whole_matches: bool = False) -> list[str]:
     spans = [
-        (match.start(group), rank, kind, match.end(group))
+        (match.start(0 if whole_matches else group), rank, kind, match.end(group))
         for rank, (kind, (pattern, group, least)) in enumerate(CERTAIN.items())
         for match in re.finditer(pattern, text)
         if len(match[group]) >= least

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from faultlens.functions.clock import EPOCH, HOUR_US, SECOND_US, floor_to, from_iso_text
 from faultlens.functions.events import fail_rate, failure_totals
 from faultlens.operators.events import placed_events, require_keys, with_event_time
-from faultlens.operators.metrics import DEFAULT_WINDOWING, Windowing, failure_metrics
+from faultlens.operators.metrics import DEFAULT_WINDOWING, Windowing, aggregate_windows, failure_metrics
 from faultlens.schemas import MACHINE_JOB
 from faultlens.sinks.metrics_store import MetricsTable
 from faultlens.sinks.table import Table, TableSpec
@@ -81,9 +81,10 @@ def merge_shards(task_events: DataFrame, target: Table, windowing: Windowing = D
 
 
 def _shard_counts(shard: DataFrame, windowing: Windowing) -> DataFrame:
-    windowed = with_event_time(placed_events(shard), "time_us", "us").withColumn("window", windowing.window())
+    timed = require_keys(with_event_time(placed_events(shard), "time_us", "us"), ["event_ts"])
+    counts = aggregate_windows(timed, MACHINE_JOB, windowing, *failure_totals())
     start = F.unix_micros("window.start").alias("window_start_us")
-    return windowed.groupBy(start, *MACHINE_JOB).agg(*failure_totals(), F.lit(1).alias("shard_count"))
+    return counts.select(start, "*", F.lit(1).alias("shard_count")).drop("window")
 
 
 def _starting_between(windows: Table, first_us: int, last_us: int) -> DataFrame:

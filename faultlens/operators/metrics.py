@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,6 +14,12 @@ from faultlens.functions.events import counts_by_failure_type, fail_rate, failur
 from faultlens.operators.events import require_keys
 from faultlens.schemas import DOCUMENT_COLUMNS, MACHINE_JOB
 
+WINDOWS_PER_TASK_SETTING = "spark.faultlens.windowsPerTask"
+
+_DEFAULT_WINDOWS_PER_TASK = 1_000_000
+# In window sizes. Shorter periods spread a busy key further, but send more events to two tasks.
+_PERIOD_LENGTH = 8
+
 
 @dataclass(frozen=True)
 class Windowing:
@@ -53,6 +60,33 @@ class Windowing:
 DEFAULT_WINDOWING = Windowing()
 
 
+def aggregate_windows(events: DataFrame, keys: Sequence[str], windowing: Windowing, *aggregates: Column) -> DataFrame:
+    """The ``aggregates`` of each ``window`` and key, for events that all have a time.
+
+    A task holds all its windows in memory, and sparse events have several each. So a batch is counted first. If it
+    could have more than ``spark.faultlens.windowsPerTask``, its events are dealt, by key and period, to enough tasks
+    for that many each. A task then has all events of the windows that start in its periods, and shuffles no more.
+    """
+    spark = events.sparkSession
+    per_task = int(spark.conf.get(WINDOWS_PER_TASK_SETTING, str(_DEFAULT_WINDOWS_PER_TASK)))
+    tasks = 1 if events.isStreaming else math.ceil(events.count() * windowing.windows_per_event / per_task)
+    if tasks <= 1:
+        return events.groupBy(windowing.window(), *keys).agg(*aggregates)
+
+    size_us, slide_us = windowing.size_s * SECOND_US, windowing.slide_s * SECOND_US
+    period_us, period, start = _PERIOD_LENGTH * size_us, F.col("_period"), F.col("_start")
+    last = floor_to(F.unix_micros("event_ts"), slide_us)
+    first = last - (size_us - slide_us)
+    periods = F.sequence(floor_to(first, period_us), last, F.lit(period_us))
+    starts = F.sequence(F.greatest(first, period), F.least(last, period + (period_us - slide_us)), F.lit(slide_us))
+
+    tasks = max(tasks, spark.sparkContext.defaultParallelism)
+    dealt = events.withColumn("_period", F.explode(periods)).repartition(tasks, period, *keys)
+    totals = dealt.withColumn("_start", F.explode(starts)).groupBy(period, start, *keys).agg(*aggregates)
+    window = F.struct(F.timestamp_micros(start).alias("start"), F.timestamp_micros(start + size_us).alias("end"))
+    return totals.select(window.alias("window"), "*").drop("_period", "_start")
+
+
 def failure_counts(
     events: DataFrame, keys: Sequence[str] = MACHINE_JOB, windowing: Windowing = DEFAULT_WINDOWING
 ) -> DataFrame:
@@ -61,7 +95,7 @@ def failure_counts(
     Events without a key or a time are dropped first, so they never move the watermark.
     """
     kept = windowing.watermark(require_keys(events, ["event_ts", *keys]))
-    return kept.groupBy(windowing.window(), *keys).agg(*counts_by_failure_type())
+    return aggregate_windows(kept, keys, windowing, *counts_by_failure_type())
 
 
 def with_failure_rate(counts: DataFrame) -> DataFrame:
@@ -85,7 +119,8 @@ def with_document_id(metrics: DataFrame) -> DataFrame:
 def failure_metrics(events: DataFrame, windowing: Windowing = DEFAULT_WINDOWING) -> DataFrame:
     """One metrics document per window, machine and job with events.
 
-    Counts are combined before the only shuffle, so a hot machine and job sends one row per window and task.
+    There is one shuffle. A stream or a small batch combines its counts before it. A large batch shuffles its events
+    instead, which bounds each task's memory, and a hot machine and job is then spread over the tasks by time.
     """
     counts = failure_counts(events, MACHINE_JOB, windowing)
     return with_document_id(format_window(with_failure_rate(counts))).select(*DOCUMENT_COLUMNS)

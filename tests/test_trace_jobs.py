@@ -14,7 +14,7 @@ from faultlens.batch.trace import export_event_log, ingest_shards, replay_trace
 from faultlens.functions.clock import DAY_US, SECOND_US
 from faultlens.operators.events import with_event_time
 from faultlens.operators.lines import parse_lines
-from faultlens.operators.metrics import failure_metrics
+from faultlens.operators.metrics import WINDOWS_PER_TASK_SETTING, Windowing, failure_metrics
 from faultlens.operators.retime import Pacing, event_delays
 from faultlens.schemas import WIRE_LAYOUT, names
 from faultlens.sinks.metrics_store import MetricsTable
@@ -177,6 +177,47 @@ def test_a_backfill_of_a_part_takes_nothing_from_the_windows_around_it(spark, tm
     assert values(table.documents()) == whole
 
 
+@pytest.fixture
+def small_tasks(spark):
+    session = spark.newSession()
+    session.conf.set(WINDOWS_PER_TASK_SETTING, "500")
+    return session
+
+
+def sparse_and_busy_events(spark):
+    """Lone events, a busy machine and job with each event twice and on the edge of a slide, and unusable rows."""
+    lone = [(n * 7 * SECOND_US, n, n % 5) for n in range(2_000)]
+    busy = [(n * 30 * SECOND_US - early, 7, 9) for n in range(600) for early in (0, 1)] * 2
+    rows = (
+        {"time_us": time_us, "machine_id": machine, "job_id": job, "event_type": n % 7 or None, "shard_no": n % 2}
+        for n, (time_us, machine, job) in enumerate([*lone, *busy, (None, 7, 9), (0, None, 9), (0, 7, None)])
+    )
+    return frame(spark, "task_events", rows)
+
+
+@pytest.mark.parametrize("windowing", [Windowing(), Windowing(60, 60), Windowing(70, 10)], ids=str)
+def test_a_large_backfill_bounds_the_windows_of_each_task(spark, small_tasks, tmp_path, windowing):
+    table = MetricsTable(small_tasks, str(tmp_path))
+    backfill_metrics(sparse_and_busy_events(small_tasks), "us", table, windowing)
+    at_once = failure_metrics(with_event_time(sparse_and_busy_events(spark), "time_us", "us"), windowing)
+    assert values(table.documents()) == values(at_once)
+    # Each task writes one file per date.
+    assert max(values(table.documents().groupBy(F.input_file_name()).count(), "count")) <= (500,)
+
+
+def test_large_shards_merge_like_small_ones(spark, small_tasks, tmp_path):
+    def merged(session, name: str) -> list[tuple]:
+        merge_shards(sparse_and_busy_events(session), table := SHARD_METRICS.at(session, str(tmp_path / name)))
+        return values(table.read())
+
+    assert merged(small_tasks, "dealt") == merged(spark, "combined")
+
+
+def test_the_metrics_of_a_large_batch_take_one_shuffle(small_tasks, capsys):
+    failure_metrics(with_event_time(sparse_and_busy_events(small_tasks), "time_us", "us")).explain()
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_parts_of_a_shard_stay_in_its_range_or_are_refused(spark, tmp_path):
     def add_part(number: int) -> None:
         (parts / f"part-{number}.txt.gz").write_bytes(gzip.compress(b"1,,1"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from typing import Any
 
@@ -182,6 +184,14 @@ def limit_batches(spark: SparkSession) -> None:
     spark.conf.set(_BATCH_BYTES, spark.conf.get(_BATCH_BYTES, None) or str(SLICE_BYTES * 7 // 8))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker is reused, and would keep it through all later stages."""
+    pa.default_memory_pool().release_unused()
+    # NumPy takes its memory from the C library, which Arrow's call does not reach.
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def text_function(
     compute: Callable[..., Mapping[str, Any]], schema: str, max_bytes: int = SLICE_BYTES
 ) -> Callable[..., Column]:
@@ -199,8 +209,7 @@ def text_function(
             values = compute(texts, *(column[rows] for column in columns[1:]))
             arrays = [pa.array(values[field.name], field.type) for field in fields]
             parts.append(pa.StructArray.from_arrays(arrays, fields=fields))
-        # The worker is reused, and would keep its freed buffers through all later stages.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return pa.concat_arrays(parts)
 
     return F.arrow_udf(over_slices, result_type)

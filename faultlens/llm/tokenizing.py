@@ -7,6 +7,7 @@ import os
 import re
 import string
 from array import array
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -21,6 +22,8 @@ from faultlens.llm.batches import Texts, bounds_of, byte_class, cut_bytes, lists
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 _REMEMBERED_PIECES, _REMEMBERED_BYTES = 690_000, 40
+# Counting keeps only a number per piece, and works in less memory.
+_COUNTED_PIECES, _COUNTING_SLICE_BYTES = 170_000, 1 << 19
 _END_OF_LATIN = 0x250
 _LATIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _VISIBLE = byte_class(bytes(range(0x21, 0x7F)))
@@ -45,7 +48,7 @@ class TextEncoder:
 
     def count(self, text: Column | str) -> Column:
         """The number of ids of each text; 0 for null."""
-        counter = text_function(lambda texts: {"count": np.diff(self.encode(texts)[1])}, "count long")
+        counter = text_function(lambda texts: {"count": self.lengths(texts)}, "count long", _COUNTING_SLICE_BYTES)
         return counter(F.make_valid_utf8(text))["count"]
 
     def ids(self, text: Column | str) -> Column:
@@ -72,35 +75,54 @@ class TextEncoder:
         coded = Texts(pa.array(packed, pa.large_binary()).take(pieces.indices))
         return np.frombuffer(coded.data, np.uint32), coded.bounds[np.searchsorted(cuts, texts.bounds)] // 4
 
+    def lengths(self, texts: Texts) -> np.ndarray:
+        """How many ids ``encode`` gives each text."""
+        if not self._by_pieces:
+            return np.diff(self.encode(texts)[1])
+        if self._tokenizer is None:
+            self._load()
+        cuts = _piece_offsets(texts)
+        pieces = cut_bytes(texts.data, cuts).dictionary_encode()
+        distinct = pieces.dictionary.to_numpy(zero_copy_only=False)
+        counts = np.fromiter(map(self._piece_counts.__getitem__, distinct), np.int64, len(distinct))
+        return np.diff(bounds_of(counts[pieces.indices.to_numpy()])[np.searchsorted(cuts, texts.bounds)])
+
     def _load(self) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(self._definition)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._piece_ids = _PieceIds(self._tokenizer) if self._by_pieces else None
+        if self._by_pieces:
+            self._piece_ids = _Pieces(self._tokenizer, _packed, _REMEMBERED_PIECES)
+            self._piece_counts = _Pieces(self._tokenizer, len, _COUNTED_PIECES)
 
 
-class _PieceIds(dict):
-    """The packed ids of pieces. The library is asked for each new one, and the first, commonest ones are kept."""
+class _Pieces(dict):
+    """A ``summary`` of each piece's ids. The library is asked for new ones, and the first, commonest ones are kept."""
 
-    def __init__(self, tokenizer: Tokenizer):
+    def __init__(self, tokenizer: Tokenizer, summary: Callable[[list[int]], bytes | int], capacity: int):
         super().__init__()
+        self._summary, self._capacity = summary, capacity
         self._tokenizer, self._merge = tokenizer, tokenizer.model.tokenize
         split = tokenizer.pre_tokenizer.pre_tokenize_str
         self._spellings = [split(chr(code))[0][0] for code in range(_END_OF_LATIN)]
 
-    def __missing__(self, piece: bytes) -> bytes:
+    def __missing__(self, piece: bytes) -> bytes | int:
         text = piece.decode()
         if _LATIN_WORD.fullmatch(text):
             # One word needs no splitting, and the library's model alone takes half the time.
             ids = [token.id for token in self._merge(text.translate(self._spellings))]
         else:
             ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        packed = array("I", ids).tobytes()
-        if len(self) < _REMEMBERED_PIECES and len(piece) <= _REMEMBERED_BYTES:
-            self[piece] = packed
-        return packed
+        summary = self._summary(ids)
+        if len(self) < self._capacity and len(piece) <= _REMEMBERED_BYTES:
+            self[piece] = summary
+        return summary
+
+
+def _packed(ids: list[int]) -> bytes:
+    return array("I", ids).tobytes()
 
 
 def _is_plain_byte_level(definition: dict) -> bool:

@@ -17,7 +17,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faultlens.llm.batches import Texts, Words, bounds_of, count_pairs, owners_of, ranges, text_function, text_slices
+from faultlens.llm.batches import (
+    Texts,
+    Words,
+    bounds_of,
+    count_pairs,
+    limit_batches,
+    owners_of,
+    ranges,
+    release_memory,
+    text_function,
+    text_slices,
+)
 from faultlens.llm.frames import store
 from faultlens.llm.training import (
     FEATURES,
@@ -35,7 +46,9 @@ MAX_FEATURES = 1 << 17
 
 _SHORTEST, _LONGEST = 3, 7
 _BUCKET_BITS = 22
-_SLICE_BYTES = 1 << 20
+# Training lists every n-gram of every text, which takes over a hundred times the text's size. Scoring takes forty.
+_TRAINING_SLICE_BYTES, _SCORING_SLICE_BYTES = 1 << 17, 1 << 19
+_BUCKETS_PER_BATCH = 1 << 16
 _COUNTING_TASKS = 6
 # A ratio counts by as much as it exceeds this and its own standard error. Weaker ones only tell languages apart.
 _LEAST_RATIO = 0.7
@@ -55,7 +68,7 @@ class ToxicityModel:
 
         No other column is looked at, so equal texts get equal scores. Null and empty texts get that of no evidence.
         """
-        return text_function(self._score, "score double", 2 * _SLICE_BYTES)(F.make_valid_utf8(text))["score"]
+        return text_function(self._score, "score double", _SCORING_SLICE_BYTES)(F.make_valid_utf8(text))["score"]
 
     def _score(self, texts: Texts) -> dict:
         grams, weights = _Grams(texts), np.zeros(1 << _BUCKET_BITS, dtype=np.float32)
@@ -77,15 +90,17 @@ def fit_toxicity(
     ratios are kept, and at most ``max_entries`` of their values are collected to fit the weights. Null labels are
     ignored, and an id that is labelled both ways is toxic. Without examples of both classes, all texts get one score.
     """
+    limit_batches(docs.sparkSession)
     sample = labelled_sample(docs, labels.where(F.col("toxic").cast("int").isin(0, 1)), "toxic", max_examples)
     sample = store(sample.withColumn("text", F.make_valid_utf8("text")), "toxicity-examples")
-    counts = sample.repartition(_COUNTING_TASKS).mapInArrow(_count_examples, "bucket int, other long, toxic long")
+    count = partial(_count_examples, max_examples=max_examples)
+    counts = sample.repartition(_COUNTING_TASKS).mapInArrow(count, "bucket int, other long, toxic long")
     counts = counts.groupBy("bucket").agg(F.sum("other").alias("other"), F.sum("toxic").alias("toxic"))
     # At most one row per bucket. An n-gram of a single example says nothing about the others.
     counts = counts.where(F.col("other") + F.col("toxic") > 1).toArrow().sort_by("bucket")
     ratios = _Ratios(*(column.to_numpy() for column in counts.columns), max_features)
 
-    features = text_function(partial(_training_features, ratios), FEATURES, _SLICE_BYTES)("text", "label")
+    features = text_function(partial(_training_features, ratios), FEATURES, _TRAINING_SLICE_BYTES)("text", "label")
     weights, bias = _fit_weights(*collect_examples(sample, features, max_entries), len(ratios.buckets))
     return ToxicityModel(ratios.buckets, weights * ratios.of(ratios.other, ratios.toxic), bias)
 
@@ -135,16 +150,19 @@ class _Grams:
         return SparseRows(words.n_rows, np.repeat(words.rows, sizes), columns, np.repeat(words.values, sizes))
 
 
-def _count_examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_examples(batches: Iterator[pa.RecordBatch], max_examples: int = MAX_EXAMPLES) -> Iterator[pa.RecordBatch]:
     """In how many of a task's examples of each class every bucket occurs."""
-    counts = np.zeros((2, 1 << _BUCKET_BITS), dtype=np.int32)
+    counts = np.zeros((2, 1 << _BUCKET_BITS), dtype=np.min_scalar_type(max_examples))
+    one = counts.dtype.type(1)
     for batch in batches:
-        for rows, texts in text_slices(batch["text"], _SLICE_BYTES // 2):
+        for rows, texts in text_slices(batch["text"], _TRAINING_SLICE_BYTES):
             entries = _Grams(texts).entries()
             examples, buckets, _ = count_pairs(entries.rows, entries.columns)
-            np.add.at(counts.ravel(), batch["label"][rows].to_numpy()[examples] << _BUCKET_BITS | buckets, np.int32(1))
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch([seen.astype(np.int32), *counts[:, seen].astype(np.int64)], ["bucket", "other", "toxic"])
+            np.add.at(counts.ravel(), batch["label"][rows].to_numpy()[examples] << _BUCKET_BITS | buckets, one)
+        release_memory()
+    for first in range(0, 1 << _BUCKET_BITS, _BUCKETS_PER_BATCH):
+        seen = first + np.flatnonzero(counts[:, first : first + _BUCKETS_PER_BATCH].any(axis=0))
+        yield pa.record_batch([seen.astype(np.int32), *counts[:, seen].astype(np.int64)], ["bucket", "other", "toxic"])
 
 
 class _Ratios:

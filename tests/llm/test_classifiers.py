@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from faultlens.llm.quality_classifier import fit_ordinal
-from faultlens.llm.toxicity import drop_toxic, fit_toxicity
+from faultlens.llm.toxicity import _count_examples, drop_toxic, fit_toxicity
 from faultlens.llm.training import collect_examples, labelled_sample
 from tests.llm.corpus import documents, prose, table, with_odd_rows
 from tests.rows import values
@@ -44,6 +47,20 @@ def test_toxicity_without_both_classes_is_one_score(spark, labels, score):
     assert values(drop_toxic(documents(spark, []), model)) == []
 
 
+def test_examples_are_counted_in_little_memory_and_returned_in_small_batches():
+    examples = pa.record_batch({"text": [insulting(seed) for seed in range(3_000)], "label": [0, 1, 1] * 1_000})
+    tracemalloc.start()
+    try:
+        batches = list(_count_examples(iter([examples])))
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    counts = pa.Table.from_batches(batches)
+    assert [counts[name].to_numpy().max() for name in ("other", "toxic")] == [1_000, 2_000]
+    assert peak < 48 << 20
+    assert max(map(len, batches)) < len(counts) / 10
+
+
 def test_grades_of_new_texts_are_predicted_with_ordered_tails(spark):
     rows = with_odd_rows([graded(seed) for seed in range(400)])
     ratings = [*((seed, seed % 4) for seed in range(400)), (400, None), (None, 1), (401, 9), (3, 0)]

@@ -38,6 +38,15 @@ def test_ids_equal_those_of_the_library_on_whole_texts(name):
     assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == list(map(library_tokenizer(name), texts))
 
 
+@pytest.mark.parametrize("name", [DEFAULT_TOKENIZER, "word_bpe_49k.json"])
+def test_lengths_equal_those_of_the_library_when_few_pieces_are_remembered(name, monkeypatch):
+    monkeypatch.setattr("faultlens.llm.tokenizing._COUNTED_PIECES", 20)
+    chance, encoder = np.random.default_rng(2), TextEncoder(f"{os.environ['TOKENIZER_DIR']}/{name}")
+    texts = [None, *("".join(chance.choice(FRAGMENTS, size)) for size in chance.integers(0, 10, 5_000))]
+    assert encoder.lengths(Texts(pa.array(texts))).tolist() == list(map(len, map(library_tokenizer(name), texts)))
+    assert encoder.lengths(Texts(pa.array([None, ""]))).tolist() == [0, 0]
+
+
 @settings(deadline=None, max_examples=40)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 3), max_size=40), st.integers(1, 30))
 def test_any_ids_come_back(ids, times):
